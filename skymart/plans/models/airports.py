@@ -1,0 +1,148 @@
+"""What is normal for an airport: its peers, its coming traffic, and the days that break the pattern."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from skymart.functions.measures import group_count, group_flag_rate, group_mean, is_late
+from skymart.operators.clustering import refine_clusters
+from skymart.operators.numbering import assign_row_ids
+from skymart.operators.star import Star
+from skymart.sources.catalog import Source
+from skymart.sources.scratch import materialize, materialize_with
+
+
+def airport_profile_clusters(spark: SparkSession, source: Source, clusters: int = 4, more_than: int = 50) -> DataFrame:
+    """Sort the busier airports into peer groups by size, cancellation rate, departure delay and route length.
+
+    Each of the four is standardized, size on a log scale. The search starts from equal groups by size, so it needs
+    no seed, and low cluster numbers tend to be the small airports.
+    """
+    profiles = Star.open(spark, source).summarize(
+        ["origin_code"],
+        more_than,
+        flights=group_count(),
+        cancellation_rate=group_flag_rate("cancelled_flag"),
+        mean_delay=group_mean("departure_delay"),
+        mean_distance=group_mean("distance"),
+    )
+    profiles = materialize(profiles.dropna().withColumnRenamed("origin_code", "airport_code"))
+    traits = {"z_size": F.log("flights"), **{f"z_{name}": F.col(name) for name in profiles.columns[2:]}}
+    airports, different, *scales = profiles.agg(
+        F.count("*"),
+        F.count_distinct(*traits.values()),
+        *(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits.values()),
+    ).first()
+    if not airports:
+        return profiles.withColumn("cluster", F.lit(1))
+
+    k = min(clusters, different)
+    standardized = {
+        name: (trait - mean) / deviation if deviation > 1e-12 * abs(mean) else F.lit(0.0)
+        for (name, trait), (mean, deviation) in zip(traits.items(), scales)
+    }
+    points = assign_row_ids(profiles, "place", "airport_code", start=0, blocks=[F.col("flights")])
+    points = materialize(points.withColumns({**standardized, "cluster": _equal_group("place", airports, k)}))
+    return refine_clusters(points, [*traits], k).select(*profiles.columns, "cluster")
+
+
+def _equal_group(place: str, rows: int, groups: int) -> Column:
+    """What ``ntile`` gives, from a zero-based place instead of a window over all rows."""
+    size, larger = divmod(rows, groups)
+    return F.expr(f"cast(1 + greatest({place} div {size + 1}, ({place} - {larger}) div {size}) as int)")
+
+
+def daily_traffic_forecast(
+    spark: SparkSession, source: Source, horizon: int = 14, history_weeks: int = 4, half_life: float = 21.0
+) -> DataFrame:
+    """Forecast each airport's departures for the last ``horizon`` days from the weeks before, beside what happened.
+
+    An airport's level is its recent traffic, with a day's weight halving every ``half_life`` days. Its weekly
+    pattern is the network's, giving way to its own as it has more flights. The forecast is the median of a Poisson
+    count with that mean, which keeps the absolute error lowest. ``baseline`` repeats the last week of history.
+    """
+    days = Star.open(spark, source).summarize(["origin_code", "flight_date"], flights=group_count())
+    days, seen = materialize_with(days, last_day=F.max(F.unix_date("flight_date")))
+    first_day = (seen["last_day"] or 0) - horizon + 1
+    days = days.selectExpr("origin_code", "flights", f"unix_date(flight_date) - {first_day} as day")
+
+    span = F.sequence(F.lit(-7 * history_weeks), F.lit(horizon - 1))
+    airports = days.where(F.col("day").between(-7 * history_weeks, -1)).select("origin_code").distinct()
+    calendar = airports.withColumn("day", F.explode(span)).join(days, ["origin_code", "day"], "left")
+    calendar = calendar.selectExpr(
+        "origin_code",
+        "day",
+        "pmod(day, 7) as weekday",
+        "coalesce(flights, 0) as flights",
+        f"if(day < 0, pow(0.5d, -day / {half_life}d), 0d) as weight",
+    )
+    calendar = materialize(calendar)
+    pattern = calendar.groupBy("weekday").agg(F.expr("sum(weight * flights) / sum(weight) as network"))
+
+    airport, same_weekday = "(partition by origin_code)", "(partition by origin_code, weekday)"
+    learned = calendar.join(pattern, "weekday").selectExpr(
+        "*",
+        f"network * sum(weight * flights) over {airport} / sum(weight * network) over {airport} as pooled",
+        f"sum(weight * flights) over {same_weekday} / sum(weight) over {same_weekday} as own",
+        f"sum(if(day between -7 and -1, flights, 0)) over {same_weekday} as baseline",
+    )
+    expected = learned.where("day >= 0").withColumn("mean", F.expr("pooled + (own - pooled) * pooled / (pooled + 1000)"))
+    return expected.selectExpr(
+        "origin_code",
+        f"date_from_unix_date(day + {first_day}) as flight_date",
+        "flights as actual",
+        "baseline",
+        "if(mean < ln(2), 0d, floor(mean + 1 / 3)) as forecast",
+    )
+
+
+def unusual_airport_days(spark: SparkSession, source: Source, threshold: float = 4.0) -> DataFrame:
+    """Score every airport's days against its own normal, flag those past ``threshold``, and name the main ``cause``.
+
+    Expected traffic is the airport's share of that year times the network's flights that day, so weekends and thin
+    deliveries alarm nobody, while a closed airport does. Expected cancellations and late departures follow from the
+    airport's own long-run rates. Each gap is scaled by the airport's median gap, which the bad days cannot inflate.
+    ``score`` is the length of the three scaled gaps taken together.
+    """
+    days = Star.open(spark, source).summarize(
+        ["origin_code", "flight_date"],
+        flights=group_count(),
+        cancelled=group_count("cancelled_flag"),
+        late=group_count(~F.col("cancelled_flag") & is_late("departure_delay")),
+    )
+    days = materialize(days.withColumn("year", F.year("flight_date")))
+    network = days.groupBy("year", "flight_date").agg(F.sum("flights").alias("network"))
+    network = network.withColumn("day_share", F.expr("network / sum(network) over (partition by year)"))
+    yearly = days.groupBy("origin_code", "year").agg(F.sum("flights").alias("yearly"))
+    calendar = yearly.join(network, "year").join(days, ["origin_code", "year", "flight_date"], "left")
+
+    airport = Window.partitionBy("origin_code")
+    flown = F.expr("flights - cancelled")
+    late_rate = F.coalesce(F.try_divide(F.sum("late").over(airport), F.sum(flown).over(airport)), F.lit(0.0))
+    expected = calendar.fillna(0, ["flights", "cancelled", "late"]).withColumns(
+        {
+            "expected_flights": F.expr("yearly * day_share"),
+            "expected_cancelled": F.col("flights") / F.sum("flights").over(airport) * F.sum("cancelled").over(airport),
+            "expected_late": flown * late_rate,
+        }
+    )
+    causes = {"flights": "traffic", "cancelled": "cancellations", "late": "delays"}
+    # The square root gives small and large counts the same chance variation, of about 1 (Anscombe's transform).
+    gaps = {name: F.expr(f"2 * (sqrt({name} + 0.375d) - sqrt(expected_{name} + 0.375d))") for name in causes}
+    scaled = expected.withColumns(
+        {
+            f"{causes[name]}_gap": gap / F.greatest(F.lit(1.0), 1.4826 * F.median(F.abs(gap)).over(airport))
+            for name, gap in gaps.items()
+        }
+    )
+    score = F.sqrt(sum(F.pow(f"{cause}_gap", 2) for cause in causes.values()))
+    largest = F.greatest(*(F.expr(f"struct(abs({cause}_gap) as size, '{cause}' as cause)") for cause in causes.values()))
+    return scaled.select(
+        "origin_code",
+        "flight_date",
+        *(column for name in causes for column in (name, f"expected_{name}")),
+        score.alias("score"),
+        (score > threshold).alias("unusual"),
+        F.when(score > threshold, largest["cause"]).alias("cause"),
+    )
