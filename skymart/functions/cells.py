@@ -1,4 +1,8 @@
-"""Turning the text of CSV cells into typed values."""
+"""Turning the text of CSV cells into typed values.
+
+Checking a cell and converting it are kept apart, and each is as short as it can be. Spark compiles all the cells of
+a row into one method, and the JVM leaves a method of over 8,000 bytes to its interpreter, at a tenth of the speed.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,24 @@ from pyspark.sql import functions as F
 # The spellings of "no value" in a feed.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
-_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for 0 to ``limit``: fewer digits, the limit itself, or a lower digit after a shared beginning."""
+    text = str(limit)
+    lower = (f"{text[:at]}[0-{int(d) - 1}][0-9]{{{len(text) - at - 1}}}" for at, d in enumerate(text) if d != "0")
+    return f"0*(?:[0-9]{{1,{len(text) - 1}}}|{text}|{'|'.join(lower)})"
+
+
+_FRACTION = r"(?:\.[0-9]++)?+"
+NUMBER = f"[+-]?[0-9]++{_FRACTION}"
+# A number whose whole part fits 32 bits. The first alternative settles the usual, short ones quickly.
+INT = f"(?:[+-]?+[0-9]{{1,9}}+|[+]?{_digits_up_to(2**31 - 1)}|-{_digits_up_to(2**31)}){_FRACTION}"
+FLAG = f"{INT}|(?i:true|false)"
 
 
 def null_if_missing(cell: Column) -> Column:
     """Null for a missing-value token. Nothing is trimmed and case matters."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), cell), cell)
 
 
 def null_if_blank(text: Column) -> Column:
@@ -21,23 +37,22 @@ def null_if_blank(text: Column) -> Column:
     return F.when(~text.rlike(r"(?i)\A\s*+(?:null)?\s*+\z"), text)
 
 
-def is_number(cell: Column) -> Column:
-    """An optional sign, ASCII digits, and optionally a point and more digits."""
-    return cell.rlike(_NUMBER)
+def missing_or_matches(cell: Column, pattern: str) -> Column:
+    """Whether a cell that is not null is, as a whole, a missing-value token or of the form ``pattern``."""
+    return cell.rlike(rf"\A(?:{pattern}|{'|'.join(MISSING_TOKENS)})\z")
 
 
-def parse_int(cell: Column) -> Column:
-    """The number truncated toward zero, or null if the cell is no number or needs more than 32 bits.
+def to_int(cell: Column) -> Column:
+    """A cell that is missing or an ``INT``, truncated toward zero.
 
     The fraction is cut off as text, because a detour through a double would turn 0.99999999999999999 into 1.
     """
-    return F.when(is_number(cell), F.substring_index(cell, ".", 1).try_cast("int"))
+    return F.substring_index(null_if_missing(cell), ".", 1).try_cast("int")
 
 
-def parse_flag(cell: Column) -> Column:
-    """A number (true unless it truncates to 0) or ``true``/``false`` in any case; otherwise null."""
-    word = F.when(cell.rlike(r"(?i)\A(?:true|false)\z"), cell.try_cast("boolean"))
-    return F.coalesce(parse_int(cell) != 0, word)
+def to_flag(cell: Column) -> Column:
+    """A cell that is missing or a ``FLAG``. A number is true unless it truncates to 0."""
+    return null_if_missing(cell).rlike(r"\A(?:[+-]?0*+[1-9]|[Tt])")
 
 
 def cancelled_flag(cancelled: Column) -> Column:

@@ -15,13 +15,12 @@ _CELL = '"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def split_line(line: Column) -> Column:
-    """The line's cells, still quoted, or null if its quoting is broken."""
+    """The line's cells as unquoted text, or null if its quoting is broken. Most lines hold no quote and split fast."""
     well_formed = line.rlike(rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z")
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_cells)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(cells, _unquote))
 
 
-def unquote(cell: Column) -> Column:
-    """The text of one cell from ``split_line``."""
+def _unquote(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

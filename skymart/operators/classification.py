@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skymart.operators.numbering import running_total
 
-_HASHED_FEATURES = 2**15
+_HASH_SLOTS = 2**15
 
 
 def fit_classifier(
@@ -35,9 +35,9 @@ def fit_classifier(
     neutral = cells.sparkSession.range(2, numPartitions=1).selectExpr("double(id) as label", "0.5d as weight")
     rows = cells.selectExpr(*features, outcomes).where("weight > 0").unionByName(neutral, allowMissingColumns=True)
     stages = [
-        FeatureHasher(inputCols=features, categoricalCols=categories, outputCol="features", numFeatures=_HASHED_FEATURES),
+        FeatureHasher(inputCols=features, categoricalCols=categories, outputCol="features", numFeatures=_HASH_SLOTS),
         LogisticRegression(
-            weightCol="weight", regParam=1 / (prior_spread**2 * (flights + 1)), standardization=False, tol=1e-5
+            weightCol="weight", regParam=1 / (prior_spread**2 * (flights + 1)), standardization=False, tol=1e-4
         ),
     ]
     return Pipeline(stages=stages).fit(rows)

@@ -1,4 +1,4 @@
-"""Fitting text cells into typed columns, and saying exactly which cells do not fit."""
+"""Fitting text cells into typed columns, and saying exactly which cells do not fit. Missing cells always fit."""
 
 from __future__ import annotations
 
@@ -8,48 +8,66 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions.cells import is_number, null_if_missing, parse_flag, parse_int
+from skymart.functions import cells
+from skymart.functions.cells import missing_or_matches
 from skymart.functions.text import names_where
 from skymart.functions.times import nullify_invalid_time
 
+OfCell = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class CellType:
-    """``convert`` gives null for a cell that does not fit. ``fault`` says why; without it such a cell is tolerated."""
+    """How to ``convert`` a cell that ``fits``, and the ``fault`` of one that does not. Without ``fits``, all do."""
+
+    convert: OfCell
+    fits: OfCell | None = None
+    fault: OfCell | None = None
 
-    convert: Callable[[Column], Column]
-    fault: Callable[[Column], Column] | None = None
+
+CellTypes = Mapping[str, CellType]
+
+WHOLE_NUMBER = CellType(
+    cells.to_int,
+    lambda cell: missing_or_matches(cell, cells.INT),
+    lambda cell: F.when(missing_or_matches(cell, cells.NUMBER), "out_of_range").otherwise("not_a_number"),
+)
+FLAG = CellType(cells.to_flag, lambda cell: missing_or_matches(cell, cells.FLAG), lambda cell: F.lit("not_a_flag"))
+CLOCK_TIME = CellType(nullify_invalid_time)
 
 
 def text_up_to(characters: int) -> CellType:
-    return CellType(lambda cell: F.when(F.length(cell) <= characters, cell), lambda cell: F.lit("too_long"))
+    return CellType(cells.null_if_missing, lambda cell: F.length(cell) <= characters, lambda cell: F.lit("too_long"))
 
 
-WHOLE_NUMBER = CellType(parse_int, lambda cell: F.when(is_number(cell), "out_of_range").otherwise("not_a_number"))
-FLAG = CellType(parse_flag, lambda cell: F.lit("not_a_flag"))
-CLOCK_TIME = CellType(nullify_invalid_time)
+def all_fit(cell_types: CellTypes) -> Column:
+    """Whether every cell of the row fits. ``least`` passes over the nulls that null cells give."""
+    return F.least(F.lit(True), *(kind.fits(F.col(name)) for name, kind in cell_types.items() if kind.fits))
+
+
+def misfits(cell_types: CellTypes) -> Column:
+    """The names of the cells that do not fit, joined with commas."""
+    return names_where({name: ~kind.fits(F.col(name)) for name, kind in cell_types.items() if kind.fits})
+
+
+def convert_cells(rows: DataFrame, cell_types: CellTypes) -> DataFrame:
+    """Replace the cells, which must all fit, by their typed values."""
+    return rows.withColumns({name: kind.convert(F.col(name)) for name, kind in cell_types.items()})
+
+
+def conform_types(rows: DataFrame, cell_types: CellTypes) -> tuple[DataFrame, DataFrame]:
+    """The rows whose cells all fit, typed, and the other rows as they came."""
+    fit = all_fit(cell_types)
+    return convert_cells(rows.where(fit), cell_types), rows.where(~fit)
+
+
+def list_misfits(rows: DataFrame, cell_types: CellTypes, keys: Sequence[str]) -> DataFrame:
+    """One row per cell that does not fit: its row's ``keys``, ``column_name``, ``raw_value`` and ``reason``."""
 
+    def finding(name: str, kind: CellType) -> Column:
+        cell = F.col(name)
+        reason = F.when(~kind.fits(cell), kind.fault(cell))
+        return F.struct(F.lit(name).alias("column_name"), cell.alias("raw_value"), reason.alias("reason"))
 
-def conform_types(rows: DataFrame, cell_types: Mapping[str, CellType]) -> DataFrame:
-    """Add ``typed``, a struct of the converted cells, and ``misfits``, the names of those that do not fit.
-
-    Missing cells become null and always fit. The raw cells stay, so a rejected row can be kept as it came.
-    """
-    cells = {name: null_if_missing(F.col(name)) for name in cell_types}
-    typed = F.struct(*(kind.convert(cells[name]).alias(name) for name, kind in cell_types.items()))
-    lost = {
-        name: F.isnotnull(cells[name]) & F.isnull(f"typed.{name}") for name, kind in cell_types.items() if kind.fault
-    }
-    return rows.withColumn("typed", typed).withColumn("misfits", names_where(lost))
-
-
-def list_misfits(conformed: DataFrame, cell_types: Mapping[str, CellType], keys: Sequence[str]) -> DataFrame:
-    """One row per cell named in ``misfits``: its row's ``keys``, ``column_name``, ``raw_value`` and ``reason``."""
-    cells = conformed.where("misfits != ''").withColumn("column_name", F.explode(F.split("misfits", ",")))
-    column = F.col("column_name")
-    findings = (
-        F.when(column == name, F.struct(F.col(name).alias("raw_value"), kind.fault(F.col(name)).alias("reason")))
-        for name, kind in cell_types.items()
-        if kind.fault
-    )
-    return cells.withColumn("_finding", F.coalesce(*findings)).select(*keys, column, "_finding.*")
+    findings = F.array(*(finding(name, kind) for name, kind in cell_types.items() if kind.fits))
+    return rows.select(*keys, F.inline(F.filter(findings, lambda found: found["reason"].isNotNull())))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from skymart.functions.cells import null_if_missing
 from skymart.functions.text import names_where
-from skymart.operators.conform import CLOCK_TIME, FLAG, WHOLE_NUMBER, conform_types, text_up_to
+from skymart.operators.conform import CLOCK_TIME, FLAG, WHOLE_NUMBER, all_fit, convert_cells, misfits, text_up_to
+from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS
+from skymart.sources.tables import Tables
 
 # The staging columns, with their types and their widths in characters.
 CODE = text_up_to(10)
@@ -30,9 +32,15 @@ FLIGHT_CELLS = {
 }
 
 
+def feed_lookups(feeds: Tables) -> list[DataFrame]:
+    """The airline and the airport feed, in which a code that is a missing-value token is no code."""
+    code = null_if_missing(F.col("iata_code"))
+    return [feeds.scan(table).withColumn("iata_code", code) for table in (FEED_AIRLINES, FEED_AIRPORTS)]
+
+
 def known_codes(lookup: DataFrame, name: str = "code") -> DataFrame:
     """Each ``source_year``'s codes once, so that repeated lookup rows cannot multiply flights."""
-    return lookup.select("source_year", null_if_missing(F.col("iata_code")).alias(name)).dropna().distinct()
+    return lookup.selectExpr("source_year", f"iata_code as {name}").distinct()
 
 
 def _lookups(airlines: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
@@ -43,27 +51,35 @@ def fk_semi_filter(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     """The flights whose airline, origin and destination are all, exactly, in their own year's lookups."""
     kept = flights
     for column, lookup in _lookups(airlines, airports).items():
-        kept = kept.join(known_codes(lookup, column), ["source_year", column], "left_semi")
+        codes = lookup.selectExpr("source_year", f"iata_code as {column}")
+        kept = kept.join(codes, ["source_year", column], "left_semi")
     return kept.select(*flights.columns)
 
 
 def check_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add to raw feed rows their ``typed`` cells, an ``outcome``, and as ``reason`` the columns at fault.
+    """Add to raw feed rows the columns with ``unknown_codes``, and an ``outcome``.
 
     The outcome is ``unknown_code``, else ``bad_value``, else ``staged``. A bad time never rejects a flight.
     """
-    checked = conform_types(flights, FLIGHT_CELLS)
-    lookups = _lookups(airlines, airports)
+    checked, lookups = flights, _lookups(airlines, airports)
     for column, lookup in lookups.items():
         codes = known_codes(lookup, column).withColumn(f"_known_{column}", F.lit(True))
         checked = checked.join(codes, ["source_year", column], "left")
-    checked = checked.withColumn("unknown", names_where({column: F.isnull(f"_known_{column}") for column in lookups}))
-    return checked.selectExpr(
-        *flights.columns,
-        "typed",
-        "case when unknown != '' then 'unknown_code' when misfits != '' then 'bad_value' else 'staged' end as outcome",
-        "coalesce(nullif(unknown, ''), nullif(misfits, '')) as reason",
-    )
+    unknown = names_where({column: F.isnull(f"_known_{column}") for column in lookups})
+    known = F.expr(" and ".join(f"_known_{column} is not null" for column in lookups))
+    outcome = F.when(~known, "unknown_code").when(all_fit(FLIGHT_CELLS), "staged").otherwise("bad_value")
+    return checked.select(*flights.columns, unknown.alias("unknown_codes"), outcome.alias("outcome"))
+
+
+def accepted_flights(checked: DataFrame) -> DataFrame:
+    """The checked rows that may be staged, typed."""
+    return convert_cells(checked.where("outcome = 'staged'"), FLIGHT_CELLS).drop("unknown_codes", "outcome")
+
+
+def rejected_flights(checked: DataFrame) -> DataFrame:
+    """The other checked rows as they came, with the columns at fault as ``reason``."""
+    reason = F.when(F.col("outcome") == "bad_value", misfits(FLIGHT_CELLS)).otherwise(F.col("unknown_codes"))
+    return checked.where("outcome != 'staged'").withColumn("reason", reason).drop("unknown_codes")
 
 
 def head_rows(rows: DataFrame, limit: int | None, position: str = "row_position") -> DataFrame:

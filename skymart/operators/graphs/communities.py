@@ -39,9 +39,9 @@ def _add_up(links: DataFrame) -> DataFrame:
 
 
 def _alone(links: DataFrame) -> DataFrame:
-    """Every node in a community of its own."""
+    """Every node in a community of its own. A community's ``size`` is the total strength of its nodes."""
     strengths = links.groupBy("src").agg(F.sum("weight").alias("strength"))
-    return strengths.selectExpr("src as node", "strength", "src as community")
+    return strengths.selectExpr("src as node", "strength", "src as community", "strength as size")
 
 
 def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
@@ -54,25 +54,26 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total: int, tolerance: float
     """The nodes in better communities, or None if no move gains anything."""
     moved = None
     while True:
-        wishes, seen = materialize_with(_best_moves(links, nodes, total), promise=F.sum("gain") * 2 / total)
+        granted = _grant(_best_moves(links, nodes, total), total)
+        placed = nodes.join(granted, "node", "left").withColumn("community", F.coalesce("target", "community"))
+        sized = placed.withColumn("size", F.sum("strength").over(Window.partitionBy("community")))
+        sized, seen = materialize_with(sized, promise=F.sum("gain") * 2 / total)
         if seen["promise"] is None:
             return moved
-        granted = nodes.join(_grant(wishes, total), "node", "left")
-        nodes = moved = materialize(granted.selectExpr("node", "strength", "coalesce(target, community) as community"))
+        nodes = moved = sized.drop("target", "gain")
         if seen["promise"] < tolerance:
             return moved
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """For each node that would gain by moving alone: its best ``target`` and the ``gain``, in units of weight."""
-    sized = nodes.join(nodes.groupBy("community").agg(F.sum("strength").alias("size")), "community")
-    neighbours = sized.selectExpr("node as dst", "community as target", "size as target_size")
+    neighbours = nodes.selectExpr("node as dst", "community as target", "size as target_size")
     ties = links.where("src != dst").join(neighbours, "dst")
     ties = ties.groupBy(F.col("src").alias("node"), "target", "target_size").agg(F.sum("weight").alias("tie"))
 
     # A community is worth a node's ties to it, less the ties that chance would give it.
     worth = f"tie - strength / {total}d * target_size"
-    options = ties.join(sized, "node").groupBy("node", "strength", "community", "size")
+    options = ties.join(nodes, "node").groupBy("node", "strength", "community", "size")
     options = options.agg(
         F.expr(f"max(struct({worth} as worth, target)) filter (where target != community) as best"),
         F.expr("sum(if(target = community, tie, 0)) as own_tie"),
@@ -83,19 +84,17 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
 
 
 def _grant(wishes: DataFrame, total: int) -> DataFrame:
-    """The moves that can be made together without lowering modularity. The best one always is.
+    """Each wishing ``node`` and its ``gain``, with a ``target`` only if it may move. The best move always may.
 
-    A community either gives or takes nodes in one pass, whichever its best move asks for, so no two nodes swap.
-    Moves into or out of one community queue up, and each must still pay if all those ahead of it are made.
+    Moves made together must not lower modularity. So a community either gives or takes nodes in one pass, whichever
+    its best move asks for, which rules out swaps. And moves into or out of one community queue up: each must still
+    pay if all those ahead of it are made.
     """
-    sides = wishes.selectExpr("gain", "node", "stack(2, community, false, target, true) as (side, takes)")
-    roles = sides.groupBy("side").agg(F.expr("max_by(takes, struct(gain, node)) as takes"))
-    allowed = wishes.join(roles.toDF("community", "source_takes"), "community")
-    allowed = allowed.join(roles.toDF("target", "target_takes"), "target").where("target_takes > source_takes")
-
-    def ahead(side: str):
-        queue = Window.partitionBy(side).orderBy(F.expr("gain / strength").desc(), "node")
-        return F.sum("strength").over(queue) - F.col("strength")
-
-    crowded = allowed.withColumn("ahead", ahead("target") + ahead("community"))
-    return crowded.where(f"gain > strength / {total}d * ahead").select("node", "target")
+    sides = wishes.selectExpr("*", "stack(2, community, false, target, true) as (side, enters)")
+    queue = Window.partitionBy("side").orderBy(F.expr("gain / strength").desc(), "node")
+    takes = F.expr("max_by(enters, struct(gain, node))").over(Window.partitionBy("side"))
+    sides = sides.withColumn("takes", takes).withColumn("load", F.expr("if(enters = takes, strength, 0)"))
+    queued = sides.withColumn("ahead", F.sum("load").over(queue) - F.col("load"))
+    allowed = f"bool_and(enters = takes) and gain > strength / {total}d * sum(ahead)"
+    judged = queued.groupBy("node", "strength", "gain", "target").agg(F.expr(f"{allowed} as allowed"))
+    return judged.selectExpr("node", "gain", "if(allowed, target, null) as target")

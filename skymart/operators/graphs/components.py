@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.sources.scratch import materialize, materialize_with
 
 
-def connected_components(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest node that it is linked to by any chain of edges in either direction.
 
-    ``graph`` columns separate independent graphs, which are all solved at once. In each pass a node hands the
-    lowest label among its neighbours to its own label too, and then jumps to its label's label. A long chain
-    therefore takes a logarithmic number of passes rather than one per edge.
+    In each pass a node hands the lowest label among its neighbours to its own label too, and then jumps to its
+    label's label. A long chain therefore takes a logarithmic number of passes rather than one per edge.
     """
-    links = edges.selectExpr(*graph, "stack(2, src, dst, dst, src) as (node, neighbour)")
-    node = [*graph, "node"]
-    labels = materialize(links.groupBy(*node).agg(F.expr("min(least(node, neighbour)) as component")))
+    links = edges.selectExpr("stack(2, src, dst, dst, src) as (node, neighbour)")
+    labels = materialize(links.groupBy("node").agg(F.expr("min(least(node, neighbour)) as component")))
     while True:
-        offers = links.join(labels.withColumnRenamed("node", "neighbour"), [*graph, "neighbour"])
-        offers = offers.groupBy(*node).agg(F.min("component").alias("offer")).join(labels, node)
+        offers = links.join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
+        offers = offers.groupBy("node").agg(F.min("component").alias("offer")).join(labels, "node")
         offers, seen = materialize_with(offers, lower=F.expr("count_if(offer < component)"))
         if not seen["lower"]:
             return labels
-        hooks = offers.selectExpr(*graph, "explode(array(node, component)) as node", "least(offer, component) as via")
-        hooked = hooks.groupBy(*node).agg(F.min("via").alias("via"))
-        onward = hooked.selectExpr(*graph, "node as via", "via as component")
-        labels = materialize(hooked.join(onward, [*graph, "via"]).drop("via"))
+        hooks = offers.selectExpr("explode(array(node, component)) as node", "least(offer, component) as via")
+        hooked = hooks.groupBy("node").agg(F.min("via").alias("via"))
+        labels = materialize(hooked.join(hooked.toDF("via", "component"), "via").drop("via"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.sources.scratch import materialize, materialize_with
+from skymart.sources.scratch import broadcast_if_small, materialize, materialize_with
 
 _STEPS = 8
 
@@ -26,7 +26,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     flows = edges.withColumnRenamed("src", "node").join(nodes, "node")
     flows = flows.select("node", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
     # A loop without a share carries each node's own columns through the aggregation, which saves a second join.
-    flows = materialize(flows.unionByName(nodes.selectExpr("node", "node as dst"), allowMissingColumns=True))
+    flows = broadcast_if_small(flows.unionByName(nodes.selectExpr("node", "node as dst"), allowMissingColumns=True))
 
     pairs = list(combinations_with_replacement(range(_STEPS + 1), 2))
     products = F.expr(f"array({', '.join(f'sum(r{i} * r{j} / greatest(settled, 1d))' for i, j in pairs)})")

@@ -1,41 +1,64 @@
 """Shortest paths, betweenness and earliest arrival on directed edges.
 
-The searches from all starting points advance together, one edge per pass, and only from what the last pass changed.
+The searches from all starting points advance together, and only from what the last hop changed. Their state, one row
+per ``start`` and ``node``, is partitioned by start. As long as the edges are few enough to broadcast, a
+hop therefore needs no shuffle, and the hops of one pass run as a single stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.sources.scratch import materialize, materialize_with
+from skymart.sources.scratch import broadcast_if_small, materialize, materialize_with
+
+_HOPS_PER_PASS = 5
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(src, dst)) as node").distinct()
+
+
+def _moves(edges: DataFrame) -> DataFrame:
+    """Where a row at ``node`` goes in a hop. Every row stays put, and an ``active`` one also takes each edge."""
+    stay = _nodes(edges).selectExpr("node", "explode(array(0, 1)) as active", "node as dst", "true as stayed")
+    leave = edges.withColumnRenamed("src", "node").selectExpr("*", "1 as active", "false as stayed")
+    return broadcast_if_small(leave.unionByName(stay, allowMissingColumns=True))
+
+
+def _hop(state: DataFrame, moves: DataFrame, active: str, *aggregates: str) -> DataFrame:
+    """Move the rows, and combine those that meet at a node."""
+    moved = state.withColumn("active", F.expr(active).cast("int")).join(moves, ["node", "active"])
+    return moved.groupBy("start", F.col("dst").alias("node")).agg(*map(F.expr, aggregates))
+
+
+def _own(column: str) -> str:
+    """Within a hop, the value that the node had before; null if it has only now been reached."""
+    return f"min(if(stayed, {column}, null))"
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``start`` and every other ``node`` it reaches: the fewest ``hops`` and, apart, the least ``distance``.
 
-    Edges are unique and have a positive ``length``.
+    Edges have a positive ``length``.
     """
-    onward = edges.withColumnRenamed("src", "node")
-    best = edges.selectExpr(
-        "src as start", "dst as node", "1 as hops", "cast(length as bigint) as distance", "true as improved"
+    moves = _moves(edges)
+    best = _nodes(edges).selectExpr("node as start", "node", "0 as hops", "0L as distance", "true as improved")
+    shortest = "min(distance + if(stayed, 0, length))"
+    relaxed = (
+        "min(hops + if(stayed, 0, 1)) as hops",
+        f"{shortest} as distance",
+        f"{shortest} is distinct from {_own('distance')} as improved",
     )
     while True:
-        longer = best.where("improved").join(onward, "node").where("dst != start")
-        longer = longer.selectExpr("start", "dst as node", "hops + 1 as hops", "distance + length as distance")
-        known = best.drop("improved").withColumn("before", F.col("distance"))
-        merged = known.unionByName(longer, allowMissingColumns=True).groupBy("start", "node")
-        merged = merged.agg(
-            F.expr("min(hops) as hops"),
-            F.expr("min(distance) as distance"),
-            F.expr("min(distance) is distinct from min(before) as improved"),
-        )
-        best, seen = materialize_with(merged, improved=F.count_if("improved"))
+        best = best.repartition("start")
+        for _ in range(_HOPS_PER_PASS):
+            best = _hop(best, moves, "improved", *relaxed)
+        best, seen = materialize_with(best, improved=F.count_if("improved"))
         if not seen["improved"]:
-            return best.drop("improved")
+            return best.where("start != node").drop("improved")
 
 
 def betweenness(edges: DataFrame) -> DataFrame:
@@ -44,26 +67,37 @@ def betweenness(edges: DataFrame) -> DataFrame:
     This is Brandes' algorithm: count the shortest ``paths`` outward layer by layer, then pass each node's ``load``
     back to its predecessors in proportion to their paths. Edges are unique.
     """
-    pair = ["start", "node"]
-    nodes = edges.selectExpr("explode(array(src, dst)) as start").distinct()
-    layers = [materialize(nodes.selectExpr("start", "start as node", "1d as paths"))]
+    outward = _moves(edges.select("src", "dst"))
+    found = _nodes(edges).selectExpr("node as start", "node", "0 as layer", "1d as paths", "true as new")
+    counted = (
+        "min(layer + if(stayed, 0, 1)) as layer",
+        f"coalesce({_own('paths')}, sum(paths)) as paths",
+        "not bool_or(stayed) as new",
+    )
     while True:
-        reached = layers[-1].join(edges.withColumnRenamed("src", "node"), "node")
-        reached = reached.groupBy("start", F.col("dst").alias("node")).agg(F.sum("paths").alias("paths"))
-        unvisited = reached.join(reduce(DataFrame.union, layers), pair, "left_anti")
-        layer, seen = materialize_with(unvisited, rows=F.count("*"))
-        if not seen["rows"]:
+        found = found.repartition("start")
+        for _ in range(_HOPS_PER_PASS):
+            found = _hop(found, outward, "new", *counted)
+        found, seen = materialize_with(found, new=F.count_if("new"), depth=F.expr("coalesce(max(layer), 0)"))
+        if not seen["new"]:
             break
-        layers.append(layer)
 
-    loaded = [layers.pop().withColumn("load", F.lit(0.0))]
-    while layers:
-        back = loaded[-1].join(edges.withColumnRenamed("dst", "node"), "node")
-        back = back.groupBy("start", F.col("src").alias("node")).agg(F.expr("sum((1 + load) / paths) as per_path"))
-        layer = layers.pop().join(back, pair, "left")
-        loaded.append(materialize(layer.selectExpr(*pair, "paths", "paths * coalesce(per_path, 0d) as load")))
+    # ``wait`` is the number of hops until it is a node's turn to pass its load back.
+    inward = _moves(edges.selectExpr("dst as src", "src as dst"))
+    loaded = found.selectExpr("start", "node", f"{seen['depth']} - layer as wait", "paths", "0d as load")
+    received = f"{_own('paths')} * sum(if(stayed, 0d, (1 + load) / paths))"
+    passed_back = (
+        f"{_own('wait')} - 1 as wait",
+        f"{_own('paths')} as paths",
+        f"if({_own('wait')} = 1, {received}, {_own('load')}) as load",
+    )
+    for _ in range(1, seen["depth"], _HOPS_PER_PASS):
+        loaded = loaded.repartition("start")
+        for _ in range(_HOPS_PER_PASS):
+            loaded = _hop(loaded, inward, "wait = 0", *passed_back).where("paths is not null")
+        loaded = materialize(loaded)
 
-    credits = reduce(DataFrame.union, loaded).selectExpr(
+    credits = loaded.selectExpr(
         "stack(2, node, if(node = start, 0d, load), 0, start, 0d, if(node = start, 0, 1)) as (node, load, reached)"
     )
     return credits.groupBy("node").agg(F.sum("load").alias("betweenness"), F.sum("reached").alias("reachable"))

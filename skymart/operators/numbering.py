@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A window leaves the rows partitioned and sorted by block, so a merge join adds the offsets without moving them.
+_ALREADY_SORTED = "merge"
+
 
 def id_blocks(column: str) -> list[Column]:
     """Blocks for a unique 64-bit id: at most 2^16 rows per window and 2^24 blocks above it, whatever the gaps."""
@@ -40,7 +43,7 @@ def _accumulate(rows: DataFrame, name: str, value: Column, groups: list[str], pa
         return inside
     sizes = rows.groupBy(*groups, *blocks).agg(F.sum(value).alias("_size"))
     offsets = _accumulate(sizes, "_end", F.col("_size"), groups, blocks)
-    offsets = offsets.selectExpr(*groups, *blocks, "_end - _size as _offset")
+    offsets = offsets.selectExpr(*groups, *blocks, "_end - _size as _offset").hint(_ALREADY_SORTED)
     return inside.join(offsets, [*groups, *blocks]).withColumn(name, F.expr(f"{name} + _offset")).drop("_offset")
 
 
@@ -80,6 +83,6 @@ def with_predecessor(
 
     inside = Window.partitionBy(*keys).orderBy(order)
     placed = blocked.withColumns({"_place": F.row_number().over(inside), "_previous": F.lag(this).over(inside)})
-    return placed.join(earlier, keys).selectExpr(
+    return placed.join(earlier.hint(_ALREADY_SORTED), keys).selectExpr(
         *rows.columns, "_offset + _place as place", "coalesce(_previous, _before) as previous"
     )

@@ -75,7 +75,8 @@ def approx_busiest_routes(spark: SparkSession, source: Source, one_in: int = 500
     partial = items.groupBy("merge_group").agg(
         F.count("*").alias("flights"), F.expr(f"approx_top_k_accumulate(route, {counters}) as sketch")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty feed, where a global aggregate would have no sketch to read.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("flights").alias("total_flights"), F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch")
     )
     top = merged.selectExpr("total_flights", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")

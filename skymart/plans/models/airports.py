@@ -53,47 +53,46 @@ def _equal_group(place: str, rows: int, groups: int) -> Column:
     return F.expr(f"cast(1 + greatest({place} div {size + 1}, ({place} - {larger}) div {size}) as int)")
 
 
-def daily_traffic_forecast(
-    spark: SparkSession, source: Source, horizon: int = 14, history_weeks: int = 4, half_life: float = 21.0
-) -> DataFrame:
-    """Forecast each airport's departures for the last ``horizon`` days from the weeks before, beside what happened.
-
-    An airport's level is its recent traffic, with a day's weight halving every ``half_life`` days. Its weekly
-    pattern is the network's, giving way to its own as it has more flights. The forecast is the median of a Poisson
-    count with that mean, which keeps the absolute error lowest. ``baseline`` repeats the last week of history.
+def daily_traffic_forecast(spark: SparkSession, source: Source, horizon: int = 14, weeks: int = 4) -> DataFrame:
+    """Forecast each airport's departures for the last ``horizon`` days from the ``weeks`` before, beside what happened.
+
+    An airport keeps its recent level. Its weekly pattern is the network's, unless its own differs from that by more
+    than the noise between its weeks explains. The forecast is the median of a Poisson count with the resulting mean,
+    which keeps the absolute error lowest. ``baseline`` repeats the last week of history.
     """
     days = Star.open(spark, source).summarize(["origin_code", "flight_date"], flights=group_count())
     days, seen = materialize_with(days, last_day=F.max(F.unix_date("flight_date")))
     first_day = (seen["last_day"] or 0) - horizon + 1
     days = days.selectExpr("origin_code", "flights", f"unix_date(flight_date) - {first_day} as day")
 
-    span = F.sequence(F.lit(-7 * history_weeks), F.lit(horizon - 1))
-    airports = days.where(F.col("day").between(-7 * history_weeks, -1)).select("origin_code").distinct()
-    calendar = airports.withColumn("day", F.explode(span)).join(days, ["origin_code", "day"], "left")
-    calendar = calendar.selectExpr(
-        "origin_code",
-        "day",
-        "pmod(day, 7) as weekday",
-        "coalesce(flights, 0) as flights",
-        f"if(day < 0, pow(0.5d, -day / {half_life}d), 0d) as weight",
-    )
-    calendar = materialize(calendar)
-    pattern = calendar.groupBy("weekday").agg(F.expr("sum(weight * flights) / sum(weight) as network"))
-
-    airport, same_weekday = "(partition by origin_code)", "(partition by origin_code, weekday)"
-    learned = calendar.join(pattern, "weekday").selectExpr(
-        "*",
-        f"network * sum(weight * flights) over {airport} / sum(weight * network) over {airport} as pooled",
-        f"sum(weight * flights) over {same_weekday} / sum(weight) over {same_weekday} as own",
-        f"sum(if(day between -7 and -1, flights, 0)) over {same_weekday} as baseline",
+    active = days.where(F.col("day").between(-7 * weeks, -1)).select("origin_code").distinct()
+    calendar = active.withColumn("day", F.explode(F.sequence(F.lit(-7 * weeks), F.lit(horizon - 1))))
+    calendar = calendar.join(days, ["origin_code", "day"], "left").fillna({"flights": 0})
+    calendar = materialize(calendar.selectExpr("*", "pmod(day, 7) as weekday", "if(day < 0, flights, null) as past"))
+    network = calendar.groupBy("weekday").agg(F.avg("past").alias("network"))
+
+    airport, same_weekday = Window.partitionBy("origin_code"), Window.partitionBy("origin_code", "weekday")
+    weekday_factor = F.col("network") / F.expr("avg(if(day < 0, network, null))").over(airport)
+    learned = calendar.join(network, "weekday").withColumns(
+        {
+            "pooled": F.avg("past").over(airport) * weekday_factor,
+            "own": F.avg("past").over(same_weekday),
+            "noise": F.var_samp("past").over(same_weekday) / weeks,
+            "baseline": F.expr("sum(if(day >= -7, past, null))").over(same_weekday),
+        }
     )
-    expected = learned.where("day >= 0").withColumn("mean", F.expr("pooled + (own - pooled) * pooled / (pooled + 1000)"))
-    return expected.selectExpr(
-        "origin_code",
-        f"date_from_unix_date(day + {first_day}) as flight_date",
-        "flights as actual",
-        "baseline",
-        "if(mean < ln(2), 0d, floor(mean + 1 / 3)) as forecast",
+    explained = F.try_divide(2 * F.sum("noise").over(airport), F.expr("sum(pow(own - pooled, 2))").over(airport))
+    mean = F.col("pooled") + F.expr("own - pooled") * F.greatest(F.lit(0.0), 1 - explained)
+    return (
+        learned.withColumn("mean", mean)
+        .where("day >= 0")
+        .selectExpr(
+            "origin_code",
+            f"date_from_unix_date(day + {first_day}) as flight_date",
+            "flights as actual",
+            "baseline",
+            "if(mean < ln(2), 0d, floor(mean + 1 / 3)) as forecast",
+        )
     )
 
 
@@ -137,7 +136,7 @@ def unusual_airport_days(spark: SparkSession, source: Source, threshold: float =
         }
     )
     score = F.sqrt(sum(F.pow(f"{cause}_gap", 2) for cause in causes.values()))
-    largest = F.greatest(*(F.expr(f"struct(abs({cause}_gap) as size, '{cause}' as cause)") for cause in causes.values()))
+    largest = F.greatest(*(F.expr(f"struct(abs({name}_gap) as size, '{name}' as cause)") for name in causes.values()))
     return scaled.select(
         "origin_code",
         "flight_date",

@@ -35,7 +35,8 @@ def arrival_delay_regression(
 
     means = (F.avg(name).alias(f"mean_{name}") for name in "xzy")
     covariances = (F.covar_pop(*pair).alias(pair) for pair in ("xx", "zz", "xz", "xy", "zy"))
-    moments = flights.where(~held_out).groupBy("airline_code").agg(F.count("*").alias("train_rows"), *means, *covariances)
+    training = flights.where(~held_out).groupBy("airline_code")
+    moments = training.agg(F.count("*").alias("train_rows"), *means, *covariances)
     determinant = F.expr(f"if(xx * zz - xz * xz > {_COLLINEAR} * xx * zz, xx * zz - xz * xz, null)")
     slopes = {
         "per_delay_minute": F.expr("xy * zz - zy * xz") / determinant,
@@ -65,7 +66,7 @@ def delay_effects_model(spark: SparkSession, source: Source, penalty: float = 10
     cells = Star.open(spark, source).arrived()
     cells = cells.summarize([*FACTORS.values()], flights=group_count(), minutes=group_sum("arrival_delay"))
     # Spark ML refuses an empty category name, so each code is prefixed with its factor.
-    cells = cells.selectExpr(*(f"'{name}:' || {code} as {name}" for name, code in FACTORS.items()), "flights", "minutes")
+    cells = cells.withColumns({name: F.concat(F.lit(f"{name}:"), code) for name, code in FACTORS.items()})
     cells, seen = materialize_with(cells, base=F.try_divide(F.sum("minutes"), F.sum("flights")))
     base = F.lit(seen["base"]).cast("double")
 

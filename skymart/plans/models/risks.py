@@ -53,10 +53,10 @@ def _train_and_score(
 
     overall = totals["positives"] / max(totals["flights"], 1)
     compared = with_rate_baseline(scored, training, ["airline_key", "origin_airport_key"], overall)
-    store.save(f"{name}_quality", score_quality(compared, ["model", "baseline"]))
+    quality = store.save(f"{name}_quality", score_quality(compared, ["model", "baseline"]))
     with store.change() as change:
         change.mark(f"model/{name}", path)
-    log.info("Saved the model at %s and its test quality as %s_quality", path, name)
+    log.info("Saved the model at %s. On the held-out flights: %s", path, quality.collect())
     return scored
 
 

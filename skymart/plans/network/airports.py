@@ -15,6 +15,7 @@ from skymart.functions.measures import group_count
 from skymart.functions.times import HOUR, clock_of, date_of, moment_of
 from skymart.operators.graphs.communities import communities
 from skymart.operators.graphs.components import connected_components
+from skymart.operators.graphs.indexing import Graph
 from skymart.operators.graphs.pagerank import pagerank
 from skymart.operators.graphs.paths import betweenness, earliest_arrivals, shortest_paths
 from skymart.operators.star import Star, star_join
@@ -32,22 +33,25 @@ def _as_edges(routes: DataFrame) -> DataFrame:
     return routes.withColumnsRenamed(_ENDS).where("src != dst")
 
 
-def _routes(spark: SparkSession, source: Source, by: Sequence[str] = ()) -> DataFrame:
+def _routes(spark: SparkSession, source: Source, within: Sequence[str] = ()) -> Graph:
     """One-way routes between airport codes, weighted by their flights."""
-    return materialize(_as_edges(_journeys(spark, source).summarize([*by, *_ENDS], weight=group_count())))
+    routes = _journeys(spark, source).summarize([*within, *_ENDS], weight=group_count())
+    return Graph.from_named_edges(_as_edges(routes), within)
 
 
 def airport_pagerank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
     """Rank airports by the share of time that a traveller taking flights at random would spend at each."""
-    return pagerank(_routes(spark, source), damping).toDF("airport_code", "departures", "score")
+    network = _routes(spark, source)
+    return network.with_names(pagerank(network.edges, damping), "node").toDF("airport_code", "departures", "score")
 
 
 def airline_network_components(spark: SparkSession, source: Source) -> DataFrame:
     """The separate pieces of each airline's network, each named by its lowest airport code."""
-    pieces = connected_components(_routes(spark, source, ["airline_code"]), ["airline_code"])
-    sizes = pieces.groupBy("airline_code", "component").agg(F.count("*").alias("component_size"))
-    sized = pieces.join(sizes, ["airline_code", "component"])
-    return sized.selectExpr("airline_code", "node as airport_code", "component", "component_size")
+    networks = _routes(spark, source, within=["airline_code"])
+    pieces = connected_components(networks.edges)
+    sized = pieces.join(pieces.groupBy("component").agg(F.count("*").alias("component_size")), "component")
+    named = networks.with_names(sized, "component").join(networks.nodes, "node")
+    return named.selectExpr("airline_code", "name as airport_code", "component", "component_size")
 
 
 def airport_shortest_paths(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,18 +59,22 @@ def airport_shortest_paths(spark: SparkSession, source: Source) -> DataFrame:
     star = _journeys(spark, source).where("distance > 0")
     keyed = star.facts.groupBy("origin_airport_key", "dest_airport_key").agg(F.min("distance").alias("length"))
     routes = star_join(keyed, star.tables, [*_ENDS]).groupBy(*_ENDS).agg(F.min("length").alias("length"))
-    paths = shortest_paths(materialize(_as_edges(routes)))
+    network = Graph.from_named_edges(_as_edges(routes))
+    paths = network.with_names(shortest_paths(network.edges), "start", "node")
     return paths.toDF("origin_code", "dest_code", "fewest_legs", "shortest_distance")
 
 
 def airport_betweenness(spark: SparkSession, source: Source) -> DataFrame:
     """How many of the fewest-leg connections between other airports pass through each airport."""
-    return betweenness(_routes(spark, source).select("src", "dst")).withColumnRenamed("node", "airport_code")
+    network = _routes(spark, source)
+    return network.with_names(betweenness(network.edges), "node").withColumnRenamed("node", "airport_code")
 
 
 def airport_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Group airports into regions that exchange more flights among themselves than their sizes would suggest."""
-    return communities(_routes(spark, source)).toDF("airport_code", "movements", "community")
+    network = _routes(spark, source)
+    regions = network.with_names(communities(network.edges), "node", "community")
+    return regions.toDF("airport_code", "movements", "community")
 
 
 def earliest_reach_from_hub(spark: SparkSession, source: Source, connection_seconds: int = 3 * HOUR) -> DataFrame:

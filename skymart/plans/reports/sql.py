@@ -8,13 +8,15 @@ _HAS_ROUTE = "origin_code is not null and dest_code is not null"
 _HAS_AIRLINE_AND_DATE = "airline_code is not null and year is not null"
 _ARRIVED = "not cancelled_flag and arrival_delay is not null"
 
-ROUTE_AVG_DELAY = f"""
+ROUTE_DELAYS = f"""
 with {FACTS}
-select origin, origin_state, destination, dest_state as destination_state,
+select origin, origin_state, destination, dest_state as destination_state, count(*) as flights,
     {whole_mean("arrival_delay")} as avg_arrival_delay
 from facts where {_HAS_ROUTE} group by all having count(*) > 50
 """
 
+ROUTE_AVG_DELAY = f"select * exclude (flights) from ({ROUTE_DELAYS})"
+
 AIRPORT_ROLE_DELAY = f"""
 with visits as (
     select origin_airport_key as airport_key, 'Origin' as airport_role, departure_delay as delay from fact_flight

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,19 +13,24 @@ from skymart.operators.feeds import (
     AIRLINE_CELLS,
     AIRPORT_CELLS,
     FLIGHT_CELLS,
+    accepted_flights,
     check_flights,
     exclude_row_range,
     head_rows,
+    rejected_flights,
 )
 from skymart.operators.numbering import assign_row_ids, next_id
 from skymart.plans.staging.lookups import LOOKUPS, LookupLoad, sink_lookups
 from skymart.schemas import FEED_FLIGHTS, REJECTED_FLIGHTS, STAGED_FLIGHTS, STAGING
+from skymart.session import together
 from skymart.sources.catalog import Target, open_target
 from skymart.sources.csv import scan_csv, with_file_positions
 from skymart.sources.scratch import materialize_with
 from skymart.sources.store import Change, Store
 from skymart.sources.tables import Frames, Tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -109,35 +115,28 @@ def stage_feeds(spark: SparkSession, delivery: Delivery, target: Target, replace
         elif replace:
             change.abandon()
     status = "staged" if sound else "refused"
-    return StagingResult(delivery.source_year, status, lookups, counts, staging.scan_years(STAGED_FLIGHTS, year))
+    result = StagingResult(delivery.source_year, status, lookups, counts, staging.scan_years(STAGED_FLIGHTS, year))
+    log.log(logging.INFO if sound else logging.WARNING, "%s", result)
+    return result
 
 
 def _stage_flights(change: Change, delivery: Delivery, feeds: Tables, held: Tables) -> FlightCounts:
-    airlines, airports = (feeds.scan(lookup.feed).unionByName(held.scan(lookup.staged)) for lookup in LOOKUPS)
-    checked = check_flights(feeds.scan(FEED_FLIGHTS), airlines, airports)
-
-    # The CSV text is parsed and validated once. A row keeps its typed cells or its raw ones, never both.
-    checked = checked.selectExpr(
-        "source_year",
-        "read_at",
-        "outcome",
-        "reason",
-        "if(outcome = 'staged', typed, null) as typed",
-        f"if(outcome = 'staged', null, struct({', '.join(FLIGHT_CELLS)})) as raw",
-    )
-    checked, read = materialize_with(checked, rows=F.count("*"))
+    airlines, airports = (lookup.rows(feeds).unionByName(held.scan(lookup.staged)) for lookup in LOOKUPS)
+    # Landing the checked rows as Parquet means that the CSV text is parsed and validated only once.
+    checked, read = materialize_with(check_flights(feeds.scan(FEED_FLIGHTS), airlines, airports), rows=F.count("*"))
     wanted = with_file_positions(checked, "row_position")
     wanted = exclude_row_range(head_rows(wanted, delivery.row_limit), delivery.excluded_rows)
 
-    accepted = wanted.where("outcome = 'staged'").select("source_year", "row_position", "typed.*")
     first_id = next_id(held.scan(STAGED_FLIGHTS), "flight_id")
+    numbered = assign_row_ids(accepted_flights(wanted), "flight_id", "row_position", ["source_year"], first_id)
     times = Observation()
-    numbered = assign_row_ids(accepted, "flight_id", "row_position", ["source_year"], first_id)
-    staged = change.append(STAGED_FLIGHTS, numbered.observe(times, F.expr("count_if(departure_time is null) as bad")))
-
-    refused = wanted.where("outcome != 'staged'").selectExpr("*", "row_position as row_id", "raw.*")
-    rejected = change.append(REJECTED_FLIGHTS, refused)
-    return FlightCounts(read["rows"], staged, rejected, _rows_left_out(delivery, read["rows"]), times.get["bad"])
+    staged, rejected = together(
+        change.store.spark,
+        lambda: change.append(STAGED_FLIGHTS, numbered.observe(times, F.expr("count(departure_time) as valid"))),
+        lambda: change.append(REJECTED_FLIGHTS, rejected_flights(wanted).withColumnRenamed("row_position", "row_id")),
+    )
+    left_out = _rows_left_out(delivery, read["rows"])
+    return FlightCounts(read["rows"], staged, rejected, left_out, invalid_times=staged - times.get["valid"])
 
 
 def _rows_left_out(delivery: Delivery, rows_read: int) -> int:

@@ -10,9 +10,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.functions.cells import null_if_missing
 from skymart.operators.checks import check_unique_key, load_counts, stack_labelled
-from skymart.operators.conform import CellType, conform_types
+from skymart.operators.conform import CellTypes, all_fit, convert_cells
 from skymart.operators.feeds import AIRLINE_CELLS, AIRPORT_CELLS
 from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGING, Table
 from skymart.sources.catalog import Source, Target, open_tables, open_target
@@ -27,11 +26,11 @@ class Lookup:
     name: str
     feed: Table
     staged: Table
-    cells: dict[str, CellType]
+    cells: CellTypes
 
     def rows(self, feeds: Tables) -> DataFrame:
         """The feed with its missing cells as nulls."""
-        return feeds.scan(self.feed).withColumns({cell: null_if_missing(F.col(cell)) for cell in self.cells})
+        return convert_cells(feeds.scan(self.feed), self.cells)
 
 
 # In loading order.
@@ -54,8 +53,8 @@ class LookupLoad:
 
 def _count_bad_rows(lookup: Lookup, feeds: Tables, held: Tables) -> DataFrame:
     """Per year, the rows whose code is null, repeated or already held, or whose text is too long."""
-    codes = conform_types(lookup.rows(feeds), lookup.cells).groupBy(*KEY)
-    codes = codes.agg(F.expr("count(*) as copies"), F.expr("count_if(misfits != '') as overlong"))
+    codes = lookup.rows(feeds).groupBy(*KEY)
+    codes = codes.agg(F.count("*").alias("copies"), F.count_if(~all_fit(lookup.cells)).alias("overlong"))
     codes = codes.join(held.scan(lookup.staged).selectExpr(*KEY, "true as held"), KEY, "left")
     return codes.groupBy("source_year").agg(
         F.expr("sum(copies) as rows_read"),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.cells import null_if_missing
-from skymart.functions.csv_lines import split_line, unquote
+from skymart.functions.csv_lines import split_line
 from skymart.schemas import FLIGHT, FLIGHT_CSV_LINES
-from skymart.session import side_by_side
+from skymart.session import together
 from skymart.sources.catalog import Source, Target, open_target, scan_table
 from skymart.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         F.expr("min(struct(line_no, line)) as header"), F.expr("count_if(line != '') as filled_lines")
     )
     header = F.nullif(F.col("header.line"), F.lit(""))
-    files = files.withColumn("names", F.coalesce(F.transform(split_line(header), unquote), F.array()))
+    files = files.withColumn("names", F.coalesce(split_line(header), F.array()))
     required = F.lit(REQUIRED_HEADERS)
     missing = F.array_except(required, "names")
     return files.select(
@@ -56,19 +56,13 @@ def parse_flight_csv(spark: SparkSession, source: Source, target: Target = None)
     layouts = materialize(file_layouts(lines))
     body = lines.join(layouts.where("accepted"), "file_name").where("line_no > header_no and line != ''")
     body = body.withColumn("cells", split_line(F.col("line")))
-    fault = F.expr("case when cells is null then 'bad_quoting' when size(cells) > width then 'too_many_cells' end")
-    body = body.withColumn("fault", fault)
+    sound = F.expr("coalesce(array_size(cells) <= width, false)")
 
-    quarantine = open_target(spark, target)
-    set_aside = {
-        "refused_files": layouts.where("not accepted").select("file_name", "missing_columns", "data_lines"),
-        "malformed_lines": body.where("fault is not null").select("file_name", "line_no", "line", "fault"),
-    }
-    side_by_side(spark, lambda name: quarantine.save(name, set_aside[name]), set_aside)
+    refused = layouts.where("not accepted").select("file_name", "missing_columns", "data_lines")
+    fault = "if(cells is null, 'bad_quoting', 'too_many_cells') as fault"
+    malformed = body.where(~sound).selectExpr("file_name", "line_no", "line", fault)
+    store = open_target(spark, target)
+    together(spark, lambda: store.save("refused_files", refused), lambda: store.save("malformed_lines", malformed))
 
-    picked = body.where("fault is null").select(
-        "file_name",
-        "line_no",
-        *(unquote(F.expr(f"get(cells, places[{index}])")).alias(name) for index, name in enumerate(FLIGHT.columns)),
-    )
-    return picked.withColumns({name: null_if_missing(F.col(name)) for name in FLIGHT.columns})
+    cells = {name: null_if_missing(F.expr(f"get(cells, places[{at}])")) for at, name in enumerate(FLIGHT.columns)}
+    return body.where(sound).withColumns(cells).select("file_name", "line_no", *cells)

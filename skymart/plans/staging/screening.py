@@ -12,10 +12,10 @@ from skymart.functions.cells import null_if_missing
 from skymart.functions.text import ascii_upper
 from skymart.operators.checks import stack_labelled
 from skymart.operators.conform import conform_types, list_misfits
-from skymart.operators.feeds import FLIGHT_CELLS, exclude_row_range, head_rows, known_codes
+from skymart.operators.feeds import FLIGHT_CELLS, exclude_row_range, feed_lookups, head_rows, known_codes
 from skymart.operators.numbering import assign_row_ids
-from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS, FEED_FLIGHTS, FLIGHT
-from skymart.session import side_by_side
+from skymart.schemas import FEED_FLIGHTS, FLIGHT
+from skymart.session import together
 from skymart.sources.catalog import Source, Target, open_tables, open_target, scan_table
 
 ROW_KEY = ["source_year", "row_id"]
@@ -49,14 +49,14 @@ def flight_type_rejects(spark: SparkSession, source: Source, target: Target = No
     ``target`` receives the rows whose cells all fit as ``typed_flights``, and the others as they came as
     ``misfit_flights``.
     """
-    conformed = conform_types(scan_table(spark, source, FEED_FLIGHTS), FLIGHT_CELLS)
+    typed, rejects = conform_types(scan_table(spark, source, FEED_FLIGHTS), FLIGHT_CELLS)
     store = open_target(spark, target)
-    outputs = {
-        "typed_flights": conformed.where("misfits = ''").select(*ROW_KEY, "typed.*"),
-        "misfit_flights": conformed.where("misfits != ''").drop("typed"),
-    }
-    _, misfits = side_by_side(spark, lambda name: store.save(name, outputs[name], "source_year"), outputs)
-    return list_misfits(misfits, FLIGHT_CELLS, ROW_KEY)
+    _, quarantined = together(
+        spark,
+        lambda: store.save("typed_flights", typed, "source_year"),
+        lambda: store.save("misfit_flights", rejects, "source_year"),
+    )
+    return list_misfits(quarantined, FLIGHT_CELLS, ROW_KEY)
 
 
 def feed_unknown_codes(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +68,7 @@ def feed_unknown_codes(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("flights"), F.min("row_id").alias("first_row_id")
     )
 
-    airlines, airports = known_codes(feeds.scan(FEED_AIRLINES)), known_codes(feeds.scan(FEED_AIRPORTS))
+    airlines, airports = map(known_codes, feed_lookups(feeds))
     known = stack_labelled("role", {"airline": airlines, "origin": airports, "destination": airports})
     unknown = used.join(known, ["source_year", "role", "code"], "left_anti")
     guesses = known.selectExpr("source_year", "role", "code as tidied", "code as likely_code")

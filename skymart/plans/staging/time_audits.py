@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skymart.functions.cells import null_if_blank, null_if_missing
 from skymart.functions.times import NO_FRACTION, format_time_ms, is_time, normalize_time_text
-from skymart.operators.feeds import fk_semi_filter
+from skymart.operators.feeds import feed_lookups, fk_semi_filter
 from skymart.operators.numbering import assign_row_ids
-from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS, FEED_FLIGHTS, STAGED_FLIGHTS
+from skymart.schemas import FEED_FLIGHTS, STAGED_FLIGHTS
 from skymart.sources.catalog import Source, open_tables, scan_table
 from skymart.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def invalid_time_summary(spark: SparkSession, source: Source, samples: int = 10)
     feeds = open_tables(spark, source)
     time = F.col("departure_time")
     invalid = feeds.scan(FEED_FLIGHTS).where(~is_time(time, NO_FRACTION, check_range=False))
-    invalid = fk_semi_filter(invalid, feeds.scan(FEED_AIRLINES), feeds.scan(FEED_AIRPORTS))
+    invalid = fk_semi_filter(invalid, *feed_lookups(feeds))
     values = invalid.groupBy("source_year", null_if_missing(time).alias("departure_time"))
     values = materialize(values.agg(F.count("*").alias("occurrences"), F.min("row_id").alias("first_row_id")))
 

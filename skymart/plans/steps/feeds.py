@@ -9,9 +9,9 @@ from skymart.functions.cells import null_if_blank
 from skymart.functions.times import normalize_time_text, nullify_invalid_time
 from skymart.operators.checks import project_columns
 from skymart.operators.conform import conform_types
-from skymart.operators.feeds import FLIGHT_CELLS, exclude_row_range, fk_semi_filter, head_rows
+from skymart.operators.feeds import FLIGHT_CELLS, exclude_row_range, feed_lookups, fk_semi_filter, head_rows
 from skymart.plans.staging.screening import EXCLUDED_ROWS, ROW_KEY, ROW_LIMIT, with_row_positions
-from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS, FEED_FLIGHTS, FLIGHT
+from skymart.schemas import FEED_FLIGHTS, FLIGHT
 from skymart.sources.catalog import Source, open_tables, scan_table
 
 
@@ -31,14 +31,15 @@ def rows_outside_range(spark: SparkSession, source: Source, excluded: range = EX
 
 
 def typed_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """Every feed row with its cells converted, and as ``misfits`` the names of those that could not be."""
-    return conform_types(scan_table(spark, source, FEED_FLIGHTS), FLIGHT_CELLS).select(*ROW_KEY, "typed.*", "misfits")
+    """The feed rows whose cells all fit their columns, converted."""
+    typed, _ = conform_types(scan_table(spark, source, FEED_FLIGHTS), FLIGHT_CELLS)
+    return typed
 
 
 def rows_with_known_codes(spark: SparkSession, source: Source) -> DataFrame:
     """The feed rows whose airline and airports are all in their year's lookups."""
     feeds = open_tables(spark, source)
-    return fk_semi_filter(feeds.scan(FEED_FLIGHTS), feeds.scan(FEED_AIRLINES), feeds.scan(FEED_AIRPORTS))
+    return fk_semi_filter(feeds.scan(FEED_FLIGHTS), *feed_lookups(feeds))
 
 
 def _times(spark: SparkSession, source: Source, name: str, converted: Column) -> DataFrame:

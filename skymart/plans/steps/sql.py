@@ -21,8 +21,10 @@ def _sizes(*tables: str, by: str = "", **queries: str) -> str:
 FLIGHT_CELLS = f"select {FLIGHT_COLUMNS} from feed_flights"
 ROWS_WITHIN_LIMIT = f"{ROW_POSITIONS} qualify row_position < 1450000"
 ROWS_OUTSIDE_RANGE = f"{ROW_POSITIONS} qualify row_position not between 218995 and 219005"
-TYPED_CELLS = f"with {FEEDS} select source_year, row_id, {FLIGHT_COLUMNS}, misfits from typed"
-ROWS_WITH_KNOWN_CODES = f"with {FEEDS} from feed_flights semi join (from flights where known) using (source_year, row_id)"
+TYPED_CELLS = f"with {FEEDS} select row_id, source_year, {FLIGHT_COLUMNS} from typed where misfits = ''"
+ROWS_WITH_KNOWN_CODES = f"""
+with {FEEDS} from feed_flights semi join (from flights where known) using (source_year, row_id)
+"""
 STAGING_TIMES = f"""
 with {FEEDS}
 select source_year, row_id, feed_flights.departure_time, typed.departure_time as staged_time

@@ -59,12 +59,12 @@ def united_years(spark: SparkSession, source: Source, years: Sequence[int] = DEF
     return union_years({year: staging.scan_years(STAGED_FLIGHTS, [year]) for year in years})
 
 
-def checked_table_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def checked_table_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Confirm that a Parquet folder's feed, staged and fact tables have all their columns, and give their sizes.
 
     Jobs read with a declared schema, under which a missing column would quietly come out as nulls.
     """
-    files = ParquetFolder(spark, folder)
+    files = ParquetFolder(spark, source)
     tables = (FEED_FLIGHTS, FEED_AIRLINES, FEED_AIRPORTS, *STAGING, FACT_FLIGHT)
     require_columns({table.name: (spark.read.parquet(files.path_of(table)), table.columns) for table in tables})
     return _sizes(files, tables)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skymart.operators.checks import load_counts
 from skymart.plans.warehouse.dimensions import load_dimensions
@@ -136,12 +135,14 @@ def _load_year(
 
 
 def _totals(warehouse: Store) -> dict[str, int]:
-    def highest(dimension):
-        return warehouse.scan(dimension).agg(F.coalesce(F.max(dimension.columns[0]), F.lit(0))).scalar()
-
-    size = warehouse.scan(FACT_FLIGHT).agg(F.count("*").alias("total_facts"))
-    keys = {"max_airline_key": highest(DIM_AIRLINE), "max_airport_key": highest(DIM_AIRPORT)}
-    return size.withColumns(keys).first().asDict()
+    """The fact table's size and the highest keys, stacked so that one aggregation finds all three."""
+    facts = warehouse.scan(FACT_FLIGHT).selectExpr("1 as fact", "0L as airline_key", "0L as airport_key")
+    airlines = warehouse.scan(DIM_AIRLINE).selectExpr("0", "airline_key", "0L")
+    airports = warehouse.scan(DIM_AIRPORT).selectExpr("0", "0L", "airport_key")
+    totals = facts.union(airlines).union(airports).selectExpr(
+        "sum(fact) as total_facts", "max(airline_key) as max_airline_key", "max(airport_key) as max_airport_key"
+    )
+    return totals.fillna(0).first().asDict()
 
 
 def load_report(spark: SparkSession, loads: Iterable[YearLoad]) -> DataFrame:

@@ -164,7 +164,8 @@ from keyed where not {RESOLVED}
 EVENTUALLY_LOADS = f"""coalesce({USABLE_DATE}
     and airline in (select iata_code from dim_airline union select iata_code from staged_airlines)
     and origin_airport in (select iata_code from dim_airport union select iata_code from staged_airports)
-    and destination_airport in (select iata_code from dim_airport union select iata_code from staged_airports), false)"""
+    and destination_airport in (select iata_code from dim_airport union select iata_code from staged_airports),
+    false)"""
 
 REPLAY_SKIPPED_FACTS = f"""
 with {KEYED}
@@ -218,7 +219,9 @@ with traced as (
         min(flight_id) over (partition by date_key, airline_key, origin_airport_key, dest_airport_key, distance,
             arrival_delay, departure_delay, cancelled_flag, departure_time, cancel_reason, source_year) as original_id
     from fact_flight
-), repeats as (select *, place - row_number() over (order by flight_id) as run from traced where original_id < flight_id)
+), repeats as (
+    select *, place - row_number() over (order by flight_id) as run from traced where original_id < flight_id
+)
 select min(flight_id) as first_flight_id, max(flight_id) as last_flight_id, count(*) as facts,
     arg_min(original_id, flight_id) as first_original_id
 from repeats group by run having count(*) >= 3

@@ -6,10 +6,9 @@ nulls before anyone could count them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymart.operators.numbering import running_total
 from skymart.sources.scratch import materialize
 
 # Quotes inside a quoted cell are doubled, and white space is part of the cell.
@@ -49,8 +48,8 @@ def with_file_positions(rows: DataFrame, name: str, per_file: bool = False) -> D
     split = ["_file", "_split"]
     located = rows.withColumns({"_file": F.col("read_at.file"), "_split": F.col("read_at.split")})
     splits = located.groupBy(*split).agg(F.expr("count(*) as _size"), F.expr("min(read_at.serial) as _first"))
-    blocks, groups = ([], ["_file"]) if per_file else ([F.col("_file")], [])
-    splits = running_total(materialize(splits), "_end", F.col("_size"), "_split", blocks, groups)
-    shifts = splits.selectExpr(*split, "_end - _size - _first as _shift")
+    # One row per split is no more than Spark itself holds to plan the read.
+    in_order = (Window.partitionBy("_file") if per_file else Window).orderBy(*split)
+    shifts = splits.select(*split, (F.sum("_size").over(in_order) - F.expr("_size + _first")).alias("_shift"))
     positioned = located.join(materialize(shifts), split).withColumn(name, F.expr("read_at.serial + _shift"))
     return positioned.drop(*split, "_shift", "read_at")

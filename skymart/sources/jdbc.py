@@ -13,7 +13,7 @@ from skymart.operators.checks import project_columns
 from skymart.schemas import DEFAULT_YEARS, Table
 from skymart.session import SPARK_FAILURES
 from skymart.sources.scratch import scratch_path
-from skymart.sources.tables import Tables, union_years
+from skymart.sources.tables import Tables, report_frame, union_years
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +128,8 @@ class YearlyDatabases(Tables):
         return self.scan_years(table, self.years)
 
     def scan_years(self, table: Table, years: Iterable[int]) -> DataFrame:
-        return table.shape(union_years({year: self._extract(table, year) for year in years}))
+        yearly = {year: self._extract(table, year) for year in years}
+        return table.shape(union_years(yearly)) if yearly else report_frame(self.spark, [], table.schema)
 
     def _extract(self, table: Table, year: int) -> DataFrame:
         database = replace(self.database, url=self.database.url.replace("{year}", str(year)))

@@ -11,6 +11,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,3 +49,9 @@ def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame,
     observation = Observation()
     written = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return written, observation.get
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Materialize rows of a few fixed-width columns, and mark them for broadcast only if their count allows it."""
+    written, seen = materialize_with(rows, rows=F.count("*"))
+    return F.broadcast(written) if seen["rows"] <= max_rows else written

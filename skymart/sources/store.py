@@ -32,7 +32,7 @@ LEDGER = "_ledger"
 
 def _entry(state: dict, table: Table) -> dict:
     """A table's record in the ledger, added empty if it has none."""
-    empty = {"schema": table.schema, "partition_by": table.partition_by, "folders": [], "linked": None}
+    empty = {"schema": table.schema, "partition_by": table.partition_by, "folders": [], "link": None}
     return state["tables"].setdefault(table.name, empty)
 
 
@@ -64,7 +64,7 @@ class Store(Tables):
         entry = self._state["tables"].get(table.name)
         if entry is None:
             raise LookupError(f"{self.root} has no table {table.name}")
-        linked = self._linked_rows(table)
+        linked = self._scan_link(table, entry["link"]) if entry["link"] else None
         if linked is not None and not entry["folders"]:
             return linked
         base = f"{self.root}/{table.name}"
@@ -79,9 +79,9 @@ class Store(Tables):
         folders = self._state["tables"][table.name]["folders"]
         return sorted({int(folder.rpartition("=")[2]) for folder in folders})
 
-    def _linked_rows(self, table: Table) -> DataFrame | None:
-        path = self._state["tables"].get(table.name, {}).get("linked")
-        return self.spark.read.schema(table.schema).parquet(path) if path else None
+    def _scan_link(self, table: Table, link: dict) -> DataFrame:
+        rows = self.spark.read.schema(table.schema).parquet(link["path"])
+        return rows.where(~F.col(table.partition_by).isin(link["without"])) if link["without"] else rows
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -134,7 +134,7 @@ class Change:
 
     def link(self, table: Table, path: str) -> None:
         """Start a table from Parquet data that lies elsewhere. That data is only ever read."""
-        self.edits.append(lambda state: _entry(state, table).update(linked=path))
+        self.edits.append(lambda state: _entry(state, table).update(link={"path": path, "without": []}))
 
     def clear(self, table: Table) -> None:
         """Recreate a table empty."""
@@ -173,15 +173,14 @@ class Change:
         return self.append(table, rows, rows_per_file)
 
     def clear_partitions(self, table: Table, values: Iterable[int]) -> None:
-        """Empty some partitions. A linked table first becomes the store's own, without them."""
+        """Empty some partitions and leave the others as they are."""
         values = list(values)
         endings = tuple(f"/{table.partition_by}={value}" for value in values)
 
         def leave_out(state: dict) -> None:
             entry = _entry(state, table)
-            entry.update(linked=None, folders=[folder for folder in entry["folders"] if not folder.endswith(endings)])
+            entry["folders"] = [folder for folder in entry["folders"] if not folder.endswith(endings)]
+            if entry["link"]:
+                entry["link"]["without"] = sorted({*entry["link"]["without"], *values})
 
         self.edits.append(leave_out)
-        linked = self.store._linked_rows(table)
-        if linked is not None:
-            self.append(table, linked.where(~F.col(table.partition_by).isin(values)))

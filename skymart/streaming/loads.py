@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.measures import group_count, group_sum
 from skymart.operators.checks import stack_labelled
-from skymart.operators.feeds import check_flights
+from skymart.operators.feeds import accepted_flights, check_flights, feed_lookups, rejected_flights
 from skymart.operators.grouping import summarize
 from skymart.operators.star import Star
 from skymart.plans.warehouse.dimensions import load_dimensions
@@ -17,8 +17,6 @@ from skymart.schemas import (
     DIM_AIRPORT,
     DIM_DATE,
     DIMENSIONS,
-    FEED_AIRLINES,
-    FEED_AIRPORTS,
     FEED_FLIGHTS,
     REJECTED_FLIGHTS,
     SKIPPED_FLIGHTS,
@@ -39,12 +37,12 @@ def stage_flights_job(lookups: Tables) -> StreamJob:
     """Send each feed row, typed, to staging or, raw, to ``rejected_flights``. Its ``row_id`` becomes its id."""
 
     def write(change: Change, feed: DataFrame) -> None:
-        checked = check_flights(feed, lookups.scan(FEED_AIRLINES), lookups.scan(FEED_AIRPORTS))
-        accepted = checked.where("outcome = 'staged'").selectExpr("row_id as flight_id", "source_year", "typed.*")
+        checked = check_flights(feed, *feed_lookups(lookups))
+        accepted = accepted_flights(checked).withColumnRenamed("row_id", "flight_id")
         together(
             change.store.spark,
             lambda: change.append(STAGED_FLIGHTS, accepted),
-            lambda: change.append(REJECTED_FLIGHTS, checked.where("outcome != 'staged'")),
+            lambda: change.append(REJECTED_FLIGHTS, rejected_flights(checked)),
         )
 
     return StreamJob("stage_flights", FEED_FLIGHTS, [STAGED_FLIGHTS, REJECTED_FLIGHTS], write)
