@@ -32,6 +32,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def varies(column: Column | str) -> Column:
+    """Whether a group holds different values. Its variance cannot tell: merging partial results leaves a residue."""
+    return F.min(column) < F.max(column)
+
+
 @dataclass(frozen=True)
 class Measure:
     """``parts`` are additive aggregates, and ``formula`` turns their totals into the measure."""

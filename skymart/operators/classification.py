@@ -61,7 +61,7 @@ def score_quality(cells: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Per ``scorer``: the exact area under the ROC curve (ties count half), the mean score and the observed rate."""
     scored = cells.unpivot(["flights", "positives"], list(scores), "scorer", "score").groupBy("scorer", "score")
     steps = scored.agg(F.expr("double(sum(positives)) as hits"), F.expr("double(sum(flights - positives)) as misses"))
-    ranked = running_total(steps, "misses_upto", F.col("misses"), "score", [F.expr("floor(score * 1e4)")], ["scorer"])
+    ranked = running_total(steps, "misses_upto", F.col("misses"), ["score"], [F.expr("floor(score * 1e4)")], ["scorer"])
     return ranked.groupBy("scorer").agg(
         F.expr("try_divide(sum(hits * (misses_upto - misses / 2)), sum(hits) * sum(misses)) as area_under_roc"),
         F.expr("sum(score * (hits + misses)) / sum(hits + misses) as mean_score"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.dates import date_key
 from skymart.operators.grouping import first_per_key
-from skymart.operators.numbering import assign_row_ids, next_id
+from skymart.operators.numbering import assign_row_ids, name_blocks, next_id
 
 
 def build_dim_date(flights: DataFrame) -> DataFrame:
@@ -31,5 +31,5 @@ def dim_new_members(incoming: DataFrame, stored: DataFrame, natural_key: str) ->
 
 def assign_dim_keys(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Number new members on from the highest stored key, without gaps: earlier years first, then by code."""
-    initial = F.struct("added_by_year", F.substring("iata_code", 1, 1).alias("initial"))
-    return assign_row_ids(new, key, "iata_code", start=next_id(stored, key), blocks=[initial])
+    order = ["added_by_year", "iata_code"]
+    return assign_row_ids(new, key, order, start=next_id(stored, key), blocks=name_blocks("iata_code"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skymart.functions.cells import cancelled_flag
 from skymart.functions.dates import date_key
 from skymart.functions.times import format_time_ms, normalize_time_text
-from skymart.operators.numbering import assign_row_ids, id_blocks
+from skymart.operators.numbering import assign_row_ids
 from skymart.schemas import DIM_AIRLINE, DIM_AIRPORT, FACT_KEYS, STAGED_FLIGHTS
 from skymart.sources.tables import Tables
 
@@ -67,6 +67,4 @@ def project_fact(resolved: DataFrame, keep_fraction: bool = False) -> DataFrame:
 
 def number_facts(facts: DataFrame, start: Column | int) -> DataFrame:
     """Add ``flight_id`` from ``start`` without gaps, in order of source year and staged id."""
-    coarse, fine = id_blocks("staged_id")
-    blocks = [F.struct("source_year", coarse.alias("ids")), fine]
-    return assign_row_ids(facts, "flight_id", "staged_id", start=start, blocks=blocks)
+    return assign_row_ids(facts, "flight_id", ["source_year", "staged_id"], start=start)

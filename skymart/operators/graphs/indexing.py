@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.numbering import assign_row_ids
+from skymart.operators.numbering import assign_row_ids, name_blocks
 from skymart.sources.scratch import materialize
 
 
@@ -24,8 +24,7 @@ class Graph:
         """One name under different values of ``within`` makes different nodes, so many graphs can be solved as one."""
         edges = materialize(edges)
         names = edges.selectExpr(*within, "explode(array(src, dst)) as name").distinct()
-        initial = F.struct(*within, F.substring("name", 1, 1).alias("initial"))
-        numbered = assign_row_ids(names, "node", "name", blocks=[initial])
+        numbered = assign_row_ids(names, "node", [*within, "name"], blocks=name_blocks("name"))
         nodes = materialize(numbered.withColumn("node", F.col("node").cast("int")))
         for end in ("src", "dst"):
             edges = edges.join(nodes.withColumnRenamed("name", end), [*within, end])

@@ -12,6 +12,9 @@ from skymart.functions.dates import real_date
 from skymart.functions.times import date_of, is_time, moment_of
 from skymart.operators.grouping import first_per_key
 
+# The staged columns that say whether and when a flight left.
+TIMING = ("year", "month", "day", "departure_time", "cancelled")
+
 
 def timed_departures(flights: DataFrame) -> DataFrame:
     """The flights that flew, on a real date and at a valid time, with their ``flight_date`` and ``moment``."""

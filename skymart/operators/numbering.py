@@ -18,45 +18,64 @@ from pyspark.sql import functions as F
 _ALREADY_SORTED = "merge"
 
 
-def id_blocks(column: str) -> list[Column]:
-    """Blocks for a unique 64-bit id: at most 2^16 rows per window and 2^24 blocks above it, whatever the gaps."""
+def id_blocks(column: str, dense: bool = False) -> list[Column]:
+    """Blocks for a unique 64-bit id: at most 2^16 rows per window and 2^24 blocks above it, whatever the gaps.
+
+    ``dense`` ids, such as positions, fill their blocks and so need no second level.
+    """
     wide = F.col(column).cast("bigint")
-    return [F.shiftright(wide, 40), F.shiftright(wide, 16)]
+    return [F.shiftright(wide, bits) for bits in ((16,) if dense else (40, 16))]
+
+
+def name_blocks(column: str) -> list[Column]:
+    """Blocks for codes and names: one per initial."""
+    return [F.substring(column, 1, 1)]
+
+
+def _with_join_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State the null filter that the joins imply. Spark would add it to some branches only, and scan once for each."""
+    return rows.where(" and ".join(f"{key} is not null" for key in keys))
 
 
 def running_total(
-    rows: DataFrame, name: str, value: Column, order: str, blocks: Sequence[Column], groups: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order: Sequence[str],
+    blocks: Sequence[Column],
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's rows up to and including this one's ``order``.
+    """Add ``name``: the sum of ``value`` over the group's rows up to and including this one's place in ``order``.
 
-    ``blocks`` go from coarse to fine, and rows are ordered by them first and by ``order`` last.
+    ``blocks`` cut up the last column of ``order``, from coarse to fine, and must ascend with it.
     """
-    levels = [f"_block{level}" for level in range(len(blocks))]
-    blocked = rows.withColumns(dict(zip(levels, blocks)))
-    return _accumulate(blocked, name, value, [*groups], [*levels, order]).select(*rows.drop(name).columns, name)
+    *leading, last = order
 
+    def accumulate(rows: DataFrame, name: str, value: Column, levels: list[str], step: str) -> DataFrame:
+        if not levels:
+            return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*groups).orderBy(*leading, step)))
+        block = [*groups, *leading, *levels]
+        sizes = rows.groupBy(*block).agg(F.sum(value).alias("_size"))
+        offsets = accumulate(sizes, "_end", F.col("_size"), levels[:-1], levels[-1])
+        offsets = offsets.selectExpr(*block, "_end - _size as _offset").hint(_ALREADY_SORTED)
+        inside = rows.withColumn("_inside", F.sum(value).over(Window.partitionBy(*block).orderBy(step)))
+        return inside.join(offsets, block).selectExpr(*rows.columns, f"_offset + _inside as {name}")
 
-def _accumulate(rows: DataFrame, name: str, value: Column, groups: list[str], path: list[str]) -> DataFrame:
-    *blocks, order = path
-    inside = rows.withColumn(name, F.sum(value).over(Window.partitionBy(*groups, *blocks).orderBy(order)))
-    if not blocks:
-        return inside
-    sizes = rows.groupBy(*groups, *blocks).agg(F.sum(value).alias("_size"))
-    offsets = _accumulate(sizes, "_end", F.col("_size"), groups, blocks)
-    offsets = offsets.selectExpr(*groups, *blocks, "_end - _size as _offset").hint(_ALREADY_SORTED)
-    return inside.join(offsets, [*groups, *blocks]).withColumn(name, F.expr(f"{name} + _offset")).drop("_offset")
+    levels = {f"_block{level}": block for level, block in enumerate(blocks)}
+    blocked = _with_join_filter(rows.withColumns(levels), [*groups, *leading, *levels])
+    return accumulate(blocked, name, value, [*levels], last).drop(*levels)
 
 
 def assign_row_ids(
     rows: DataFrame,
     name: str,
-    order: str,
+    order: Sequence[str],
     groups: Sequence[str] = (),
     start: Column | int = 1,
     blocks: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Number each group's rows from ``start`` without gaps. ``order`` is unique in a group and by default an id."""
-    counted = running_total(rows, name, F.lit(1), order, id_blocks(order) if blocks is None else blocks, groups)
+    """Number each group's rows from ``start`` without gaps. ``order`` is unique, and by default ends with an id."""
+    counted = running_total(rows, name, F.lit(1), order, blocks or id_blocks(order[-1]), groups)
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
@@ -70,7 +89,7 @@ def with_predecessor(
 ) -> DataFrame:
     """Add ``place`` (from 1) and ``previous``, a struct of the preceding row's ``order`` and ``carry`` columns."""
     keys = [*groups, "_block"]
-    blocked = rows.withColumn("_block", block)
+    blocked = _with_join_filter(rows.withColumn("_block", block), keys)
     this = F.struct(order, *carry)
 
     across = Window.partitionBy(*groups).orderBy("_block")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import is_late
+from skymart.functions.measures import is_late, varies
 from skymart.functions.times import clock_of
 from skymart.operators.legs import aircraft_legs
 from skymart.schemas import STAGED_FLIGHTS
@@ -28,12 +28,13 @@ def delay_propagation(spark: SparkSession, source: Source) -> DataFrame:
     turns = turns.where("landed_at = origin_airport").dropna(subset=["airline", "inbound_delay", "departure_delay"])
 
     # ``corr`` raises in ANSI mode when one of the delays never varies.
-    spread = F.stddev_pop("inbound_delay") * F.stddev_pop("departure_delay")
+    both_vary = varies("inbound_delay") & varies("departure_delay")
+    spread = F.when(both_vary, F.stddev_pop("inbound_delay") * F.stddev_pop("departure_delay"))
     return turns.groupBy("airline").agg(
         F.count("*").alias("turns"),
         F.count_if(is_late("inbound_delay")).alias("late_inbound"),
         F.count_if(is_late("inbound_delay") & is_late("departure_delay")).alias("passed_on"),
-        F.try_divide(F.covar_pop("inbound_delay", "departure_delay"), spread).alias("correlation"),
+        (F.covar_pop("inbound_delay", "departure_delay") / spread).alias("correlation"),
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import group_count, group_flag_rate, group_mean, is_late
+from skymart.functions.measures import group_count, group_flag_rate, group_mean, is_late, varies
 from skymart.operators.clustering import refine_clusters
-from skymart.operators.numbering import assign_row_ids
+from skymart.operators.numbering import assign_row_ids, name_blocks
 from skymart.operators.star import Star
 from skymart.sources.catalog import Source
 from skymart.sources.scratch import materialize, materialize_with
@@ -32,17 +32,17 @@ def airport_profile_clusters(spark: SparkSession, source: Source, clusters: int
     airports, different, *scales = profiles.agg(
         F.count("*"),
         F.count_distinct(*traits.values()),
-        *(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits.values()),
+        *(F.array(F.avg(trait), F.when(varies(trait), F.stddev_pop(trait))) for trait in traits.values()),
     ).first()
     if not airports:
         return profiles.withColumn("cluster", F.lit(1))
 
     k = min(clusters, different)
     standardized = {
-        name: (trait - mean) / deviation if deviation > 1e-12 * abs(mean) else F.lit(0.0)
+        name: (trait - mean) / deviation if deviation else F.lit(0.0)
         for (name, trait), (mean, deviation) in zip(traits.items(), scales)
     }
-    points = assign_row_ids(profiles, "place", "airport_code", start=0, blocks=[F.col("flights")])
+    points = assign_row_ids(profiles, "place", ["flights", "airport_code"], start=0, blocks=name_blocks("airport_code"))
     points = materialize(points.withColumns({**standardized, "cluster": _equal_group("place", airports, k)}))
     return refine_clusters(points, [*traits], k).select(*profiles.columns, "cluster")
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import group_count, group_sum
+from skymart.functions.measures import group_count, group_sum, varies
 from skymart.operators.star import Star
 from skymart.plans.models import TEST_YEAR
 from skymart.sources.catalog import Source
@@ -36,8 +36,9 @@ def arrival_delay_regression(
     means = (F.avg(name).alias(f"mean_{name}") for name in "xzy")
     covariances = (F.covar_pop(*pair).alias(pair) for pair in ("xx", "zz", "xz", "xy", "zy"))
     training = flights.where(~held_out).groupBy("airline_code")
-    moments = training.agg(F.count("*").alias("train_rows"), *means, *covariances)
-    determinant = F.expr(f"if(xx * zz - xz * xz > {_COLLINEAR} * xx * zz, xx * zz - xz * xz, null)")
+    both_vary = (varies("x") & varies("z")).alias("both_vary")
+    moments = training.agg(F.count("*").alias("train_rows"), both_vary, *means, *covariances)
+    determinant = F.expr(f"if(both_vary and xx * zz - xz * xz > {_COLLINEAR} * xx * zz, xx * zz - xz * xz, null)")
     slopes = {
         "per_delay_minute": F.expr("xy * zz - zy * xz") / determinant,
         "per_mile": F.expr("zy * xx - xy * xz") / determinant,

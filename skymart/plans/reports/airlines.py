@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from skymart.functions.measures import LATE_MINUTES, group_count, group_mean, group_sum, percentage
 from skymart.functions.text import ascii_lower
+from skymart.operators.grouping import summarize
 from skymart.operators.star import Star
 from skymart.sources.catalog import Source
+from skymart.sources.scratch import materialize
 
 
 def airline_on_time_ranking(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,9 +36,12 @@ def cancellation_reason_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Break each airline's yearly cancellations down by reason, ignoring case and surrounding spaces."""
     reason = F.coalesce(F.nullif(ascii_lower(F.trim("cancel_reason")), F.lit("")), F.lit("unknown"))
     cancelled = Star.open(spark, source).where("cancelled_flag").with_columns(reason=reason)
-    reasons = cancelled.summarize(["airline_code", "year", "reason"], cancellations=group_count())
-    yearly = F.sum("cancellations").over(Window.partitionBy("airline_code", "year"))
-    return reasons.withColumn("share", percentage(F.col("cancellations"), yearly))
+    airline_year = ["airline_code", "year"]
+    reasons = materialize(cancelled.summarize([*airline_year, "reason"], cancellations=group_count()))
+    # Reasons are free text without a bound, so the totals are joined on rather than taken over a window.
+    totals = summarize(reasons, airline_year, yearly=group_sum("cancellations"))
+    share = percentage(F.col("cancellations"), F.col("yearly"))
+    return reasons.join(totals, airline_year).withColumn("share", share).drop("yearly")
 
 
 def worst_routes_per_airline(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:

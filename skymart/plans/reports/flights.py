@@ -13,13 +13,13 @@ from skymart.functions.measures import group_count, group_sum
 from skymart.functions.times import moment_of
 from skymart.operators.grouping import summarize
 from skymart.operators.quantiles import histogram_quantiles
-from skymart.operators.star import Star
+from skymart.operators.star import Star, star_join
 from skymart.operators.timelines import trailing_sums
 from skymart.sources.catalog import Source
 from skymart.sources.scratch import materialize, scratch_path
 
 DETAIL_ATTRIBUTES = (
-    *("year", "month", "day", "airline_code", "airline"),
+    *("airline_code", "airline"),
     *("origin_code", "origin", "origin_city", "origin_state"),
     *("dest_code", "destination", "dest_city", "dest_state"),
 )
@@ -31,8 +31,11 @@ def flight_detail_export(spark: SparkSession, source: Source, target: str | None
 
     ``target`` must be a new folder. It receives plain Parquet, divided by year and month.
     """
-    details = Star.open(spark, source).join(*DETAIL_ATTRIBUTES)
-    details = details.select("flight_id", *DETAIL_ATTRIBUTES, *DETAIL_MEASURES)
+    star = Star.open(spark, source)
+    # The writer needs each task's rows sorted by month. That is cheaper while they are still narrow.
+    dated = star.join("year", "month", "day").sortWithinPartitions("year", "month")
+    details = star_join(dated, star.tables, DETAIL_ATTRIBUTES)
+    details = details.select("flight_id", "year", "month", "day", *DETAIL_ATTRIBUTES, *DETAIL_MEASURES)
     target = target or scratch_path(spark, "flight-details")
     details.write.partitionBy("year", "month").parquet(target)
     return spark.read.schema(details.schema).parquet(target).select(*details.columns)

@@ -19,7 +19,7 @@ from skymart.operators.feeds import (
     head_rows,
     rejected_flights,
 )
-from skymart.operators.numbering import assign_row_ids, next_id
+from skymart.operators.numbering import assign_row_ids, id_blocks, next_id
 from skymart.plans.staging.lookups import LOOKUPS, LookupLoad, sink_lookups
 from skymart.schemas import FEED_FLIGHTS, REJECTED_FLIGHTS, STAGED_FLIGHTS, STAGING
 from skymart.session import together
@@ -127,8 +127,14 @@ def _stage_flights(change: Change, delivery: Delivery, feeds: Tables, held: Tabl
     wanted = with_file_positions(checked, "row_position")
     wanted = exclude_row_range(head_rows(wanted, delivery.row_limit), delivery.excluded_rows)
 
-    first_id = next_id(held.scan(STAGED_FLIGHTS), "flight_id")
-    numbered = assign_row_ids(accepted_flights(wanted), "flight_id", "row_position", ["source_year"], first_id)
+    numbered = assign_row_ids(
+        accepted_flights(wanted),
+        "flight_id",
+        order=["row_position"],
+        groups=["source_year"],
+        start=next_id(held.scan(STAGED_FLIGHTS), "flight_id"),
+        blocks=id_blocks("row_position", dense=True),
+    )
     times = Observation()
     staged, rejected = together(
         change.store.spark,

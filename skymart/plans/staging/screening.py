@@ -27,7 +27,7 @@ EXCLUDED_ROWS = range(218_995, 219_006)
 
 def with_row_positions(feed: DataFrame) -> DataFrame:
     """Add ``row_position``, the zero-based place of each row in its year. ``row_id`` has gaps; this has none."""
-    return assign_row_ids(feed, "row_position", "row_id", ["source_year"], start=0)
+    return assign_row_ids(feed, "row_position", ["row_id"], ["source_year"], start=0)
 
 
 def feed_row_window(

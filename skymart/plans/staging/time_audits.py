@@ -45,7 +45,7 @@ def invalid_time_sample(spark: SparkSession, source: Source, samples: int = 10)
 
     # A position depends only on the flights before it, so those after the last sample need no numbering.
     leading = flights.join(years, "source_year").where("flight_id <= last")
-    positioned = assign_row_ids(leading, "row_position", "flight_id", ["source_year"], start=0).where(misshapen)
+    positioned = assign_row_ids(leading, "row_position", ["flight_id"], ["source_year"], start=0).where(misshapen)
     return positioned.select("source_year", "row_position", "flight_id", "departure_time", "invalid_total")
 
 

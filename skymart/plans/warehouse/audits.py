@@ -85,7 +85,7 @@ def repeated_fact_batches(spark: SparkSession, source: Source, min_length: int =
 
     # Neighbouring repeats have the same number of first occurrences before them.
     is_first = F.isnull("original_id").cast("int")
-    stretches = running_total(traced, "stretch", is_first, "flight_id", id_blocks("flight_id"))
+    stretches = running_total(traced, "stretch", is_first, ["flight_id"], id_blocks("flight_id"))
     runs = stretches.where("original_id is not null").groupBy("stretch")
     runs = runs.agg(
         F.min("flight_id").alias("first_flight_id"),

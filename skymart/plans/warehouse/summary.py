@@ -58,7 +58,7 @@ def refresh_monthly_summary(spark: SparkSession, source: Source, target: Target
     """
     tables = open_tables(spark, source)
     store = open_target(spark, target)
-    if MONTHLY_SUMMARY.name not in store.tables:
+    if not store.has(MONTHLY_SUMMARY):
         first = Star.open(spark, tables).summarize(GROUP, **_sums("cancelled_flag", staged=False))
         store.append(MONTHLY_SUMMARY, first)
 

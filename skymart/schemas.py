@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def only(self, *columns: str) -> Table:
+        """The same table as seen by a reader that needs just some of its columns."""
+        return replace(self, schema=", ".join(f"{column} {self.types[column]}" for column in columns))
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from ``rows`` by name, in its order and with its types."""
         return rows.selectExpr(*(f"cast({column} as {kind}) as {column}" for column, kind in self.types.items()))

@@ -36,15 +36,15 @@ def open_target(spark: SparkSession, target: Target) -> Store:
 def working_copy(spark: SparkSession, source: Tables, tables: Iterable[Table], target: Target = None) -> Store:
     """A store that a job may change, in which ``tables`` start as they are in ``source``.
 
-    Tables that the target already holds are left alone. Parquet folders are linked rather than copied, so a
-    trial load costs what it adds, not what is stored.
+    Tables that the target already holds are left alone, and those that neither has start empty. Parquet folders are
+    linked rather than copied, so a trial load costs what it adds, not what is stored.
     """
     store = open_target(spark, target)
     with store.change() as change:
         for table in tables:
-            if table.name in store.tables:
-                continue
-            if isinstance(source, ParquetFolder):
+            if store.has(table) or not source.has(table):
+                change.create(table)
+            elif isinstance(source, ParquetFolder):
                 change.link(table, source.path_of(table))
             else:
                 change.append(table, source.scan(table))

@@ -124,6 +124,9 @@ class YearlyDatabases(Tables):
         default_factory=lambda: {"staged_flights": "flight", "staged_airlines": "airline", "staged_airports": "airport"}
     )
 
+    def has(self, table: Table) -> bool:
+        return table.name in self.table_names
+
     def scan(self, table: Table) -> DataFrame:
         return self.scan_years(table, self.years)
 

@@ -60,10 +60,13 @@ class Store(Tables):
         """What jobs have recorded along with their data, such as the years that a run has finished."""
         return dict(self._state["marks"])
 
+    def has(self, table: Table) -> bool:
+        return table.name in self._state["tables"]
+
     def scan(self, table: Table) -> DataFrame:
-        entry = self._state["tables"].get(table.name)
-        if entry is None:
+        if not self.has(table):
             raise LookupError(f"{self.root} has no table {table.name}")
+        entry = self._state["tables"][table.name]
         linked = self._scan_link(table, entry["link"]) if entry["link"] else None
         if linked is not None and not entry["folders"]:
             return linked

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skymart.schemas import Table
+from skymart.sources.files import Folder
 
 
 class Tables(ABC):
@@ -23,6 +24,10 @@ class Tables(ABC):
     def scan(self, table: Table) -> DataFrame:
         """All rows and columns of a table. Filters and projections applied later reach the storage."""
 
+    @abstractmethod
+    def has(self, table: Table) -> bool:
+        """Whether the table exists here."""
+
     def scan_years(self, table: Table, years: Iterable[int]) -> DataFrame:
         """The rows of some deliveries. Where the table is divided by year, the others are never opened."""
         return self.scan(table).where(F.col("source_year").isin(list(years)))
@@ -50,6 +55,9 @@ class ParquetFolder(Tables):
     def scan(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path_of(table))
 
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, self.path_of(table)).exists()
+
 
 class Frames(Tables):
     """DataFrames that the caller already has, by table name: ``Frames(fact_flight=spark.table("dw.facts"))``."""
@@ -60,6 +68,9 @@ class Frames(Tables):
     def scan(self, table: Table) -> DataFrame:
         return self._frames[table.name]
 
+    def has(self, table: Table) -> bool:
+        return table.name in self._frames
+
 
 def union_years(frames: Mapping[int, DataFrame]) -> DataFrame:
     """Stack yearly tables by column name under their ``source_year``. Repeated rows stay."""

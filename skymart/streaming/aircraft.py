@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.dates import month_key
 from skymart.functions.times import HOUR, clock_of, date_of
-from skymart.operators.legs import timed_departures
+from skymart.operators.legs import TIMING, timed_departures
 from skymart.operators.timelines import merge_periods
 from skymart.schemas import STAGED_FLIGHTS, Table
 from skymart.sources.catalog import Source, Target, open_tables, open_target
@@ -29,9 +29,10 @@ DUTY_PERIODS = Table(
 
 def aircraft_status_job() -> StreamJob:
     """Keep each aircraft's latest flight by departure time, so that a straggler never overwrites newer news."""
+    details = ("source_year", "flight_id", "airline", "destination_airport", "arrival_delay")
 
     def transform(flights: DataFrame) -> DataFrame:
-        flight = F.struct("moment", "source_year", "flight_id", "airline", "destination_airport", "arrival_delay")
+        flight = F.struct("moment", *details)
         aircraft = timed_departures(flights.where("tail_number is not null")).groupBy("tail_number")
         return aircraft.agg(F.max(flight).alias("latest"), F.count("*").alias("flights")).select(
             "tail_number",
@@ -46,7 +47,8 @@ def aircraft_status_job() -> StreamJob:
     def write(change: Change, statuses: DataFrame) -> None:
         upsert(change, AIRCRAFT_STATUS, statuses, ["tail_number"])
 
-    return StreamJob("aircraft_status", STAGED_FLIGHTS, [AIRCRAFT_STATUS], write, transform, "update")
+    source = STAGED_FLIGHTS.only(*TIMING, "tail_number", *details)
+    return StreamJob("aircraft_status", source, [AIRCRAFT_STATUS], write, transform, "update")
 
 
 def stream_aircraft_status(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -85,7 +87,8 @@ def duty_periods_job(rest_seconds: int = 6 * HOUR) -> StreamJob:
         change.clear_partitions(DUTY_PERIODS, months)
         change.append(DUTY_PERIODS, periods.hint("rebalance", "end_month"))
 
-    return StreamJob("duty_periods", STAGED_FLIGHTS, [DUTY_PERIODS], write, transform)
+    source = STAGED_FLIGHTS.only(*TIMING, "tail_number", "distance")
+    return StreamJob("duty_periods", source, [DUTY_PERIODS], write, transform)
 
 
 def stream_aircraft_duty_periods(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -36,6 +36,11 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
     output_mode: str = "append"
 
+    @property
+    def progress_mark(self) -> str:
+        """The store's mark that holds the id of the last batch written."""
+        return f"stream/{self.name}"
+
     def start(
         self,
         store: Store,
@@ -51,16 +56,15 @@ class StreamJob:
         """
         spark = store.spark
         store.create(*self.outputs)
-        last_batch = f"stream/{self.name}"
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= store.marks.get(last_batch, -1):
+            if batch_id <= store.marks.get(self.progress_mark, -1):
                 # The batch still has to run, or Spark's own state would miss it.
                 batch.write.format("noop").mode("append").save()
                 return
             with store.change() as change:
                 self.write(change, batch)
-                change.mark(last_batch, batch_id)
+                change.mark(self.progress_mark, batch_id)
 
         reader = spark.readStream.schema(self.source.schema).option("recursiveFileLookup", True)
         if files_per_batch:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import group_count, group_sum
+from skymart.functions.measures import group_count, group_sum, varies
 from skymart.operators.checks import stack_labelled
 from skymart.operators.feeds import accepted_flights, check_flights, feed_lookups, rejected_flights
 from skymart.operators.grouping import summarize
@@ -94,17 +94,21 @@ def drop_resent_job() -> StreamJob:
     """Pass each flight on once, however much later a source sends it again under a new id.
 
     Without a tail number and a time, equal rows may well be different flights, so those all pass.
+
+    ``dropDuplicates`` would send every copy of a flight to one task. An aggregation combines them before the
+    shuffle, and a flight is new exactly when the first and the last batch that held it are the same.
     """
 
     def transform(flights: DataFrame) -> DataFrame:
-        own_identity = F.expr("if(tail_number is null or departure_time is null, flight_id, null)")
+        own_identity = F.expr("if(tail_number is null or departure_time is null, flight_id, null) as own_identity")
         content = [column for column in flights.columns if column != "flight_id"]
-        return flights.withColumn("own_identity", own_identity).dropDuplicates([*content, "own_identity"])
+        copies = flights.withColumn("batch_time", F.current_timestamp()).groupBy(*content, own_identity)
+        return copies.agg(F.min("flight_id").alias("flight_id"), varies("batch_time").alias("seen")).where("not seen")
 
     def write(change: Change, passed: DataFrame) -> None:
         change.append(STAGED_FLIGHTS, passed)
 
-    return StreamJob("drop_resent", STAGED_FLIGHTS, [STAGED_FLIGHTS], write, transform)
+    return StreamJob("drop_resent", STAGED_FLIGHTS, [STAGED_FLIGHTS], write, transform, "update")
 
 
 def stream_drop_resent_flights(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

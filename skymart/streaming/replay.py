@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skymart.sources.files import Folder
 from skymart.sources.scratch import scratch_path
@@ -11,27 +12,36 @@ from skymart.sources.store import Store
 from skymart.sources.tables import Tables
 from skymart.streaming.jobs import StreamJob
 
+_ROWS_WORTH_A_TASK = 25_000
+
 
 def replay(job: StreamJob, source: Tables, store: Store, batches: int = 3) -> tuple[Store, DataFrame]:
-    """Deliver all rows of the job's source table in ``batches`` parts, and return the store and what was delivered.
+    """Deliver all rows of the job's source table in about ``batches`` parts, and return the store and those rows.
 
-    Rows are dealt out by a hash of their id, so every batch spans the whole period and most rows come out of order.
     After the first part the job is stopped, and it is resumed with nothing but what it left on disk.
     """
+    if job.progress_mark in store.marks:
+        raise ValueError(f"{job.name} has already run on {store.root}; a replay would count its rows again")
     spark = store.spark
     post = Folder(spark, scratch_path(spark, "replay"))
-    rows = source.scan(job.source)
-    part = F.pmod(F.xxhash64(job.source.columns[0]), F.lit(batches))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(f"{post.path}/outbox")
+    rows = job.source.shape(source.scan(job.source))
+    cores, batch_rows = spark.sparkContext.defaultParallelism, ceil(rows.count() / batches)
+    rows_per_file = ceil(batch_rows / min(cores, 1 + batch_rows // _ROWS_WORTH_A_TASK))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{post.path}/outbox")
 
-    parts = post.names("outbox")
-    files = max((len(post.names(f"outbox/{name}")) for name in parts), default=1)
-    state_partitions = max(files, spark.sparkContext.defaultParallelism)
+    files = post.names("outbox")
+    files_per_batch = max(1, ceil(len(files) / batches))
+    state_partitions = max(files_per_batch, cores)
     inbox = f"{post.path}/inbox"
     post.make("inbox")
-    for arrivals in (parts[:1], parts[1:]):
-        for name in arrivals:
+
+    def deliver(*names: str) -> Store:
+        for name in names:
             post.publish(f"outbox/{name}", f"inbox/{name}")
-        store = Store(spark, store.root)
-        job.start(store, inbox, files, state_partitions=state_partitions).awaitTermination()
-    return store, spark.read.schema(job.source.schema).option("recursiveFileLookup", True).parquet(inbox)
+        reopened = Store(spark, store.root)
+        job.start(reopened, inbox, files_per_batch, state_partitions=state_partitions).awaitTermination()
+        return reopened
+
+    deliver(*files[:files_per_batch])
+    store = deliver(*files[files_per_batch:])
+    return store, spark.read.schema(job.source.schema).parquet(inbox)

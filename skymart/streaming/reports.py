@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skymart.functions.dates import month_key
 from skymart.functions.measures import group_count, group_flag_rate, group_int_avg, is_late
 from skymart.operators.grouping import summarize
-from skymart.operators.legs import timed_departures
+from skymart.operators.legs import TIMING, timed_departures
 from skymart.operators.star import star_join
 from skymart.schemas import FACT_FLIGHT, STAGED_FLIGHTS, Table
 from skymart.sources.catalog import Source, Target, open_tables, open_target
@@ -56,7 +56,8 @@ def airline_monthly_job(dimensions: Tables, more_than: int = 100) -> StreamJob:
     def write(change: Change, months: DataFrame) -> None:
         upsert(change, AIRLINE_MONTHS, months, group)
 
-    return StreamJob("airline_monthly", FACT_FLIGHT, [AIRLINE_MONTHS], write, transform, "update")
+    source = FACT_FLIGHT.only("date_key", "airline_key", "arrival_delay", "departure_delay", "cancelled_flag")
+    return StreamJob("airline_monthly", source, [AIRLINE_MONTHS], write, transform, "update")
 
 
 def stream_airline_monthly_report(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -83,7 +84,8 @@ def hourly_departures_job() -> StreamJob:
     def write(change: Change, hours: DataFrame) -> None:
         upsert(change, HOURLY_DEPARTURES, hours, group)
 
-    return StreamJob("hourly_departures", STAGED_FLIGHTS, [HOURLY_DEPARTURES], write, transform, "update")
+    source = STAGED_FLIGHTS.only(*TIMING, "origin_airport", "departure_delay")
+    return StreamJob("hourly_departures", source, [HOURLY_DEPARTURES], write, transform, "update")
 
 
 def stream_hourly_departures(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -113,7 +115,8 @@ def cancellation_alerts_job(dimensions: Tables, days: int = 3, at_least: int = 2
     def write(change: Change, windows: DataFrame) -> None:
         upsert(change, CANCELLATION_ALERTS, windows, group, keep=holds)
 
-    return StreamJob("cancellation_alerts", FACT_FLIGHT, [CANCELLATION_ALERTS], write, transform, "update")
+    source = FACT_FLIGHT.only("date_key", "dest_airport_key", "cancelled_flag")
+    return StreamJob("cancellation_alerts", source, [CANCELLATION_ALERTS], write, transform, "update")
 
 
 def stream_cancellation_alerts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -56,7 +56,8 @@ def test_a_fit_that_is_not_unique_is_null(spark, tmp_path):
         for x in range(101)
     ]
     source = small_star(tmp_path, [*facts, fact(departure_delay=1, arrival_delay=1)])
-    assert rows_of(regression.arrival_delay_regression(spark, source)) == [
+    scattered = with_changed_facts(spark, source, lambda rows: rows.repartition(7, "flight_id"))
+    assert rows_of(regression.arrival_delay_regression(spark, scattered)) == [
         ("A1", 101, 1, None, None, None, None),
         ("A2", 101, 0, None, None, None, None),
         ("A3", 101, 0, pytest.approx(1), pytest.approx(2), pytest.approx(0, abs=1e-9), None),

@@ -27,11 +27,11 @@ def test_row_ids_have_no_gaps_whatever_the_ids_and_the_partitioning(spark, parti
     ids = {-(2**63), 2**63 - 1, *range(-3, 3), *range(65_530, 65_540), *(dice.getrandbits(62) for _ in range(50))}
     rows = frame(spark, "team int, id bigint", [(team, id) for team in (1, 2) for id in ids]).repartition(partitions)
     expected = [(team, id, place) for team in (1, 2) for place, id in enumerate(sorted(ids), 10)]
-    assert rows_of(assign_row_ids(rows, "place", "id", ["team"], start=10)) == expected
+    assert rows_of(assign_row_ids(rows, "place", ["id"], ["team"], start=10)) == expected
 
 
 def test_row_ids_of_one_large_group(spark):
-    numbered = assign_row_ids(spark.range(0, 900_000, 3), "place", "id", start=0)
+    numbered = assign_row_ids(spark.range(0, 900_000, 3), "place", ["id"], start=0)
     assert numbered.agg(F.count("*"), F.count_if(F.expr("place * 3 = id"))).first() == (300_000, 300_000)
 
 

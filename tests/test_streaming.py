@@ -77,9 +77,10 @@ def test_a_late_row_corrects_its_hour_and_a_crash_does_not_count_it_twice(delive
     assert february and set(february) < set(hours.inputFiles())
 
 
-def test_a_resent_flight_is_remembered_across_restarts(deliver):
+def test_a_resent_flight_is_remembered_across_a_crash(deliver, tmp_path):
     job = loads.drop_resent_job()
     deliver(job, staged(), staged(), staged(tail_number=None))
+    forget_last_commit(tmp_path)
     store = deliver(job, staged(), staged(tail_number=None), staged(distance=None))
     passed = store.scan(job.outputs[0])
     assert rows_of(passed, "tail_number", "distance") == [(None, 100), (None, 100), ("T1", None), ("T1", 100)]
@@ -107,3 +108,12 @@ def test_a_late_flight_bridges_two_periods_across_the_end_of_a_month(deliver):
     assert deliver(job, staged(year=2022), evening, morning).scan(aircraft.DUTY_PERIODS).count() == 3
     periods = deliver(job, staged(month=2, day=1, departure_time="00:00:00")).scan(aircraft.DUTY_PERIODS)
     assert rows_of(periods, "end_month", "flights", "total_distance") == [(202201, 1, 100), (202302, 3, 300)]
+
+
+def test_a_replay_takes_several_batches_restores_the_session_and_cannot_be_repeated(spark, awkward_tables, tmp_path):
+    settings = spark.conf.getAll
+    reports.stream_airline_monthly_report(spark, awkward_tables, str(tmp_path))
+    assert Store(spark, tmp_path).marks == {"stream/airline_monthly": 2}
+    assert spark.conf.getAll == settings
+    with pytest.raises(ValueError, match="already run"):
+        reports.stream_airline_monthly_report(spark, awkward_tables, str(tmp_path))
