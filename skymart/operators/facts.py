@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skymart.functions.cells import cancelled_flag
 from skymart.functions.dates import date_key
 from skymart.functions.times import format_time_ms, normalize_time_text
+from skymart.operators.grouping import lookup_table
 from skymart.operators.numbering import assign_row_ids
 from skymart.schemas import DIM_AIRLINE, DIM_AIRPORT, FACT_KEYS, STAGED_FLIGHTS
 from skymart.sources.tables import Tables
@@ -26,8 +27,8 @@ def _look_up_keys(flights: DataFrame, dimensions: Tables) -> DataFrame:
     """Add the four keys, null where they cannot be found. A code stored twice gives its lower key, not two rows."""
     keyed = flights.withColumn("date_key", date_key())
     for code, (dimension, key) in _CODES.items():
-        members = dimensions.scan(dimension).groupBy(F.col("iata_code").alias(code))
-        keyed = keyed.join(members.agg(F.min(dimension.columns[0]).alias(key)), code, "left")
+        members = lookup_table(dimensions.scan(dimension), ["iata_code"], F.min(dimension.columns[0]))
+        keyed = keyed.join(members.toDF(code, key), code, "left")
     return keyed
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skymart.functions.cells import null_if_missing
 from skymart.functions.text import names_where
 from skymart.operators.conform import CLOCK_TIME, FLAG, WHOLE_NUMBER, all_fit, convert_cells, misfits, text_up_to
+from skymart.operators.grouping import lookup_table
 from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS
 from skymart.sources.tables import Tables
 
@@ -38,11 +39,6 @@ def feed_lookups(feeds: Tables) -> list[DataFrame]:
     return [feeds.scan(table).withColumn("iata_code", code) for table in (FEED_AIRLINES, FEED_AIRPORTS)]
 
 
-def known_codes(lookup: DataFrame, name: str = "code") -> DataFrame:
-    """Each ``source_year``'s codes once, so that repeated lookup rows cannot multiply flights."""
-    return lookup.selectExpr("source_year", f"iata_code as {name}").distinct()
-
-
 def _lookups(airlines: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
     return {"airline": airlines, "origin_airport": airports, "destination_airport": airports}
 
@@ -63,8 +59,8 @@ def check_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     """
     checked, lookups = flights, _lookups(airlines, airports)
     for column, lookup in lookups.items():
-        codes = known_codes(lookup, column).withColumn(f"_known_{column}", F.lit(True))
-        checked = checked.join(codes, ["source_year", column], "left")
+        codes = lookup_table(lookup, ["source_year", "iata_code"], F.lit(True))
+        checked = checked.join(codes.toDF("source_year", column, f"_known_{column}"), ["source_year", column], "left")
     unknown = names_where({column: F.isnull(f"_known_{column}") for column in lookups})
     known = F.expr(" and ".join(f"_known_{column} is not null" for column in lookups))
     outcome = F.when(~known, "unknown_code").when(all_fit(FLIGHT_CELLS), "staged").otherwise("bad_value")

@@ -51,6 +51,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], la
     return rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_row")).select(*keys, "_row.*")
 
 
+def lookup_table(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """One aggregated ``value`` per key, for joining to rows that may be skewed.
+
+    If the table is too large to broadcast, Spark splits a hot key only when both sides of the join come straight
+    from a shuffle. Grouping by the keys' hash as well keeps the join from reusing this aggregation's partitions.
+    """
+    return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(value).drop("_hash")
+
+
 def sort_by_measure(report: DataFrame, measure: str, within: Sequence[str] = ()) -> DataFrame:
     """Largest first and nulls last. The other columns break ties, so that a report always reads the same."""
     others = [column for column in report.columns if column != measure and column not in within]

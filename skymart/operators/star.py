@@ -101,6 +101,10 @@ class Star:
     def with_columns(self, **columns: Column) -> Star:
         return replace(self, facts=self.facts.withColumns(columns))
 
+    def with_attributes(self, *attributes: str) -> Star:
+        """Join ahead of any grouping. That pays for an attribute much coarser than its key, such as the year."""
+        return replace(self, facts=self.join(*attributes))
+
     def by_airport_role(self) -> Star:
         return replace(self, facts=union_airport_roles(self.facts))
 
@@ -114,9 +118,10 @@ class Star:
         Reducing first means that the scan hashes a few integers per fact, and that the joins see one row per
         key combination however many facts there are and however they are skewed.
         """
-        key_of = {name: role.fact_key for role in ROLES for name in role.attributes}
+        key_of = {name: role.fact_key for role in ROLES for name in role.attributes if name not in self.facts.columns}
         keys = dict.fromkeys(key_of.get(name, name) for name in by)
-        return star_join(self.facts.groupBy(*keys).agg(*partial_columns(measures)), self.tables, by)
+        reduced = self.facts.groupBy(*keys).agg(*partial_columns(measures))
+        return star_join(reduced, self.tables, [name for name in by if name in key_of])
 
     def summarize(self, by: Sequence[str], more_than: int | None = None, **measures: Measure) -> DataFrame:
         """One row per group of attributes and fact columns, optionally only groups of more than so many facts.

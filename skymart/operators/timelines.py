@@ -13,9 +13,9 @@ from skymart.functions.times import DAY
 def trailing_sums(slots: DataFrame, groups: Sequence[str], values: Sequence[str], seconds: int) -> DataFrame:
     """Replace each of ``values`` by its sum over the group's slots that are 1 to ``seconds`` earlier, or by 0.
 
-    ``slots`` has one row per group and moment. Each day of a group is a window of its own, which also receives a
-    copy of the end of the day before. A sum is the difference of two running totals, so its cost does not grow
-    with the number of slots that it covers.
+    ``slots`` has a few rows at most per group and moment. Each day of a group is a window of its own, which also
+    receives a copy of the end of the day before. A sum is the difference of two running totals, so its cost does not
+    grow with the number of slots that it covers.
     """
     span = max(DAY, seconds)
     moment = F.col("moment")
@@ -26,8 +26,8 @@ def trailing_sums(slots: DataFrame, groups: Sequence[str], values: Sequence[str]
     def total_until(value: str, offset: int):
         return F.coalesce(F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    sums = ((total_until(value, -1) - total_until(value, -seconds - 1)).alias(value) for value in values)
-    return spread.select(*groups, "moment", "_span", *sums).where(F.col("_span") == home).drop("_span")
+    sums = {value: total_until(value, -1) - total_until(value, -seconds - 1) for value in values}
+    return spread.withColumns(sums).where(F.col("_span") == home).drop("_span")
 
 
 def merge_periods(periods: DataFrame, groups: Sequence[str], values: Sequence[str], max_gap: int) -> DataFrame:

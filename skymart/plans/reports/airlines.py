@@ -46,7 +46,7 @@ def cancellation_reason_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 def worst_routes_per_airline(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
     """The routes on which each airline loses the most minutes each year. Early arrivals make up for nothing."""
-    delayed = Star.open(spark, source).flown().where("arrival_delay > 0")
+    delayed = Star.open(spark, source).flown().where("arrival_delay > 0").with_attributes("year")
     routes = delayed.summarize(
         ["airline_code", "year", "origin_code", "dest_code"],
         delayed_flights=group_count(),
@@ -87,7 +87,7 @@ def airline_delay_vs_rivals(spark: SparkSession, source: Source) -> DataFrame:
     it is set against a histogram of the airline's delays.
     """
     market = ["origin_airport_key", "dest_airport_key", "year", "month"]
-    arrived = Star.open(spark, source).arrived()
+    arrived = Star.open(spark, source).arrived().with_attributes("year", "month")
     delays = arrived.summarize([*market, "airline_code", "arrival_delay"], flights=group_count())
     delays = delays.withColumn("minutes", F.expr("flights * arrival_delay"))
 

@@ -9,23 +9,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.measures import group_count, group_mean, group_sum, is_late
-from skymart.operators.grouping import merged_columns
 from skymart.operators.star import Star
 from skymart.sources.catalog import Source
 
 
 def departure_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each airport's departures and delays by weekday (1 is Monday) and hour of the day."""
-    measures = {
-        "departures": group_count(),
-        "late_departures": group_count(is_late("departure_delay")),
-        "mean_departure_delay": group_mean("departure_delay"),
-    }
+    departed = Star.open(spark, source).departed().with_attributes("flight_date")
     hour = F.substring("departure_time", 1, 2).try_cast("int")
-    departed = Star.open(spark, source).departed().with_columns(departure_hour=hour)
-    hours = departed.partials(["origin_code", "flight_date", "departure_hour"], **measures)
-    weekday = (F.weekday("flight_date") + 1).alias("weekday")
-    return hours.groupBy("origin_code", weekday, "departure_hour").agg(*merged_columns(measures))
+    return departed.with_columns(weekday=F.weekday("flight_date") + 1, departure_hour=hour).summarize(
+        ["origin_code", "weekday", "departure_hour"],
+        departures=group_count(),
+        late_departures=group_count(is_late("departure_delay")),
+        mean_departure_delay=group_mean("departure_delay"),
+    )
 
 
 def rolling_airport_delay(spark: SparkSession, source: Source) -> DataFrame:

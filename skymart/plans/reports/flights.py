@@ -25,6 +25,8 @@ DETAIL_ATTRIBUTES = (
 )
 DETAIL_MEASURES = ("distance", "arrival_delay", "departure_delay", "cancelled_flag", "departure_time", "cancel_reason")
 
+_SALTS = 64
+
 
 def flight_detail_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export every flight with its date, airline and airports spelled out, for tools that cannot join.
@@ -57,9 +59,11 @@ def delay_outliers(spark: SparkSession, source: Source, more_than: int = 50, spr
 
 def departure_congestion(spark: SparkSession, source: Source, seconds: int = 1800) -> DataFrame:
     """For every departure, the number and mean delay of departures from its airport in the half hour before it."""
-    slot = ["origin_airport_key", "moment"]
-    departures = Star.open(spark, source).departed().join("flight_date")
-    departures = departures.withColumn("moment", moment_of(F.col("flight_date"), F.col("departure_time")))
+    # The salt spreads a second that holds very many departures. Neighbouring ids share it, so most seconds stay whole.
+    slot = ["origin_airport_key", "moment", "salt"]
+    salt = F.pmod(F.shiftright("flight_id", 12), F.lit(_SALTS))
+    moment = moment_of(F.col("flight_date"), F.col("departure_time"))
+    departures = Star.open(spark, source).departed().join("flight_date").withColumns({"moment": moment, "salt": salt})
     slots = summarize(
         departures,
         slot,

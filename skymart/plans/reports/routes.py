@@ -21,7 +21,7 @@ def route_delay_percentiles(spark: SparkSession, source: Source, more_than: int
 
 def route_market_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """The leading airline and the Herfindahl index (10,000 for a monopoly) of each airport pair in each year."""
-    flown = Star.open(spark, source).flown().where("origin_airport_key != dest_airport_key")
+    flown = Star.open(spark, source).flown().where("origin_airport_key != dest_airport_key").with_attributes("year")
     routes = flown.summarize(["year", "origin_code", "dest_code", "airline_code"], flights=group_count())
     carriers = routes.groupBy(
         "year",

@@ -23,7 +23,7 @@ def delay_cube(spark: SparkSession, source: Source, target: Target = None) -> Da
         "total_distance": group_sum("distance"),
         "avg_arrival_delay": group_int_avg("arrival_delay"),
     }
-    cells = Star.open(spark, source).partials(axes, **measures)
+    cells = Star.open(spark, source).with_attributes("year").partials(axes, **measures)
     cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("grouping_level"), *merged_columns(measures))
     return open_target(spark, target).save("delay_cube", cube.select("grouping_level", *axes, *measures))
 

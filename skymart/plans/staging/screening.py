@@ -12,7 +12,7 @@ from skymart.functions.cells import null_if_missing
 from skymart.functions.text import ascii_upper
 from skymart.operators.checks import stack_labelled
 from skymart.operators.conform import conform_types, list_misfits
-from skymart.operators.feeds import FLIGHT_CELLS, exclude_row_range, feed_lookups, head_rows, known_codes
+from skymart.operators.feeds import FLIGHT_CELLS, exclude_row_range, feed_lookups, head_rows
 from skymart.operators.numbering import assign_row_ids
 from skymart.schemas import FEED_FLIGHTS, FLIGHT
 from skymart.session import together
@@ -68,8 +68,8 @@ def feed_unknown_codes(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("flights"), F.min("row_id").alias("first_row_id")
     )
 
-    airlines, airports = map(known_codes, feed_lookups(feeds))
-    known = stack_labelled("role", {"airline": airlines, "origin": airports, "destination": airports})
+    airlines, airports = (lookup.selectExpr("source_year", "iata_code as code") for lookup in feed_lookups(feeds))
+    known = stack_labelled("role", {"airline": airlines, "origin": airports, "destination": airports}).distinct()
     unknown = used.join(known, ["source_year", "role", "code"], "left_anti")
     guesses = known.selectExpr("source_year", "role", "code as tidied", "code as likely_code")
     tidied = unknown.withColumn("tidied", ascii_upper(F.trim("code")))

@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import real_date
+from skymart.functions.measures import group_count, group_sum
+from skymart.operators.checks import stack_labelled
+from skymart.operators.facts import project_fact, resolve_surrogate_keys
+from skymart.operators.grouping import summarize
 from skymart.operators.numbering import id_blocks, running_total
-from skymart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHT
+from skymart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, FACT_FLIGHT, STAGED_FLIGHTS
 from skymart.sources.catalog import Source, open_tables, scan_table
 from skymart.sources.scratch import materialize
 
+FACT_CONTENT = [column for column in FACT_FLIGHT.columns if column != "flight_id"]
 # Facts that contradict themselves.
 FACT_CHECKS = {
     "same_airport": "origin_airport_key = dest_airport_key",
@@ -75,9 +80,8 @@ def repeated_fact_batches(spark: SparkSession, source: Source, min_length: int =
     first fact. Copies are only ever counted, never gathered or paired, however many there are of one fact.
     """
     facts = scan_table(spark, source, FACT_FLIGHT)
-    content = [column for column in FACT_FLIGHT.columns if column != "flight_id"]
-    copied = facts.groupBy(*content).agg(F.min("flight_id").alias("original_id"), F.count("*").alias("copies"))
-    whole = F.struct(*content).alias("content")
+    copied = facts.groupBy(*FACT_CONTENT).agg(F.min("flight_id").alias("original_id"), F.count("*").alias("copies"))
+    whole = F.struct(*FACT_CONTENT).alias("content")
     copied = materialize(copied.where("copies > 1").select(whole, "original_id"))
 
     traced = facts.select("flight_id", whole).join(copied, "content", "left")
@@ -94,3 +98,28 @@ def repeated_fact_batches(spark: SparkSession, source: Source, min_length: int =
         F.min_by("original_id", "flight_id").alias("first_original_id"),
     )
     return runs.where(F.col("facts") >= min_length).drop("stretch")
+
+
+def reconcile_staging_with_warehouse(spark: SparkSession, source: Source, warehouse: Source | None = None) -> DataFrame:
+    """Per source year and date, compare the facts that staging would give with those stored, value for value.
+
+    ``missing`` facts are expected but not stored, and ``surplus`` ones stored but not expected; after a clean load
+    both are 0. A row count alone would miss a delivery that was corrected after it was loaded. The warehouse is
+    taken from ``source`` unless it is given.
+    """
+    staging = open_tables(spark, source)
+    star = open_tables(spark, warehouse) if warehouse else staging
+    sides = {
+        "expected": project_fact(resolve_surrogate_keys(staging.scan(STAGED_FLIGHTS), star)),
+        "stored": star.scan(FACT_FLIGHT),
+    }
+    both = stack_labelled("side", {side: facts.select(*FACT_CONTENT) for side, facts in sides.items()})
+    copies = summarize(both, FACT_CONTENT, **{side: group_count(F.col("side") == side) for side in sides})
+    return summarize(
+        copies,
+        ["source_year", "date_key"],
+        expected=group_sum("expected"),
+        stored=group_sum("stored"),
+        missing=group_sum(F.expr("greatest(expected - stored, 0)")),
+        surplus=group_sum(F.expr("greatest(stored - expected, 0)")),
+    )

@@ -76,8 +76,8 @@ def run_etl(
     A year's facts are added whole or not at all, and a year that is missing or fails does not stop the others.
 
     - ``drop_target`` empties the warehouse first.
-    - ``replace`` swaps out the facts stored under each year. Otherwise they are appended, and since facts have no
-      natural key, loading a year twice doubles it.
+    - ``replace`` swaps out the facts stored under each year, even for none if staging lacks the year. Otherwise
+      they are appended, and since facts have no natural key, loading a year twice doubles it.
     - ``run_id`` makes the load restartable: years that a run of this name has finished are not loaded again.
     - ``before_commit`` sees each year's counts when its facts are written but not yet visible. If it raises, they
       never become visible and the run stops.

@@ -227,6 +227,19 @@ select min(flight_id) as first_flight_id, max(flight_id) as last_flight_id, coun
 from repeats group by run having count(*) >= 3
 """
 
+RECONCILE_STAGING_WITH_WAREHOUSE = f"""
+with wanted as (select * exclude (source_year, staged_id), source_year from ({LOAD_FACTS})),
+held as (select * exclude (flight_id) from fact_flight)
+select source_year, date_key, count(*) filter (side = 1) as expected, count(*) filter (side = 2) as stored,
+    count(*) filter (side = 3) as missing, count(*) filter (side = 4) as surplus
+from (
+    select 1 as side, * from wanted
+    union all select 2, * from held
+    union all select 3, * from (from wanted except all from held)
+    union all select 4, * from (from held except all from wanted)
+) group by all
+"""
+
 _CONTROL_TOTALS = """min(flight_id) as first_flight_id, max(flight_id) as last_flight_id,
     sum(distance)::bigint as total_distance"""
 

@@ -18,10 +18,14 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a file, folder or glob as text columns, plus ``read_at`` for ``with_file_positions``.
 
-    All files must have the same header; one that differs fails the read instead of shifting cells. ``multiline``
-    allows line breaks inside quoted cells, at the price that a file is no longer split between tasks.
+    All files must have the same header; one that differs fails the read instead of shifting cells. A short line is
+    padded with nulls and surplus cells are ignored. ``multiline`` allows line breaks inside quoted cells. Its price is
+    that a file is no longer split between tasks, and that several files need a distinct name for every column.
     """
-    rows = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    reader = spark.read.options(**DIALECT, multiLine=multiline)
+    rows = reader.csv(path)
+    if len(rows.inputFiles()) > 1:
+        rows = reader.csv(path, schema=rows.schema, enforceSchema=False)
     return rows.withColumn("read_at", _read_at())
 
 

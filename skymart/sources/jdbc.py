@@ -101,8 +101,10 @@ def sink_jdbc(
     for attempt in range(1, attempts + 1):
         stored = scan_jdbc(spark, database, table, key).select(key)
         missing = rows if stored.isEmpty() else rows.join(stored, key, "left_anti")
+        # Each connection gets its own ascending range of keys, so they do not compete for the same index pages.
+        ranges = missing.repartitionByRange(database.connections, key).sortWithinPartitions(key)
         try:
-            missing.repartition(database.connections, key).write.jdbc(database.url, table, "append", properties)
+            ranges.write.jdbc(database.url, table, "append", properties)
             return
         except SPARK_FAILURES:
             if attempt == attempts:

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart import schemas
@@ -76,6 +77,17 @@ def small_star(folder: Path, facts: Iterable[Mapping], **tables: Iterable[Mappin
     return write_tables(folder, fact_flight=facts, **{**members, **tables})
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def statement_of(query: Callable) -> str | None:
     """The plain SQL that stands beside a query, if there is any."""
     module = f"{query.__module__.rpartition('.')[0]}.sql"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 import gzip
 from dataclasses import replace
@@ -69,6 +70,15 @@ def test_every_row_is_staged_or_quarantined_with_its_reason(spark, tmp_path):
     assert rows_of(staging.scan(STAGED_AIRPORTS))[0] == (2023, "P01", 'Port "P01", East', None, None)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_byte_order_mark_and_unnamed_or_repeated_extra_columns_do_no_harm(spark, tmp_path, multiline):
+    feeds = delivery(tmp_path, [staged(cancellation_reason="fog")], columns=["", "note", "note", *FLIGHT.columns])
+    airlines = Path(feeds.airlines)
+    airlines.write_bytes(codecs.BOM_UTF8 + airlines.read_bytes())
+    result = stage_feeds(spark, replace(feeds, multiline=multiline), None)
+    assert rows_of(result.flights, "year", "cancellation_reason") == [(2023, "fog")]
+
+
 def test_missing_columns_are_all_named_before_anything_is_written(spark, tmp_path):
     feeds = delivery(tmp_path, [staged()], columns=FLIGHT.columns[2:])
     write_csv(Path(feeds.airlines), ["iata_code"], AIRLINES)

@@ -10,7 +10,7 @@ from skymart.session import SPARK_FAILURES
 from skymart.sources.catalog import open_tables, working_copy
 from skymart.sources.scratch import SHARED_FOLDER_SETTING, scratch_path
 from skymart.sources.store import Store
-from tests.support import physical_plan, rows_of, write_table
+from tests.support import dying_once, physical_plan, rows_of, write_table
 
 SALES = Table("sales", "id bigint, source_year int", "source_year")
 NOTES = Table("notes", "id bigint")
@@ -50,6 +50,11 @@ def test_a_change_that_fails_halfway_leaves_no_trace(spark, store):
     assert len(reopened.unused_folders()) == 2
 
 
+def test_a_retried_write_stores_and_counts_its_rows_once(spark, store):
+    assert store.append(NOTES, dying_once(spark.range(0, 50_000, numPartitions=2))) == 50_000
+    assert store.scan(NOTES).count() == 50_000
+
+
 def test_replacing_a_partition_spares_the_others_and_deletes_nothing(spark, store):
     store.append(SALES, sales(spark, 2022, 1).union(sales(spark, 2023, 2)).union(sales(spark, 22, 3)))
     reader, files = Store(spark, store.root), data_files(store.root)

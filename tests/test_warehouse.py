@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart.plans.steps.staged import projected_facts
-from skymart.plans.warehouse.audits import repeated_fact_batches
+from skymart.plans.warehouse.audits import reconcile_staging_with_warehouse, repeated_fact_batches
 from skymart.plans.warehouse.dimensions import airport_history, load_dim_airport, upsert_dim_airport
 from skymart.plans.warehouse.etl import run_etl
 from skymart.plans.warehouse.layout import layout_fact_table
@@ -16,7 +16,7 @@ from skymart.plans.warehouse.summary import refresh_monthly_summary
 from skymart.schemas import FACT_KEYS, STAGED_FLIGHTS, STAGING
 from skymart.sources.catalog import open_tables
 from skymart.sources.tables import Frames
-from tests.support import numbered, rows_of, staged, stored, write_tables
+from tests.support import dying_once, numbered, rows_of, staged, stored, write_tables
 
 
 @pytest.fixture
@@ -61,9 +61,11 @@ def test_a_rerun_doubles_facts_unless_it_replaces_them_or_drops_the_target(spark
     assert (first.total_facts, again.total_facts) == (3, 6)
     assert (again.new_dates, again.new_airlines, again.new_airports) == (0, 0, 0)
     assert rows_of(repeated_fact_batches(spark, target)) == [(4, 6, 3, 1)]
+    assert rows_of(reconcile_staging_with_warehouse(spark, staging, target)) == [(2022, 20230105, 3, 6, 0, 3)]
 
     run_etl(spark, staging, target, [2022], replace=True)
     assert facts_of(spark, target) == [(7, 2022), (8, 2022), (9, 2022)]
+    assert rows_of(reconcile_staging_with_warehouse(spark, staging, target)) == [(2022, 20230105, 3, 3, 0, 0)]
 
     run_etl(spark, staging, target, [2023, 2022], drop_target=True)
     assert facts_of(spark, target) == [(1, 2022), (2, 2022), (3, 2022), (4, 2022)]
@@ -83,6 +85,14 @@ def test_a_year_that_breaks_while_being_written_leaves_no_facts_and_is_retried(s
     assert facts_of(spark, target) == [(1, 2023), *((number, 2022) for number in (2, 3, 4, 5))]
 
 
+def test_tasks_that_die_and_are_retried_change_no_id_and_no_count(spark, staging, target):
+    frames = staged_frames(spark, staging)
+    frames[STAGED_FLIGHTS.name] = dying_once(frames[STAGED_FLIGHTS.name])
+    (load,) = run_etl(spark, Frames(**frames), target, [2022])
+    assert (load.status, load.flights_read, load.facts_inserted, load.total_facts) == ("loaded", 4, 3, 3)
+    assert rows_of(stored(spark, target, "fact_flight"), "flight_id", "distance") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_a_restarted_rebuild_keeps_the_years_it_has_finished(spark, staging, target):
     def stop(load):
         if load.source_year == 2023:
