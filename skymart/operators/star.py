@@ -63,13 +63,10 @@ def star_join(rows: DataFrame, tables: Tables, attributes: Sequence[str]) -> Dat
     return rows
 
 
-def union_airport_roles(facts: DataFrame) -> DataFrame:
-    """Each fact twice, from one scan: at its origin with the departure delay, at its destination with the arrival's."""
-    return facts.selectExpr(
-        "*",
-        "stack(2, 'Origin', origin_airport_key, departure_delay, 'Destination', dest_airport_key, arrival_delay) "
-        "as (airport_role, airport_key, delay)",
-    )
+def union_airport_roles(rows: DataFrame) -> DataFrame:
+    """Each fact or route twice, from one scan: with the ``airport_role`` and ``airport_key`` of either end."""
+    ends = "stack(2, 'Origin', origin_airport_key, 'Destination', dest_airport_key) as (airport_role, airport_key)"
+    return rows.selectExpr("*", ends)
 
 
 @dataclass(frozen=True)
@@ -105,9 +102,6 @@ class Star:
         """Join ahead of any grouping. That pays for an attribute much coarser than its key, such as the year."""
         return replace(self, facts=self.join(*attributes))
 
-    def by_airport_role(self) -> Star:
-        return replace(self, facts=union_airport_roles(self.facts))
-
     def join(self, *attributes: str) -> DataFrame:
         """The facts one by one, with the named attributes."""
         return star_join(self.facts, self.tables, attributes)

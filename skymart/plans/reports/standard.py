@@ -7,94 +7,138 @@ groups too small to mean much: a group needs strictly more facts than that.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skymart.functions.measures import group_count, group_flag_rate, group_int_avg, group_sum
+from skymart.functions.measures import Measure, group_count, group_flag_rate, group_int_avg, group_sum
 from skymart.operators.checks import load_counts
-from skymart.operators.grouping import sort_by_measure, sort_by_period
-from skymart.operators.star import Star
-from skymart.schemas import Table
+from skymart.operators.grouping import Measures, merged_columns, partial_columns, sort_by_measure, sort_by_period
+from skymart.operators.star import star_join, union_airport_roles
+from skymart.schemas import FACT_FLIGHT, Table
 from skymart.session import side_by_side
 from skymart.sources.catalog import Source, Target, open_tables, open_target
+from skymart.sources.scratch import materialize
+from skymart.sources.tables import Tables
 
 ROUTE = ("origin", "destination")
 AIRLINE_MONTH = ("airline", "year", "month")
 
-
-def route_delays(spark: SparkSession, source: Source, more_than: int = 50, exact: bool = False) -> DataFrame:
+# The measures of the reports, by the column that shows them. ``exact`` matters to the averages only.
+_MEASURES: dict[str, Callable[[bool], Measure]] = {
+    "flights": lambda exact: group_count(),
+    "daily_cancellations": lambda exact: group_count("cancelled_flag"),
+    "cancellation_rate": lambda exact: group_flag_rate("cancelled_flag"),
+    "total_distance": lambda exact: group_sum("distance"),
+    "avg_arrival_delay": lambda exact: group_int_avg("arrival_delay", exact),
+    "avg_departure_delay": lambda exact: group_int_avg("departure_delay", exact),
+}
+_DELAYS = ("avg_arrival_delay", "avg_departure_delay")
+
+# Every report starts by reducing the facts on one of these two pairs of keys.
+_BY_ROUTE = ("origin_airport_key", "dest_airport_key")
+_BY_AIRLINE_DAY = ("airline_key", "date_key")
+
+
+@dataclass(frozen=True)
+class Reduced:
+    """A warehouse whose two reductions are already computed. The reports accept it in place of a source."""
+
+    warehouse: Tables
+    sums: Mapping[tuple[str, str], DataFrame]
+
+
+def _reduce(warehouse: Tables, keys: tuple[str, str], measures: Measures) -> DataFrame:
+    return warehouse.scan(FACT_FLIGHT).groupBy(*keys).agg(*partial_columns(measures))
+
+
+def _report(
+    spark: SparkSession,
+    source: Source | Reduced,
+    keys: tuple[str, str],
+    by: Sequence[str],
+    shown: Sequence[str],
+    more_than: int = 0,
+    exact: bool = False,
+) -> DataFrame:
+    """The ``shown`` measures per group of dimension attributes, unordered."""
+    measures = {name: _MEASURES[name](exact) for name in ("flights", *shown)}
+    if isinstance(source, Reduced):
+        warehouse, sums = source.warehouse, source.sums[keys]
+    else:
+        warehouse = open_tables(spark, source)
+        sums = _reduce(warehouse, keys, measures)
+    if "airport_role" in by:
+        sums = union_airport_roles(sums)
+    groups = star_join(sums, warehouse, by).groupBy(*by).agg(*merged_columns(measures))
+    return groups.where(F.col("flights") > more_than).select(*by, *shown)
+
+
+def route_delays(spark: SparkSession, source: Source | Reduced, more_than: int = 50, exact: bool = False) -> DataFrame:
     """Flights and average arrival delay of each busy route, unordered. A to B and B to A are different routes."""
-    report = Star.open(spark, source).summarize(
-        ["origin", "origin_state", "destination", "dest_state"],
-        more_than,
-        flights=group_count(),
-        avg_arrival_delay=group_int_avg("arrival_delay", exact),
-    )
-    return report.withColumnRenamed("dest_state", "destination_state")
+    by = ("origin", "origin_state", "destination", "dest_state")
+    routes = _report(spark, source, _BY_ROUTE, by, ["flights", "avg_arrival_delay"], more_than, exact)
+    return routes.withColumnRenamed("dest_state", "destination_state")
 
 
-def route_avg_delay(spark: SparkSession, source: Source, more_than: int = 50, exact: bool = False) -> DataFrame:
+def route_avg_delay(
+    spark: SparkSession, source: Source | Reduced, more_than: int = 50, exact: bool = False
+) -> DataFrame:
     """Average arrival delay of each busy route, worst first."""
     return sort_by_measure(route_delays(spark, source, more_than, exact).drop("flights"), "avg_arrival_delay")
 
 
-def airport_role_delay(spark: SparkSession, source: Source, more_than: int = 50, exact: bool = False) -> DataFrame:
+def airport_role_delay(
+    spark: SparkSession, source: Source | Reduced, more_than: int = 50, exact: bool = False
+) -> DataFrame:
     """Each airport's average departure delay as an origin and average arrival delay as a destination."""
-    visits = Star.open(spark, source).by_airport_role()
-    report = visits.summarize(
-        ["airport_name", "state", "airport_role"],
-        more_than,
-        avg_delay=group_int_avg("delay", exact),
-        num_flights=group_count(),
-    )
-    return sort_by_measure(report, "avg_delay")
+    by = ("airport_name", "state", "airport_role")
+    roles = _report(spark, source, _BY_ROUTE, by, ["flights", *_DELAYS], more_than, exact)
+    delay = "if(airport_role = 'Origin', avg_departure_delay, avg_arrival_delay) as avg_delay"
+    return sort_by_measure(roles.selectExpr(*by, delay, "flights as num_flights"), "avg_delay")
 
 
-def route_total_distance(spark: SparkSession, source: Source) -> DataFrame:
+def route_total_distance(spark: SparkSession, source: Source | Reduced) -> DataFrame:
     """Miles scheduled on each route, largest first."""
-    report = Star.open(spark, source).summarize(ROUTE, total_distance=group_sum("distance"))
-    return sort_by_measure(report, "total_distance")
+    return sort_by_measure(_report(spark, source, _BY_ROUTE, ROUTE, ["total_distance"]), "total_distance")
 
 
-def route_cancellation_rate(spark: SparkSession, source: Source, more_than: int = 50) -> DataFrame:
+def route_cancellation_rate(spark: SparkSession, source: Source | Reduced, more_than: int = 50) -> DataFrame:
     """Percentage of flights cancelled on each busy route, highest first."""
-    report = Star.open(spark, source).summarize(ROUTE, more_than, cancellation_rate=group_flag_rate("cancelled_flag"))
-    return sort_by_measure(report, "cancellation_rate")
+    routes = _report(spark, source, _BY_ROUTE, ROUTE, ["cancellation_rate"], more_than)
+    return sort_by_measure(routes, "cancellation_rate")
 
 
-def airline_monthly_delay(spark: SparkSession, source: Source, exact: bool = False) -> DataFrame:
+def airline_monthly_delay(spark: SparkSession, source: Source | Reduced, exact: bool = False) -> DataFrame:
     """Each airline's average arrival and departure delay, month by month."""
-    report = Star.open(spark, source).summarize(
-        AIRLINE_MONTH,
-        avg_arrival_delay=group_int_avg("arrival_delay", exact),
-        avg_departure_delay=group_int_avg("departure_delay", exact),
-    )
-    return sort_by_period(report, "avg_arrival_delay")
+    months = _report(spark, source, _BY_AIRLINE_DAY, AIRLINE_MONTH, _DELAYS, exact=exact)
+    return sort_by_period(months, "avg_arrival_delay")
 
 
-def airline_monthly_flights(spark: SparkSession, source: Source) -> DataFrame:
+def airline_monthly_flights(spark: SparkSession, source: Source | Reduced) -> DataFrame:
     """Each airline's number of flights, month by month."""
-    report = Star.open(spark, source).summarize(AIRLINE_MONTH, total_flights=group_count())
-    return sort_by_period(report, "total_flights")
+    months = _report(spark, source, _BY_AIRLINE_DAY, AIRLINE_MONTH, ["flights"])
+    return sort_by_period(months.withColumnRenamed("flights", "total_flights"), "total_flights")
 
 
-def airline_monthly_cancellation_rate(spark: SparkSession, source: Source, more_than: int = 100) -> DataFrame:
+def airline_monthly_cancellation_rate(spark: SparkSession, source: Source | Reduced, more_than: int = 100) -> DataFrame:
     """Each airline's cancellation percentage in the months in which it had enough flights."""
-    star = Star.open(spark, source)
-    report = star.summarize(AIRLINE_MONTH, more_than, cancellation_rate=group_flag_rate("cancelled_flag"))
-    return sort_by_period(report, "cancellation_rate")
+    months = _report(spark, source, _BY_AIRLINE_DAY, AIRLINE_MONTH, ["cancellation_rate"], more_than)
+    return sort_by_period(months, "cancellation_rate")
 
 
-def dest_state_cancellation_rate(spark: SparkSession, source: Source, more_than: int = 50) -> DataFrame:
+def dest_state_cancellation_rate(spark: SparkSession, source: Source | Reduced, more_than: int = 50) -> DataFrame:
     """Percentage of flights cancelled by destination state, highest first."""
-    star = Star.open(spark, source)
-    report = star.summarize(["dest_state"], more_than, cancellation_rate=group_flag_rate("cancelled_flag"))
-    return sort_by_measure(report, "cancellation_rate")
+    states = _report(spark, source, _BY_ROUTE, ["dest_state"], ["cancellation_rate"], more_than)
+    return sort_by_measure(states, "cancellation_rate")
 
 
-def day_of_month_cancellations(spark: SparkSession, source: Source) -> DataFrame:
+def day_of_month_cancellations(spark: SparkSession, source: Source | Reduced) -> DataFrame:
     """Cancellations on each day of the month, pooled over all months and years."""
-    report = Star.open(spark, source).summarize(["day"], daily_cancellations=group_count("cancelled_flag"))
-    return sort_by_measure(report, "daily_cancellations")
+    days = _report(spark, source, _BY_AIRLINE_DAY, ["day"], ["daily_cancellations"])
+    return sort_by_measure(days, "daily_cancellations")
 
 
 STANDARD_REPORTS = (
@@ -113,15 +157,20 @@ STANDARD_REPORTS = (
 def publish_reports(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store all nine reports of one state of the warehouse, and return each one's number of rows.
 
-    The results replace the previous ones together, so readers of ``target`` never see a mix of two runs.
+    The facts are scanned twice, not nine times. The results replace the previous ones together, so readers of
+    ``target`` never see a mix of two runs.
     """
     warehouse = open_tables(spark, source)
+    measures = {name: measure(False) for name, measure in _MEASURES.items()}
+    both = (_BY_ROUTE, _BY_AIRLINE_DAY)
+    sums = side_by_side(spark, lambda keys: materialize(_reduce(warehouse, keys, measures)), both)
+    reduced = Reduced(warehouse, dict(zip(both, sums)))
     published = open_target(spark, target)
 
     with published.change() as change:
 
-        def write(report) -> Table:
-            rows = report(spark, warehouse)
+        def write(report: Callable[..., DataFrame]) -> Table:
+            rows = report(spark, reduced)
             table = Table.like(report.__name__, rows)
             change.replace(table, rows)
             return table

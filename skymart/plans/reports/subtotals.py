@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.measures import group_count, group_int_avg, group_sum, percentage
-from skymart.operators.grouping import merged_columns
-from skymart.operators.star import Star
+from skymart.operators.grouping import merged_columns, summarize
+from skymart.operators.star import Star, star_join, union_airport_roles
 from skymart.sources.catalog import Source, Target, open_target
 
 
@@ -34,13 +34,17 @@ def airport_traffic_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ``parent_share`` is a row's percentage of the traffic one depth up.
     """
     path = ["state", "city", "airport_code"]
-    departs = F.col("airport_role") == "Origin"
-    measures = {"departures": group_count(departs), "arrivals": group_count(~departs)}
-    airports = Star.open(spark, source).flown().by_airport_role().partials(path, **measures)
-    depth = len(path) - F.bit_count(F.grouping_id())
-    levels = airports.rollup(*path).agg(depth.alias("depth"), *merged_columns(measures))
+    flown = Star.open(spark, source).flown()
+    routes = summarize(flown.facts, ["origin_airport_key", "dest_airport_key"], flights=group_count())
+    visits = star_join(union_airport_roles(routes), flown.tables, path)
+    levels = visits.rollup(*path).agg(
+        (len(path) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.expr("sum(if(airport_role = 'Origin', flights, 0)) as departures"),
+        F.expr("sum(if(airport_role = 'Destination', flights, 0)) as arrivals"),
+    )
 
     # Siblings add up to their parent, so no join with the level above is needed.
     siblings = "partition by depth, if(depth > 1, state, null), if(depth > 2, city, null)"
     share = percentage(F.expr("departures + arrivals"), F.expr(f"sum(departures + arrivals) over ({siblings})"))
-    return levels.select("depth", *path, *measures, F.when(F.col("depth") > 0, share).alias("parent_share"))
+    parent_share = F.when(F.col("depth") > 0, share).alias("parent_share")
+    return levels.select("depth", *path, "departures", "arrivals", parent_share)

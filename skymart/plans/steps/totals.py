@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skymart.functions.measures import Measure, group_count, group_flag_rate, group_int_avg, group_sum
 from skymart.operators.grouping import having_min_count, sort_by_measure, sort_by_period, summarize
-from skymart.operators.star import Star
+from skymart.operators.star import Star, star_join, union_airport_roles
 from skymart.schemas import STAGED_FLIGHTS
 from skymart.sources.catalog import Source, scan_table
 
@@ -28,8 +28,10 @@ def facts_with_route(spark: SparkSession, source: Source) -> DataFrame:
 
 def facts_by_airport_role(spark: SparkSession, source: Source) -> DataFrame:
     """Each fact once at its origin and once at its destination, with the delay that counts there."""
-    visits = Star.open(spark, source).by_airport_role().join("airport_name", "state")
-    return visits.select("flight_id", "airport_name", "state", "airport_role", "delay")
+    star = Star.open(spark, source)
+    visits = star_join(union_airport_roles(star.facts), star.tables, ["airport_name", "state"])
+    delay = "if(airport_role = 'Origin', departure_delay, arrival_delay) as delay"
+    return visits.selectExpr("flight_id", "airport_name", "state", "airport_role", delay)
 
 
 def _per_airline(spark: SparkSession, source: Source, **measures: Measure) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, fields
@@ -90,16 +91,15 @@ def run_etl(
 
     loads = []
     for year in years:
-        finished = warehouse.marks.get(mark, {})
-        if str(year) in finished:
-            counts = finished[str(year)]
+        if finished := warehouse.marks.get(mark, {}).get(str(year)):
+            load = YearLoad(**finished)
         else:
             try:
-                counts = _load_year(staging, warehouse, year, replace, mark, before_commit)
+                load = _load_year(staging, warehouse, year, replace, mark, before_commit)
             except SPARK_FAILURES as failure:
-                counts = {"status": "failed", "error": describe_failure(failure)}
-        loads.append(YearLoad(year, **counts, **_totals(warehouse)))
-        log.log(logging.INFO if counts["status"] == "loaded" else logging.WARNING, "%s", loads[-1])
+                load = YearLoad(year, "failed", error=describe_failure(failure))
+        loads.append(dataclasses.replace(load, **_totals(warehouse)))
+        log.log(logging.INFO if load.status == "loaded" else logging.WARNING, "%s", loads[-1])
     return loads
 
 
@@ -110,28 +110,26 @@ def _load_year(
     replace: bool,
     mark: str | None,
     before_commit: Callable[[YearLoad], None] | None,
-) -> dict:
+) -> YearLoad:
     extract = {table.name: staging.scan_years(table, [year]) for table in STAGING}
-    sizes, added = together(
+    sizes, (dates, airlines, airports) = together(
         warehouse.spark,
         lambda: dict(load_counts(extract).collect()),
         lambda: load_dimensions(Frames(**extract), warehouse),
     )
     if not any(sizes.values()) and not replace:
-        return {"status": "missing"}
+        return YearLoad(year, "missing")
 
     with warehouse.change() as change:
         if replace:
             change.clear_partitions(FACT_FLIGHT, [year])
-        read = sizes[STAGED_FLIGHTS.name]
-        inserted = append_facts(change, extract[STAGED_FLIGHTS.name])
-        counts = dict(zip(("new_dates", "new_airlines", "new_airports"), added))
-        counts.update(status="loaded", flights_read=read, facts_inserted=inserted, facts_skipped=read - inserted)
+        read, inserted = sizes[STAGED_FLIGHTS.name], append_facts(change, extract[STAGED_FLIGHTS.name])
+        load = YearLoad(year, "loaded", read, dates, airlines, airports, inserted, facts_skipped=read - inserted)
         if before_commit:
-            before_commit(YearLoad(year, **counts))
+            before_commit(load)
         if mark:
-            change.mark(mark, {**warehouse.marks.get(mark, {}), str(year): counts})
-    return counts
+            change.mark(mark, {**warehouse.marks.get(mark, {}), str(year): asdict(load)})
+    return load
 
 
 def _totals(warehouse: Store) -> dict[str, int]:

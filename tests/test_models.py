@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skymart.plans.models import airports, regression, risks
+from skymart.plans.models import airport_days, peer_groups, regression, risks
 from skymart.plans.sql import FACTS
 from skymart.schemas import FACT_FLIGHT, WAREHOUSE
 from skymart.sources.catalog import open_tables
@@ -134,7 +134,7 @@ def test_clusters_are_stable_and_tighter_than_a_split_by_size(spark, sample_tabl
     statement = f"""
         with {FACTS} select origin_code, count(*), avg(100 * cancelled_flag::int), avg(departure_delay), avg(distance)
         from facts where origin_code is not null group by all having count(*) > 50"""
-    found = airports.airport_profile_clusters(spark, sample_tables)
+    found = peer_groups.airport_profile_clusters(spark, sample_tables)
     expected = {code: pytest.approx(profile) for code, profile in keyed(run_sql(sample_tables, statement), 1).items()}
     assert keyed(found.drop("cluster"), 1) == expected
 
@@ -150,7 +150,8 @@ def test_clusters_are_stable_and_tighter_than_a_split_by_size(spark, sample_tabl
 @pytest.mark.parametrize("delays", [[5] * 5, [5] * 7 + [9, 30], [1, 9, 1, 9, None]])
 def test_few_different_profiles_get_a_cluster_each(spark, tmp_path, delays):
     facts = [fact(origin, departure_delay=delay) for origin, delay in enumerate(delays) for _ in range(51)]
-    found = set(rows_of(airports.airport_profile_clusters(spark, small_star(tmp_path, facts)), "cluster", "mean_delay"))
+    clusters = peer_groups.airport_profile_clusters(spark, small_star(tmp_path, facts))
+    found = set(rows_of(clusters, "cluster", "mean_delay"))
     assert sorted(cluster for cluster, _ in found) == list(range(1, len(set(delays) - {None}) + 1))
 
 
@@ -166,7 +167,7 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_tables):
         for code in active
         for ahead in range(14)
     }
-    found = keyed(airports.daily_traffic_forecast(spark, sample_tables), 2)
+    found = keyed(airport_days.daily_traffic_forecast(spark, sample_tables), 2)
     assert {key: values[:2] for key, values in found.items()} == expected
     actual, baseline, forecast = np.array(list(found.values())).T
     assert forecast.min() >= 0 and abs(forecast - actual).sum() < abs(baseline - actual).sum()
@@ -176,7 +177,7 @@ def test_the_horizon_does_not_affect_its_forecast(spark, sample_tables):
     kept = "date_key not between 20230318 and 20230330"
     thinned = with_changed_facts(spark, sample_tables, lambda facts: facts.where(kept))
     columns = ("origin_code", "flight_date", "forecast")
-    before, after = (rows_of(airports.daily_traffic_forecast(spark, s), *columns) for s in (sample_tables, thinned))
+    before, after = (rows_of(airport_days.daily_traffic_forecast(spark, s), *columns) for s in (sample_tables, thinned))
     assert before == after
 
 
@@ -188,7 +189,7 @@ def test_a_fixed_weekly_timetable_is_forecast_exactly(spark, tmp_path):
         for origin in range(1, 8)
         for _ in range(20 if day.isoweekday() == origin else 4)
     ]
-    found = rows_of(airports.daily_traffic_forecast(spark, small_star(tmp_path, facts)), "actual", "forecast")
+    found = rows_of(airport_days.daily_traffic_forecast(spark, small_star(tmp_path, facts)), "actual", "forecast")
     assert len(found) == 7 * 14 and all(actual == forecast for actual, forecast in found)
 
 
@@ -201,7 +202,7 @@ def test_planted_bad_days_are_flagged_with_their_cause_and_weekends_are_not(spar
                 cancelled = dice.random() < (0.6 if (origin, day) == (1, 10) else 0.02)
                 delay = 60 * (dice.random() < (0.9 if (origin, day) == (2, 15) else 0.15))
                 facts.append(fact(origin, date_key=20230100 + day, cancelled_flag=cancelled, departure_delay=delay))
-    days = airports.unusual_airport_days(spark, small_star(tmp_path, facts))
+    days = airport_days.unusual_airport_days(spark, small_star(tmp_path, facts))
     assert rows_of(days.where("unusual"), "origin_code", "flight_date", "cause") == [
         ("P01", date(2023, 1, 10), "cancellations"),
         ("P02", date(2023, 1, 15), "delays"),
@@ -210,7 +211,7 @@ def test_planted_bad_days_are_flagged_with_their_cause_and_weekends_are_not(spar
 
 
 def test_every_awkward_day_gets_a_score(spark, awkward_tables):
-    scores = [score for (score,) in rows_of(airports.unusual_airport_days(spark, awkward_tables), "score")]
+    scores = [score for (score,) in rows_of(airport_days.unusual_airport_days(spark, awkward_tables), "score")]
     assert scores and np.isfinite(scores).all()
 
 
@@ -219,9 +220,9 @@ def test_every_awkward_day_gets_a_score(spark, awkward_tables):
     [
         regression.delay_effects_model,
         risks.cancellation_risk_model,
-        airports.airport_profile_clusters,
-        airports.daily_traffic_forecast,
-        airports.unusual_airport_days,
+        peer_groups.airport_profile_clusters,
+        airport_days.daily_traffic_forecast,
+        airport_days.unusual_airport_days,
     ],
 )
 def test_no_facts_give_no_rows(spark, empty_tables, query):
