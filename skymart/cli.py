@@ -21,6 +21,7 @@ from skymart.queries import all_queries
 from skymart.schemas import DEFAULT_YEARS, WAREHOUSE
 from skymart.session import build_session
 from skymart.sources.catalog import open_tables
+from skymart.sources.csv import DIALECT
 from skymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database, YearlyDatabases
 from skymart.sources.store import Store
 from skymart.streaming import aircraft, loads, reports
@@ -46,7 +47,7 @@ def _database(url: str) -> Database:
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
-        result.write.option("header", True).format(args.format).save(args.output)
+        result.write.save(args.output, args.format, **(DIALECT if args.format == "csv" else {}))
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -1,7 +1,7 @@
 """Logistic regression on counted cells.
 
 A *cell* is a combination of feature values with its number of ``flights`` and of ``positives`` among them. Flights
-in one cell are indistinguishable to a model, so fitting and judging on weighted cells is exact, and its cost follows
+in one cell are indistinguishable to a model, so fitting and testing on weighted cells is exact, and its cost follows
 the number of combinations rather than of flights.
 """
 

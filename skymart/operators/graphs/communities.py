@@ -54,7 +54,7 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total: int, tolerance: float
     """The nodes in better communities, or None if no move gains anything."""
     moved = None
     while True:
-        granted = _grant(_best_moves(links, nodes, total), total)
+        granted = grant_moves(_best_moves(links, nodes, total), total)
         placed = nodes.join(granted, "node", "left").withColumn("community", F.coalesce("target", "community"))
         sized = placed.withColumn("size", F.sum("strength").over(Window.partitionBy("community")))
         sized, seen = materialize_with(sized, promise=F.sum("gain") * 2 / total)
@@ -83,18 +83,18 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     return moves.where("gain > strength * 1e-9")
 
 
-def _grant(wishes: DataFrame, total: int) -> DataFrame:
+def grant_moves(wishes: DataFrame, total: int) -> DataFrame:
     """Each wishing ``node`` and its ``gain``, with a ``target`` only if it may move. The best move always may.
 
     Moves made together must not lower modularity. So a community either gives or takes nodes in one pass, whichever
-    its best move asks for, which rules out swaps. And moves into or out of one community queue up: each must still
-    pay if all those ahead of it are made.
+    its best move asks for, which rules out swaps. And moves into or out of one community queue up, best first: each
+    must still pay if all those ahead of it are made.
     """
     sides = wishes.selectExpr("*", "stack(2, community, false, target, true) as (side, enters)")
-    queue = Window.partitionBy("side").orderBy(F.expr("gain / strength").desc(), "node")
-    takes = F.expr("max_by(enters, struct(gain, node))").over(Window.partitionBy("side"))
+    queue = Window.partitionBy("side").orderBy(F.desc("gain"), "node")
+    takes = F.first("enters").over(queue)
     sides = sides.withColumn("takes", takes).withColumn("load", F.expr("if(enters = takes, strength, 0)"))
     queued = sides.withColumn("ahead", F.sum("load").over(queue) - F.col("load"))
     allowed = f"bool_and(enters = takes) and gain > strength / {total}d * sum(ahead)"
-    judged = queued.groupBy("node", "strength", "gain", "target").agg(F.expr(f"{allowed} as allowed"))
-    return judged.selectExpr("node", "gain", "if(allowed, target, null) as target")
+    checked = queued.groupBy("node", "strength", "gain", "target").agg(F.expr(f"{allowed} as allowed"))
+    return checked.selectExpr("node", "gain", "if(allowed, target, null) as target")

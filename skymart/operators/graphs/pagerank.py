@@ -21,6 +21,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     ``r0`` that has yet to flow. The loop ends when no residual exceeds ``tolerance``, which bounds the relative
     error of every ``x`` by the same amount.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     ends = edges.selectExpr("stack(2, src, weight, dst, 0L) as (node, weight)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     flows = edges.withColumnRenamed("src", "node").join(nodes, "node")

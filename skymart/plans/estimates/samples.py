@@ -28,6 +28,6 @@ def sampled_late_rates(
     weighted = sample.withColumn("weight", F.expr("stratum_rows / sample_size")).drop("sample_size")
     stored = open_target(spark, target).save("fact_sample", weighted)
 
-    judged = stored.withColumn("late", ~F.col("cancelled_flag") & is_late("arrival_delay"))
+    checked = stored.withColumn("late", ~F.col("cancelled_flag") & is_late("arrival_delay"))
     by = [*strata, F.col("stratum_rows").alias("flights")]
-    return summarize(judged, by, sample_size=group_count(), late_rate=group_flag_rate("late"))
+    return summarize(checked, by, sample_size=group_count(), late_rate=group_flag_rate("late"))

@@ -53,8 +53,8 @@ def delay_outliers(spark: SparkSession, source: Source, more_than: int = 50, spr
 
     delay, q1, q3 = F.col("arrival_delay"), F.col("q1").cast("bigint"), F.col("q3").cast("bigint")
     side = F.when(delay > q3 + spreads * (q3 - q1), "high").when(delay < q1 - spreads * (q3 - q1), "low")
-    judged = flights.join(quartiles, route).select("flight_id", *route, delay, "q1", "q3", side.alias("side"))
-    return judged.where("side is not null")
+    checked = flights.join(quartiles, route).select("flight_id", *route, delay, "q1", "q3", side.alias("side"))
+    return checked.where("side is not null")
 
 
 def departure_congestion(spark: SparkSession, source: Source, seconds: int = 1800) -> DataFrame:

@@ -44,7 +44,7 @@ _MISFITS = ", ".join(
     if column != "departure_time"
 )
 
-# The three feeds with their missing cells as nulls, the flights typed and judged, and the lookups' bad rows.
+# The three feeds with their missing cells as nulls, the flights typed and checked, and the lookups' bad rows.
 FEEDS = f"""airlines as (select source_year, {_cleaned("iata_code", "airline")} from feed_airlines),
 airports as (select source_year, {_cleaned("iata_code", "airport", "city", "state")} from feed_airports),
 flights as (
@@ -72,13 +72,13 @@ with {FEEDS}, counted as (
     select source_year, feed, count(bad) as rows_read, count(*) filter (bad) as bad_rows
     from (select distinct source_year, unnest(['airlines', 'airports']) as feed from lookups)
     left join lookups using (source_year, feed) group by all
-), judged as (
+), checked as (
     select *,
         case when feed = 'airports' and source_year in (select source_year from lookups where feed = 'airlines' and bad)
             then 'skipped' when bad_rows > 0 then 'failed' else 'loaded' end as status
     from counted
 )
-select *, if(status = 'loaded', rows_read, 0) as rows_stored from judged
+select *, if(status = 'loaded', rows_read, 0) as rows_stored from checked
 """
 
 LOOKUP_KEY_VIOLATIONS = f"""

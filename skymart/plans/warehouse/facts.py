@@ -40,12 +40,12 @@ def last_flight_id(warehouse: Store) -> int:
     return warehouse.scan(FACT_FLIGHT).agg(F.coalesce(F.max("flight_id"), F.lit(0))).first()[0]
 
 
-def append_facts(change: Change, flights: DataFrame, rows_per_file: int | None = None) -> int:
+def append_facts(change: Change, flights: DataFrame) -> int:
     """Write the staged flights that resolve against the stored dimensions as new facts, and return their number."""
     warehouse = change.store
     last_id = last_flight_id(warehouse)
     facts = number_facts(project_fact(resolve_surrogate_keys(flights, warehouse)), last_id + 1)
-    inserted = change.append(FACT_FLIGHT, facts, rows_per_file)
+    inserted = change.append(FACT_FLIGHT, facts)
     change.mark(LAST_FLIGHT_ID, last_id + inserted)
     return inserted
 

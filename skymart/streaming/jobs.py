@@ -21,6 +21,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, which only feeds a progress metric, costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = Lock()
 
@@ -54,7 +56,9 @@ class StreamJob:
         The checkpoint lives in the store, so starting again on the same store resumes. A batch's id is published
         with its rows; if Spark offers that batch again after a crash, it is recognized and not written twice.
         """
-        spark = store.spark
+        spark, checkpoint = store.spark, f"_checkpoints/{self.name}"
+        if self.progress_mark in store.marks and not store.folder.exists(checkpoint):
+            raise RuntimeError(f"{store.root}/{checkpoint} is gone, so new batches could not be told from old ones")
         store.create(*self.outputs)
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +77,7 @@ class StreamJob:
             self.transform(reader.parquet(inbox))
             .writeStream.foreachBatch(write_once)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{store.root}/{checkpoint}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}

@@ -24,24 +24,24 @@ def replay(job: StreamJob, source: Tables, store: Store, batches: int = 3) -> tu
         raise ValueError(f"{job.name} has already run on {store.root}; a replay would count its rows again")
     spark = store.spark
     post = Folder(spark, scratch_path(spark, "replay"))
-    rows = job.source.shape(source.scan(job.source))
-    cores, batch_rows = spark.sparkContext.defaultParallelism, ceil(rows.count() / batches)
-    rows_per_file = ceil(batch_rows / min(cores, 1 + batch_rows // _ROWS_WORTH_A_TASK))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{post.path}/outbox")
-
+    _write_parts(job.source.shape(source.scan(job.source)), f"{post.path}/outbox", batches)
     files = post.names("outbox")
     files_per_batch = max(1, ceil(len(files) / batches))
-    state_partitions = max(files_per_batch, cores)
+    first = max(1, len(files) - (batches - 1) * files_per_batch)
+    state_partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
+
     inbox = f"{post.path}/inbox"
     post.make("inbox")
-
-    def deliver(*names: str) -> Store:
-        for name in names:
+    for arrivals in (files[:first], files[first:]):
+        for name in arrivals:
             post.publish(f"outbox/{name}", f"inbox/{name}")
-        reopened = Store(spark, store.root)
-        job.start(reopened, inbox, files_per_batch, state_partitions=state_partitions).awaitTermination()
-        return reopened
-
-    deliver(*files[:files_per_batch])
-    store = deliver(*files[files_per_batch:])
+        store = Store(spark, store.root)
+        job.start(store, inbox, files_per_batch, state_partitions=state_partitions).awaitTermination()
     return store, spark.read.schema(job.source.schema).parquet(inbox)
+
+
+def _write_parts(rows: DataFrame, path: str, batches: int) -> None:
+    """Write at least one file per batch, and one per batch and core if there are enough rows."""
+    batch_rows = ceil(rows.count() / batches)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
+    rows.write.option("maxRecordsPerFile", ceil(batch_rows / tasks)).parquet(path)

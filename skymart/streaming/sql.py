@@ -20,14 +20,14 @@ from staged_flights where {EVENTUALLY_LOADS} group by 1, 2
 """
 
 STREAM_DROP_RESENT_FLIGHTS = f"""
-with judged as (
+with checked as (
     select *, tail_number is null or departure_time is null
         or row_number() over (partition by source_year, {FLIGHT_COLUMNS}) = 1 as passes
     from staged_flights
 )
 select source_year, airline, origin_airport, count(*) as received, count(*) filter (passes) as passed,
     (sum(distance) filter (passes))::bigint as passed_distance
-from judged group by all
+from checked group by all
 """
 
 STREAM_AIRLINE_MONTHLY_REPORT = f"""

@@ -130,12 +130,14 @@ def test_a_risk_knows_nothing_of_its_own_day_or_later(spark, awkward_tables):
     assert scored.flight_date[moved].min() == date(2023, 1, 4)
 
 
-def test_clusters_are_stable_and_tighter_than_a_split_by_size(spark, sample_tables):
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
+def test_clusters_are_stable_and_tighter_than_a_split_by_size(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     statement = f"""
         with {FACTS} select origin_code, count(*), avg(100 * cancelled_flag::int), avg(departure_delay), avg(distance)
         from facts where origin_code is not null group by all having count(*) > 50"""
-    found = peer_groups.airport_profile_clusters(spark, sample_tables)
-    expected = {code: pytest.approx(profile) for code, profile in keyed(run_sql(sample_tables, statement), 1).items()}
+    found = peer_groups.airport_profile_clusters(spark, folder)
+    expected = {code: pytest.approx(profile) for code, profile in keyed(run_sql(folder, statement), 1).items()}
     assert keyed(found.drop("cluster"), 1) == expected
 
     by_size = found.toPandas().sort_values(["flights", "airport_code"])

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from skymart.operators.graphs.communities import grant_moves
 from skymart.plans.network import airports
 from skymart.plans.sql import FACTS
 from tests.support import fact, rows_of, run_sql, small_star
@@ -103,6 +104,14 @@ def test_two_cliques_with_a_bridge_are_two_communities(spark, tmp_path):
     assert [name for _, _, name in rows_of(found)] == ["P01"] * 4 + ["P05"] * 4
 
 
+def test_the_best_move_is_granted_and_those_that_conflict_with_it_are_not(spark):
+    wishes = spark.sql(
+        """values (1, 50, 'a', 'b', 5d), (2, 10, 'c', 'b', 2d), (3, 10, 'b', 'a', 4d), (4, 1, 'd', 'b', 1d)
+        as wishes (node, strength, community, target, gain)"""
+    )
+    assert rows_of(grant_moves(wishes, total=100), "node", "target") == [(1, "b"), (2, None), (3, None), (4, "b")]
+
+
 def test_a_long_shuffled_chain_is_one_component(spark, tmp_path):
     chain = Random(0).sample(range(1, 100), 99)
     pieces = airports.airline_network_components(spark, small_star(tmp_path, [fact(*leg) for leg in pairwise(chain)]))

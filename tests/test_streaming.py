@@ -110,6 +110,14 @@ def test_a_late_flight_bridges_two_periods_across_the_end_of_a_month(deliver):
     assert rows_of(periods, "end_month", "flights", "total_distance") == [(202201, 1, 100), (202302, 3, 300)]
 
 
+def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    job, store = loads.drop_resent_job(), Store(spark, tmp_path)
+    with store.change() as change:
+        change.mark(job.progress_mark, 4)
+    with pytest.raises(RuntimeError, match="is gone"):
+        job.start(store, str(tmp_path))
+
+
 def test_a_replay_takes_several_batches_restores_the_session_and_cannot_be_repeated(spark, awkward_tables, tmp_path):
     settings = spark.conf.getAll
     reports.stream_airline_monthly_report(spark, awkward_tables, str(tmp_path))
