@@ -14,6 +14,8 @@ from skymart.sources.scratch import materialize, materialize_with
 CAUSES = {"flights": "traffic", "cancelled": "cancellations", "late": "delays"}
 # A normal distribution's standard deviation, in median absolute deviations.
 _DEVIATIONS_PER_MEDIAN = 1.4826
+# A day this many Poisson standard deviations from the usual is not learned from.
+_FREAK_DEVIATIONS = 5
 
 
 def daily_traffic_forecast(spark: SparkSession, source: Source, horizon: int = 14, weeks: int = 4) -> DataFrame:
@@ -30,9 +32,9 @@ def daily_traffic_forecast(spark: SparkSession, source: Source, horizon: int = 1
     active = days.where(F.col("day").between(-7 * weeks, -1)).select("origin_code").distinct()
     calendar = active.withColumn("day", F.explode(F.sequence(F.lit(-7 * weeks), F.lit(horizon - 1))))
     calendar = calendar.join(days, ["origin_code", "day"], "left").fillna({"flights": 0})
-    calendar = materialize(calendar.selectExpr("*", "pmod(day, 7) as weekday", "if(day < 0, flights, null) as past"))
+    calendar = materialize(_with_past(calendar.withColumn("weekday", F.expr("pmod(day, 7)"))))
 
-    last_week = F.expr("sum(if(day >= -7, past, null)) over (partition by origin_code, weekday)")
+    last_week = F.expr("sum(if(day between -7 and -1, flights, 0)) over (partition by origin_code, weekday)")
     ahead = _with_weekly_pattern(calendar, weeks).withColumn("baseline", last_week).where("day >= 0")
     return ahead.selectExpr(
         "origin_code",
@@ -43,6 +45,17 @@ def daily_traffic_forecast(spark: SparkSession, source: Source, horizon: int = 1
     )
 
 
+def _with_past(calendar: DataFrame) -> DataFrame:
+    """Add ``past``: the flights of the days before the horizon, with a freak day replaced by its weekday's median.
+
+    One closure or one doubly loaded day would otherwise tilt the whole forecast.
+    """
+    seen = F.when(F.col("day") < 0, F.col("flights"))
+    usual = F.median(seen).over(Window.partitionBy("origin_code", "weekday"))
+    freak = F.abs(seen - usual) > _FREAK_DEVIATIONS * F.sqrt(usual + 1)
+    return calendar.withColumn("past", F.when(freak, usual).otherwise(seen))
+
+
 def _with_weekly_pattern(calendar: DataFrame, weeks: int) -> DataFrame:
     """Add each day's ``expected`` flights, learned from the ``past`` column alone.
 

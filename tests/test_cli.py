@@ -5,7 +5,8 @@ import json
 import pytest
 
 from skymart import cli
-from tests.support import numbered, rows_of, staged, stored, write_table
+from skymart.sources.jdbc import default_database
+from tests.support import fact, numbered, rows_of, small_star, staged, stored, write_table
 from tests.test_staging import delivery
 
 
@@ -42,6 +43,24 @@ def test_missing_columns_fail_the_command(run, tmp_path):
     assert status == 1 and "lacks month, day" in printed
 
 
+def test_publishing_reports_and_facts(spark, run, tmp_path):
+    warehouse = small_star(tmp_path / "warehouse", [fact()] * 3)
+    assert run("publish-reports", "--source", warehouse, "--target", tmp_path / "reports")[0] == 0
+    assert rows_of(stored(spark, tmp_path / "reports", "route_total_distance")) == [("Port 1", "Port 2", 300)]
+    assert "3|" in run("publish-facts", "--source", warehouse, "--jdbc-url", default_database(spark).url)[1]
+
+
+def test_an_unreachable_database_fails_the_load(spark, run, tmp_path):
+    absent = default_database(spark).url.replace(";create=true", "_{year}")
+    status, printed = run("load", "--jdbc-url", absent, "--target", tmp_path, "--years", 2015)
+    assert status == 1 and "failed" in printed
+
+
+def test_csv_output_doubles_its_quotes(run, empty_tables, tmp_path):
+    run("sql", """select ' a "b"' as name""", "--source", empty_tables, "--output", tmp_path / "out", "--format", "csv")
+    assert [part.read_text() for part in tmp_path.glob("out/part-*")] == ['name\n" a ""b"""\n']
+
+
 def test_following_an_inbox(spark, run, tmp_path):
     write_table(tmp_path / "inbox" / "1.parquet", cli.STREAM_JOBS["drop_resent"](None).source, numbered([staged()] * 2))
     assert run("follow", "drop_resent", "--inbox", tmp_path / "inbox", "--target", tmp_path / "out")[0] == 0

@@ -183,6 +183,14 @@ def test_the_horizon_does_not_affect_its_forecast(spark, sample_tables):
     assert before == after
 
 
+def test_one_freak_day_does_not_spoil_the_forecast(spark, sample_tables):
+    copies = F.explode(F.expr("sequence(1, if(date_key = 20230301, 100, 1))"))
+    inflated = with_changed_facts(spark, sample_tables, lambda facts: facts.withColumn("copy", copies))
+    forecasts = airport_days.daily_traffic_forecast(spark, inflated)
+    error, baseline_error = forecasts.selectExpr("sum(abs(forecast - actual))", "sum(abs(baseline - actual))").first()
+    assert error < baseline_error
+
+
 def test_a_fixed_weekly_timetable_is_forecast_exactly(spark, tmp_path):
     days = [date(2023, 1, 1) + timedelta(offset) for offset in range(56)]
     facts = [
