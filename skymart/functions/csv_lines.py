@@ -16,9 +16,18 @@ _CELL = '"(?:[^"]++|"")*+"|[^",]*+'
 
 def split_line(line: Column) -> Column:
     """The line's cells as unquoted text, or null if its quoting is broken. Most lines hold no quote and split fast."""
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(F.transform(_raw_cells(line), _unquote))
+
+
+def count_cells(line: Column) -> Column:
+    """The size of ``split_line``, without building the cells of a line that holds no quote."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit("")))
+    return F.when(~line.contains('"'), commas + 1).otherwise(F.array_size(_raw_cells(line)))
+
+
+def _raw_cells(line: Column) -> Column:
     well_formed = line.rlike(rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z")
-    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(cells, _unquote))
+    return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1))
 
 
 def _unquote(cell: Column) -> Column:

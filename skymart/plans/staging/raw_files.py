@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.cells import null_if_missing
-from skymart.functions.csv_lines import split_line
+from skymart.functions.csv_lines import count_cells, split_line
 from skymart.schemas import FLIGHT, FLIGHT_CSV_LINES
 from skymart.session import together
 from skymart.sources.catalog import Source, Target, open_target, scan_table
@@ -55,11 +55,11 @@ def parse_flight_csv(spark: SparkSession, source: Source, target: Target = None)
     lines = scan_table(spark, source, FLIGHT_CSV_LINES)
     layouts = materialize(file_layouts(lines))
     body = lines.join(layouts.where("accepted"), "file_name").where("line_no > header_no and line != ''")
-    body = body.withColumn("cells", split_line(F.col("line")))
-    sound = F.expr("coalesce(array_size(cells) <= width, false)")
+    body = body.withColumns({"cell_count": count_cells(F.col("line")), "cells": split_line(F.col("line"))})
+    sound = F.expr("coalesce(cell_count <= width, false)")
 
     refused = layouts.where("not accepted").select("file_name", "missing_columns", "data_lines")
-    fault = "if(cells is null, 'bad_quoting', 'too_many_cells') as fault"
+    fault = "if(cell_count is null, 'bad_quoting', 'too_many_cells') as fault"
     malformed = body.where(~sound).selectExpr("file_name", "line_no", "line", fault)
     store = open_target(spark, target)
     together(spark, lambda: store.save("refused_files", refused), lambda: store.save("malformed_lines", malformed))

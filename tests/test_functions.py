@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart.functions import cells, dates, times
-from skymart.functions.csv_lines import split_line
+from skymart.functions.csv_lines import count_cells, split_line
 from skymart.functions.text import ascii_lower, ascii_upper
 from skymart.operators.conform import FLAG, WHOLE_NUMBER, text_up_to
 from skymart.sources.tables import report_frame
@@ -119,6 +119,7 @@ def test_lines_split_into_the_cells_that_were_written(spark):
     text = io.StringIO()
     csv.writer(text).writerows(rows)
     assert evaluate(spark, split_line, text.getvalue().splitlines()) == rows
+    assert set(evaluate(spark, count_cells, text.getvalue().splitlines())) == {3}
 
 
 def test_badly_quoted_lines_do_not_split(spark):
