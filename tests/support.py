@@ -90,8 +90,10 @@ def dying_once(rows: DataFrame) -> DataFrame:
 
 def statement_of(query: Callable) -> str | None:
     """The plain SQL that stands beside a query, if there is any."""
-    module = f"{query.__module__.rpartition('.')[0]}.sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    package = query.__module__.rpartition(".")[0]
+    if not package or not find_spec(f"{package}.sql"):
+        return None
+    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
