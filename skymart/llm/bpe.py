@@ -11,6 +11,7 @@ import base64
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from operator import add
 from typing import TypeVar
 
@@ -21,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import Ragged, per_text
-from skymart.llm.documents import annotate, digest, whole_text
+from skymart.llm.batches import Ragged, per_text, struct_of
+from skymart.llm.documents import annotate, digest, whole_text, with_results
 from skymart.llm.tokenizer_files import read_tokenizer_file
 from skymart.sources.scratch import materialize, materialize_with
 
@@ -36,7 +37,7 @@ LEAF_TOKENS = 1024
 TASK_CHARS = 1 << 16
 
 # Unicode's white space, as the pattern means it.
-_SPACES = "\t-\r \x85\xa0  -     　"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Places where a match of the pattern ends, whatever comes before or after these two characters.
 _CERTAIN_BREAK = re.compile(rf"(?<=[^{_SPACES}])(?=[{_SPACES}])|(?<=[^\W_])(?=[!-/:-@\[-`{{-~、。，！？])")
@@ -135,17 +136,17 @@ class ByteBpe:
         return ids
 
 
-def _id_lists(encodings: Iterable[list[int]]) -> pa.Array:
-    return Ragged.of([np.array(ids, np.int32) for ids in encodings], np.int32).to_arrow()
+def _id_lists(encodings: Iterable[list[int]]) -> Ragged:
+    return Ragged.of([np.array(ids, np.int32) for ids in encodings], np.int32)
 
 
 def encoded(text: Column, bpe: ByteBpe) -> Column:
     """The ids of a non-null text, reduced within the task that holds it."""
-    return per_text(lambda texts: _id_lists(map(bpe.encode, texts.to_pylist())), "array<int>", text)
+    return per_text(lambda texts: _id_lists(map(bpe.encode, texts.to_pylist())).to_arrow(), "array<int>", text)
 
 
 def decoded(ids: Column, bpe: ByteBpe) -> Column:
-    """The bytes that ids stand for. Null gives null, and an id that the vocabulary lacks is an error."""
+    """The bytes that an array of ids stands for. Null gives null, and an id that the vocabulary lacks is an error."""
 
     def decode(lists: pa.Array) -> pa.Array:
         rows = (bpe.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in lists)
@@ -154,8 +155,30 @@ def decoded(ids: Column, bpe: ByteBpe) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
-def _encode_across_tasks(docs: DataFrame, bpe: ByteBpe, task_chars: int) -> DataFrame:
-    """``key`` and ``ids`` of each distinct text: its blocks are dealt to many tasks, and one joins their results."""
+@dataclass(frozen=True)
+class _Output:
+    """The columns wanted of an encoding. All are made where it is, as a second Python step would double the memory."""
+
+    bpe: ByteBpe
+    packed: bool
+    round_trip: bool
+
+    def kind(self) -> str:
+        return f"token_ids {'binary' if self.packed else 'array<int>'}" + ", decoded binary" * self.round_trip
+
+    def build(self, encodings: Iterable[list[int]]) -> pa.Array:
+        ids = _id_lists(encodings)
+        fields = {"token_ids": pa.array(row.astype("<u4").tobytes() for row in ids) if self.packed else ids.to_arrow()}
+        if self.round_trip:
+            fields["decoded"] = pa.array(self.bpe.decode(row.tolist()) for row in ids)
+        return struct_of(**fields)
+
+    def columns(self, built: Column) -> dict[str, Column]:
+        return {name: built[name] for name in ["token_ids"] + ["decoded"] * self.round_trip}
+
+
+def _encode_across_tasks(docs: DataFrame, output: _Output, task_chars: int) -> DataFrame:
+    """``key`` and ``built`` of each distinct text: its blocks are dealt to many tasks, and one joins their results."""
 
     def cut(texts: pa.Array) -> pa.Array:
         blocks = ([text[at : at + task_chars] for at in range(0, len(text), task_chars)] for text in texts.to_pylist())
@@ -163,27 +186,33 @@ def _encode_across_tasks(docs: DataFrame, bpe: ByteBpe, task_chars: int) -> Data
 
     def join(texts: pa.Array) -> pa.Array:
         blocks = ([ids.tolist() for ids in Ragged.from_arrow(text.values)] for text in texts)
-        return _id_lists(reduce_tree(bpe.join, parts) for parts in blocks)
+        return output.build(reduce_tree(output.bpe.join, parts) for parts in blocks)
 
     texts = docs.select(digest(whole_text()).alias("key"), "text").dropDuplicates(["key"])
     blocks = texts.select("key", per_text(cut, "array<string>", whole_text()).alias("blocks"))
     blocks = blocks.selectExpr("key", "posexplode(blocks) as (place, block)").repartition("key", "place")
-    parts = blocks.select("key", F.struct("place", encoded(F.col("block"), bpe).alias("ids")).alias("part"))
+    parts = blocks.select("key", F.struct("place", encoded(F.col("block"), output.bpe).alias("ids")).alias("part"))
     gathered = parts.groupBy("key").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return materialize(gathered.select("key", F.arrow_udf(join, "array<int>")("parts.ids").alias("ids")))
+    return materialize(gathered.select("key", F.arrow_udf(join, output.kind())("parts.ids").alias("built")))
+
 
+def encode_documents(
+    docs: DataFrame, bpe: ByteBpe, packed: bool = False, round_trip: bool = False, task_chars: int = TASK_CHARS
+) -> DataFrame:
+    """Add ``token_ids``: an array, or if ``packed`` the bytes of unsigned 32-bit little-endian integers.
 
-def encode_documents(docs: DataFrame, bpe: ByteBpe, task_chars: int = TASK_CHARS) -> DataFrame:
-    """Add ``token_ids``, which ``decoded`` turns back into the text's UTF-8.
+    ``round_trip`` also adds ``decoded``, the bytes that the ids decode to, which should be the text's UTF-8.
 
     Texts of up to ``task_chars`` bytes are encoded where they are read. Only longer ones are shuffled, in blocks,
     so that a book does not hold up a task. A null or empty text has no tokens. Ids play no part, repeated rows are
     all encoded, other columns pass through, and an empty table gives an empty one.
     """
+    output = _Output(bpe, packed, round_trip)
     is_long = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) > task_chars
-    short = docs.where(~is_long).withColumn("token_ids", encoded(whole_text(), bpe))
+    in_place = per_text(lambda texts: output.build(map(bpe.encode, texts.to_pylist())), output.kind(), whole_text())
+    short = with_results(docs.where(~is_long), in_place, output.columns)
     long, seen = materialize_with(docs.where(is_long), rows=F.count("*"))
     if not seen["rows"]:
         return short
-    ids = _encode_across_tasks(long, bpe, task_chars)
-    return short.union(annotate(long, digest(whole_text()), ids, lambda found: {"token_ids": found.ids}))
+    joined = _encode_across_tasks(long, output, task_chars)
+    return short.union(annotate(long, digest(whole_text()), joined, lambda found: output.columns(found.built)))

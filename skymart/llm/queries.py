@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import Ragged
 from skymart.llm.bpe import ByteBpe, decoded, encode_documents
 from skymart.llm.chat import rotate_perspectives, with_token_masks
 from skymart.llm.decontamination import flag_contamination
@@ -81,21 +77,15 @@ def repetition_verdicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _ids_sha256(ids: Column) -> Column:
-    def compute(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in Ragged.from_arrow(lists)], pa.string())
-
-    return F.arrow_udf(compute, "string")(ids)
-
-
 def token_round_trips(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids as 32-bit little-endian and of their decoding."""
-    bpe, ids = ByteBpe(spark, tokenizer_path(ENCODING_RANKS)), F.col("token_ids")
-    return encode_documents(read_table(spark, source, "documents").select("doc_id", "text"), bpe).select(
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    bpe = ByteBpe(spark, tokenizer_path(ENCODING_RANKS))
+    return encode_documents(docs, bpe, packed=True, round_trip=True).selectExpr(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        _ids_sha256(ids).alias("ids_sha256"),
-        F.sha2(decoded(ids, bpe), 256).alias("decoded_sha256"),
+        "octet_length(token_ids) div 4 as n_tokens",
+        "sha2(token_ids, 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
     )
 
 

@@ -65,9 +65,9 @@ def test_long_runs_of_white_space(bpe):
 def test_documents_are_encoded_within_and_across_tasks(spark, bpe):
     book = prose("book", 3000) + "語" * 2000 + "<|endoftext|>" + "=" * 3001
     rows = [(1, None), (2, ""), (3, "short <|endoftext|>"), (4, book), (4, book), (None, book[::-1]), (5, "x" * 1000)]
-    result = encode_documents(dying_once(documents(spark, rows)), bpe, task_chars=1000)
+    result = encode_documents(dying_once(documents(spark, rows)), bpe, round_trip=True, task_chars=1000)
     result = result.withColumn("back", decoded(F.col("token_ids"), bpe)).toArrow().to_pylist()
     assert len(result) == len(rows)
     for row in result:
         assert row["token_ids"] == library(FILES[0]).encode_ordinary(row["text"] or "")
-        assert row["back"] == (row["text"] or "").encode()
+        assert row["back"] == row["decoded"] == (row["text"] or "").encode()
