@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm.bpe import ByteBpe, decoded, encode_documents
+from skymart.llm.bpe import ByteBpe, encode_documents
 from skymart.llm.decontamination import drop_contaminated
 from skymart.llm.documents import whole_text
 from skymart.llm.jaccard_join import drop_near_duplicates
@@ -46,10 +46,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether decoding the ids gives the text back."""
-    bpe, ids = ByteBpe(spark, tokenizer_path(ENCODING_RANKS)), F.col("token_ids")
-    return encode_documents(docs, bpe).withColumns(
-        {"n_tokens": F.size(ids).cast("bigint"), "round_trips": decoded(ids, bpe) == whole_text().cast("binary")}
-    )
+    encoded = encode_documents(docs, ByteBpe(spark, tokenizer_path(ENCODING_RANKS)), round_trip=True)
+    intact = F.col("decoded") == whole_text().cast("binary")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": intact}).drop("decoded")
 
 
 STAGES = [
