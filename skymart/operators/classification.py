@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from skymart.operators.numbering import running_total
 
-_HASH_SLOTS = 2**15
+# With so many hash slots per category value, about one value in 32 shares its slot.
+_SLOTS_PER_VALUE = 32
+_MIN_SLOTS = 2**15
 
 
 def fit_classifier(
@@ -34,8 +36,10 @@ def fit_classifier(
     outcomes = "stack(2, 1d, double(positives), 0d, double(flights - positives)) as (label, weight)"
     neutral = cells.sparkSession.range(2, numPartitions=1).selectExpr("double(id) as label", "0.5d as weight")
     rows = cells.selectExpr(*features, outcomes).where("weight > 0").unionByName(neutral, allowMissingColumns=True)
+    values = sum(cells.agg(F.lit(len(numbers)), *map(F.approx_count_distinct, categories)).first())
+    slots = max(_MIN_SLOTS, 1 << (values * _SLOTS_PER_VALUE).bit_length())
     stages = [
-        FeatureHasher(inputCols=features, categoricalCols=categories, outputCol="features", numFeatures=_HASH_SLOTS),
+        FeatureHasher(inputCols=features, categoricalCols=categories, outputCol="features", numFeatures=slots),
         LogisticRegression(
             weightCol="weight", regParam=1 / (prior_spread**2 * (flights + 1)), standardization=False, tol=1e-4
         ),

@@ -16,65 +16,96 @@ CAUSES = {"flights": "traffic", "cancelled": "cancellations", "late": "delays"}
 _DEVIATIONS_PER_MEDIAN = 1.4826
 # A day this many Poisson standard deviations from the usual is not learned from.
 _FREAK_DEVIATIONS = 5
+# The median of seven days strays this many of them from the expected about once in 500 weeks.
+_BREAK_DEVIATIONS = 1.4
+# What a week weighs in an airport's level, against the week after it.
+_MEMORY = 0.7
 
 
 def daily_traffic_forecast(spark: SparkSession, source: Source, horizon: int = 14, weeks: int = 4) -> DataFrame:
-    """Forecast each airport's departures for the last ``horizon`` days from the ``weeks`` before, beside what happened.
+    """Forecast each airport's departures for the last ``horizon`` days from all earlier ones, beside what happened.
 
-    The forecast is the median of a Poisson count around the expected traffic, which keeps the absolute error lowest.
-    ``baseline`` repeats the last week of history.
+    Airports that flew in the last ``weeks`` of history are forecast, and the model is tried out on those weeks. It
+    gives the median of a Poisson count around the expected traffic, which keeps the absolute error lowest.
+    ``baseline`` repeats the last week. It is also the forecast wherever the model did not beat it in that trial, or
+    where most days of the last week broke with the model, as they do under a new timetable.
     """
     days = Star.open(spark, source).summarize(["origin_code", "flight_date"], flights=group_count())
     days, seen = materialize_with(days, last_day=F.max(F.unix_date("flight_date")))
     first_day = (seen["last_day"] or 0) - horizon + 1
     days = days.selectExpr("origin_code", "flights", f"unix_date(flight_date) - {first_day} as day")
 
-    active = days.where(F.col("day").between(-7 * weeks, -1)).select("origin_code").distinct()
-    calendar = active.withColumn("day", F.explode(F.sequence(F.lit(-7 * weeks), F.lit(horizon - 1))))
-    calendar = calendar.join(days, ["origin_code", "day"], "left").fillna({"flights": 0})
-    calendar = materialize(_with_past(calendar.withColumn("weekday", F.expr("pmod(day, 7)"))))
-
-    last_week = F.expr("sum(if(day between -7 and -1, flights, 0)) over (partition by origin_code, weekday)")
-    ahead = _with_weekly_pattern(calendar, weeks).withColumn("baseline", last_week).where("day >= 0")
-    return ahead.selectExpr(
+    flown = days.selectExpr("origin_code", "int(floor(day / 7)) as week")
+    active = flown.where(F.col("week").between(-weeks, -1)).select("origin_code").distinct()
+    recent = active.withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit((horizon - 1) // 7))))
+    calendar = recent.union(flown.join(active, "origin_code")).distinct()
+    calendar = calendar.selectExpr("*", "posexplode(sequence(7 * week, 7 * week + 6)) as (weekday, day)")
+    calendar = materialize(_with_past(calendar.join(days, ["origin_code", "day"], "left").fillna({"flights": 0})))
+
+    modelled = _with_level(calendar).join(_weekly_patterns(calendar.where("day < 0")), ["origin_code", "weekday"])
+    same_weekday = "partition by origin_code, weekday"
+    modelled = modelled.selectExpr(
+        "*",
+        "if(level * share < ln(2), 0d, floor(level * share + 1 / 3)) as model",
+        f"coalesce(sum(flights) over ({same_weekday} order by week range between 1 preceding and 1 preceding), 0) "
+        "as week_before",
+        f"sum(if(week = -1, flights, 0)) over ({same_weekday}) as baseline",
+    )
+    gain = f"sum(if(week between {-weeks} and -1, abs(flights - week_before) - abs(flights - model), 0))"
+    surprise = "median(if(week = -1, (flights - model) / sqrt(model + 1), null))"
+    airport = Window.partitionBy("origin_code")
+    trusted = (F.expr(gain).over(airport) > 0) & (F.abs(F.expr(surprise).over(airport)) < _BREAK_DEVIATIONS)
+    chosen = modelled.withColumn("forecast", F.when(trusted, F.col("model")).otherwise(F.col("baseline")))
+    return chosen.where(F.col("day").between(0, horizon - 1)).selectExpr(
         "origin_code",
         f"date_from_unix_date(day + {first_day}) as flight_date",
         "flights as actual",
         "baseline",
-        "if(expected < ln(2), 0d, floor(expected + 1 / 3)) as forecast",
+        "forecast",
     )
 
 
 def _with_past(calendar: DataFrame) -> DataFrame:
-    """Add ``past``: the flights of the days before the horizon, with a freak day replaced by its weekday's median.
+    """Add ``past``: the flights of the days before the horizon, a freak day replaced by the median of nearby weeks.
 
     One closure or one doubly loaded day would otherwise tilt the whole forecast.
     """
     seen = F.when(F.col("day") < 0, F.col("flights"))
-    usual = F.median(seen).over(Window.partitionBy("origin_code", "weekday"))
+    nearby = Window.partitionBy("origin_code", "weekday").orderBy("week").rowsBetween(-2, 2)
+    usual = F.percentile(seen, 0.5).over(nearby)
     freak = F.abs(seen - usual) > _FREAK_DEVIATIONS * F.sqrt(usual + 1)
     return calendar.withColumn("past", F.when(freak, usual).otherwise(seen))
 
 
-def _with_weekly_pattern(calendar: DataFrame, weeks: int) -> DataFrame:
-    """Add each day's ``expected`` flights, learned from the ``past`` column alone.
+def _with_level(calendar: DataFrame) -> DataFrame:
+    """Add ``level``: the airport's flights per week in all history before that week, weighted toward recent weeks."""
+    airport = Window.partitionBy("origin_code")
+    earlier = airport.orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
+    weighted = F.sum(F.col("past") * F.pow(_MEMORY, -F.col("week"))).over(earlier)
+    # Weeks without flights have no rows, so the weights are summed as a geometric series.
+    newest, beyond_oldest = 1 - F.least("week", F.lit(0)), 1 - F.min("week").over(airport)
+    weights = (F.pow(_MEMORY, newest) - F.pow(_MEMORY, beyond_oldest)) / (1 - _MEMORY)
+    return calendar.withColumn("level", F.try_divide(weighted, weights))
+
 
-    An airport keeps its recent level. Its weekly pattern is the network's, except as far as its own differs from that
-    by more than twice what the noise between its weeks explains.
+def _weekly_patterns(history: DataFrame) -> DataFrame:
+    """Each weekday's ``share`` of an airport's week, from all of its history.
+
+    It is the network's median share, except as far as the airport differs from the network by more than twice what
+    chance explains.
     """
-    airport, same_weekday = Window.partitionBy("origin_code"), Window.partitionBy("origin_code", "weekday")
-    network = calendar.groupBy("weekday").agg(F.avg("past").alias("network"))
-    weekday_factor = F.col("network") / F.expr("avg(if(day < 0, network, null))").over(airport)
-    patterns = calendar.join(network, "weekday").withColumns(
-        {
-            "pooled": F.avg("past").over(airport) * weekday_factor,
-            "own": F.avg("past").over(same_weekday),
-            "noise": F.var_samp("past").over(same_weekday) / weeks,
-        }
+    network = history.groupBy("week", "weekday").agg(F.sum("past").alias("past"))
+    network = network.selectExpr("*", "ceil(sum(past) over (partition by week)) as whole_week").where("whole_week > 0")
+    network = network.groupBy("weekday").agg(
+        F.expr("percentile(past / whole_week, 0.5, whole_week) as usual"), F.expr("sum(past) as everywhere")
     )
-    explained = F.try_divide(2 * F.sum("noise").over(airport), F.expr("sum(pow(own - pooled, 2))").over(airport))
-    trust = F.greatest(F.lit(0.0), 1 - explained)
-    return patterns.withColumn("expected", F.col("pooled") + trust * F.expr("own - pooled"))
+    own = history.groupBy("origin_code", "weekday").agg(F.sum("past").alias("own")).join(network, "weekday", "left")
+    airport = "over (partition by origin_code)"
+    pooled = own.selectExpr("*", f"try_divide(sum(own) {airport} * everywhere, sum(everywhere) {airport}) as pooled")
+    # A chi-squared statistic of seven weekdays is about 6 by chance.
+    trust = f"greatest(0, 1 - try_divide(2 * 6, sum(try_divide(pow(own - pooled, 2), pooled)) {airport}))"
+    weights = pooled.selectExpr("*", f"usual * (1 + {trust} * coalesce(try_divide(own, pooled) - 1, 0)) as weight")
+    return weights.selectExpr("origin_code", "weekday", f"try_divide(weight, sum(weight) {airport}) as share")
 
 
 def unusual_airport_days(spark: SparkSession, source: Source, threshold: float = 4.0) -> DataFrame:

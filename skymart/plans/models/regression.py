@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ _COLLINEAR = 1e-11
 
 FACTORS = {"airline": "airline_code", "origin": "origin_code", "destination": "dest_code"}
 
+# The normal equations have an entry for each route, and for each airport that an airline serves. They are collected.
+MAX_LEVEL_PAIRS = 5_000_000
+_TOLERANCE = 1e-14
+_MAX_STEPS = 20_000
+
 
 def arrival_delay_regression(
     spark: SparkSession, source: Source, test_year: int = TEST_YEAR, more_than: int = 100
@@ -62,38 +69,44 @@ def delay_effects_model(spark: SparkSession, source: Source, penalty: float = 10
 
     Plain averages would blame an airline for the airports it serves; fitting all effects jointly does not. The
     ridge ``penalty`` acts like that many extra flights without an effect, which keeps rare airports near zero.
-    The fit runs on one weighted row per airline and route, and has the same solution as on the flights themselves.
+    Spark reduces the flights to the normal equations, whose size follows the routes and not the flights.
     """
     cells = Star.open(spark, source).arrived()
     cells = cells.summarize([*FACTORS.values()], flights=group_count(), minutes=group_sum("arrival_delay"))
-    # Spark ML refuses an empty category name, so each code is prefixed with its factor.
     cells = cells.withColumns({name: F.concat(F.lit(f"{name}:"), code) for name, code in FACTORS.items()})
     cells, seen = materialize_with(cells, base=F.try_divide(F.sum("minutes"), F.sum("flights")))
     base = F.lit(seen["base"]).cast("double")
 
-    levels = cells.unpivot("flights", [*FACTORS], "factor", "level").groupBy("factor", "level")
-    levels = materialize(levels.agg(F.sum("flights").alias("flights")))
-    observed = cells.select(*FACTORS, F.col("flights").alias("weight"), (F.expr("minutes / flights") - base).alias("y"))
-    anchors = levels.selectExpr(
-        *(f"if(factor = '{name}', level, null) as {name}" for name in FACTORS), f"{penalty}d as weight", "0d as y"
-    )
-    effects = [] if seen["base"] is None else _fit_effects(observed.unionByName(anchors))
+    levels = cells.unpivot(["flights", "minutes"], [*FACTORS], "factor", "level").groupBy("factor", "level")
+    excess = (F.sum("minutes") - F.sum("flights") * base).alias("excess")
+    levels = materialize(levels.agg(F.sum("flights").alias("flights"), excess))
+    both = ", ".join(name for pair in combinations(FACTORS, 2) for name in pair)
+    pairs = cells.selectExpr(f"stack(3, {both}) as (one, other)", "flights").groupBy("one", "other")
+    pairs, counted = materialize_with(pairs.agg(F.sum("flights").alias("flights")), rows=F.count("*"))
+    if counted["rows"] > MAX_LEVEL_PAIRS:
+        raise ValueError(f"{counted['rows']} routes and airline stations are more than the solver takes")
+    effects = _solve_effects(levels.toArrow(), pairs.toArrow(), penalty)
 
     fitted = levels.join(report_frame(spark, effects, "level string, effect double"), "level")
     code = F.expr("substring(level, length(factor) + 2) as code")
     return fitted.select("factor", code, "flights", base.alias("base_delay"), "effect")
 
 
-def _fit_effects(rows: DataFrame) -> list[dict]:
-    """Weighted least squares with one coefficient per level. A null level stands for no effect of that factor."""
-    indexes, vectors = [f"{name}_index" for name in FACTORS], [f"{name}_vector" for name in FACTORS]
-    stages = [
-        StringIndexer(inputCols=[*FACTORS], outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        LinearRegression(labelCol="y", weightCol="weight", fitIntercept=False, maxIter=2000, tol=1e-14),
-    ]
-    indexer, *_, regression = Pipeline(stages=stages).fit(rows).stages
-    levels = [level for labels in indexer.labelsArray for level in labels]
-    coefficients = regression.coefficients.toArray().tolist()
-    return [{"level": level, "effect": effect} for level, effect in zip(levels, coefficients, strict=True)]
+def _solve_effects(levels: pa.Table, pairs: pa.Table, penalty: float) -> list[dict]:
+    """Solve the sparse normal equations by conjugate gradients, at every size. Raises rather than stop short."""
+    names = levels["level"].combine_chunks()
+    one, other = (pc.index_in(pairs[side], names).to_numpy() for side in ("one", "other"))
+    rows, columns, shared = np.r_[one, other], np.r_[other, one], np.tile(pairs["flights"].to_numpy(), 2)
+    diagonal, residual = levels["flights"].to_numpy() + penalty, levels["excess"].to_numpy()
+
+    effects, direction = np.zeros(len(names)), residual / diagonal
+    error = first_error = residual @ direction
+    for _ in range(_MAX_STEPS):
+        if error <= _TOLERANCE**2 * first_error:
+            return [{"level": level, "effect": effect} for level, effect in zip(names.to_pylist(), effects.tolist())]
+        product = diagonal * direction + np.bincount(rows, shared * direction[columns], len(names))
+        step = error / (direction @ product)
+        effects, residual = effects + step * direction, residual - step * product
+        error, error_before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / error_before * direction
+    raise ArithmeticError(f"The delay effects did not converge in {_MAX_STEPS} steps")

@@ -237,3 +237,48 @@ def test_every_awkward_day_gets_a_score(spark, awkward_tables):
 )
 def test_no_facts_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
+
+
+def test_delay_effects_are_exact_for_thousands_of_airports(spark, tmp_path):
+    dice = Random(0)
+    facts = [
+        fact(n % 2300, dice.choice([1, n * 7 % 2300]), airline_key=n % 9, arrival_delay=dice.randint(-20, 90) + n % 9)
+        for n in range(20_000)
+    ]
+    found = keyed(regression.delay_effects_model(spark, small_star(tmp_path, facts)), 2)
+    # At the unique minimum, the errors of each level's flights add up to the penalty times its effect.
+    slopes = {level: -100 * effect for level, (_, _, effect) in found.items()}
+    for row in facts:
+        codes = f"A{row['airline_key']}", f"P{row['origin_airport_key']:02}", f"P{row['dest_airport_key']:02}"
+        levels = list(zip(regression.FACTORS, codes))
+        for level in levels:
+            slopes[level] += row["arrival_delay"] - found[level][1] - sum(found[each][2] for each in levels)
+    assert len(found) > 4096 and max(map(abs, slopes.values())) < 1e-8
+
+
+def test_a_fit_that_does_not_converge_raises(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(regression, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        regression.delay_effects_model(spark, sample_tables)
+
+
+@pytest.mark.parametrize("noise", [0, 6])
+def test_a_new_timetable_is_forecast_at_least_as_well_as_by_last_week(spark, tmp_path, noise):
+    # Flights a day before and after the change, and how many days before the horizon it comes.
+    steps = [(50, 80, 14), (80, 50, 14), (50, 80, 7), (80, 30, 5), (20, 21, 21), (40, 40, 0), (0, 60, 10)]
+    dice, first = Random(0), date(2023, 1, 1)
+    facts = [
+        fact(origin, date_key=int(f"{first + timedelta(day):%Y%m%d}"))
+        for origin, (before, after, days) in enumerate(steps)
+        for day in range(84)
+        for _ in range((before if day < 70 - days else after) + dice.randint(-noise, noise))
+    ]
+    forecasts = airport_days.daily_traffic_forecast(spark, small_star(tmp_path, facts))
+    error, baseline_error = forecasts.selectExpr("sum(abs(forecast - actual))", "sum(abs(baseline - actual))").first()
+    assert error <= baseline_error
+
+
+def test_history_older_than_four_weeks_is_learned_from(spark, sample_tables):
+    recent = with_changed_facts(spark, sample_tables, lambda facts: facts.where("date_key >= 20230210"))
+    whole, cut = (rows_of(airport_days.daily_traffic_forecast(spark, source)) for source in (sample_tables, recent))
+    assert [row[:4] for row in whole] == [row[:4] for row in cut] and whole != cut
