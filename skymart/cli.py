@@ -16,12 +16,12 @@ from skymart.operators.checks import MissingColumns
 from skymart.plans.reports.standard import publish_reports
 from skymart.plans.staging.loader import Delivery, stage_feeds
 from skymart.plans.warehouse.etl import load_report, run_etl
-from skymart.plans.warehouse.publish import database_publish_facts
+from skymart.plans.warehouse.publish import database_publish_facts, publish_tables
 from skymart.queries import all_queries
-from skymart.schemas import DEFAULT_YEARS, WAREHOUSE
+from skymart.schemas import DEFAULT_YEARS, DIMENSIONS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS, WAREHOUSE
 from skymart.session import build_session
 from skymart.sources.catalog import open_tables
-from skymart.sources.csv import DIALECT
+from skymart.sources.csv import DIALECT, MalformedCsv
 from skymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database, YearlyDatabases
 from skymart.sources.store import Store
 from skymart.streaming import aircraft, loads, reports
@@ -59,7 +59,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
     delivery = Delivery(args.year, args.airlines, args.airports, args.flights, args.row_limit, excluded, args.multiline)
     try:
         result = stage_feeds(spark, delivery, args.target, args.replace)
-    except MissingColumns as error:
+    except (MissingColumns, MalformedCsv) as error:
         print(f"Nothing was staged: {error}", file=sys.stderr)
         return 1
     for load in result.lookups:
@@ -71,7 +71,8 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load staged years into the warehouse."""
     source = args.source or YearlyDatabases(spark, _database(args.jdbc_url), args.years)
-    years = run_etl(spark, source, args.target, args.years, args.drop_target, args.replace, args.run_id)
+    options = {name: getattr(args, name) for name in ("drop_target", "replace", "clear_missing", "run_id")}
+    years = run_etl(spark, source, args.target, args.years, **options)
     load_report(spark, years).show(len(years), truncate=False)
     return int(any(year.status == "failed" for year in years))
 
@@ -83,16 +84,28 @@ def _publish_reports(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _publish_facts(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Insert the fact table into a relational database."""
-    totals = database_publish_facts(spark, args.source, _database(args.jdbc_url), args.table, args.batch_size)
+    """Insert the three dimensions and then the fact table into a relational database."""
+    database = _database(args.jdbc_url)
+    publish_tables(spark, args.source, database, DIMENSIONS, args.prefix, args.batch_size)
+    totals = database_publish_facts(spark, args.source, database, args.prefix + args.table, args.batch_size)
     totals.selectExpr("sum(flights) as facts_in_table").show()
     return 0
 
 
+def _publish_staging(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Insert the staged airlines, airports and then flights into a relational database."""
+    tables = STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS
+    sizes = publish_tables(spark, args.source, _database(args.jdbc_url), tables, args.prefix, args.batch_size)
+    print(*(f"{name}: {rows} rows" for name, rows in sizes.items()), sep="\n")
+    return 0
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = STREAM_JOBS[args.job](open_tables(spark, args.source or args.target))
-    job.start(Store(spark, args.target), args.inbox, args.files_per_batch, args.every).awaitTermination()
+    tables, store = open_tables(spark, args.source or args.target), Store(spark, args.target)
+    if args.job == "fact_load" and args.source:
+        loads.seed_dimensions(spark, tables, store)
+    STREAM_JOBS[args.job](tables).start(store, args.inbox, args.files_per_batch, args.every).awaitTermination()
     return 0
 
 
@@ -142,14 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--years", type=int, nargs="+", default=DEFAULT_YEARS)
     load.add_argument("--drop-target", action="store_true", help="empty the warehouse first")
     load.add_argument("--replace", action="store_true", help="swap out each year's facts instead of appending")
+    load.add_argument("--clear-missing", action="store_true", help="let --replace empty a year that staging lacks")
     load.add_argument("--run-id", help="skip the years that a run of this name has finished")
 
     command("publish-reports", _publish_reports, "source", "target")
 
     facts = command("publish-facts", _publish_facts, "source")
-    facts.add_argument("--jdbc-url", required=True)
     facts.add_argument("--table", default="fact_flight")
-    facts.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    for sub in (facts, command("publish-staging", _publish_staging, "source")):
+        sub.add_argument("--jdbc-url", required=True)
+        sub.add_argument("--prefix", default="", help="put this before every table's name")
+        sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
 
     follow = command("follow", _follow, "inbox", "target")
     follow.add_argument("job", choices=STREAM_JOBS)

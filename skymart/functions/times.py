@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
+# How many of the times that it cannot keep a load shows.
+TIME_SAMPLES = 10
+
 # The accepted forms of a time: any two digits per part, or a real clock time, and the optional fraction.
 _SHAPED = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _IN_RANGE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

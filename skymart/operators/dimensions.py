@@ -5,12 +5,30 @@ Dimensions are insert-only: the first delivery to bring a code fixes its attribu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import date_key
+from skymart.operators.checks import stack_labelled
 from skymart.operators.grouping import first_per_key
-from skymart.operators.numbering import assign_row_ids, name_blocks, next_id
+from skymart.operators.numbering import next_id
+
+
+class ConflictingCodes(ValueError):
+    """One delivery describes a code in two ways, and there is no telling which is meant."""
+
+
+def count_unambiguous_codes(lookups: Mapping[str, DataFrame]) -> int:
+    """The number of codes in one delivery's lookups, by table name. Raises ``ConflictingCodes``; copies do no harm."""
+    described = {name: rows.selectExpr("iata_code", "to_json(struct(*)) as member") for name, rows in lookups.items()}
+    codes = stack_labelled("lookup", described).groupBy("lookup", "iata_code")
+    codes = codes.agg(F.expr("min(member) != max(member) as conflict"))
+    count, conflict = codes.selectExpr("count(*)", "min(if(conflict, lookup || ' code ' || iata_code, null))").first()
+    if conflict:
+        raise ConflictingCodes(f"{conflict} has several descriptions")
+    return count
 
 
 def build_dim_date(flights: DataFrame) -> DataFrame:
@@ -30,6 +48,9 @@ def dim_new_members(incoming: DataFrame, stored: DataFrame, natural_key: str) ->
 
 
 def assign_dim_keys(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Number new members on from the highest stored key, without gaps: earlier years first, then by code."""
-    order = ["added_by_year", "iata_code"]
-    return assign_row_ids(new, key, order, start=next_id(stored, key), blocks=name_blocks("iata_code"))
+    """Number new members on from the highest stored key, without gaps: earlier years first, then by code.
+
+    The window holds one row per airline or airport that is new, however many flights there are.
+    """
+    numbered = new.withColumn(key, F.row_number().over(Window.orderBy("added_by_year", "iata_code")))
+    return numbered.withColumn(key, F.col(key) + next_id(stored, key) - 1)

@@ -20,10 +20,10 @@ _CODES = {
     "destination_airport": (DIM_AIRPORT, "dest_airport_key"),
 }
 REJECT_FLAGS = dict(zip(("bad_date", "unknown_airline", "unknown_origin", "unknown_dest"), FACT_KEYS))
-_UNRESOLVED = " or ".join(f"{key} is null" for key in FACT_KEYS)
+RESOLVED = " and ".join(f"{key} is not null" for key in FACT_KEYS)
 
 
-def _look_up_keys(flights: DataFrame, dimensions: Tables) -> DataFrame:
+def look_up_keys(flights: DataFrame, dimensions: Tables) -> DataFrame:
     """Add the four keys, null where they cannot be found. A code stored twice gives its lower key, not two rows."""
     keyed = flights.withColumn("date_key", date_key())
     for code, (dimension, key) in _CODES.items():
@@ -37,12 +37,12 @@ def resolve_surrogate_keys(flights: DataFrame, dimensions: Tables) -> DataFrame:
 
     A date key is computed rather than looked up; loads store their dates before their facts.
     """
-    return _look_up_keys(flights, dimensions).where(f"not ({_UNRESOLVED})")
+    return look_up_keys(flights, dimensions).where(RESOLVED)
 
 
 def fk_rejects(flights: DataFrame, dimensions: Tables) -> DataFrame:
     """The flights that ``resolve_surrogate_keys`` leaves out, whole and once each, with a flag for every reason."""
-    unresolved = _look_up_keys(flights, dimensions).where(_UNRESOLVED)
+    unresolved = look_up_keys(flights, dimensions).where(f"not ({RESOLVED})")
     flags = (f"{key} is null as {flag}" for flag, key in REJECT_FLAGS.items())
     return unresolved.selectExpr(*STAGED_FLIGHTS.columns, *flags)
 
@@ -66,6 +66,12 @@ def project_fact(resolved: DataFrame, keep_fraction: bool = False) -> DataFrame:
     )
 
 
-def number_facts(facts: DataFrame, start: Column | int) -> DataFrame:
-    """Add ``flight_id`` from ``start`` without gaps, in order of source year and staged id."""
-    return assign_row_ids(facts, "flight_id", ["source_year", "staged_id"], start=start)
+def number_facts(
+    facts: DataFrame, start: Column | int, block_sizes: DataFrame | None = None, dense: bool = False
+) -> DataFrame:
+    """Add ``flight_id`` from ``start`` without gaps, in order of source year and staged id.
+
+    A caller that has counted the facts per block of ids passes those ``block_sizes``, and ``dense`` if they are few.
+    """
+    order, blocks = ["source_year", "staged_id"], id_blocks("staged_id", dense)
+    return assign_row_ids(facts, "flight_id", order, start=start, blocks=blocks, subtotals=block_sizes)

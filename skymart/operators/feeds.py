@@ -73,9 +73,15 @@ def accepted_flights(checked: DataFrame) -> DataFrame:
 
 
 def rejected_flights(checked: DataFrame) -> DataFrame:
-    """The other checked rows as they came, with the columns at fault as ``reason``."""
-    reason = F.when(F.col("outcome") == "bad_value", misfits(FLIGHT_CELLS)).otherwise(F.col("unknown_codes"))
-    return checked.where("outcome != 'staged'").withColumn("reason", reason).drop("unknown_codes")
+    """The other checked rows as they came, with the columns at fault as ``reason``.
+
+    A CSV line that is ``broken`` has no cells. Its outcome becomes ``malformed_line``, with its fault and its text.
+    """
+    broken = F.col("broken") if "broken" in checked.columns else F.lit(None).cast("struct<fault string, line string>")
+    columns = F.when(F.col("outcome") == "bad_value", misfits(FLIGHT_CELLS)).otherwise(F.col("unknown_codes"))
+    outcome = F.when(broken.isNull(), F.col("outcome")).otherwise("malformed_line")
+    verdict = {"reason": F.coalesce(broken.fault, columns), "outcome": outcome, "line": broken.line}
+    return checked.where("outcome != 'staged'").withColumns(verdict).drop("unknown_codes")
 
 
 def head_rows(rows: DataFrame, limit: int | None, position: str = "row_position") -> DataFrame:

@@ -44,26 +44,34 @@ def running_total(
     order: Sequence[str],
     blocks: Sequence[Column],
     groups: Sequence[str] = (),
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to and including this one's place in ``order``.
 
-    ``blocks`` cut up the last column of ``order``, from coarse to fine, and must ascend with it.
+    ``blocks`` cut up the last column of ``order``, from coarse to fine, and must ascend with it. ``subtotals``
+    spares a second scan of the rows: each of its rows has the group and order of one of them, and as ``size`` the
+    sum over some part of that one's block. Together they must cover every row once.
     """
     *leading, last = order
+    named = {f"_block{level}": block for level, block in enumerate(blocks)}
 
-    def accumulate(rows: DataFrame, name: str, value: Column, levels: list[str], step: str) -> DataFrame:
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return _with_join_filter(rows.withColumns(named), [*groups, *leading, *named])
+
+    def accumulate(
+        rows: DataFrame, name: str, value: Column, levels: list[str], step: str, known: DataFrame | None = None
+    ) -> DataFrame:
         if not levels:
             return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*groups).orderBy(*leading, step)))
         block = [*groups, *leading, *levels]
-        sizes = rows.groupBy(*block).agg(F.sum(value).alias("_size"))
+        parts, part = (rows, value) if known is None else (in_blocks(known), F.col("size"))
+        sizes = parts.groupBy(*block).agg(F.sum(part).alias("_size"))
         offsets = accumulate(sizes, "_end", F.col("_size"), levels[:-1], levels[-1])
         offsets = offsets.selectExpr(*block, "_end - _size as _offset").hint(_ALREADY_SORTED)
         inside = rows.withColumn("_inside", F.sum(value).over(Window.partitionBy(*block).orderBy(step)))
         return inside.join(offsets, block).selectExpr(*rows.columns, f"_offset + _inside as {name}")
 
-    levels = {f"_block{level}": block for level, block in enumerate(blocks)}
-    blocked = _with_join_filter(rows.withColumns(levels), [*groups, *leading, *levels])
-    return accumulate(blocked, name, value, [*levels], last).drop(*levels)
+    return accumulate(in_blocks(rows), name, value, [*named], last, subtotals).drop(*named)
 
 
 def assign_row_ids(
@@ -73,9 +81,10 @@ def assign_row_ids(
     groups: Sequence[str] = (),
     start: Column | int = 1,
     blocks: Sequence[Column] | None = None,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from ``start`` without gaps. ``order`` is unique, and by default ends with an id."""
-    counted = running_total(rows, name, F.lit(1), order, blocks or id_blocks(order[-1]), groups)
+    counted = running_total(rows, name, F.lit(1), order, blocks or id_blocks(order[-1]), groups, subtotals)
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 

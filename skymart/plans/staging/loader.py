@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.functions.times import TIME_SAMPLES, nullify_invalid_time
 from skymart.operators.checks import project_columns, require_columns
 from skymart.operators.feeds import (
     AIRLINE_CELLS,
@@ -19,18 +20,19 @@ from skymart.operators.feeds import (
     head_rows,
     rejected_flights,
 )
-from skymart.operators.numbering import assign_row_ids, id_blocks, next_id
-from skymart.plans.staging.lookups import LOOKUPS, LookupLoad, sink_lookups
+from skymart.plans.staging.lookups import LOOKUPS, LookupLoad, judge_lookups, write_lookups
 from skymart.schemas import FEED_FLIGHTS, REJECTED_FLIGHTS, STAGED_FLIGHTS, STAGING
-from skymart.session import together
+from skymart.session import side_by_side, together
 from skymart.sources.catalog import Target, open_target
-from skymart.sources.csv import scan_csv, with_file_positions
-from skymart.sources.scratch import materialize_with
+from skymart.sources.csv import SPLIT, scan_csv, shift_of_split, with_split
+from skymart.sources.scratch import materialize, materialize_with
 from skymart.sources.store import Change, Store
 from skymart.sources.tables import Frames, Tables
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_CODES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -51,13 +53,17 @@ class Delivery:
 
 @dataclass(frozen=True)
 class FlightCounts:
-    """Every row read is staged, rejected or left out by its position. ``invalid_times`` were staged without a time."""
+    """Every row read is staged, rejected or left out by its position.
+
+    ``invalid_times`` were staged without a time, and ``time_samples`` are the first ten different values they had.
+    """
 
     rows_read: int = 0
     rows_staged: int = 0
     rows_rejected: int = 0
     rows_left_out: int = 0
     invalid_times: int = 0
+    time_samples: list[str | None] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -79,13 +85,14 @@ def create_staging(spark: SparkSession, target: Target) -> Store:
 
 
 def read_delivery(spark: SparkSession, delivery: Delivery) -> Tables:
-    """The three feeds as text. Raises ``MissingColumns``, naming all of them, before any row is read."""
+    """The three feeds as text. Raises ``MissingColumns``, naming all of them, or ``MalformedCsv``."""
     wanted = {
         "feed_airlines": (delivery.airlines, [*AIRLINE_CELLS]),
         "feed_airports": (delivery.airports, [*AIRPORT_CELLS]),
-        "feed_flights": (delivery.flights, [*FLIGHT_CELLS, "read_at"]),
+        "feed_flights": (delivery.flights, [*FLIGHT_CELLS, "broken", "read_at"]),
     }
-    found = {name: (scan_csv(spark, path, delivery.multiline), columns) for name, (path, columns) in wanted.items()}
+    scans = side_by_side(spark, lambda feed: (scan_csv(spark, feed[0], delivery.multiline), feed[1]), wanted.values())
+    found = dict(zip(wanted, scans))
     require_columns(found)
     year = F.lit(delivery.source_year)
     return Frames(**{name: project_columns(*feed).withColumn("source_year", year) for name, feed in found.items()})
@@ -94,55 +101,96 @@ def read_delivery(spark: SparkSession, delivery: Delivery) -> Tables:
 def stage_feeds(spark: SparkSession, delivery: Delivery, target: Target, replace: bool = False) -> StagingResult:
     """Validate a delivery and write its airlines, then its airports, then its flights to staging.
 
-    Flights with an unknown code or a cell that does not fit go to ``rejected_flights`` with the reason. All tables
-    are published together, so a run that dies can simply be repeated. A year that is already staged is refused,
-    because its codes are taken, unless ``replace`` is set; a replacement that is refused changes nothing.
+    Flights with a broken line, an unknown code or a cell that does not fit go to ``rejected_flights`` with the
+    reason. All tables are published together, so a run that dies can simply be repeated. A year that is already
+    staged is refused, because its codes are taken, unless ``replace`` is set; a replacement that is refused changes
+    nothing.
     """
     feeds = read_delivery(spark, delivery)
     staging = create_staging(spark, target)
     year = [delivery.source_year]
     held = Frames(**{table.name: staging.scan_years(table, [] if replace else year) for table in STAGING})
 
+    lookups, (held_codes, last_id) = together(spark, lambda: judge_lookups(feeds, held), lambda: _held_sizes(held))
+    sound = all(load.status == "loaded" for load in lookups)
+    few_codes = held_codes + sum(load.rows_read for load in lookups) <= MAX_BROADCAST_CODES
+
     counts = FlightCounts()
     with staging.change() as change:
-        if replace:
-            for table in (*STAGING, REJECTED_FLIGHTS):
-                change.clear_partitions(table, year)
-        lookups = sink_lookups(change, feeds, held)
-        sound = all(load.status == "loaded" for load in lookups)
         if sound:
-            counts = _stage_flights(change, delivery, feeds, held)
-        elif replace:
-            change.abandon()
+            for table in (*STAGING, REJECTED_FLIGHTS) if replace else ():
+                change.clear_partitions(table, year)
+            _, counts = together(
+                spark,
+                lambda: write_lookups(change, feeds, lookups),
+                lambda: _stage_flights(change, delivery, _land(feeds, held, few_codes), last_id + 1),
+            )
+        elif not replace:
+            write_lookups(change, feeds, lookups)
     status = "staged" if sound else "refused"
     result = StagingResult(delivery.source_year, status, lookups, counts, staging.scan_years(STAGED_FLIGHTS, year))
     log.log(logging.INFO if sound else logging.WARNING, "%s", result)
     return result
 
 
-def _stage_flights(change: Change, delivery: Delivery, feeds: Tables, held: Tables) -> FlightCounts:
-    airlines, airports = (lookup.rows(feeds).unionByName(held.scan(lookup.staged)) for lookup in LOOKUPS)
-    # Landing the checked rows as Parquet means that the CSV text is parsed and validated only once.
-    checked, read = materialize_with(check_flights(feeds.scan(FEED_FLIGHTS), airlines, airports), rows=F.count("*"))
-    wanted = with_file_positions(checked, "row_position")
-    wanted = exclude_row_range(head_rows(wanted, delivery.row_limit), delivery.excluded_rows)
-
-    numbered = assign_row_ids(
-        accepted_flights(wanted),
-        "flight_id",
-        order=["row_position"],
-        groups=["source_year"],
-        start=next_id(held.scan(STAGED_FLIGHTS), "flight_id"),
-        blocks=id_blocks("row_position", dense=True),
+def _held_sizes(held: Tables) -> tuple[int, int]:
+    """How many codes the year has in staging already, and its highest flight id."""
+    airlines, airports = (held.scan(lookup.staged).selectExpr("1 as code", "0L as id") for lookup in LOOKUPS)
+    rows = airlines.union(airports).union(held.scan(STAGED_FLIGHTS).selectExpr("0", "flight_id"))
+    return rows.selectExpr("coalesce(sum(code), 0)", "coalesce(max(id), 0)").first()
+
+
+def _land(feeds: Tables, held: Tables, lookups_fit_broadcast: bool) -> DataFrame:
+    """Parse and check the CSV text once, into Parquet. ``accepted`` numbers the sound rows within each file split."""
+    lookups = [lookup.rows(feeds).unionByName(held.scan(lookup.staged)) for lookup in LOOKUPS]
+    if lookups_fit_broadcast:
+        checked = check_flights(feeds.scan(FEED_FLIGHTS), *map(F.broadcast, lookups))
+    else:
+        shuffled = check_flights(feeds.scan(FEED_FLIGHTS), *lookups)
+        checked = shuffled.repartition("read_at.file", "read_at.split").sortWithinPartitions("read_at")
+    # The counter advances only for the rows that evaluate it.
+    serial = F.expr("if(outcome = 'staged', monotonically_increasing_id(), null)")
+    return with_split(materialize(checked.withColumn("accepted", serial)))
+
+
+def _stage_flights(change: Change, delivery: Delivery, landed: DataFrame, first_id: int) -> FlightCounts:
+    """Turn the numbers within each split into positions and ids by one offset per split, so that no row moves."""
+    splits, seen = materialize_with(
+        landed.groupBy(*SPLIT).agg(
+            shift_of_split("read_at.serial").alias("position_shift"),
+            shift_of_split("accepted").alias("id_shift"),
+            F.expr("count(*) as size"),
+            F.expr("max(accepted) - min(accepted) + 1 - count(accepted) as gaps"),
+        ),
+        rows=F.coalesce(F.sum("size"), F.lit(0)),
+        gaps=F.sum("gaps"),
     )
+    if seen["gaps"]:
+        raise RuntimeError("The accepted flights of a file split were not numbered consecutively")
+    numbers = "read_at.serial + position_shift as row_position", f"accepted + id_shift + {first_id} as flight_id"
+    rows = head_rows(landed.join(splits, SPLIT).selectExpr("*", *numbers), delivery.row_limit)
+    if excluded := delivery.excluded_rows:
+        unused_ids = rows.where(f"accepted is not null and row_position between {excluded[0]} and {excluded[-1]}")
+        closed_up = f"flight_id - if(row_position > {excluded[-1]}, {unused_ids.count()}, 0)"
+        rows = exclude_row_range(rows, excluded).withColumn("flight_id", F.expr(closed_up))
+
     times = Observation()
-    staged, rejected = together(
+    accepted = accepted_flights(rows).observe(times, F.expr("count(departure_time) as valid"))
+    staged, rejected, samples = together(
         change.store.spark,
-        lambda: change.append(STAGED_FLIGHTS, numbered.observe(times, F.expr("count(departure_time) as valid"))),
-        lambda: change.append(REJECTED_FLIGHTS, rejected_flights(wanted).withColumnRenamed("row_position", "row_id")),
+        lambda: change.append(STAGED_FLIGHTS, accepted),
+        lambda: change.append(REJECTED_FLIGHTS, rejected_flights(rows).withColumnRenamed("row_position", "row_id")),
+        lambda: _time_samples(rows),
     )
-    left_out = _rows_left_out(delivery, read["rows"])
-    return FlightCounts(read["rows"], staged, rejected, left_out, invalid_times=staged - times.get["valid"])
+    left_out = _rows_left_out(delivery, seen["rows"])
+    return FlightCounts(seen["rows"], staged, rejected, left_out, staged - times.get["valid"], samples)
+
+
+def _time_samples(rows: DataFrame) -> list[str | None]:
+    """The first distinct times that staging turns into null, from one column of the landed rows."""
+    invalid = rows.where(F.isnotnull("accepted") & F.isnull(nullify_invalid_time(F.col("departure_time"))))
+    values = invalid.groupBy("departure_time").agg(F.min("row_position").alias("first"))
+    return [row.departure_time for row in values.orderBy("first").take(TIME_SAMPLES)]
 
 
 def _rows_left_out(delivery: Delivery, rows_read: int) -> int:

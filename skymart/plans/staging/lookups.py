@@ -62,8 +62,8 @@ def _count_bad_rows(lookup: Lookup, feeds: Tables, held: Tables) -> DataFrame:
     )
 
 
-def sink_lookups(change: Change, feeds: Tables, held: Tables) -> list[LookupLoad]:
-    """Validate both feeds of every year against themselves and the ``held`` codes, and write the sound ones."""
+def judge_lookups(feeds: Tables, held: Tables) -> list[LookupLoad]:
+    """Validate both feeds of every year against themselves and the ``held`` codes."""
     findings = stack_labelled("feed", {lookup.name: _count_bad_rows(lookup, feeds, held) for lookup in LOOKUPS})
     counts = {(row.source_year, row.feed): (row.rows_read, row.bad_rows) for row in findings.collect()}
     years = sorted({year for year, _ in counts})
@@ -76,8 +76,19 @@ def sink_lookups(change: Change, feeds: Tables, held: Tables) -> list[LookupLoad
             loads.append(LookupLoad(year, lookup.name, rows_read, bad_rows, status))
             if bad_rows:
                 failed.add(year)
-        if accepted := [year for year in years if year not in failed]:
-            change.append(lookup.staged, lookup.rows(feeds).where(F.col("source_year").isin(accepted)))
+    return loads
+
+
+def write_lookups(change: Change, feeds: Tables, loads: list[LookupLoad]) -> None:
+    for lookup in LOOKUPS:
+        if sound := [load.source_year for load in loads if (load.feed, load.status) == (lookup.name, "loaded")]:
+            change.append(lookup.staged, lookup.rows(feeds).where(F.col("source_year").isin(sound)))
+
+
+def sink_lookups(change: Change, feeds: Tables, held: Tables) -> list[LookupLoad]:
+    """Write the feeds that ``judge_lookups`` finds sound, and return its findings."""
+    loads = judge_lookups(feeds, held)
+    write_lookups(change, feeds, loads)
     return loads
 
 

@@ -108,7 +108,8 @@ STAGED_ORIGINS_BY_SIZE = "select origin_airport, count(*) as flights from staged
 STAGED_MONTHS = "select year, month, airline, count(*) as flights from staged_flights group by all"
 
 ALL_STAGED_FLIGHTS = APPENDED_FLIGHTS = "select * from staged_flights"
-FLIGHTS_OF_YEARS = UNITED_YEARS = "select * from staged_flights where source_year in (2015, 2022, 2023)"
+UNITED_YEARS = "select * from staged_flights"
+FLIGHTS_OF_YEARS = "select * from staged_flights where source_year in (2015, 2022, 2023)"
 CHECKED_TABLE_SIZES = _sizes("feed_flights", "feed_airlines", "feed_airports", *_STAGING, "fact_flight")
 ADOPTED_STAGING = _sizes(*_STAGING, by="source_year")
 ADOPTED_WAREHOUSE = PUBLISHED_STAR_SIZES = _sizes(*_WAREHOUSE)

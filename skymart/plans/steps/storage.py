@@ -13,8 +13,9 @@ from skymart.plans.staging.extracts import limit_rows
 from skymart.plans.staging.loader import create_staging
 from skymart.plans.staging.lookups import sink_lookups
 from skymart.plans.warehouse.dimensions import load_dimensions
-from skymart.plans.warehouse.etl import create_warehouse, load_report, reset_warehouse, run_etl
+from skymart.plans.warehouse.etl import REMARKS, create_warehouse, load_report, reset_warehouse, run_etl
 from skymart.plans.warehouse.layout import layout_fact
+from skymart.plans.warehouse.publish import publish_tables
 from skymart.schemas import (
     DEFAULT_YEARS,
     DIMENSIONS,
@@ -30,8 +31,8 @@ from skymart.schemas import (
     Table,
 )
 from skymart.sources.catalog import Source, Target, open_tables, open_target, scan_table, working_copy
-from skymart.sources.jdbc import Database, default_database, scan_jdbc, sink_jdbc
-from skymart.sources.tables import ParquetFolder, Tables, union_years
+from skymart.sources.jdbc import Database, default_database
+from skymart.sources.tables import ParquetFolder, Tables, report_frame, union_years
 
 
 def _sizes(tables: Tables, which: Sequence[Table], by: Sequence[str] = ()) -> DataFrame:
@@ -53,16 +54,17 @@ def flights_of_years(spark: SparkSession, source: Source, years: Sequence[int] =
     return open_tables(spark, source).scan_years(STAGED_FLIGHTS, years)
 
 
-def united_years(spark: SparkSession, source: Source, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+def united_years(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivery extracted on its own, as from separate databases, and stacked under its year."""
     staging = open_tables(spark, source)
-    return union_years({year: staging.scan_years(STAGED_FLIGHTS, [year]) for year in years})
+    yearly = {year: staging.scan_years(STAGED_FLIGHTS, [year]) for year in staging.source_years(STAGED_FLIGHTS)}
+    return union_years(yearly) if yearly else staging.scan(STAGED_FLIGHTS)
 
 
 def checked_table_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Confirm that a Parquet folder's feed, staged and fact tables have all their columns, and give their sizes.
 
-    Jobs read with a declared schema, under which a missing column would quietly come out as nulls.
+    Reports read with a declared schema, under which a missing column would quietly come out as nulls.
     """
     files = ParquetFolder(spark, source)
     tables = (FEED_FLIGHTS, FEED_AIRLINES, FEED_AIRPORTS, *STAGING, FACT_FLIGHT)
@@ -128,7 +130,7 @@ def load_log(
     """Run the warehouse load on a copy of the stored warehouse, and give each year's status and counts."""
     tables = open_tables(spark, source)
     loads = run_etl(spark, tables, working_copy(spark, tables, WAREHOUSE, target), years)
-    return load_report(spark, loads).drop("max_airline_key", "max_airport_key", "error")
+    return load_report(spark, loads).drop("max_airline_key", "max_airport_key", *REMARKS)
 
 
 def published_star_sizes(
@@ -137,6 +139,6 @@ def published_star_sizes(
     """Insert the whole star schema into a database, dimensions first, and give the sizes that it then holds."""
     tables, database = open_tables(spark, source), database or default_database(spark)
     prefix = f"trial_{uuid4().hex[:8]}_" if prefix is None else prefix
-    for table in WAREHOUSE:
-        sink_jdbc(tables.scan(table), database, prefix + table.name, table.columns[0])
-    return load_counts({t.name: scan_jdbc(spark, database, prefix + t.name, t.columns[0]) for t in WAREHOUSE})
+    sizes = publish_tables(spark, tables, database, WAREHOUSE, prefix)
+    records = ({"table_name": name, "row_count": rows} for name, rows in sizes.items())
+    return report_frame(spark, records, "table_name string, row_count bigint")

@@ -77,15 +77,19 @@ def repeated_fact_batches(spark: SparkSession, source: Source, min_length: int =
     """Stretches of neighbouring facts that all repeat earlier ones: the trace of a load that ran twice.
 
     Single repeats are legitimate, so only stretches of ``min_length`` or more are listed, with the original of the
-    first fact. Copies are only ever counted, never gathered or paired, however many there are of one fact.
+    first fact. A hash picks out the suspects, and only those are compared in full. Copies are never gathered or
+    paired, however many there are of one fact.
     """
     facts = scan_table(spark, source, FACT_FLIGHT)
-    copied = facts.groupBy(*FACT_CONTENT).agg(F.min("flight_id").alias("original_id"), F.count("*").alias("copies"))
-    whole = F.struct(*FACT_CONTENT).alias("content")
-    copied = materialize(copied.where("copies > 1").select(whole, "original_id"))
+    hashed = facts.select("flight_id", *FACT_CONTENT, F.xxhash64(*FACT_CONTENT).alias("hash"))
+    shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = materialize(hashed.join(shared, "hash", "left_semi"))
 
-    traced = facts.select("flight_id", whole).join(copied, "content", "left")
-    traced = materialize(traced.selectExpr("flight_id", "nullif(original_id, flight_id) as original_id"))
+    whole = F.struct(*FACT_CONTENT).alias("content")
+    originals = suspects.groupBy(*FACT_CONTENT).agg(F.min("flight_id").alias("original_id"))
+    copies = suspects.select("flight_id", whole).join(materialize(originals.select(whole, "original_id")), "content")
+    copies = copies.where("flight_id != original_id").drop("content")
+    traced = materialize(facts.select("flight_id").join(copies, "flight_id", "left"))
 
     # Neighbouring repeats have the same number of first occurrences before them.
     is_first = F.isnull("original_id").cast("int")

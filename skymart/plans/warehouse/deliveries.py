@@ -41,7 +41,7 @@ def load_deliveries(
     staging = create_staging(spark, staging)
     results = side_by_side(spark, lambda delivery: stage_feeds(spark, delivery, staging, replace=True), deliveries)
     years = [result.source_year for result in results if result.status == "staged"]
-    loads = {load.source_year: load for load in run_etl(spark, staging, warehouse, years, replace=True)}
+    loads = dict(zip(years, run_etl(spark, staging, warehouse, years, replace=True, clear_missing=True)))
 
     accounts = []
     for result in results:

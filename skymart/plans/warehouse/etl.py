@@ -5,29 +5,39 @@ from __future__ import annotations
 import dataclasses
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, fields
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, fields
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skymart.operators.checks import load_counts
+from skymart.operators.checks import MissingColumns
+from skymart.operators.dimensions import ConflictingCodes
 from skymart.plans.warehouse.dimensions import load_dimensions
 from skymart.plans.warehouse.facts import LAST_FLIGHT_ID, append_facts
-from skymart.schemas import DEFAULT_YEARS, DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT, STAGED_FLIGHTS, STAGING, WAREHOUSE
+from skymart.plans.warehouse.intake import Intake
+from skymart.schemas import DEFAULT_YEARS, DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT, UPSTREAM, WAREHOUSE
 from skymart.session import SPARK_FAILURES, describe_failure, together
 from skymart.sources.catalog import Source, Target, open_tables, open_target
 from skymart.sources.store import Store
-from skymart.sources.tables import Frames, Tables, report_frame
+from skymart.sources.tables import Tables, report_frame
 
 log = logging.getLogger(__name__)
 
 _RUN_MARK = "run/"
+_YEAR_FAILURES = (*SPARK_FAILURES, MissingColumns, ConflictingCodes)
+
+# The marks of the streams that write staging, which may share a store with the warehouse.
+_UPSTREAM_MARKS = ("stream/stage_flights", "stream/drop_resent")
 
 
 @dataclass(frozen=True)
 class YearLoad:
     """What one source year did to the warehouse. ``status`` is ``loaded``, ``missing`` or ``failed``.
 
-    The last three counts describe the written tables after the year.
+    ``total_facts`` and the highest keys describe the written tables after the year. ``invalid_times`` counts the
+    flights read whose time is null or not valid, and ``time_samples`` has the staged id and time of the first ten.
     """
 
     source_year: int
@@ -41,9 +51,25 @@ class YearLoad:
     total_facts: int = 0
     max_airline_key: int = 0
     max_airport_key: int = 0
+    invalid_times: int = 0
+    time_samples: list[dict] = field(default_factory=list)
     error: str | None = None
 
 
+# The fields of a ``YearLoad`` that are for a person to read rather than to add up.
+REMARKS = ("invalid_times", "time_samples", "error")
+
+
+class LoadFailed(RuntimeError):
+    """A year failed in a job whose result has no place to say so."""
+
+
+def require_no_failure(loads: list[YearLoad]) -> list[YearLoad]:
+    if failed := [f"{load.source_year}: {load.error}" for load in loads if load.status == "failed"]:
+        raise LoadFailed(f"Not every year was loaded. {'; '.join(failed)}")
+    return loads
+
+
 def create_warehouse(spark: SparkSession, target: Target) -> Store:
     """Open the warehouse, adding whichever of its four tables are absent."""
     warehouse = open_target(spark, target)
@@ -52,12 +78,17 @@ def create_warehouse(spark: SparkSession, target: Target) -> Store:
 
 
 def reset_warehouse(warehouse: Store) -> None:
-    """Recreate the four tables empty and forget earlier runs, so that keys and ids restart at 1."""
+    """Empty the star schema, its quarantine and all that was derived, and forget earlier runs and streams.
+
+    Keys and ids restart at 1, and streams from their first file. Feeds and staging in the same store stay.
+    """
+    upstream = {table.name for table in UPSTREAM}
     with warehouse.change() as change:
-        for table in WAREHOUSE:
-            change.clear(table)
+        for table in (*warehouse.tables.values(), *WAREHOUSE):
+            if table.name not in upstream:
+                change.clear(table)
         for mark in warehouse.marks:
-            if mark.startswith(_RUN_MARK):
+            if not mark.startswith(_UPSTREAM_MARKS):
                 change.unmark(mark)
         change.mark(LAST_FLIGHT_ID, 0)
 
@@ -71,14 +102,17 @@ def run_etl(
     replace: bool = False,
     run_id: str | None = None,
     before_commit: Callable[[YearLoad], None] | None = None,
+    clear_missing: bool = False,
 ) -> list[YearLoad]:
     """Load staged years in the order given: first a year's unseen dimension members, then its facts.
 
-    A year's facts are added whole or not at all, and a year that is missing or fails does not stop the others.
+    A year's facts are added whole or not at all, and a year that is missing or fails does not stop the others. It
+    fails if it cannot be read, lacks a column, or describes one code in two ways.
 
     - ``drop_target`` empties the warehouse first.
-    - ``replace`` swaps out the facts stored under each year, even for none if staging lacks the year. Otherwise
-      they are appended, and since facts have no natural key, loading a year twice doubles it.
+    - ``replace`` swaps out the facts stored under each year. Otherwise they are appended, and since facts have no
+      natural key, loading a year twice doubles it.
+    - ``clear_missing`` lets ``replace`` empty a year that staging lacks. By default such a year keeps its facts.
     - ``run_id`` makes the load restartable: years that a run of this name has finished are not loaded again.
     - ``before_commit`` sees each year's counts when its facts are written but not yet visible. If it raises, they
       never become visible and the run stops.
@@ -89,63 +123,91 @@ def run_etl(
     if drop_target and mark not in warehouse.marks:
         reset_warehouse(warehouse)
 
-    loads = []
-    for year in years:
-        if finished := warehouse.marks.get(mark, {}).get(str(year)):
-            load = YearLoad(**finished)
-        else:
-            try:
-                load = _load_year(staging, warehouse, year, replace, mark, before_commit)
-            except SPARK_FAILURES as failure:
-                load = YearLoad(year, "failed", error=describe_failure(failure))
-        loads.append(dataclasses.replace(load, **_totals(warehouse)))
-        log.log(logging.INFO if load.status == "loaded" else logging.WARNING, "%s", loads[-1])
+    run, loads = _Run(staging, warehouse, replace, replace and clear_missing, mark, before_commit), []
+    for year, following in pairwise([*years, None]):
+        loads.append(run.load(year, following))
+        log.log(logging.INFO if loads[-1].status == "loaded" else logging.WARNING, "%s", loads[-1])
     return loads
 
 
-def _load_year(
-    staging: Tables,
-    warehouse: Store,
-    year: int,
-    replace: bool,
-    mark: str | None,
-    before_commit: Callable[[YearLoad], None] | None,
-) -> YearLoad:
-    extract = {table.name: staging.scan_years(table, [year]) for table in STAGING}
-    sizes, (dates, airlines, airports) = together(
-        warehouse.spark,
-        lambda: dict(load_counts(extract).collect()),
-        lambda: load_dimensions(Frames(**extract), warehouse),
-    )
-    if not any(sizes.values()) and not replace:
-        return YearLoad(year, "missing")
+@dataclass
+class _Run:
+    """One call of ``run_etl``. It counts the stored facts once, and from then on only what it writes.
 
-    with warehouse.change() as change:
-        if replace:
-            change.clear_partitions(FACT_FLIGHT, [year])
-        read, inserted = sizes[STAGED_FLIGHTS.name], append_facts(change, extract[STAGED_FLIGHTS.name])
-        load = YearLoad(year, "loaded", read, dates, airlines, airports, inserted, facts_skipped=read - inserted)
-        if before_commit:
-            before_commit(load)
-        if mark:
-            change.mark(mark, {**warehouse.marks.get(mark, {}), str(year): asdict(load)})
-    return load
-
-
-def _totals(warehouse: Store) -> dict[str, int]:
-    """The fact table's size and the highest keys, stacked so that one aggregation finds all three."""
-    facts = warehouse.scan(FACT_FLIGHT).selectExpr("1 as fact", "0L as airline_key", "0L as airport_key")
-    airlines = warehouse.scan(DIM_AIRLINE).selectExpr("0", "airline_key", "0L")
-    airports = warehouse.scan(DIM_AIRPORT).selectExpr("0", "0L", "airport_key")
-    totals = facts.union(airlines).union(airports).selectExpr(
-        "sum(fact) as total_facts", "max(airline_key) as max_airline_key", "max(airport_key) as max_airport_key"
-    )
-    return totals.fillna(0).first().asDict()
+    A year's intake depends on the dimensions alone, so it is made while the facts of the year before are written.
+    """
+
+    staging: Tables
+    warehouse: Store
+    replace: bool
+    clear_missing: bool
+    mark: str | None
+    before_commit: Callable[[YearLoad], None] | None
+    facts_by_year: dict[int, int] | None = None
+    prepared: dict[int, Intake] = field(default_factory=dict)
+
+    def load(self, year: int, following: int | None) -> YearLoad:
+        if finished := self._finished(year):
+            return YearLoad(**finished)
+        try:
+            intake, _ = together(self.warehouse.spark, lambda: self._intake(year), self._counts)
+            if self.clear_missing or not intake.is_empty:
+                return self._write(intake, year, following)
+            load = YearLoad(year, "missing")
+        except _YEAR_FAILURES as failure:
+            load = YearLoad(year, "failed", error=describe_failure(failure))
+        return dataclasses.replace(load, total_facts=sum(self._counts().values()), **self._highest_keys())
+
+    def _finished(self, year: int) -> dict | None:
+        return self.warehouse.marks.get(self.mark, {}).get(str(year))
+
+    def _intake(self, year: int) -> Intake:
+        return self.prepared.pop(year, None) or Intake(self.staging, self.warehouse, year)
+
+    def _prepare(self, year: int | None) -> None:
+        if year is not None and not self._finished(year):
+            # What fails here fails again in its own turn, and is reported then.
+            with suppress(*_YEAR_FAILURES):
+                self.prepared[year] = self._intake(year)
+
+    def _write(self, intake: Intake, year: int, following: int | None) -> YearLoad:
+        counts, added = dict(self._counts()), load_dimensions(intake.members, self.warehouse)
+        with self.warehouse.change() as change:
+            if self.replace:
+                change.clear_partitions(FACT_FLIGHT, [year])
+                counts[year] = 0
+            inserted, samples, keys, _ = together(
+                self.warehouse.spark,
+                lambda: append_facts(change, intake.flights, intake.block_sizes, intake.dense_ids),
+                intake.time_samples,
+                self._highest_keys,
+                lambda: self._prepare(following),
+            )
+            counts[year] = counts.get(year, 0) + inserted
+            sizes = intake.flights_read, *added, inserted, intake.flights_read - inserted, sum(counts.values())
+            load = YearLoad(year, "loaded", *sizes, **keys, invalid_times=intake.invalid_times, time_samples=samples)
+            if self.before_commit:
+                self.before_commit(load)
+            if self.mark:
+                change.mark(self.mark, {**self.warehouse.marks.get(self.mark, {}), str(year): asdict(load)})
+        self.facts_by_year = counts
+        return load
+
+    def _counts(self) -> dict[int, int]:
+        if self.facts_by_year is None:
+            self.facts_by_year = dict(self.warehouse.scan(FACT_FLIGHT).groupBy("source_year").count().collect())
+        return self.facts_by_year
+
+    def _highest_keys(self) -> dict[str, int]:
+        airlines = self.warehouse.scan(DIM_AIRLINE).selectExpr("airline_key", "0L as airport_key")
+        keys = airlines.union(self.warehouse.scan(DIM_AIRPORT).selectExpr("0L", "airport_key"))
+        return keys.agg(*(F.max(key).alias(f"max_{key}") for key in keys.columns)).fillna(0).first().asDict()
 
 
 def load_report(spark: SparkSession, loads: Iterable[YearLoad]) -> DataFrame:
     """The result of ``run_etl`` as a DataFrame, with each year's place in the run as ``step``."""
-    kinds = {"source_year": "int", "status": "string", "error": "string"}
-    schema = ", ".join(f"{field.name} {kinds.get(field.name, 'bigint')}" for field in fields(YearLoad))
+    samples = "array<struct<flight_id bigint, departure_time string>>"
+    kinds = {"source_year": "int", "status": "string", "time_samples": samples, "error": "string"}
+    schema = ", ".join(f"{column.name} {kinds.get(column.name, 'bigint')}" for column in fields(YearLoad))
     records = ({"step": step, **asdict(load)} for step, load in enumerate(loads, 1))
     return report_frame(spark, records, f"step int, {schema}")

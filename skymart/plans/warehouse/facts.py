@@ -13,6 +13,7 @@ from skymart.operators.facts import REJECT_FLAGS, fk_rejects, number_facts, proj
 from skymart.operators.grouping import summarize
 from skymart.operators.star import Star
 from skymart.plans.warehouse.dimensions import load_dimensions
+from skymart.plans.warehouse.layout import layout_fact
 from skymart.schemas import (
     DIM_AIRLINE,
     DIM_AIRPORT,
@@ -40,12 +41,15 @@ def last_flight_id(warehouse: Store) -> int:
     return warehouse.scan(FACT_FLIGHT).agg(F.coalesce(F.max("flight_id"), F.lit(0))).first()[0]
 
 
-def append_facts(change: Change, flights: DataFrame) -> int:
-    """Write the staged flights that resolve against the stored dimensions as new facts, and return their number."""
+def append_facts(change: Change, flights: DataFrame, block_sizes: DataFrame | None = None, dense: bool = False) -> int:
+    """Write the staged flights that resolve against the stored dimensions as new facts, and return their number.
+
+    The files are in key order. The other arguments are those of ``number_facts``.
+    """
     warehouse = change.store
     last_id = last_flight_id(warehouse)
-    facts = number_facts(project_fact(resolve_surrogate_keys(flights, warehouse)), last_id + 1)
-    inserted = change.append(FACT_FLIGHT, facts)
+    facts = number_facts(project_fact(resolve_surrogate_keys(flights, warehouse)), last_id + 1, block_sizes, dense)
+    inserted = change.append(FACT_FLIGHT, layout_fact(facts))
     change.mark(LAST_FLIGHT_ID, last_id + inserted)
     return inserted
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skymart.functions.measures import group_count, group_sum
 from skymart.operators.grouping import summarize
 from skymart.operators.star import Star
-from skymart.plans.warehouse.etl import YearLoad, load_report, run_etl
+from skymart.plans.warehouse.etl import REMARKS, YearLoad, load_report, require_no_failure, run_etl
 from skymart.plans.warehouse.facts import last_flight_id
 from skymart.schemas import DEFAULT_YEARS, FACT_FLIGHT, WAREHOUSE
 from skymart.sources.catalog import Source, Target, open_tables, working_copy
@@ -32,7 +32,8 @@ def load_warehouse(
     """Append staged years to the stored warehouse, and return the new facts with the codes their keys stand for."""
     tables = open_tables(spark, source)
     warehouse = working_copy(spark, tables, WAREHOUSE, target)
-    inserted = sum(load.facts_inserted for load in run_etl(spark, tables, warehouse, years, drop_target))
+    loads = require_no_failure(run_etl(spark, tables, warehouse, years, drop_target))
+    inserted = sum(load.facts_inserted for load in loads)
     new = Star.open(spark, warehouse).where(F.col("flight_id") > last_flight_id(warehouse) - inserted)
     codes = ("airline_code", "origin_code", "dest_code")
     measures = ("distance", "arrival_delay", "departure_delay", "cancelled_flag", "departure_time", "cancel_reason")
@@ -42,10 +43,10 @@ def load_warehouse(
 def rebuild_warehouse(
     spark: SparkSession, source: Source, target: Target = None, years: Sequence[int] = DEFAULT_YEARS
 ) -> DataFrame:
-    """Discard the warehouse, reload it from staging, and return each year's counts."""
+    """Discard the warehouse, reload it from staging, and return each year's counts. Raises if a year fails."""
     tables = open_tables(spark, source)
     loads = run_etl(spark, tables, working_copy(spark, tables, WAREHOUSE, target), years, drop_target=True)
-    return load_report(spark, loads).drop("step", "status", "error")
+    return load_report(spark, require_no_failure(loads)).drop("step", "status", *REMARKS)
 
 
 def load_listed_years(
@@ -54,7 +55,7 @@ def load_listed_years(
     """Load chosen years in the order given, going on past any that is missing, and return each one's status."""
     tables = open_tables(spark, source)
     loads = run_etl(spark, tables, working_copy(spark, tables, WAREHOUSE, target), years)
-    return load_report(spark, loads).drop("new_dates", "max_airline_key", "max_airport_key", "error")
+    return load_report(spark, loads).drop("new_dates", "max_airline_key", "max_airport_key", *REMARKS)
 
 
 def replace_source_year(spark: SparkSession, source: Source, target: Target = None, year: int = 2022) -> DataFrame:
@@ -64,7 +65,7 @@ def replace_source_year(spark: SparkSession, source: Source, target: Target = No
     """
     tables = open_tables(spark, source)
     warehouse = working_copy(spark, tables, WAREHOUSE, target)
-    first, second = run_etl(spark, tables, warehouse, [year, year], replace=True)
+    first, second = run_etl(spark, tables, warehouse, [year, year], replace=True, clear_missing=True)
     if second.status != "loaded" or second.total_facts != first.total_facts:
         raise RuntimeError(f"Restating {year} did not settle: {first}, then {second}")
     return summarize(
@@ -97,8 +98,8 @@ def resume_warehouse_load(
 
     with suppress(_Stopped):
         run_etl(spark, source, target, years, run_id="drill", before_commit=stop)
-    run_etl(spark, source, target, years, run_id="drill")
-    run_etl(spark, source, target, years, run_id="drill")
+    for _ in range(2):
+        require_no_failure(run_etl(spark, source, target, years, run_id="drill"))
 
     facts = Star.open(spark, target).join("airline_code")
     return facts.groupBy("source_year", "date_key", "airline_code").agg(

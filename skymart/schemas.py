@@ -59,7 +59,11 @@ STAGED_FLIGHTS = Table("staged_flights", f"flight_id bigint, source_year int, {F
 STAGED_AIRLINES = Table("staged_airlines", f"source_year int, {_AIRLINE}", "source_year")
 STAGED_AIRPORTS = Table("staged_airports", f"source_year int, {_AIRPORT}", "source_year")
 STAGING = (STAGED_FLIGHTS, STAGED_AIRLINES, STAGED_AIRPORTS)
-REJECTED_FLIGHTS = Table("rejected_flights", f"{FEED_FLIGHTS.schema}, outcome string, reason string", "source_year")
+# ``line`` is the text of a row that could not be split into cells.
+REJECTED_FLIGHTS = Table(
+    "rejected_flights", f"{FEED_FLIGHTS.schema}, outcome string, reason string, line string", "source_year"
+)
+UPSTREAM = (FLIGHT_CSV_LINES, FEED_FLIGHTS, FEED_AIRLINES, FEED_AIRPORTS, *STAGING, REJECTED_FLIGHTS)
 
 # ``added_by_year`` is the delivery that brought a member. It is null for members loaded by other means.
 DIM_DATE = Table("dim_date", "date_key bigint, year int, month int, day int, added_by_year int")

@@ -1,39 +1,115 @@
 """CSV files with headers.
 
 Cells are read as text and bound by header name. A typed schema would bind by position and turn bad cells into
-nulls before anyone could count them.
+nulls before anyone could count them. Lines are split strictly, because Spark's own parser cuts off surplus cells
+and lets a stray quote swallow the rest of a file.
 """
 
 from __future__ import annotations
 
+import csv
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skymart.functions.csv_lines import split_line
+from skymart.operators.numbering import id_blocks, running_total
 from skymart.sources.scratch import materialize
 
 # Quotes inside a quoted cell are doubled, and white space is part of the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A quoted cell that runs on for more lines than this is taken for a stray quote.
+MAX_LINES_PER_ROW = 10_000
+
+SPLIT = ["_file", "_split"]
+
+_ODD_QUOTES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2"""
+
+
+class MalformedCsv(ValueError):
+    """Files in which it cannot be told where the rows begin or what their cells mean."""
+
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a file, folder or glob as text columns, plus ``read_at`` for ``with_file_positions``.
+    """Read a file, folder or glob as text columns, plus ``broken`` and, for ``with_file_positions``, ``read_at``.
 
-    All files must have the same header; one that differs fails the read instead of shifting cells. A short line is
-    padded with nulls and surplus cells are ignored. ``multiline`` allows line breaks inside quoted cells. Its price is
-    that a file is no longer split between tasks, and that several files need a distinct name for every column.
+    All files must have the same header; one that differs fails the read instead of shifting cells. A name that the
+    header repeats means its first use. Empty cells, and those that a short line lacks, are null. A line with bad
+    quoting or too many cells has only null cells, and its ``fault`` and text in ``broken``.
+
+    ``multiline`` allows line breaks inside quoted cells. Bad quoting then raises ``MalformedCsv``, since it may hide
+    any number of rows. Either way a large file is read by many tasks.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline)
-    rows = reader.csv(path)
-    if len(rows.inputFiles()) > 1:
-        rows = reader.csv(path, schema=rows.schema, enforceSchema=False)
-    return rows.withColumn("read_at", _read_at())
+    text = spark.read.text(path).toDF("line")
+    first = text.where("trim(line) != ''").first()
+    header = first.line if first else ""
+    if multiline and not text.where(f"contains(line, '\"') and {_ODD_QUOTES} = 1").isEmpty():
+        return _bind_cells(_joined_lines(spark, path, header), header)
+    # With a separator that no file holds, Spark's parser only checks and skips each file's header.
+    whole_lines = spark.read.options(**DIALECT, sep=uuid4().hex, quote="", enforceSchema=False)
+    column = _quoted(header or "line")
+    lines = whole_lines.schema(f"{column} string").csv(path)
+    return _bind_cells(lines.select(F.col(column).alias("line"), _read_at().alias("read_at")), header)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _bind_cells(lines: DataFrame, header: str) -> DataFrame:
+    names, places = next(csv.reader([header])), {"": None, "broken": None, "read_at": None}
+    for place, name in enumerate(names):
+        places.setdefault(name.lower(), place)
+    cells = lines.select("read_at", "line", split_line(F.col("line")).alias("cells"))
+    sound = f"array_size(cells) <= {len(names)}"
+    return cells.selectExpr(
+        *(
+            f"if({sound}, nullif(get(cells, {place}), ''), null) as {_quoted(names[place])}"
+            for place in places.values()
+            if place is not None
+        ),
+        f"if({sound}, null, struct(if(cells is null, 'bad_quoting', 'too_many_cells') as fault, line)) as broken",
+        "read_at",
+    )
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def _joined_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """The data rows of files with quoted line breaks. A break is quoted if an odd number of quotes precede it."""
+    lines = scan_lines(spark, path, line_end="\n")
+    blocks = id_blocks("line_no", dense=True)
+    lines = materialize(running_total(lines, "odd_lines", F.expr(_ODD_QUOTES), ["line_no"], blocks, ["file_name"]))
+    is_piece = F.expr(f"odd_lines % 2 = 1 or {_ODD_QUOTES} = 1")
+    pieces = lines.where(is_piece).groupBy("file_name", F.expr("(odd_lines + 1) div 2"))
+    opening = F.min("line_no").alias("line_no")
+    closed = F.expr(f"max(odd_lines) % 2 = 0 and count(*) <= {MAX_LINES_PER_ROW} as closed")
+    _refuse(pieces.agg(opening, closed).where("not closed"), "has a quote that is not closed")
+
+    joined = pieces.agg(opening, F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') line"))
+    columns = "file_name", "line_no", r"regexp_replace(line, '\r\\z', '') as line"
+    joined = materialize(joined.selectExpr(*columns))
+    _refuse(joined.where(split_line(F.col("line")).isNull()), "has a stray quote")
+
+    rows = lines.where(~is_piece).selectExpr(*columns).where("trim(line) != ''").union(joined)
+    headers = rows.groupBy("file_name").agg(F.expr("min(struct(line_no, line)) as first"))
+    headers = materialize(headers.select("file_name", "first.*"))
+    _refuse(headers.where(F.col("line") != header), "is unlike the header of the other files")
+    ordered = rows.join(headers, ["file_name", "line_no"], "left_anti").orderBy("file_name", "line_no")
+    read_at = "struct('' as file, bigint(spark_partition_id()) as split, monotonically_increasing_id() as serial)"
+    return ordered.selectExpr("line", f"{read_at} as read_at")
+
+
+def _refuse(offending: DataFrame, complaint: str) -> None:
+    if first := offending.select("file_name", "line_no").orderBy("file_name", "line_no").first():
+        raise MalformedCsv(f"Line {first.line_no + 1} of {first.file_name} {complaint}")
+
+
+def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read text files as ``file_name``, ``line_no`` (from 0) and ``line``, for files whose headers differ."""
-    lines = materialize(spark.read.text(path).select(F.col("value").alias("line"), _read_at().alias("read_at")))
-    numbered = with_file_positions(lines.withColumn("file_name", F.col("read_at.file")), "line_no", per_file=True)
-    return numbered.select("file_name", "line_no", "line")
+    lines = spark.read.text(path, lineSep=line_end).select(F.col("value").alias("line"), _read_at().alias("read_at"))
+    named = materialize(lines).withColumn("file_name", F.col("read_at.file"))
+    return with_file_positions(named, "line_no", per_file=True).select("file_name", "line_no", "line")
 
 
 def _read_at() -> Column:
@@ -43,17 +119,25 @@ def _read_at() -> Column:
     )
 
 
+def with_split(rows: DataFrame) -> DataFrame:
+    """Add the ``SPLIT`` columns, which name the stretch of a file that one task has read in one go."""
+    return rows.withColumns(dict(zip(SPLIT, (F.col("read_at.file"), F.col("read_at.split")))))
+
+
+def shift_of_split(serial: str, per_file: bool = False) -> Column:
+    """For rows grouped by ``SPLIT``: what turns a serial that is consecutive within each into one counted from 0."""
+    # One row per split is no more than Spark itself holds to plan the read.
+    in_order = (Window.partitionBy("_file") if per_file else Window).orderBy(*SPLIT)
+    return F.sum(F.count(serial)).over(in_order) - F.count(serial) - F.min(serial)
+
+
 def with_file_positions(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Replace ``read_at`` by each row's zero-based position in file order, taking files in order of their paths.
 
     A task numbers the rows of a file split consecutively, so one offset per split is all it takes and the rows
     need no sorting. ``rows`` must be complete and materialized, because a second read could be split differently.
     """
-    split = ["_file", "_split"]
-    located = rows.withColumns({"_file": F.col("read_at.file"), "_split": F.col("read_at.split")})
-    splits = located.groupBy(*split).agg(F.expr("count(*) as _size"), F.expr("min(read_at.serial) as _first"))
-    # One row per split is no more than Spark itself holds to plan the read.
-    in_order = (Window.partitionBy("_file") if per_file else Window).orderBy(*split)
-    shifts = splits.select(*split, (F.sum("_size").over(in_order) - F.expr("_size + _first")).alias("_shift"))
-    positioned = located.join(materialize(shifts), split).withColumn(name, F.expr("read_at.serial + _shift"))
-    return positioned.drop(*split, "_shift", "read_at")
+    located = with_split(rows)
+    shifts = located.groupBy(*SPLIT).agg(shift_of_split("read_at.serial", per_file).alias("_shift"))
+    positioned = located.join(materialize(shifts), SPLIT).withColumn(name, F.expr("read_at.serial + _shift"))
+    return positioned.drop(*SPLIT, "_shift", "read_at")

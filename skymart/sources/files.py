@@ -52,3 +52,15 @@ class Folder:
         """Give a finished file or subfolder its final name, which must be free."""
         if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} could not be created; has another writer taken the name?")
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in the footer of one Parquet file. No Spark job runs."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        return [column.getName() for column in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()

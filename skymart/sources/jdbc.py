@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skymart.operators.checks import project_columns
 from skymart.schemas import DEFAULT_YEARS, Table
 from skymart.session import SPARK_FAILURES
-from skymart.sources.scratch import scratch_path
+from skymart.sources.scratch import materialize, scratch_path
 from skymart.sources.tables import Tables, report_frame, union_years
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.skymart.jdbc.url"
 DEFAULT_BATCH_SIZE = 50_000
 
+_KEY_CHARACTERS = 255
+
 
 @dataclass(frozen=True)
 class Database:
@@ -81,28 +83,38 @@ def scan_jdbc(spark: SparkSession, database: Database, table: str, split_by: str
 
 
 def sink_jdbc(
-    rows: DataFrame, database: Database, table: str, key: str, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    key: str | Sequence[str],
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    attempts: int = 3,
 ) -> None:
-    """Insert the rows whose integer ``key`` the table does not hold yet, creating the table if it is absent.
+    """Insert the rows whose ``key`` the table does not hold yet, creating the table if it is absent.
 
-    Every task commits on its own, so one that is lost just after its commit would insert its rows twice when it
-    is retried. A unique index on the key makes the database refuse that, and the next attempt sends only what is
-    still missing. A table that already exists must bring such an index itself.
+    The key is one or more integer or text columns. Every task commits on its own, so one that is lost just after
+    its commit would insert its rows twice when it is retried. A unique index on the key makes the database refuse
+    that, and the next attempt sends only what is still missing. A table that already exists must bring such an
+    index itself.
     """
-    spark = rows.sparkSession
+    spark, keys = rows.sparkSession, [key] if isinstance(key, str) else list(key)
+    texts = [name for name, kind in rows.select(*keys).dtypes if kind == "string"]
     properties = {**database.properties, "batchsize": str(batch_size)}
     try:
         database.read(spark, table)
     except SPARK_FAILURES:
-        rows.limit(0).write.jdbc(database.url, table, "errorifexists", properties)
-        index = f"{table.rpartition('.')[2]}_{key}"
-        database.execute(spark, f"create unique index {index} on {table} ({database.quote(spark, key)})")
+        # Databases cannot index the unbounded text type that Spark would choose.
+        bounded = ", ".join(f"{name} varchar({_KEY_CHARACTERS})" for name in texts)
+        creation = {**properties, "createTableColumnTypes": bounded} if texts else properties
+        rows.limit(0).write.jdbc(database.url, table, "errorifexists", creation)
+        columns = ", ".join(database.quote(spark, name) for name in keys)
+        database.execute(spark, f"create unique index {table.rpartition('.')[2]}_key on {table} ({columns})")
 
     for attempt in range(1, attempts + 1):
-        stored = scan_jdbc(spark, database, table, key).select(key)
-        missing = rows if stored.isEmpty() else rows.join(stored, key, "left_anti")
+        stored = scan_jdbc(spark, database, table, None if keys[0] in texts else keys[0]).select(*keys)
+        missing = rows if stored.isEmpty() else rows.join(stored, keys, "left_anti")
         # Each connection gets its own ascending range of keys, so they do not compete for the same index pages.
-        ranges = missing.repartitionByRange(database.connections, key).sortWithinPartitions(key)
+        ranges = missing.repartitionByRange(database.connections, *keys).sortWithinPartitions(*keys)
         try:
             ranges.write.jdbc(database.url, table, "append", properties)
             return
@@ -133,10 +145,14 @@ class YearlyDatabases(Tables):
         return self.scan_years(table, self.years)
 
     def scan_years(self, table: Table, years: Iterable[int]) -> DataFrame:
-        yearly = {year: self._extract(table, year) for year in years}
+        yearly = {year: self._read(table, year) for year in years}
         return table.shape(union_years(yearly)) if yearly else report_frame(self.spark, [], table.schema)
 
-    def _extract(self, table: Table, year: int) -> DataFrame:
+    def extract(self, table: Table, year: int) -> DataFrame:
+        """The database is live, so the delivery is read once and kept in the shared folder."""
+        return materialize(self.scan_years(table, [year]))
+
+    def _read(self, table: Table, year: int) -> DataFrame:
         database = replace(self.database, url=self.database.url.replace("{year}", str(year)))
         name = self.table_names[table.name].replace("{year}", str(year))
         rows = scan_jdbc(self.spark, database, name, "flight_id" if "flight_id" in table.columns else None)

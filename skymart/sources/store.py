@@ -23,9 +23,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.operators.checks import MissingColumns
 from skymart.schemas import Table
 from skymart.sources.files import Folder
-from skymart.sources.tables import Tables
+from skymart.sources.tables import Tables, require_stored_columns
 
 LEDGER = "_ledger"
 
@@ -77,6 +78,13 @@ class Store(Tables):
         own = reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"])).selectExpr(*table.columns)
         return own if linked is None else own.unionByName(linked)
 
+    def require_columns(self, table: Table, year: int) -> None:
+        written = self.tables.get(table.name, table).columns
+        if missing := [column for column in table.columns if column not in written]:
+            raise MissingColumns({table.name: missing})
+        if link := self._state["tables"][table.name]["link"]:
+            require_stored_columns(self.spark, link["path"], table, year)
+
     def partitions(self, table: Table) -> list[int]:
         """The values of the table's integer partition column that have been written."""
         folders = self._state["tables"][table.name]["folders"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -13,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skymart.operators.checks import MissingColumns, require_columns
 from skymart.schemas import Table
-from skymart.sources.files import Folder
+from skymart.sources.files import Folder, parquet_columns
+
+# The name of a file that Spark wrote. Its UUID is the same for all files of one write.
+_SPARK_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
 class Tables(ABC):
@@ -32,6 +38,15 @@ class Tables(ABC):
         """The rows of some deliveries. Where the table is divided by year, the others are never opened."""
         return self.scan(table).where(F.col("source_year").isin(list(years)))
 
+    def extract(self, table: Table, year: int) -> DataFrame:
+        """One delivery for a load: with all its columns, and the same rows however often they are read."""
+        self.require_columns(table, year)
+        return self.scan_years(table, [year])
+
+    def require_columns(self, table: Table, year: int) -> None:
+        """Raise ``MissingColumns`` unless a delivery is stored with all of the table's columns."""
+        require_columns({table.name: (self.scan_years(table, [year]), table.columns)})
+
     def source_years(self, table: Table) -> list[int]:
         """The deliveries that a table has rows of, in ascending order."""
         return sorted(row.source_year for row in self.scan(table).select("source_year").distinct().collect())
@@ -42,6 +57,24 @@ class Tables(ABC):
             self.scan(table).createOrReplaceTempView(table.name)
 
 
+def require_stored_columns(spark: SparkSession, path: str, table: Table, year: int) -> None:
+    """Raise ``MissingColumns`` if Parquet files with rows of ``year`` lack columns, which would be read as nulls.
+
+    Of the files that Spark wrote to a folder in one go, a single footer is read.
+    """
+    reader, writes = spark.read.schema(table.schema), defaultdict(list)
+    for file in reader.parquet(path).inputFiles():
+        writes[_SPARK_FILE.sub(r"\1", file)].append(file)
+    for files in writes.values():
+        in_path = dict(re.findall(r"/(\w+)=([^/]*)", files[0]))
+        if in_path.get("source_year", str(year)) != str(year):
+            continue
+        present = {column.lower() for column in (*in_path, *parquet_columns(spark, files[0]))}
+        missing = [column for column in table.columns if column not in present]
+        if missing and not reader.parquet(*files).where(f"coalesce(source_year = {year}, true)").isEmpty():
+            raise MissingColumns({table.name: missing})
+
+
 class ParquetFolder(Tables):
     """A folder holding one ``<table>.parquet`` file or directory per table."""
 
@@ -55,6 +88,9 @@ class ParquetFolder(Tables):
     def scan(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path_of(table))
 
+    def require_columns(self, table: Table, year: int) -> None:
+        require_stored_columns(self.spark, self.path_of(table), table, year)
+
     def has(self, table: Table) -> bool:
         return Folder(self.spark, self.path_of(table)).exists()
 

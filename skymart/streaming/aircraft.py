@@ -11,6 +11,7 @@ from skymart.operators.legs import TIMING, timed_departures
 from skymart.operators.timelines import merge_periods
 from skymart.schemas import STAGED_FLIGHTS, Table
 from skymart.sources.catalog import Source, Target, open_tables, open_target
+from skymart.sources.scratch import materialize, materialize_with
 from skymart.sources.store import Change
 from skymart.streaming.jobs import StreamJob, upsert
 from skymart.streaming.replay import replay
@@ -18,7 +19,8 @@ from skymart.streaming.replay import replay
 AIRCRAFT_STATUS = Table(
     "aircraft_status",
     "tail_number string, last_date date, last_time string, airline string, last_airport string, "
-    "last_arrival_delay int, flights bigint",
+    "last_arrival_delay int, flights bigint, bucket int",
+    "bucket",
 )
 DUTY_PERIODS = Table(
     "duty_periods",
@@ -26,9 +28,15 @@ DUTY_PERIODS = Table(
     "end_month",
 )
 
+_STATUS_BUCKETS = "stream/aircraft_status/buckets"
 
-def aircraft_status_job() -> StreamJob:
-    """Keep each aircraft's latest flight by departure time, so that a straggler never overwrites newer news."""
+
+def aircraft_status_job(buckets: int = 32) -> StreamJob:
+    """Keep each aircraft's latest flight by departure time, so that a straggler never overwrites newer news.
+
+    The table is divided by a hash of the tail number, and a batch rewrites only the buckets of its aircraft. A
+    store keeps the number of ``buckets`` that it began with.
+    """
     details = ("source_year", "flight_id", "airline", "destination_airport", "arrival_delay")
 
     def transform(flights: DataFrame) -> DataFrame:
@@ -45,7 +53,10 @@ def aircraft_status_job() -> StreamJob:
         )
 
     def write(change: Change, statuses: DataFrame) -> None:
-        upsert(change, AIRCRAFT_STATUS, statuses, ["tail_number"])
+        in_use = change.store.marks.get(_STATUS_BUCKETS, buckets)
+        change.mark(_STATUS_BUCKETS, in_use)
+        bucketed = statuses.withColumn("bucket", F.pmod(F.hash("tail_number"), F.lit(in_use)))
+        upsert(change, AIRCRAFT_STATUS, bucketed, ["tail_number"])
 
     source = STAGED_FLIGHTS.only(*TIMING, "tail_number", *details)
     return StreamJob("aircraft_status", source, [AIRCRAFT_STATUS], write, transform, "update")
@@ -54,24 +65,21 @@ def aircraft_status_job() -> StreamJob:
 def stream_aircraft_status(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Stream staging, and return where each aircraft last flew to, when, and how late."""
     store, _ = replay(aircraft_status_job(), open_tables(spark, source), open_target(spark, target))
-    return store.scan(AIRCRAFT_STATUS)
+    return store.scan(AIRCRAFT_STATUS).drop("bucket")
 
 
 def duty_periods_job(rest_seconds: int = 6 * HOUR) -> StreamJob:
     """Group each aircraft's flights into periods that end with a rest of more than ``rest_seconds``.
 
     Spark's session windows need a watermark, which would drop the late flight that bridges two periods. The stored
-    periods serve as the state instead. They are divided by the month in which they end, so a batch rewrites only
-    the months from its earliest flight on.
+    periods serve as the state instead. They are divided by the month in which they end, and a batch reopens only
+    those of its own aircraft near its flights. A month is rewritten only if one of its periods changes.
     """
 
     def transform(flights: DataFrame) -> DataFrame:
         return timed_departures(flights.where("tail_number is not null")).select("tail_number", "moment", "distance")
 
     def write(change: Change, flights: DataFrame) -> None:
-        since = flights.agg(month_key(date_of(F.min("moment") - rest_seconds))).first()[0]
-        if since is None:
-            return
         # Flights within one rest-long slot always share a period, so the calendar bounds an aircraft's rows.
         slots = flights.groupBy("tail_number", F.floor(F.col("moment") / rest_seconds).alias("slot")).agg(
             F.min("moment").alias("first_moment"),
@@ -79,18 +87,36 @@ def duty_periods_job(rest_seconds: int = 6 * HOUR) -> StreamJob:
             F.count("*").alias("flights"),
             F.sum("distance").alias("total_distance"),
         )
-        reopened = change.store.scan(DUTY_PERIODS).where(F.col("end_month") >= since)
-        pieces = reopened.drop("end_month").unionByName(slots.drop("slot"))
-        periods = merge_periods(pieces, ["tail_number"], ["flights", "total_distance"], rest_seconds)
-        periods = periods.withColumn("end_month", month_key(date_of(F.col("last_moment"))))
-        months = [month for month in change.store.partitions(DUTY_PERIODS) if month >= since]
-        change.clear_partitions(DUTY_PERIODS, months)
-        change.append(DUTY_PERIODS, periods.hint("rebalance", "end_month"))
+        _merge_into_periods(change, slots.drop("slot"), rest_seconds)
 
     source = STAGED_FLIGHTS.only(*TIMING, "tail_number", "distance")
     return StreamJob("duty_periods", source, [DUTY_PERIODS], write, transform)
 
 
+def _merge_into_periods(change: Change, arrived: DataFrame, rest_seconds: int) -> None:
+    reach = {"since": F.min("first_moment") - rest_seconds, "until": F.max("last_moment") + rest_seconds}
+    arrived, batch = materialize_with(arrived, month=month_key(date_of(reach["since"])), until=reach["until"])
+    if batch["until"] is None:
+        return
+    stored = change.store.scan(DUTY_PERIODS)
+    near_batch = stored.where(f"end_month >= {batch['month']} and first_moment <= {batch['until']}")
+    aircraft = arrived.groupBy("tail_number").agg(*(moment.alias(name) for name, moment in reach.items()))
+    reopened = near_batch.join(aircraft, "tail_number").where("last_moment >= since and first_moment <= until")
+    reopened = materialize(DUTY_PERIODS.shape(reopened))
+
+    pieces = reopened.drop("end_month").unionByName(arrived)
+    merged = merge_periods(pieces, ["tail_number"], ["flights", "total_distance"], rest_seconds)
+    merged = materialize(merged.withColumn("end_month", month_key(date_of(F.col("last_moment")))))
+    same_period = ["tail_number", "first_moment", "flights"]
+    outdated = reopened.join(merged, same_period, "left_anti")
+    outdated, changed = materialize_with(outdated, months=F.collect_set("end_month"))
+
+    neighbours = stored.where(F.col("end_month").isin(changed["months"])).join(outdated, same_period, "left_anti")
+    rows = merged.join(reopened, same_period, "left_anti").unionByName(neighbours)
+    change.clear_partitions(DUTY_PERIODS, changed["months"])
+    change.append(DUTY_PERIODS, rows.hint("rebalance", "end_month"))
+
+
 def stream_aircraft_duty_periods(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Stream staging, and return every working period with its start, span, flights and miles."""
     store, _ = replay(duty_periods_job(), open_tables(spark, source), open_target(spark, target))

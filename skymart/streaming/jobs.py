@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ class StreamJob:
         """The store's mark that holds the id of the last batch written."""
         return f"stream/{self.name}"
 
+    def _checkpoint(self, store: Store) -> str:
+        """The job's checkpoint folder. One whose batches the store does not hold, as after a reset, is left behind."""
+        mark, usual = f"{self.progress_mark}/checkpoint", f"_checkpoints/{self.name}"
+        folder, resuming = store.marks.get(mark, usual), self.progress_mark in store.marks
+        if resuming and not store.folder.exists(folder):
+            raise RuntimeError(f"{store.root}/{folder} is gone, so new batches could not be told from old ones")
+        if not resuming and store.folder.exists(folder):
+            folder = f"{usual}-{uuid4().hex}"
+            with store.change() as change:
+                change.mark(mark, folder)
+        return folder
+
     def start(
         self,
         store: Store,
@@ -56,9 +69,7 @@ class StreamJob:
         The checkpoint lives in the store, so starting again on the same store resumes. A batch's id is published
         with its rows; if Spark offers that batch again after a crash, it is recognized and not written twice.
         """
-        spark, checkpoint = store.spark, f"_checkpoints/{self.name}"
-        if self.progress_mark in store.marks and not store.folder.exists(checkpoint):
-            raise RuntimeError(f"{store.root}/{checkpoint} is gone, so new batches could not be told from old ones")
+        spark, checkpoint = store.spark, self._checkpoint(store)
         store.create(*self.outputs)
 
         def write_once(batch: DataFrame, batch_id: int) -> None:

@@ -10,11 +10,9 @@ from skymart.operators.checks import stack_labelled
 from skymart.operators.feeds import accepted_flights, check_flights, feed_lookups, rejected_flights
 from skymart.operators.grouping import summarize
 from skymart.operators.star import Star
-from skymart.plans.warehouse.dimensions import load_dimensions
+from skymart.plans.warehouse.dimensions import LOOKUP_OF, load_dimensions
 from skymart.plans.warehouse.facts import append_or_quarantine
 from skymart.schemas import (
-    DIM_AIRLINE,
-    DIM_AIRPORT,
     DIM_DATE,
     DIMENSIONS,
     FEED_FLIGHTS,
@@ -70,15 +68,23 @@ def fact_load_job() -> StreamJob:
     return StreamJob("fact_load", STAGED_FLIGHTS, [*WAREHOUSE, SKIPPED_FLIGHTS], write)
 
 
+def seed_dimensions(spark: SparkSession, source: Tables, target: Target) -> Store:
+    """The warehouse for ``fact_load_job``: with the dimensions of ``source``, and the members that it has staged."""
+    warehouse = working_copy(spark, source, DIMENSIONS, target)
+    for dimension in DIMENSIONS:
+        if source.has(dimension) and warehouse.scan(dimension).isEmpty():
+            warehouse.append(dimension, source.scan(dimension))
+    load_dimensions(source, warehouse, [dimension for dimension, lookup in LOOKUP_OF.items() if source.has(lookup)])
+    return warehouse
+
+
 def stream_fact_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Stream staging into an empty fact table, and return its totals by date and origin.
 
     ``date_members`` counts the date dimension's rows for the date: 1 unless a batch added a date twice or never.
     """
     tables = open_tables(spark, source)
-    warehouse = working_copy(spark, tables, DIMENSIONS, target)
-    load_dimensions(tables, warehouse, [DIM_AIRLINE, DIM_AIRPORT])
-    warehouse, _ = replay(fact_load_job(), tables, warehouse)
+    warehouse, _ = replay(fact_load_job(), tables, seed_dimensions(spark, tables, target))
 
     totals = Star.open(spark, warehouse).summarize(
         ["date_key", "origin_code"],
@@ -93,17 +99,19 @@ def stream_fact_load(spark: SparkSession, source: Source, target: Target = None)
 def drop_resent_job() -> StreamJob:
     """Pass each flight on once, however much later a source sends it again under a new id.
 
-    Without a tail number and a time, equal rows may well be different flights, so those all pass.
+    Without a tail number and a time, equal rows may well be different flights, so those pass without being
+    remembered.
 
     ``dropDuplicates`` would send every copy of a flight to one task. An aggregation combines them before the
     shuffle, and a flight is new exactly when the first and the last batch that held it are the same.
     """
 
     def transform(flights: DataFrame) -> DataFrame:
-        own_identity = F.expr("if(tail_number is null or departure_time is null, flight_id, null) as own_identity")
+        identified = F.expr("tail_number is not null and departure_time is not null")
         content = [column for column in flights.columns if column != "flight_id"]
-        copies = flights.withColumn("batch_time", F.current_timestamp()).groupBy(*content, own_identity)
-        return copies.agg(F.min("flight_id").alias("flight_id"), varies("batch_time").alias("seen")).where("not seen")
+        copies = flights.where(identified).withColumn("batch_time", F.current_timestamp()).groupBy(*content)
+        new = copies.agg(F.min("flight_id").alias("flight_id"), varies("batch_time").alias("seen")).where("not seen")
+        return new.drop("seen").unionByName(flights.where(~identified))
 
     def write(change: Change, passed: DataFrame) -> None:
         change.append(STAGED_FLIGHTS, passed)

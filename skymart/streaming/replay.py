@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skymart.sources.files import Folder
 from skymart.sources.scratch import scratch_path
@@ -12,36 +11,27 @@ from skymart.sources.store import Store
 from skymart.sources.tables import Tables
 from skymart.streaming.jobs import StreamJob
 
-_ROWS_WORTH_A_TASK = 25_000
-
 
 def replay(job: StreamJob, source: Tables, store: Store, batches: int = 3) -> tuple[Store, DataFrame]:
-    """Deliver all rows of the job's source table in about ``batches`` parts, and return the store and those rows.
+    """Deliver all rows of the job's source table in ``batches`` folders, and return the store and those rows.
 
-    After the first part the job is stopped, and it is resumed with nothing but what it left on disk.
+    After the first folder the job is stopped, and it is resumed with nothing but what it left on disk.
     """
     if job.progress_mark in store.marks:
         raise ValueError(f"{job.name} has already run on {store.root}; a replay would count its rows again")
     spark = store.spark
     post = Folder(spark, scratch_path(spark, "replay"))
-    _write_parts(job.source.shape(source.scan(job.source)), f"{post.path}/outbox", batches)
-    files = post.names("outbox")
-    files_per_batch = max(1, ceil(len(files) / batches))
-    first = max(1, len(files) - (batches - 1) * files_per_batch)
+    dealt = job.source.shape(source.scan(job.source)).withColumn("batch", F.monotonically_increasing_id() % batches)
+    dealt.write.parquet(f"{post.path}/outbox", partitionBy="batch")
+    folders = post.names("outbox")
+    files_per_batch = len(post.names("outbox/batch=0")) or 1
     state_partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
 
     inbox = f"{post.path}/inbox"
     post.make("inbox")
-    for arrivals in (files[:first], files[first:]):
+    for arrivals in (folders[:1], folders[1:]):
         for name in arrivals:
             post.publish(f"outbox/{name}", f"inbox/{name}")
         store = Store(spark, store.root)
         job.start(store, inbox, files_per_batch, state_partitions=state_partitions).awaitTermination()
-    return store, spark.read.schema(job.source.schema).parquet(inbox)
-
-
-def _write_parts(rows: DataFrame, path: str, batches: int) -> None:
-    """Write at least one file per batch, and one per batch and core if there are enough rows."""
-    batch_rows = ceil(rows.count() / batches)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
-    rows.write.option("maxRecordsPerFile", ceil(batch_rows / tasks)).parquet(path)
+    return store, spark.read.schema(job.source.schema).parquet(inbox, recursiveFileLookup=True)

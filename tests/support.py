@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -11,8 +12,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from skymart import schemas
 from skymart.schemas import Table
@@ -145,3 +148,22 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """A list that gathers the plan nodes, as ``explain`` formats them, of all that the block writes or collects."""
+    nodes = []
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+            nodes.extend(explain(rows._jdf.queryExecution(), "formatted").split("\n\n"))
+            return action(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(noting(DataFrameWriter)))
+        patch.setattr(ClassicDataFrame, "collect", noting(ClassicDataFrame.collect))
+        yield nodes

@@ -5,6 +5,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from skymart.queries import all_queries
 from tests.support import assert_matches_sql, physical_plan, statement_of
@@ -13,6 +15,20 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    return rows
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plans_of_writes_are_checked_too():
+    """What a job returns is often only a read of what it wrote. The work is in the writes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(lambda rows: DataFrameWriter(scalable(rows))))
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time, because one small query leaves most cores idle."""
@@ -20,9 +36,7 @@ def comparisons(request, spark):
 
     def compare(name: str) -> None:
         result = STATED[name](spark, folder)
-        plan = physical_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-        assert_matches_sql(result, folder, statement_of(STATED[name]))
+        assert_matches_sql(scalable(result), folder, statement_of(STATED[name]))
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     names = [params["name"] for params in selected if params["comparisons"] == request.param]

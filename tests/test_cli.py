@@ -47,7 +47,9 @@ def test_publishing_reports_and_facts(spark, run, tmp_path):
     warehouse = small_star(tmp_path / "warehouse", [fact()] * 3)
     assert run("publish-reports", "--source", warehouse, "--target", tmp_path / "reports")[0] == 0
     assert rows_of(stored(spark, tmp_path / "reports", "route_total_distance")) == [("Port 1", "Port 2", 300)]
-    assert "3|" in run("publish-facts", "--source", warehouse, "--jdbc-url", default_database(spark).url)[1]
+    database = default_database(spark)
+    assert "3|" in run("publish-facts", "--source", warehouse, "--jdbc-url", database.url)[1]
+    assert rows_of(database.read(spark, "dim_airport"), "iata_code") == [("P01",), ("P02",)]
 
 
 def test_an_unreachable_database_fails_the_load(spark, run, tmp_path):
@@ -71,3 +73,17 @@ def test_every_query_is_listed_with_its_purpose(run):
     lines = run("list")[1].splitlines()
     assert "route_avg_delay: Average arrival delay of each busy route, worst first." in lines
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_followed_fact_load_takes_its_dimensions_from_the_source(spark, run, tmp_path):
+    source, inbox = small_star(tmp_path / "source", [fact()]), tmp_path / "inbox"
+    write_table(inbox / "1.parquet", cli.STREAM_JOBS["fact_load"](None).source, numbered([staged(airline="A1")] * 5))
+    assert run("follow", "fact_load", "--inbox", inbox, "--source", source, "--target", tmp_path / "out")[0] == 0
+    assert [stored(spark, tmp_path / "out", name).count() for name in ("fact_flight", "skipped_flights")] == [5, 0]
+
+
+def test_staging_shows_bad_times_and_can_be_published(spark, run, tmp_path):
+    feeds = delivery(tmp_path, [staged(departure_time="930")])
+    assert "invalid_times 1, time_samples ['930']" in run(*stage_command(feeds, tmp_path / "staging"))[1]
+    _, printed = run("publish-staging", "--source", tmp_path / "staging", "--jdbc-url", default_database(spark).url)
+    assert "staged_airlines: 1 rows\nstaged_airports: 2 rows\nstaged_flights: 1 rows" in printed

@@ -13,7 +13,7 @@ from skymart.plans.warehouse.publish import database_publish_facts
 from skymart.schemas import FACT_FLIGHT, FLIGHT
 from skymart.sources.catalog import scan_table
 from skymart.sources.jdbc import Database, YearlyDatabases, default_database, scan_jdbc, sink_jdbc
-from tests.support import fact, rows_of, small_star, stored
+from tests.support import executed_plans, fact, rows_of, small_star, stored
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,22 @@ def test_the_warehouse_loads_straight_from_yearly_databases(spark, yearly, tmp_p
     assert rows_of(stored(spark, tmp_path, "fact_flight")) == [
         (1, 20220105, 1, 1, 1, 9, -3, None, True, "08:15:30.000", "fog", 2022)
     ]
+
+
+def test_a_load_reads_each_table_of_a_live_database_once(spark, yearly, tmp_path):
+    with executed_plans() as nodes:
+        run_etl(spark, yearly, str(tmp_path), [2022])
+    for name in yearly.table_names.values():
+        assert sum(f") Scan JDBCRelation({name})" in node for node in nodes) == 1
+
+
+def test_old_rows_under_ids_that_were_given_out_again_fail_the_verification(spark, database, tmp_path):
+    database_publish_facts(spark, small_star(tmp_path / "old", [fact(departure_delay=5)]), database, "reused")
+    with pytest.raises(RuntimeError, match="other values"):
+        database_publish_facts(spark, small_star(tmp_path / "new", [fact(departure_delay=6)]), database, "reused")
+
+
+def test_a_key_may_be_text(spark, database):
+    for size in (2, 3):
+        sink_jdbc(spark.range(size).selectExpr("concat('P', id) as code"), database, "coded", "code")
+    assert rows_of(scan_jdbc(spark, database, "coded")) == [("P0",), ("P1",), ("P2",)]

@@ -11,20 +11,21 @@ from pathlib import Path
 import pytest
 
 from skymart.operators.checks import MissingColumns
+from skymart.plans.staging import loader
 from skymart.plans.staging.extracts import extract_row_limit
 from skymart.plans.staging.loader import Delivery, FlightCounts, stage_feeds
 from skymart.plans.staging.lookups import stage_lookup_feeds
 from skymart.plans.staging.raw_files import parse_flight_csv
 from skymart.plans.staging.screening import feed_row_window, flight_type_rejects
-from skymart.plans.steps.storage import some_staged_flights
+from skymart.plans.steps.storage import some_staged_flights, united_years
 from skymart.plans.warehouse.deliveries import Reconciliation, load_deliveries
 from skymart.schemas import FACT_FLIGHT, FLIGHT, REJECTED_FLIGHTS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS
 from skymart.session import SPARK_FAILURES
-from skymart.sources.csv import scan_csv, scan_lines, with_file_positions
+from skymart.sources.csv import MalformedCsv, scan_csv, scan_lines, with_file_positions
 from skymart.sources.scratch import materialize
 from skymart.sources.store import Store
 from skymart.sources.tables import Frames
-from tests.support import numbered, rows_of, run_sql, staged, stored, write_tables
+from tests.support import executed_plans, numbered, rows_of, run_sql, staged, stored, write_tables
 
 AIRLINES = [{"iata_code": "AA", "airline": "Ace Air"}]
 AIRPORTS = [{"iata_code": code, "airport": f'Port "{code}", East', "state": "NA"} for code in ("P01", "P02")]
@@ -57,7 +58,7 @@ def test_every_row_is_staged_or_quarantined_with_its_reason(spark, tmp_path):
     feeds = delivery(tmp_path, flights, columns=["remarks.extra", *reversed(FLIGHT.columns)])
     result = stage_feeds(spark, feeds, str(tmp_path / "staging"))
 
-    assert result.counts == FlightCounts(rows_read=4, rows_staged=2, rows_rejected=2, invalid_times=1)
+    assert result.counts == FlightCounts(4, rows_staged=2, rows_rejected=2, invalid_times=1, time_samples=["24:00:00"])
     assert rows_of(result.flights, "flight_id", "arrival_delay", "cancelled", "departure_time") == [
         (1, -12, True, "08:00:00"),
         (2, None, None, None),
@@ -202,3 +203,73 @@ def test_a_trial_extract_holds_different_unchanged_rows(spark, awkward_tables, t
 def test_a_first_look_gives_that_many_source_rows(spark, awkward_tables):
     some = set(rows_of(some_staged_flights(spark, awkward_tables, limit=7)))
     assert len(some) == 7 and some <= set(rows_of(run_sql(awkward_tables, "from staged_flights")))
+
+
+def with_lines_changed(feeds: Delivery, changes: dict[int, tuple[str, str]]) -> Delivery:
+    """Damage the flight file by replacing text in some of its data rows."""
+    lines = Path(feeds.flights).read_text().splitlines()
+    for row, (old, new) in changes.items():
+        lines[row + 1] = lines[row + 1].replace(old, new)
+    Path(feeds.flights).write_text("\n".join(lines))
+    return feeds
+
+
+@pytest.fixture
+def splitting(spark):
+    """A session that reads even a small file in many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_line_with_a_surplus_cell_is_quarantined_rather_than_shifted(spark, tmp_path, multiline):
+    feeds = with_lines_changed(delivery(tmp_path, [staged(distance=1204), staged()]), {0: ("1204", "1,204")})
+    result = stage_feeds(spark, replace(feeds, multiline=multiline), str(tmp_path / "staging"))
+    assert result.counts == FlightCounts(rows_read=2, rows_staged=1, rows_rejected=1)
+    assert rows_of(stored(spark, tmp_path / "staging", "rejected_flights"), "row_id", "outcome", "reason", "line") == [
+        (0, "malformed_line", "too_many_cells", "2023,1,5,AA,T1,P01,P02,1,204,,,08:00:00,,")
+    ]
+
+
+@pytest.mark.parametrize("rows, complaint", [([10], "not closed"), ([10, 700], "stray quote")])
+def test_stray_quotes_cost_their_own_rows_or_refuse_a_multiline_file(splitting, tmp_path, rows, complaint):
+    feeds = with_lines_changed(delivery(tmp_path, [staged()] * 1000), dict.fromkeys(rows, ("T1", '"T1')))
+    assert stage_feeds(splitting, feeds, None).counts == FlightCounts(1000, 1000 - len(rows), len(rows))
+    with pytest.raises(MalformedCsv, match=f"Line 12 .*{complaint}"):
+        stage_feeds(splitting, replace(feeds, multiline=True), str(tmp_path / "staging"))
+    assert not (tmp_path / "staging").exists()
+
+
+def test_quoted_line_breaks_survive_being_split_between_tasks(splitting, tmp_path):
+    reasons = ['a "b"\n\nc,', None, "d\r\ne\rf", "\n"] * 150
+    feeds = replace(delivery(tmp_path, [staged(cancellation_reason=reason) for reason in reasons]), multiline=True)
+    flights = stage_feeds(splitting, feeds, None).flights
+    assert rows_of(flights, "flight_id", "cancellation_reason") == list(enumerate(reasons, 1))
+
+
+def test_a_repeated_header_name_means_its_first_use(spark, tmp_path):
+    feeds = delivery(tmp_path, [{**staged(), "AIRLINE": "Ace Air"}], columns=[*FLIGHT.columns, "AIRLINE"])
+    assert rows_of(stage_feeds(spark, feeds, None).flights, "airline") == [("AA",)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_large_file_is_numbered_by_many_tasks_without_moving_rows(splitting, tmp_path, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(loader, "MAX_BROADCAST_CODES", 0)
+        splitting.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    flights = [staged(distance=n, airline="AA" if n % 7 else "ZZ", departure_time=n // 2) for n in range(1000)]
+    with executed_plans() as nodes:
+        result = stage_feeds(splitting, delivery(tmp_path, flights), None)
+    assert rows_of(result.flights, "flight_id", "distance") == list(enumerate((n for n in range(1000) if n % 7), 1))
+    assert (result.counts.invalid_times, result.counts.time_samples) == (857, list("0123456789"))
+    shuffles = [node for node in nodes if ") Exchange\n" in node]
+    assert any("tail_number" in shuffle for shuffle in shuffles) != broadcast
+    if broadcast:
+        assert len(result.flights.inputFiles()) > 5
+
+
+def test_united_years_are_all_that_staging_has(spark, tmp_path):
+    source = write_tables(tmp_path, staged_flights=numbered(staged(source_year=year) for year in (2021, 2023, 2024)))
+    assert rows_of(united_years(spark, source), "source_year") == [(2021,), (2023,), (2024,)]

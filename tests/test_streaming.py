@@ -8,8 +8,9 @@ from itertools import count
 import pytest
 
 from skymart.plans.warehouse.dimensions import load_dimensions
-from skymart.plans.warehouse.etl import create_warehouse
+from skymart.plans.warehouse.etl import create_warehouse, reset_warehouse
 from skymart.plans.warehouse.facts import replay_quarantine
+from skymart.schemas import FACT_FLIGHT, STAGED_FLIGHTS
 from skymart.sources.catalog import open_tables
 from skymart.sources.store import Store
 from skymart.streaming import aircraft, loads, reports
@@ -99,7 +100,7 @@ def test_a_straggler_does_not_move_an_aircraft_back(deliver):
     job = aircraft.aircraft_status_job()
     deliver(job, staged(day=6, destination_airport="NEW"))
     status = deliver(job, staged(destination_airport="OLD", arrival_delay=5)).scan(aircraft.AIRCRAFT_STATUS)
-    assert rows_of(status) == [("T1", date(2023, 1, 6), "08:00:00", "AA", "NEW", None, 2)]
+    assert rows_of(status.drop("bucket")) == [("T1", date(2023, 1, 6), "08:00:00", "AA", "NEW", None, 2)]
 
 
 def test_a_late_flight_bridges_two_periods_across_the_end_of_a_month(deliver):
@@ -125,3 +126,37 @@ def test_a_replay_takes_several_batches_restores_the_session_and_cannot_be_repea
     assert spark.conf.getAll == settings
     with pytest.raises(ValueError, match="already run"):
         reports.stream_airline_monthly_report(spark, awkward_tables, str(tmp_path))
+
+
+def test_a_reset_leaves_nothing_to_recover_and_lets_streams_start_afresh(spark, deliver, tmp_path):
+    add_lookups(spark, tmp_path / "early", create_warehouse(spark, str(tmp_path / "store")), "AA")
+    deliver(loads.fact_load_job(), staged(), staged(airline="BB"), staged(airline="BB", day=6))
+    deliver(reports.hourly_departures_job())
+    warehouse = deliver(loads.drop_resent_job())
+
+    reset_warehouse(warehouse)
+    assert {name for name, table in warehouse.tables.items() if warehouse.scan(table).count()} == {"staged_flights"}
+    assert warehouse.marks == {"last_flight_id": 0, "stream/drop_resent": 0}
+    add_lookups(spark, tmp_path / "late", warehouse, "BB")
+    assert replay_quarantine(warehouse) == 0
+
+    assert rows_of(deliver(loads.fact_load_job()).scan(FACT_FLIGHT), "flight_id") == [(1,), (2,)]
+    assert deliver(loads.fact_load_job(), staged(airline="BB")).scan(FACT_FLIGHT).count() == 3
+    assert deliver(loads.drop_resent_job()).scan(STAGED_FLIGHTS).count() == 3
+
+
+def test_one_flight_rewrites_one_bucket_of_the_fleet(deliver):
+    job, table = aircraft.aircraft_status_job(), aircraft.AIRCRAFT_STATUS
+    before = set(deliver(job, *(staged(tail_number=f"T{n}") for n in range(100))).scan(table).inputFiles())
+    after = deliver(aircraft.aircraft_status_job(buckets=5), staged(day=6)).scan(table)
+    assert len(before) > 20 and len(before - set(after.inputFiles())) == 1 and after.count() == 100
+
+
+def test_a_late_flight_rewrites_only_the_month_whose_period_it_changes(deliver):
+    job, table = aircraft.duty_periods_job(), aircraft.DUTY_PERIODS
+    flights = [staged(month=month, tail_number=tail) for month in range(1, 7) for tail in ("T1", "T2")]
+    before = set(deliver(job, *flights).scan(table).inputFiles())
+    assert before < set(deliver(job, staged(tail_number="NEW")).scan(table).inputFiles())
+    after = deliver(job, staged(month=2, departure_time="09:00:00"), staged(month=5, day=20)).scan(table)
+    assert ["end_month=202302" in file for file in before - set(after.inputFiles())] == [True]
+    assert sorted(rows_of(after, "flights")) == [(1,)] * 13 + [(2,)]

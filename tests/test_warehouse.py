@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from skymart.plans.steps.staged import projected_facts
 from skymart.plans.warehouse.audits import reconcile_staging_with_warehouse, repeated_fact_batches
 from skymart.plans.warehouse.dimensions import airport_history, load_dim_airport, upsert_dim_airport
-from skymart.plans.warehouse.etl import run_etl
-from skymart.plans.warehouse.layout import layout_fact_table
+from skymart.plans.warehouse.etl import LoadFailed, run_etl
+from skymart.plans.warehouse.layout import flag_out_of_order, layout_fact_table
+from skymart.plans.warehouse.loads import load_warehouse, rebuild_warehouse, resume_warehouse_load
 from skymart.plans.warehouse.summary import refresh_monthly_summary
-from skymart.schemas import FACT_KEYS, STAGED_FLIGHTS, STAGING
+from skymart.schemas import FACT_KEYS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS, STAGING
 from skymart.sources.catalog import open_tables
 from skymart.sources.tables import Frames
-from tests.support import dying_once, numbered, rows_of, staged, stored, write_tables
+from tests.support import dying_once, executed_plans, numbered, rows_of, staged, stored, write_table, write_tables
 
 
 @pytest.fixture
@@ -160,3 +161,58 @@ def test_laid_out_files_are_sorted_and_share_at_most_a_boundary_date(spark, awkw
         assert all(keys == sorted(keys) and len(keys) <= 100 for keys in files)
         spans = sorted((keys[0][0], keys[-1][0]) for keys in files)
         assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_a_year_whose_files_lack_a_column_fails(spark, tmp_path, target):
+    short = STAGED_FLIGHTS.only(*set(STAGED_FLIGHTS.columns) - {"arrival_delay", "cancelled"})
+    write_table(tmp_path / "staged_flights.parquet" / "a.parquet", STAGED_FLIGHTS, numbered([staged()]))
+    write_table(tmp_path / "staged_flights.parquet" / "b.parquet", short, numbered([staged(source_year=2022)]))
+    for table in (STAGED_AIRLINES, STAGED_AIRPORTS):
+        write_table(tmp_path / f"{table.name}.parquet", table, [])
+    assert [(load.status, load.error) for load in run_etl(spark, str(tmp_path), target, [2022, 2023])] == [
+        ("failed", "staged_flights lacks arrival_delay, cancelled"),
+        ("loaded", None),
+    ]
+
+
+@pytest.mark.parametrize("job", [load_warehouse, rebuild_warehouse, resume_warehouse_load])
+def test_a_job_without_a_status_column_raises_when_a_year_fails(spark, staging, job):
+    # The file's content is made up for the test.
+    Path(staging, "staged_flights.parquet").write_text("not a Parquet file")
+    with pytest.raises(LoadFailed, match="2022"):
+        job(spark, staging)
+
+
+def test_a_code_with_two_names_fails_its_year_but_a_copied_row_does_not(spark, tmp_path, target):
+    airlines = [(2022, "AA", "One"), (2022, "AA", "Two"), (2023, "AA", None), (2023, "AA", None)]
+    source = write_tables(tmp_path, staged_airlines=[dict(zip(STAGED_AIRLINES.columns, row)) for row in airlines])
+    conflicting, copied = run_etl(spark, source, target, [2022, 2023])
+    assert (conflicting.status, copied.status) == ("failed", "loaded") and "code AA" in conflicting.error
+    assert rows_of(stored(spark, target, "dim_airline")) == [(1, "AA", None, 2023)]
+
+
+def test_replacing_spares_a_year_that_staging_lacks_unless_told_otherwise(spark, staging, empty_tables, target):
+    run_etl(spark, staging, target, [2022])
+    (spared,) = run_etl(spark, empty_tables, target, [2022], replace=True)
+    assert (spared.status, spared.total_facts, len(facts_of(spark, target))) == ("missing", 3, 3)
+    (cleared,) = run_etl(spark, empty_tables, target, [2022], replace=True, clear_missing=True)
+    assert (cleared.status, cleared.total_facts, facts_of(spark, target)) == ("loaded", 0, [])
+
+
+def test_a_load_shows_the_first_times_that_it_cannot_keep(spark, tmp_path, target):
+    times = ["08:00:00.5", None, "24:00:00", *map(str, range(20))]
+    source = write_tables(tmp_path, staged_flights=numbered(staged(departure_time=time) for time in times))
+    (load,) = run_etl(spark, source, target, [2023], run_id="night")
+    assert load.invalid_times == 22
+    assert [tuple(sample.values()) for sample in load.time_samples] == list(enumerate(times, 1))[1:11]
+    assert run_etl(spark, source, target, [2023], run_id="night") == [load]
+
+
+def test_a_year_takes_two_whole_scans_and_is_written_in_key_order(spark, sample_tables, target):
+    with executed_plans() as nodes:
+        run_etl(spark, sample_tables, target, [2023])
+    scans = [node for node in nodes if "staged_flights.parquet" in node]
+    assert len([scan for scan in scans if "LessThanOrEqual(flight_id" not in scan]) == 2
+    place = "_metadata.file_path as file", "_metadata.row_index as row_index"
+    written = stored(spark, target, "fact_flight").selectExpr("*", *place)
+    assert written.count() > 0 and flag_out_of_order(written).where("out_of_order").isEmpty()
