@@ -27,6 +27,7 @@ def shared_signatures(docs: DataFrame, sign: Callable[[pa.Array], Signatures]) -
 
     A hash that repeats within a batch is known to be shared there and then. Only its first holder travels under
     it, to tell the other batches, and the rest are salted. So the commonest hash brings a task one row per batch.
+    Each task sorts its documents first, so that one which is run again forms the same batches.
     """
 
     def compute(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -37,8 +38,9 @@ def shared_signatures(docs: DataFrame, sign: Callable[[pa.Array], Signatures]) -
         repeat[order] = np.where(first, ~np.roll(first, -1), 2)
         return signatures.rows, [signatures.hashes, signatures.tags, repeat]
 
+    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     # ``repeat`` is 0 for a hash that is alone in its batch, 1 for the first of several, and 2 for the others.
-    signed = rows_from_texts(docs, compute, "hash bigint, tag int, repeat tinyint", rough_key(), whole_text())
+    signed = rows_from_texts(ordered, compute, "hash bigint, tag int, repeat tinyint", rough_key(), whole_text())
     salted = signed.withColumn("hash", F.expr("if(repeat = 2, xxhash64(hash, key, tag), hash)"))
     counted = salted.withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
     return counted.where("repeat > 0 or holders > 1").select("key", "tag")

@@ -38,13 +38,13 @@ def _counts_add_up_by_word(spec: dict) -> bool:
     return byte_level and not spec["normalizer"] and not spanning
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces that start at such spaces, and where each text's pieces start."""
+def _cut_before_words(texts: pa.Array, not_before: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at such spaces, unless the next byte is in ``not_before``, and where each text's pieces start."""
     data = b"".join(to_numpy(texts.cast(pa.large_binary())))
     raw = np.frombuffer(data, np.uint8)
     borders = np.concatenate([[0], np.cumsum(to_numpy(pc.binary_length(texts)))])
     starts_piece = np.zeros(len(raw) + 1, bool)
-    starts_piece[:-2] = (raw[:-1] == ord(" ")) & (raw[1:] > ord(" ")) & ~np.isin(raw[1:], _SPACE_LEADS)
+    starts_piece[:-2] = (raw[:-1] == ord(" ")) & (raw[1:] > ord(" ")) & ~np.isin(raw[1:], not_before)
     starts_piece[borders] = True
     cuts = np.flatnonzero(starts_piece)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -60,14 +60,17 @@ class TokenCounter:
 
     def __init__(self, spark: SparkSession, path: str):
         content = read_tokenizer_file(path)
-        self._by_word, self._known_words = False, {}
+        self._by_word, self._uncut, self._known_words = False, [*_SPACE_LEADS], {}
         if path.endswith(".model"):
             library, model = sentencepiece, sentencepiece.SentencePieceProcessor(model_proto=content)
         else:
             library, model = tokenizers, tokenizers.Tokenizer.from_buffer(content)
             model.no_truncation()
             model.no_padding()
-            self._by_word = _counts_add_up_by_word(json.loads(model.to_str()))
+            spec = json.loads(model.to_str())
+            self._by_word = _counts_add_up_by_word(spec)
+            # The text ends before an added token, so the space there belongs to the white space before it.
+            self._uncut += [added["content"].encode()[0] for added in spec["added_tokens"]]
         self._model = spark.sparkContext.broadcast(model)
         self.version = sha256(f"{library.__name__} {library.__version__} ".encode() + content).hexdigest()
 
@@ -75,7 +78,7 @@ class TokenCounter:
         """Where counts add up by word, each distinct word is encoded once, and no long text is encoded whole."""
         if not self._by_word:
             return pa.array(self._encode(texts.to_pylist()), pa.int64())
-        pieces, offsets = _cut_before_words(texts)
+        pieces, offsets = _cut_before_words(texts, self._uncut)
         coded = pieces.dictionary_encode()
         words = Ragged(to_numpy(coded.indices), offsets)
         return pa.array(words.total(self._count_words(to_numpy(coded.dictionary))[words.values]))

@@ -14,7 +14,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], id_column: str = "doc_id") -> DataFrame:
+def documents(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_id") -> DataFrame:
     schema = pa.schema([(id_column, pa.int64()), ("text", pa.string())])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(3)

@@ -16,7 +16,7 @@ from tests.llm.support import documents, prose
 from tests.support import dying_once
 
 FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
-PIECES = [" ", "\n", "\r\n", "\xa0", "\x1c", "a", "ab", "tion", "'", "'s", "'ll", "l", "é", "語", "😀", "́", "7", "½", "!", "=", "_"]
+PIECES = [" ", "\n", "\r\n", "\xa0", "\x1c", "\u0301", *"a ab tion ' 's 'll l é 語 😀 7 ½ ! = _".split()]
 TEXTS = st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 9, 40])), max_size=10).map(
     lambda runs: "".join(piece * times for piece, times in runs)
 ) | st.text(max_size=60)

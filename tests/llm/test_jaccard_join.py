@@ -22,8 +22,8 @@ def _corpus() -> list[tuple]:
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 200, 8)]
     texts += [" ".join(chain[:size]) for size in range(1, 70)]
     texts += [f"{prose(seed, 5 + seed)} {boilerplate}" for seed in range(25)]
-    texts += ["One  TWO", "one\ttwo\n", "two one", "É", "é", "a\xa0b", "a b", "", " \n", None, None, "x " * 500, "x x x"]
-    texts += [prose("book", 30_000), edited(prose("book", 30_000), 1, 40)]
+    texts += ["One  TWO", "one\ttwo\n", "two one", "É", "é", "a\xa0b", "a b", "", " \n", None, None]
+    texts += ["x " * 500, "x x x", prose("book", 30_000), edited(prose("book", 30_000), 1, 40)]
     Random(0).shuffle(texts)
     rows = list(enumerate(texts, -5))
     return rows + rows[:4] + [(7, prose("same id", 30)), (None, family), (None, "nameless"), (None, "nameless")]

@@ -18,7 +18,8 @@ def _corpus() -> list[tuple]:
 
     def line() -> str:
         chosen = random.choice(pool)
-        return random.choice([chosen, chosen, f" \t{chosen}\r", chosen.title(), f"\xa0{chosen}", prose(random.random(), 9)])
+        spellings = [chosen, chosen, f" \t{chosen}\r", chosen.title(), f"\xa0{chosen}"]
+        return random.choice([*spellings, prose(random.random(), 9)])
 
     rows = [(doc_id, "\n".join(line() for _ in range(random.randint(1, 12)))) for doc_id in range(-3, 80)]
     rows += [(100, None), (101, ""), (102, "\n"), (103, "\n".join([pool[0]] * 30_000)), (104, f"{pool[0]}\n{pool[0]}")]

@@ -61,13 +61,14 @@ def rewritten(spark):
     ]
     docs = dying_once(documents(spark, enumerate(texts)))
     rows = by_id(replace_pii(docs, "test secret"))
-    return texts, rows, [[row["text"][e["start"] : e["stop"]] for e in row["entities"]] for _, row in sorted(rows.items())]
+    surrogates = [[row["text"][at["start"] : at["stop"]] for at in row["entities"]] for _, row in sorted(rows.items())]
+    return texts, rows, surrogates
 
 
 def test_mentions_of_one_entity_share_a_surrogate_in_all_documents(rewritten):
     _, rows, surrogates = rewritten
     given, family, other, shouted, again, phone = surrogates[0]
-    assert rows[0]["text"] == f"{given} {family} met Mr. {other}. {family.upper()} said that {given}'s number is {phone}."
+    assert rows[0]["text"] == f"{given} {family} met Mr. {other}. {shouted} said that {given}'s number is {phone}."
     assert surrogates[1][:3] == [given, family, ".".join(re.findall(r"\d+", phone))] and surrogates[1][4] == other
     assert len(set(surrogates[1])) == 6 and (shouted, again) == (family.upper(), given)
     assert len(surrogates[3]) == 2 and len(set(surrogates[3])) == 1

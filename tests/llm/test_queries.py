@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 from hashlib import sha256
 
 import duckdb
@@ -10,14 +9,13 @@ from tokenizers import Tokenizer
 
 from skymart.llm import queries
 from skymart.llm.tokenizer_files import tokenizer_path
-from tests.llm.support import by_id
 from tests.llm.test_bpe import library
 from tests.support import rows_of, statement_of
 
 
 @pytest.fixture(scope="module")
-def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables(data_folder) -> str:
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +43,8 @@ def test_token_counts(spark, tables, texts):
 
 
 def test_token_round_trips(spark, tables, texts):
-    ids = {doc_id: np.array(library(queries.ENCODING_RANKS).encode_ordinary(text), "<u4") for doc_id, text in texts.items()}
+    encode = library(queries.ENCODING_RANKS).encode_ordinary
+    ids = {doc_id: np.array(encode(text), "<u4") for doc_id, text in texts.items()}
     expected = [(n, len(ids[n]), sha256(ids[n]).hexdigest(), sha256(texts[n].encode()).hexdigest()) for n in texts]
     assert rows_of(queries.token_round_trips(spark, tables)) == expected
 
@@ -53,7 +52,7 @@ def test_token_round_trips(spark, tables, texts):
 def test_exactly_the_documents_with_benchmark_passages_are_flagged(spark, tables, texts):
     items = rows_of(queries.read_table(spark, tables, "benchmark"), "item_id", "text")
     verbatim = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items if item in text}
-    flagged = {(n, item) for n, row in by_id(queries.benchmark_leaks(spark, tables)).items() for item in row["item_ids"]}
+    flagged = set(rows_of(queries.benchmark_leaks(spark, tables).selectExpr("doc_id", "explode(item_ids)")))
     assert verbatim and verbatim <= flagged
     for doc_id, item_id in flagged:
         words = [word.strip(".,").lower() for word in dict(items)[item_id].split()]

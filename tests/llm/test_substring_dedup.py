@@ -39,7 +39,8 @@ def _brute_force(rows: list[tuple]) -> list[tuple[set[int], set[int]]]:
             if stop - start >= 50:
                 paragraphs.append(((row, range(start, stop)), shingle_set(line, 5)))
             start = stop
-    links = [(a, b) for (a, one), (b, other) in combinations(paragraphs, 2) if 5 * len(one & other) >= 4 * len(one | other)]
+    pairs = combinations(paragraphs, 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)]
     clusters = closure((span for span, _ in paragraphs), links).values()
 
     found = [(set(), set()) for _ in rows]
@@ -73,7 +74,7 @@ def test_removals_are_those_of_comparing_everything(cleaned):
 
 def test_a_gap_keeps_the_stronger_break(cleaned):
     texts = {row["doc_id"]: row["text"] for row in cleaned}
-    assert (texts[1], texts[2], texts[3]) == ("heading\n\nother end", "tail ", f"{prose(1, 1)} {prose(-1, 80)}")
+    assert (texts[1], texts[2], texts[4]) == ("heading\n\nother end", "tail ", f"{prose(2, 2)} {prose(-2, 80)}")
 
 
 def test_the_bands_reach_their_recall_and_leave_unlike_sets_apart():

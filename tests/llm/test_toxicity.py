@@ -31,8 +31,9 @@ def model(spark):
 
 
 def test_learned_words_are_recognised_in_new_texts_and_in_disguise(spark, model):
-    texts = [_text(1000, True), f"{_text(1001, False)} GR0BN4K!! z.i.n.t.w.u.c.k flooooorg", _text(1002, False), "", None]
-    docs = documents(spark, enumerate(texts)).withColumns(dict.fromkeys(["features", "prediction", "doc", "score"], F.lit("x")))
+    disguised = f"{_text(1001, False)} GR0BN4K!! z.i.n.t.w.u.c.k flooooorg"
+    docs = documents(spark, enumerate([_text(1000, True), disguised, _text(1002, False), "", None]))
+    docs = docs.withColumns(dict.fromkeys(["features", "prediction", "doc", "score"], F.lit("x")))
     scored = model.score(docs)
     rows = by_id(scored)
     assert [rows[n]["score"] >= 0.5 for n in range(5)] == [True, True, False, False, False]
