@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes per byte of text, so Spark's batches are worked off in slices of this size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
