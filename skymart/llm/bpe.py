@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import Ragged, per_text, struct_of
 from skymart.llm.documents import annotate, digest, whole_text, with_results
+from skymart.llm.intermediates import materialize, materialize_with
 from skymart.llm.tokenizer_files import read_tokenizer_file
-from skymart.sources.scratch import materialize, materialize_with
 
 Part = TypeVar("Part")
 

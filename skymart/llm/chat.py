@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skymart.llm.batches import Ragged, per_text, struct_of
 from skymart.llm.bpe import ByteBpe
 from skymart.llm.documents import lookup_table, whole_text, with_results
+from skymart.llm.intermediates import materialize
 from skymart.operators.numbering import id_blocks, running_total
-from skymart.sources.scratch import materialize
 
 # The ChatML marks that open and close a message.
 START, END = "<|im_start|>", "<|im_end|>"

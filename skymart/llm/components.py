@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.sources.scratch import materialize, materialize_with
+from skymart.llm.intermediates import materialize, materialize_with
 
 EDGES_PER_TASK = 250_000
 

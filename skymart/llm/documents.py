@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.sources.scratch import materialize_with
+from skymart.llm.intermediates import materialize_with
 
 MAX_BROADCAST_BYTES = 32 << 20
 LARGEST_ID = 2**63 - 1

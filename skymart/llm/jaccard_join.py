@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import Ragged, per_text, struct_of, to_numpy
 from skymart.llm.documents import annotate, lookup_table, rough_key, row_key, whole_text
+from skymart.llm.intermediates import materialize, materialize_with
 from skymart.llm.screening import Signatures, shared_signatures
 from skymart.llm.token_groups import SETS_PER_GROUP, cluster_sets, set_digests
 from skymart.llm.words import as_sets, hashed_words, mix, shingles
-from skymart.sources.scratch import materialize, materialize_with
 
 
 def exact_threshold(threshold: float) -> Fraction:

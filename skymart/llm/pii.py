@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import per_text, rows_from_texts, to_numpy
 from skymart.llm.documents import annotate, lookup_table, row_key, spare_name, whole_text, with_results
+from skymart.llm.intermediates import materialize, materialize_with
 from skymart.llm.pii_entities import PATTERN_HINT, PERSON_HINT, Mention, find_mentions, invent, render
-from skymart.sources.scratch import materialize, materialize_with
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])
 _OUTCOME = pa.struct([("text", pa.string()), ("entities", pa.list_(_SPAN))])

@@ -30,12 +30,12 @@ from skymart.llm.documents import (
     whole_text,
     with_results,
 )
+from skymart.llm.intermediates import materialize
 from skymart.llm.jaccard_join import exact_threshold
 from skymart.llm.minhash import Banding
 from skymart.llm.screening import Signatures, shared_signatures
 from skymart.llm.token_groups import cluster_sets, set_digests
 from skymart.llm.words import as_sets, hashed_words, run_hashes, shingles
-from skymart.sources.scratch import materialize
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _END_OF_TEXT = 2**31 - 1

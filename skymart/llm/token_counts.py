@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import Ragged, per_text, to_numpy
 from skymart.llm.documents import annotate, digest, lookup_table, whole_text
+from skymart.llm.intermediates import materialize
 from skymart.llm.tokenizer_files import read_tokenizer_file
 from skymart.sources.files import Folder
-from skymart.sources.scratch import materialize
 
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 4096

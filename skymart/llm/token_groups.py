@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from skymart.llm.batches import Ragged
 from skymart.llm.components import components, lowest_reachable
 from skymart.llm.documents import lookup_table
+from skymart.llm.intermediates import materialize
 from skymart.llm.screening import Signatures
-from skymart.sources.scratch import materialize
 
 SETS_PER_GROUP = 128
 TOKENS_PER_GROUP = 1 << 18

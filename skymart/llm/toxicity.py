@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import per_text, rows_from_texts
 from skymart.llm.documents import lookup_table, whole_text
+from skymart.llm.intermediates import materialize, materialize_with
 from skymart.llm.toxicity_features import MIN_LIFT, Lexicon, features, term_counts
-from skymart.sources.scratch import materialize, materialize_with
 
 MAX_TRAINING_ROWS = 20_000
 MAX_LEXICON_TERMS = 100_000
