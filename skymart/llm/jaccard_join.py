@@ -20,7 +20,8 @@ from skymart.llm.batches import Ragged, per_text, struct_of, to_numpy
 from skymart.llm.documents import annotate, lookup_table, rough_key, row_key, whole_text
 from skymart.llm.intermediates import materialize, materialize_with
 from skymart.llm.screening import Signatures, shared_signatures
-from skymart.llm.token_groups import SETS_PER_GROUP, cluster_sets, set_digests
+from skymart.llm.set_clusters import cluster_sets
+from skymart.llm.token_groups import SETS_PER_GROUP, set_digests
 from skymart.llm.words import as_sets, hashed_words, mix, shingles
 
 
@@ -69,7 +70,9 @@ def part_signatures(sets: Ragged, threshold: Fraction) -> Signatures:
     return Signatures(rows, mix(laid_out.values), needs)
 
 
-def _cluster(docs: DataFrame, width: int, threshold: float, sets_per_group: int) -> tuple[DataFrame, DataFrame]:
+def _cluster(
+    docs: DataFrame, width: int, threshold: float, sets_per_group: int = SETS_PER_GROUP, count_links: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Every row's ``member`` key and ``n_shingles``, and the clusters of the rows that have a link."""
     docs, similarity = docs.select("doc_id", "text"), exact_threshold(threshold)
     sign = partial(part_signatures, threshold=similarity)
@@ -85,11 +88,15 @@ def _cluster(docs: DataFrame, width: int, threshold: float, sets_per_group: int)
     kind = "n_shingles bigint, digest binary, tokens array<bigint>"
     profiled = per_text(profile, kind, whole_text(), F.col("hopeful")).alias("profile")
     rows = materialize(marked.select(row_key().alias("member"), profiled).select("member", "profile.*"))
-    return rows, cluster_sets(rows.where("size(tokens) > 0"), sign, similarity, sets_per_group).where("n_links > 0")
+    return rows, cluster_sets(rows.where("size(tokens) > 0"), sign, similarity, sets_per_group, count_links)
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sets_per_group: int = SETS_PER_GROUP
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    sets_per_group: int = SETS_PER_GROUP,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, and no other columns.
 
@@ -98,13 +105,16 @@ def jaccard_join(
     their similarity is at least ``threshold``; repeated rows link with each other. ``component_id`` is the smallest
     id that a row reaches by links, its own included, and is null only if all of those are. An empty table gives no
     rows. ``sets_per_group`` changes the cost only.
+
+    Counting visits every link between different texts, and a family of near copies has the square of its size.
+    Without ``count_links``, ``n_links`` is left out, and the same components cost about as much as their members.
     """
-    rows, linked = _cluster(docs, shingle_words, threshold, sets_per_group)
+    rows, linked = _cluster(docs, shingle_words, threshold, sets_per_group, count_links)
     return rows.join(linked.distinct(), "member", "left").selectExpr(
         "member.id as doc_id",
         "n_shingles",
         "coalesce(first, member).id as component_id",
-        "coalesce(n_links, 0) as n_links",
+        *(["coalesce(n_links, 0) as n_links"] if count_links else []),
     )
 
 
@@ -113,7 +123,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     A tie between different texts goes by their hash. Of rows with the same id and text, any one stays.
     """
-    _, linked = _cluster(docs, shingle_words, threshold, SETS_PER_GROUP)
+    _, linked = _cluster(docs, shingle_words, threshold)
     fates = linked.groupBy(F.col("member").alias("key"), F.expr("member = first as stays")).count()
     fates, seen = materialize_with(fates.where("not stays or count > 1"), repeated=F.count_if("stays"))
 

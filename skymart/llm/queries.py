@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.9 on three-word shingles."""
-    return jaccard_join(read_table(spark, source, "documents"), shingle_words=3, threshold=0.9)
+    return jaccard_join(read_table(spark, source, "documents"), shingle_words=3, threshold=0.9, count_links=False)
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 _STRIPPED_LINE = r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"
 _LINES = "string_split(coalesce(text, ''), chr(10))"
 
-NEAR_DUPLICATE_COMPONENTS = f"""
+NEAR_DUPLICATE_LINK_COUNTS = f"""
 with recursive
 split as (select doc_id, {_WORDS.format(_LOWER.format("text"))} as words from documents),
 words as (select doc_id, len(words) as n, unnest(words) as word, generate_subscripts(words, 1) as place from split),
@@ -29,6 +29,8 @@ left join sizes using (doc_id)
 left join (select one as doc_id, count(*) as n_links from links group by all) using (doc_id)
 """
 
+NEAR_DUPLICATE_COMPONENTS = f"select doc_id, n_shingles, component_id from ({NEAR_DUPLICATE_LINK_COUNTS})"
+
 COMMON_LINE_REMOVALS = f"""
 with lines as (select doc_id, unnest({_LINES}) as line, generate_subscripts({_LINES}, 1) as place from documents),
 keyed as (select *, {_LOWER.format(_STRIPPED_LINE)} as line_key from lines),

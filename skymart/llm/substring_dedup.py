@@ -34,7 +34,8 @@ from skymart.llm.intermediates import materialize
 from skymart.llm.jaccard_join import exact_threshold
 from skymart.llm.minhash import Banding
 from skymart.llm.screening import Signatures, shared_signatures
-from skymart.llm.token_groups import cluster_sets, set_digests
+from skymart.llm.set_clusters import cluster_sets
+from skymart.llm.token_groups import set_digests
 from skymart.llm.words import as_sets, hashed_words, run_hashes, shingles
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")

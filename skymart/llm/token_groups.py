@@ -2,30 +2,29 @@
 
 Similar sets are put in groups of bounded size, and each group stores the union of its members' tokens. What a set
 shares with that union bounds what it shares with any member, so a group is opened only for the sets that pass the
-bound. Two groups meet only if they have a rare signature in common, and a meeting leaves one row per linked set,
-never one per pair.
+bound. A meeting of two groups leaves one row per linked set, never one per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.batches import Ragged
-from skymart.llm.components import components, lowest_reachable
+from skymart.llm.components import lowest_reachable
 from skymart.llm.documents import lookup_table
 from skymart.llm.intermediates import materialize
-from skymart.llm.screening import Signatures
 
 SETS_PER_GROUP = 128
 TOKENS_PER_GROUP = 1 << 18
+MEETINGS_PER_LANE = 32
 
 # How many of a group's tokens are unpacked at a time.
 _TOKENS_AT_ONCE = 1 << 14
@@ -56,25 +55,6 @@ def set_digests(sets: Ragged) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets], pa.binary())
 
 
-def _probes(sets: DataFrame, sign: Callable[[Ragged], Signatures]) -> DataFrame:
-    """For each set that may have a partner: its rarest shared signatures, and the lowest set holding any of them.
-
-    A partner shares ``needed`` signatures, so it is still met when the ``needed - 1`` commonest are left out.
-    """
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, hashes, needed = sign(Ragged.from_arrow(batch["tokens"]))
-            yield pa.record_batch({"set_id": batch["set_id"].take(rows), "hash": hashes, "needed": needed})
-
-    signed = materialize(sets.select("set_id", "tokens").mapInArrow(apply, "set_id bigint, hash bigint, needed bigint"))
-    counts = signed.groupBy("hash").agg(F.count("*").alias("holders"), F.min("set_id").alias("leader"))
-    shared = signed.join(materialize(counts.where("holders > 1")), "hash").repartition("set_id")
-    commonest_first = Window.partitionBy("set_id", "needed").orderBy(F.desc("holders"), "hash")
-    rare = shared.withColumn("place", F.row_number().over(commonest_first)).where("place >= needed")
-    return rare.groupBy("set_id").agg(F.min("leader").alias("leader"), F.collect_list("hash").alias("probes"))
-
-
 def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -90,7 +70,7 @@ def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=[*Group._fields, "probes"])
 
 
-def _matrix(sets: DataFrame, probes: DataFrame, sets_per_group: int) -> DataFrame:
+def build_matrix(sets: DataFrame, probes: DataFrame, sets_per_group: int) -> DataFrame:
     """Group the sets by leader, dealing a leader with too many sets or tokens over as many groups as it takes."""
     sized = probes.join(sets.select("set_id", "size"), "set_id")
     load = F.greatest(F.count("*") / sets_per_group, F.sum("size") / TOKENS_PER_GROUP)
@@ -100,19 +80,22 @@ def _matrix(sets: DataFrame, probes: DataFrame, sets_per_group: int) -> DataFram
     gathered = groups.agg(F.expr("collect_list(struct(set_id, copies, tokens, probes)) as members")).select("members")
     arrays = ", ".join(f"`{name}` array<bigint>" for name in Group._fields[:-1])
     built = gathered.mapInArrow(_matrix_rows, f"{arrays}, holders binary, probes array<bigint>")
-    return built.withColumn("group_id", F.array_min("set_ids"))
-
-
-def _meetings(matrix: DataFrame) -> DataFrame:
-    """Each group beside itself, and once beside every other group that has a probe in common with it."""
-    index = matrix.selectExpr("explode(probes) as probe", "group_id")
-    pairs = index.toDF("probe", "query_id").join(index.toDF("probe", "target_id"), "probe")
-    others = pairs.where("query_id > target_id").select("query_id", "target_id").distinct()
-    meetings = materialize(others.union(matrix.where("size(set_ids) > 1").select("group_id", "group_id")))
-    stored = matrix.select("group_id", F.struct(*Group._fields))
-    return meetings.join(stored.toDF("query_id", "query"), "query_id").join(
-        stored.toDF("target_id", "target"), "target_id"
-    )
+    return materialize(built.withColumn("group_id", F.array_min("set_ids")))
+
+
+def _side_by_side(meetings: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The ``query`` and ``target`` group of each meeting. A group in demand is copied to several lanes."""
+    visits = meetings.selectExpr("explode(array(query_id, target_id)) as group_id").groupBy("group_id")
+    busy = lookup_table(visits.agg(F.ceil(F.count("*") / MEETINGS_PER_LANE).alias("lanes")).where("lanes > 1"))
+    every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
+    stored = matrix.join(busy, "group_id", "left").select("group_id", every_lane, F.struct(*Group._fields))
+    sides, lane = ("query", "target"), F.expr("pmod(xxhash64(query_id, target_id), coalesce(lanes, 1))")
+    for side in sides:
+        meetings = meetings.join(busy.toDF(f"{side}_id", "lanes"), f"{side}_id", "left")
+        meetings = meetings.withColumn(f"{side}_lane", lane).drop("lanes")
+    for side in sides:
+        meetings = meetings.join(stored.toDF(f"{side}_id", f"{side}_lane", side), [f"{side}_id", f"{side}_lane"])
+    return meetings.select(*sides)
 
 
 def qualifying(queries: Group, target: Group, overlap_bound: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -141,8 +124,12 @@ def _links(queries: Group, target: Group, threshold: Fraction) -> tuple[np.ndarr
     return chosen[left], right
 
 
-def _summarize_links(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per meeting and linked set: the lowest set that it reaches there, and the rows that its partners stand for."""
+def compare_groups(matrix: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hold each distinct meeting of the groups ``query_id`` and ``target_id``, whichever is named first.
+
+    Gives, per meeting and linked ``set_id``, the lowest set that it reaches there as ``root``, and how many rows its
+    ``partners`` stand for.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,31 +143,6 @@ def _summarize_links(meetings: DataFrame, threshold: Fraction) -> DataFrame:
                 found.append(np.stack([set_ids, roots, partners.astype(np.int64)]))
             yield pa.record_batch(list(np.hstack(found)), names=["set_id", "root", "partners"])
 
-    return meetings.select("query", "target").mapInArrow(apply, "set_id bigint, root bigint, partners bigint")
-
-
-def cluster_sets(
-    members: DataFrame, sign: Callable[[Ragged], Signatures], threshold: Fraction, sets_per_group: int = SETS_PER_GROUP
-) -> DataFrame:
-    """Link sets whose Jaccard similarity reaches ``threshold``, and follow the links into clusters.
-
-    ``members`` is a stored table of an orderable ``member``, its non-empty sorted ``tokens`` and their ``digest``.
-    ``sign`` gives the signatures by which sets meet, each tagged with how many of them a partner is sure to share.
-    Equal sets are compared once, however many members have them. Each row gives one with its ``member``, ``n_links``,
-    the number of other rows that it links to, and the ``first`` and ``last`` member of its cluster.
-    """
-    extremes = F.min("member").alias("first"), F.max("member").alias("last")
-    sets = members.groupBy("digest").agg(F.count("*").alias("copies"), F.first("tokens").alias("tokens"), *extremes)
-    sets = materialize(sets.withColumns({"size": F.size("tokens"), "set_id": F.monotonically_increasing_id()}))
-
-    matrix = materialize(_matrix(sets, materialize(_probes(sets, sign)), sets_per_group))
-    links = materialize(_summarize_links(_meetings(matrix), threshold))
-    labels = components(links.selectExpr("set_id as src", "root as dst")).withColumnRenamed("node", "set_id")
-    degrees = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-
-    labelled = sets.join(labels, "set_id", "left").join(degrees, "set_id", "left")
-    cluster, n_links = "coalesce(component, set_id) as cluster", "coalesce(partners, 0) + copies - 1 as n_links"
-    labelled = materialize(labelled.selectExpr("digest", "first", "last", cluster, n_links))
-    clusters = lookup_table(labelled.groupBy("cluster").agg(F.min("first").alias("first"), F.max("last").alias("last")))
-    placed = members.join(labelled.drop("first", "last"), "digest").join(clusters, "cluster")
-    return placed.select("member", "n_links", "first", "last")
+    ends = "greatest(query_id, target_id) as query_id", "least(query_id, target_id) as target_id"
+    groups = _side_by_side(materialize(meetings.selectExpr(*ends).distinct()), matrix)
+    return materialize(groups.mapInArrow(apply, "set_id bigint, root bigint, partners bigint"))

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from skymart.llm import set_clusters, token_groups
 from skymart.llm.batches import Ragged
 from skymart.llm.components import components
 from skymart.llm.jaccard_join import drop_near_duplicates, jaccard_join, part_signatures, partitions
@@ -45,6 +46,30 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, percent, sets
     assert Counter(rows_of(result)) == Counter(_brute_force(rows, width, percent)[0])
 
 
+@pytest.mark.parametrize("width, percent, sets_per_group", [(3, 90, 2), (5, 80, 4)])
+def test_leaving_out_links_within_a_component_loses_no_connection(spark, monkeypatch, width, percent, sets_per_group):
+    monkeypatch.setattr(set_clusters, "GROUPS_PER_PROBE", 1)
+    monkeypatch.setattr(token_groups, "MEETINGS_PER_LANE", 3)
+    rows = _corpus()
+    result = jaccard_join(documents(spark, rows), width, percent / 100, sets_per_group, count_links=False)
+    assert Counter(rows_of(result)) == Counter(row[:3] for row in _brute_force(rows, width, percent)[0])
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    meetings_held = []
+
+    def counting(matrix, meetings, threshold):
+        meetings_held.append(meetings.distinct().count())
+        return token_groups.compare_groups(matrix, meetings, threshold)
+
+    monkeypatch.setattr(set_clusters, "compare_groups", counting)
+    original, size, sets_per_group = prose("original", 200), 2000, 8
+    rows = [(n, edited(original, n, 1)) for n in range(size)] + [(size, edited(original, size, 5))]
+    result = jaccard_join(documents(spark, rows), 3, 0.9, sets_per_group, count_links=False)
+    assert Counter(rows_of(result, "component_id")) == {(0,): size, (size,): 1}
+    assert sum(meetings_held) < 10 * size / sets_per_group
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = _corpus()
     expected, groups = _brute_force(rows, 5, 80)

@@ -5,9 +5,12 @@ from hashlib import sha256
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from skymart.llm import queries
+from skymart.llm.jaccard_join import jaccard_join
+from skymart.llm.sql import NEAR_DUPLICATE_LINK_COUNTS
 from skymart.llm.tokenizer_files import tokenizer_path
 from tests.llm.test_bpe import library
 from tests.support import rows_of, statement_of
@@ -23,16 +26,25 @@ def texts(spark, tables) -> dict[int, str]:
     return dict(rows_of(queries.read_table(spark, tables, "documents"), "doc_id", "text"))
 
 
+def _assert_agrees(result: DataFrame, statement: str, tables: str) -> None:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tables}/documents.parquet").create_view("documents")
+        expected = connection.sql(statement).to_arrow_table()
+    actual = result.toArrow()
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert rows_of(actual) == rows_of(expected)
+
+
 @pytest.mark.parametrize(
     "query", [queries.near_duplicate_components, queries.common_line_removals, queries.repetition_verdicts]
 )
 def test_queries_agree_with_their_sql(spark, sample_tables, query):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")
-        expected = connection.sql(statement_of(query)).to_arrow_table()
-    actual = query(spark, sample_tables).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
-    assert rows_of(actual) == rows_of(expected)
+    _assert_agrees(query(spark, sample_tables), statement_of(query), sample_tables)
+
+
+def test_link_counts_agree_with_their_sql(spark, sample_tables):
+    joined = jaccard_join(queries.read_table(spark, sample_tables, "documents"), shingle_words=3, threshold=0.9)
+    _assert_agrees(joined, NEAR_DUPLICATE_LINK_COUNTS, sample_tables)
 
 
 def test_token_counts(spark, tables, texts):
