@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -105,25 +106,35 @@ def rotate_perspectives(
     return examples.withColumns({"text": text, "loss_spans": _loss_spans(F.col("messages"))})
 
 
+def _pieces(text: str, spans: list[dict]) -> Iterator[tuple[str, bool]]:
+    """The text cut at its marks and at the borders of its spans, and whether each piece lies in a span."""
+    borders = [0, *(span[end] for span in spans for end in ("start", "stop")), len(text)]
+    for number, (start, stop) in enumerate(pairwise(borders)):
+        for piece in filter(None, _MARKS.split(text[start:stop])):
+            yield piece, number % 2 == 1
+
+
 def with_token_masks(examples: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Add ``input_ids`` and, for each, whether it is in the ``loss_mask``, to the rows of ``rotate_perspectives``.
 
     The two marks take the first ids after the vocabulary. No token reaches across the border of a span.
     """
-    marks = {START: [bpe.size], END: [bpe.size + 1]}
-
-    def tokenize(text: str, spans: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        ids, mask = [], []
-        borders = [0, *(span[end] for span in spans for end in ("start", "stop")), len(text)]
-        for number, (start, stop) in enumerate(pairwise(borders)):
-            for piece in _MARKS.split(text[start:stop]):
-                ids += marks.get(piece) or bpe.encode(piece)
-            mask += [number % 2 == 1] * (len(ids) - len(mask))
-        return np.array(ids, np.int32), np.array(mask, bool)
 
     def compute(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        ids, masks = zip(*map(tokenize, texts.to_pylist(), spans.to_pylist()))
-        return struct_of(input_ids=Ragged.of(ids, np.int32).to_arrow(), loss_mask=Ragged.of(masks, bool).to_arrow())
+        # The views of a conversation are neighbours and share their turns, so most pieces are encoded only once.
+        known = {START: np.array([bpe.size], np.int32), END: np.array([bpe.size + 1], np.int32)}
+        encodings, trained, ends = [], [], [0]
+        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+            for piece, in_span in _pieces(text, own):
+                if piece not in known:
+                    known[piece] = np.array(bpe.encode(piece), np.int32)
+                encodings.append(known[piece])
+                trained.append(in_span)
+            ends.append(len(encodings))
+        pieces = Ragged.of(encodings, np.int32)
+        mask, offsets = np.array(trained, bool).repeat(pieces.sizes()), pieces.offsets[ends]
+        input_ids, loss_mask = (Ragged(values, offsets).to_arrow() for values in (pieces.values, mask))
+        return struct_of(input_ids=input_ids, loss_mask=loss_mask)
 
     tokens = per_text(compute, "input_ids array<int>, loss_mask array<boolean>", F.col("text"), F.col("loss_spans"))
     return with_results(examples, tokens, lambda found: {"input_ids": found.input_ids, "loss_mask": found.loss_mask})
