@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from skymart.functions.cells import null_if_missing
 from skymart.functions.text import names_where
-from skymart.operators.conform import CLOCK_TIME, FLAG, WHOLE_NUMBER, all_fit, convert_cells, misfits, text_up_to
+from skymart.operators.conform import (
+    CLOCK_TIME,
+    FLAG,
+    WHOLE_NUMBER,
+    CellTypes,
+    all_fit,
+    convert_cells,
+    misfits,
+    text_up_to,
+)
 from skymart.operators.grouping import lookup_table
 from skymart.schemas import FEED_AIRLINES, FEED_AIRPORTS
 from skymart.sources.tables import Tables
@@ -52,19 +61,25 @@ def fk_semi_filter(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     return kept.select(*flights.columns)
 
 
-def check_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add to raw feed rows the columns with ``unknown_codes``, and an ``outcome``.
-
-    The outcome is ``unknown_code``, else ``bad_value``, else ``staged``. A bad time never rejects a flight.
-    """
+def with_unknown_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``unknown_codes``: the columns whose code is null or not in the flight's own year's lookups, if any."""
     checked, lookups = flights, _lookups(airlines, airports)
     for column, lookup in lookups.items():
         codes = lookup_table(lookup, ["source_year", "iata_code"], F.lit(True))
         checked = checked.join(codes.toDF("source_year", column, f"_known_{column}"), ["source_year", column], "left")
     unknown = names_where({column: F.isnull(f"_known_{column}") for column in lookups})
-    known = F.expr(" and ".join(f"_known_{column} is not null" for column in lookups))
-    outcome = F.when(~known, "unknown_code").when(all_fit(FLIGHT_CELLS), "staged").otherwise("bad_value")
-    return checked.select(*flights.columns, unknown.alias("unknown_codes"), outcome.alias("outcome"))
+    return checked.select(*flights.columns, unknown.alias("unknown_codes"))
+
+
+def check_flights(
+    flights: DataFrame, airlines: DataFrame, airports: DataFrame, cells: CellTypes = FLIGHT_CELLS
+) -> DataFrame:
+    """Add to raw feed rows the columns with ``unknown_codes``, and an ``outcome``.
+
+    The outcome is ``unknown_code``, else ``bad_value``, else ``staged``. A bad time never rejects a flight.
+    """
+    outcome = F.when(F.col("unknown_codes") != "", "unknown_code").when(all_fit(cells), "staged").otherwise("bad_value")
+    return with_unknown_codes(flights, airlines, airports).withColumn("outcome", outcome)
 
 
 def accepted_flights(checked: DataFrame) -> DataFrame:

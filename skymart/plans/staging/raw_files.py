@@ -22,7 +22,9 @@ REQUIRED_HEADERS = [column.upper() for column in FLIGHT.columns]
 def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file, with what its first line says: ``places`` holds each required column's index, or -1."""
     files = lines.groupBy("file_name").agg(
-        F.expr("min(struct(line_no, line)) as header"), F.expr("count_if(line != '') as filled_lines")
+        F.expr("min(struct(line_no, line)) as header"),
+        F.expr("count_if(line != '') as filled_lines"),
+        F.expr("max(line_no) as last_no"),
     )
     header = F.nullif(F.col("header.line"), F.lit(""))
     files = files.withColumn("names", F.coalesce(split_line(header), F.array()))
@@ -35,11 +37,21 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         (F.size("names") - F.size(F.array_intersect(required, "names"))).alias("extra_columns"),
         F.expr("filled_lines - if(header.line = '', 0, 1) as data_lines"),
         F.col("header.line_no").alias("header_no"),
+        "last_no",
         F.size("names").alias("width"),
         F.transform(required, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("places"),
     )
 
 
+def bind_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each non-empty line after a header, with its file's layout, its 13 cells, and the ``fault`` that breaks it."""
+    body = lines.join(layouts, "file_name").where("line_no > header_no and line != ''")
+    body = body.withColumns({"cell_count": count_cells(F.col("line")), "cells": split_line(F.col("line"))})
+    fault = F.expr("case when cell_count is null then 'bad_quoting' when cell_count > width then 'too_many_cells' end")
+    cells = {name: null_if_missing(F.expr(f"get(cells, places[{at}])")) for at, name in enumerate(FLIGHT.columns)}
+    return body.withColumns({**cells, "fault": fault}).drop("cell_count", "cells")
+
+
 def check_csv_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Say for every flight file whether it has the 13 required columns, before anything is loaded."""
     layouts = file_layouts(scan_table(spark, source, FLIGHT_CSV_LINES))
@@ -54,15 +66,10 @@ def parse_flight_csv(spark: SparkSession, source: Source, target: Target = None)
     """
     lines = scan_table(spark, source, FLIGHT_CSV_LINES)
     layouts = materialize(file_layouts(lines))
-    body = lines.join(layouts.where("accepted"), "file_name").where("line_no > header_no and line != ''")
-    body = body.withColumns({"cell_count": count_cells(F.col("line")), "cells": split_line(F.col("line"))})
-    sound = F.expr("coalesce(cell_count <= width, false)")
+    body = bind_lines(lines, layouts.where("accepted"))
 
     refused = layouts.where("not accepted").select("file_name", "missing_columns", "data_lines")
-    fault = "if(cell_count is null, 'bad_quoting', 'too_many_cells') as fault"
-    malformed = body.where(~sound).selectExpr("file_name", "line_no", "line", fault)
+    malformed = body.where("fault is not null").select("file_name", "line_no", "line", "fault")
     store = open_target(spark, target)
     together(spark, lambda: store.save("refused_files", refused), lambda: store.save("malformed_lines", malformed))
-
-    cells = {name: null_if_missing(F.expr(f"get(cells, places[{at}])")) for at, name in enumerate(FLIGHT.columns)}
-    return body.where(sound).withColumns(cells).select("file_name", "line_no", *cells)
+    return body.where("fault is null").select("file_name", "line_no", *FLIGHT.columns)

@@ -63,7 +63,18 @@ STAGING = (STAGED_FLIGHTS, STAGED_AIRLINES, STAGED_AIRPORTS)
 REJECTED_FLIGHTS = Table(
     "rejected_flights", f"{FEED_FLIGHTS.schema}, outcome string, reason string, line string", "source_year"
 )
-UPSTREAM = (FLIGHT_CSV_LINES, FEED_FLIGHTS, FEED_AIRLINES, FEED_AIRPORTS, *STAGING, REJECTED_FLIGHTS)
+# What a load of files with differing headers leaves beside the staged flights.
+DELIVERED_FILES = Table(
+    "delivered_files",
+    "source_year int, file_name string, accepted boolean, missing_columns string, data_lines bigint",
+    "source_year",
+)
+REJECTED_LINES = Table(
+    "rejected_lines", f"source_year int, {FLIGHT_CSV_LINES.schema}, outcome string, reason string", "source_year"
+)
+NULLED_TIMES = Table("nulled_times", "source_year int, invalid_times bigint, samples array<string>", "source_year")
+FILE_REPORTS = (DELIVERED_FILES, REJECTED_LINES, NULLED_TIMES)
+UPSTREAM = (FLIGHT_CSV_LINES, FEED_FLIGHTS, FEED_AIRLINES, FEED_AIRPORTS, *STAGING, REJECTED_FLIGHTS, *FILE_REPORTS)
 
 # ``added_by_year`` is the delivery that brought a member. It is null for members loaded by other means.
 DIM_DATE = Table("dim_date", "date_key bigint, year int, month int, day int, added_by_year int")
@@ -84,3 +95,7 @@ SKIPPED_FLIGHTS = Table(
     f"{STAGED_FLIGHTS.schema}, bad_date boolean, unknown_airline boolean, unknown_origin boolean, unknown_dest boolean",
     "source_year",
 )
+# The differing rows, as JSON, of the codes for which a year was refused.
+CONFLICTING_CODES = Table(
+    "conflicting_codes", "source_year int, lookup string, iata_code string, description string", "source_year"
+)

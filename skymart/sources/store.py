@@ -30,6 +30,9 @@ from skymart.sources.tables import Tables, require_stored_columns
 
 LEDGER = "_ledger"
 
+# What Spark calls the partition of the null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _entry(state: dict, table: Table) -> dict:
     """A table's record in the ledger, added empty if it has none."""
@@ -183,15 +186,15 @@ class Change:
         self.clear(table)
         return self.append(table, rows, rows_per_file)
 
-    def clear_partitions(self, table: Table, values: Iterable[int]) -> None:
+    def clear_partitions(self, table: Table, values: Iterable[int | None]) -> None:
         """Empty some partitions and leave the others as they are."""
         values = list(values)
-        endings = tuple(f"/{table.partition_by}={value}" for value in values)
+        endings = tuple(f"/{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
 
         def leave_out(state: dict) -> None:
             entry = _entry(state, table)
             entry["folders"] = [folder for folder in entry["folders"] if not folder.endswith(endings)]
             if entry["link"]:
-                entry["link"]["without"] = sorted({*entry["link"]["without"], *values})
+                entry["link"]["without"] = sorted({*entry["link"]["without"], *values} - {None})
 
         self.edits.append(leave_out)

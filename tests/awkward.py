@@ -106,8 +106,8 @@ def _csv_lines(dice: _Dice) -> list[dict]:
 
     names = [name.upper() for name in FLIGHT.columns]
     headers = {
-        "plain.csv": names,
-        "shuffled.csv": ["REMARKS", *dice.sample(names, len(names)), "YEAR", ""],
+        "2023/plain.csv": names,
+        "2022/shuffled.csv": ["REMARKS", *dice.sample(names, len(names)), "YEAR", ""],
         "lacking.csv": names[2:],
         "lower.csv": [name.lower() for name in names],
     }
