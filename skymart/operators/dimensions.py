@@ -16,19 +16,26 @@ from skymart.operators.grouping import first_per_key
 from skymart.operators.numbering import next_id
 
 
-class ConflictingCodes(ValueError):
-    """One delivery describes a code in two ways, and there is no telling which is meant."""
-
-
-def count_unambiguous_codes(lookups: Mapping[str, DataFrame]) -> int:
-    """The number of codes in one delivery's lookups, by table name. Raises ``ConflictingCodes``; copies do no harm."""
-    described = {name: rows.selectExpr("iata_code", "to_json(struct(*)) as member") for name, rows in lookups.items()}
-    codes = stack_labelled("lookup", described).groupBy("lookup", "iata_code")
-    codes = codes.agg(F.expr("min(member) != max(member) as conflict"))
-    count, conflict = codes.selectExpr("count(*)", "min(if(conflict, lookup || ' code ' || iata_code, null))").first()
-    if conflict:
-        raise ConflictingCodes(f"{conflict} has several descriptions")
-    return count
+def describe_codes(lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several lookups as ``lookup``, ``source_year``, ``iata_code`` and all else as a ``description``."""
+
+    def described(rows: DataFrame) -> DataFrame:
+        attributes = F.struct(*rows.drop("source_year", "iata_code").columns)
+        return rows.select("source_year", "iata_code", F.to_json(attributes).alias("description"))
+
+    return stack_labelled("lookup", {name: described(rows) for name, rows in lookups.items()})
+
+
+def flag_conflicts(described: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per code of a delivery, with ``conflict`` if it is new and there is no telling which row is meant.
+
+    Copies of a row do no harm, nor do differing rows of a code that is ``stored`` already, since loads ignore them.
+    """
+    held = stack_labelled("lookup", {name: members.select("iata_code") for name, members in stored.items()})
+    codes = described.unionByName(held, allowMissingColumns=True).groupBy("lookup", "iata_code")
+    conflict = "every(description is not null and iata_code is not null) and min(description) != max(description)"
+    flagged = codes.agg(F.count("description").alias("rows"), F.expr(conflict).alias("conflict"))
+    return flagged.where("rows > 0").drop("rows")
 
 
 def build_dim_date(flights: DataFrame) -> DataFrame:

@@ -40,6 +40,28 @@ LOOKUPS = (
 )
 
 
+class UncheckedLookups(Tables):
+    """Staging whose airlines and airports come straight from their feeds, less the rows that have no code."""
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        self._lookups = {lookup.staged: lookup for lookup in LOOKUPS}
+
+    def _origin(self, table: Table) -> Table:
+        return self._lookups[table].feed if table in self._lookups else table
+
+    def has(self, table: Table) -> bool:
+        return self._tables.has(self._origin(table))
+
+    def require_columns(self, table: Table, year: int) -> None:
+        self._tables.require_columns(self._origin(table), year)
+
+    def scan(self, table: Table) -> DataFrame:
+        if table in self._lookups:
+            return self._lookups[table].rows(self._tables).where("iata_code is not null")
+        return self._tables.scan(table)
+
+
 @dataclass(frozen=True)
 class LookupLoad:
     """What became of one feed of one year: ``loaded``, ``failed``, or ``skipped`` because an earlier feed failed."""

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.checks import MissingColumns
-from skymart.operators.dimensions import ConflictingCodes
 from skymart.plans.warehouse.dimensions import load_dimensions
 from skymart.plans.warehouse.facts import LAST_FLIGHT_ID, append_facts
 from skymart.plans.warehouse.intake import Intake
-from skymart.schemas import DEFAULT_YEARS, DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT, UPSTREAM, WAREHOUSE
+from skymart.schemas import CONFLICTING_CODES, DEFAULT_YEARS, DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT, UPSTREAM, WAREHOUSE
 from skymart.session import SPARK_FAILURES, describe_failure, together
 from skymart.sources.catalog import Source, Target, open_tables, open_target
 from skymart.sources.store import Store
@@ -26,7 +25,7 @@ from skymart.sources.tables import Tables, report_frame
 log = logging.getLogger(__name__)
 
 _RUN_MARK = "run/"
-_YEAR_FAILURES = (*SPARK_FAILURES, MissingColumns, ConflictingCodes)
+_YEAR_FAILURES = (*SPARK_FAILURES, MissingColumns)
 
 # The marks of the streams that write staging, which may share a store with the warehouse.
 _UPSTREAM_MARKS = ("stream/stage_flights", "stream/drop_resent")
@@ -37,7 +36,8 @@ class YearLoad:
     """What one source year did to the warehouse. ``status`` is ``loaded``, ``missing`` or ``failed``.
 
     ``total_facts`` and the highest keys describe the written tables after the year. ``invalid_times`` counts the
-    flights read whose time is null or not valid, and ``time_samples`` has the staged id and time of the first ten.
+    flights read whose time is null or not valid, and ``time_samples`` has the staged id, time and zero-based position
+    of the first ten. ``conflicting_codes`` counts the new codes that the year describes in more than one way.
     """
 
     source_year: int
@@ -53,11 +53,12 @@ class YearLoad:
     max_airport_key: int = 0
     invalid_times: int = 0
     time_samples: list[dict] = field(default_factory=list)
+    conflicting_codes: int = 0
     error: str | None = None
 
 
 # The fields of a ``YearLoad`` that are for a person to read rather than to add up.
-REMARKS = ("invalid_times", "time_samples", "error")
+REMARKS = ("invalid_times", "time_samples", "conflicting_codes", "error")
 
 
 class LoadFailed(RuntimeError):
@@ -107,7 +108,8 @@ def run_etl(
     """Load staged years in the order given: first a year's unseen dimension members, then its facts.
 
     A year's facts are added whole or not at all, and a year that is missing or fails does not stop the others. It
-    fails if it cannot be read, lacks a column, or describes one code in two ways.
+    fails if it cannot be read, lacks a column, or describes a new code in two ways. The table ``conflicting_codes``
+    shows the rows of such codes until the year loads.
 
     - ``drop_target`` empties the warehouse first.
     - ``replace`` swaps out the facts stored under each year. Otherwise they are appended, and since facts have no
@@ -151,9 +153,12 @@ class _Run:
             return YearLoad(**finished)
         try:
             intake, _ = together(self.warehouse.spark, lambda: self._intake(year), self._counts)
-            if self.clear_missing or not intake.is_empty:
+            if intake.conflicting_codes:
+                load = self._refuse(intake, year)
+            elif self.clear_missing or not intake.is_empty:
                 return self._write(intake, year, following)
-            load = YearLoad(year, "missing")
+            else:
+                load = YearLoad(year, "missing")
         except _YEAR_FAILURES as failure:
             load = YearLoad(year, "failed", error=describe_failure(failure))
         return dataclasses.replace(load, total_facts=sum(self._counts().values()), **self._highest_keys())
@@ -170,9 +175,25 @@ class _Run:
             with suppress(*_YEAR_FAILURES):
                 self.prepared[year] = self._intake(year)
 
+    def _refuse(self, intake: Intake, year: int) -> YearLoad:
+        with self.warehouse.change() as change:
+            change.clear_partitions(CONFLICTING_CODES, [year])
+            change.append(CONFLICTING_CODES, intake.conflicts())
+        return YearLoad(
+            year,
+            "failed",
+            intake.flights_read,
+            invalid_times=intake.invalid_times,
+            time_samples=intake.time_samples(),
+            conflicting_codes=intake.conflicting_codes,
+            error=f"{intake.first_conflict} has several descriptions",
+        )
+
     def _write(self, intake: Intake, year: int, following: int | None) -> YearLoad:
         counts, added = dict(self._counts()), load_dimensions(intake.members, self.warehouse)
         with self.warehouse.change() as change:
+            if self.warehouse.has(CONFLICTING_CODES):
+                change.clear_partitions(CONFLICTING_CODES, [year])
             if self.replace:
                 change.clear_partitions(FACT_FLIGHT, [year])
                 counts[year] = 0
@@ -206,7 +227,7 @@ class _Run:
 
 def load_report(spark: SparkSession, loads: Iterable[YearLoad]) -> DataFrame:
     """The result of ``run_etl`` as a DataFrame, with each year's place in the run as ``step``."""
-    samples = "array<struct<flight_id bigint, departure_time string>>"
+    samples = "array<struct<flight_id bigint, departure_time string, row_position bigint>>"
     kinds = {"source_year": "int", "status": "string", "time_samples": samples, "error": "string"}
     schema = ", ".join(f"{column.name} {kinds.get(column.name, 'bigint')}" for column in fields(YearLoad))
     records = ({"step": step, **asdict(load)} for step, load in enumerate(loads, 1))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions.times import TIME_SAMPLES, is_time
-from skymart.operators.dimensions import count_unambiguous_codes
+from skymart.operators.dimensions import describe_codes, flag_conflicts
 from skymart.operators.facts import RESOLVED, look_up_keys
 from skymart.operators.numbering import id_blocks
 from skymart.plans.warehouse.dimensions import LOOKUP_OF
@@ -22,17 +22,22 @@ _MAX_BLOCKS_IN_A_WINDOW = 1 << 24
 
 
 class Intake:
-    """A year's ``flights``, tallied by date and block of ids. Raises if the year cannot be loaded as it is.
+    """A year's ``flights``, tallied by date and block of ids. Raises if the year cannot be read.
 
     The tally stands in for the flights wherever only their dates or counts matter: in ``members``, the staging that
-    the dimensions are loaded from, and in ``block_sizes``, by which the facts are numbered.
+    the dimensions are loaded from, and in ``block_sizes``, by which the facts are numbered. A year with
+    ``conflicting_codes`` must not be loaded.
     """
 
     def __init__(self, staging: Tables, warehouse: Store, year: int):
         self.flights = staging.extract(STAGED_FLIGHTS, year)
         lookups = {table.name: staging.extract(table, year) for table in LOOKUP_OF.values()}
-        (tally, seen), codes = together(
-            warehouse.spark, lambda: self._count(warehouse, lookups), lambda: count_unambiguous_codes(lookups)
+        stored = {lookup.name: warehouse.scan(dimension) for dimension, lookup in LOOKUP_OF.items()}
+        self._described = describe_codes(lookups)
+        self._codes = flag_conflicts(self._described, stored)
+        code_totals = "count(*)", "count_if(conflict)", "min(if(conflict, lookup || ' code ' || iata_code, null))"
+        (tally, seen), (codes, self.conflicting_codes, self.first_conflict) = together(
+            warehouse.spark, lambda: self._count(warehouse, lookups), self._codes.selectExpr(*code_totals).first
         )
         self.flights_read, self.invalid_times = seen["flights"] or 0, seen["invalid_times"] or 0
         self.is_empty = not (self.flights_read or codes)
@@ -62,11 +67,19 @@ class Intake:
         totals = {name: F.sum(name) for name in ("flights", "invalid_times")}
         return materialize_with(tally, **totals, groups=F.count("*"), enough_samples_by=enough)
 
+    def conflicts(self) -> DataFrame:
+        """The differing rows of the conflicting codes."""
+        return self._described.join(self._codes.where("conflict"), ["lookup", "iata_code"], "left_semi").distinct()
+
     def time_samples(self) -> list[dict]:
         """The first flights without a valid time. The tally tells by which id there are enough, to skip the rest."""
         if not self.invalid_times:
             return []
+        flight_id = F.col("flight_id")
         invalid = self.flights.select("flight_id", "departure_time").where(~is_time(F.col("departure_time")))
         if self._enough_samples_by is not None:
-            invalid = invalid.where(F.col("flight_id") <= self._enough_samples_by)
-        return [row.asDict() for row in invalid.orderBy("flight_id").take(TIME_SAMPLES)]
+            invalid = invalid.where(flight_id <= self._enough_samples_by)
+        samples = invalid.orderBy("flight_id").take(TIME_SAMPLES)
+        earlier = self.flights.where(flight_id <= samples[-1].flight_id)
+        positions = earlier.select(*(F.count_if(flight_id < sample.flight_id) for sample in samples)).first()
+        return [{**sample.asDict(), "row_position": position} for sample, position in zip(samples, positions)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skymart.functions.measures import group_count, group_sum
 from skymart.operators.grouping import summarize
 from skymart.operators.star import Star
+from skymart.plans.staging.lookups import UncheckedLookups
 from skymart.plans.warehouse.etl import REMARKS, YearLoad, load_report, require_no_failure, run_etl
 from skymart.plans.warehouse.facts import last_flight_id
 from skymart.schemas import DEFAULT_YEARS, FACT_FLIGHT, WAREHOUSE
@@ -58,6 +59,25 @@ def load_listed_years(
     return load_report(spark, loads).drop("new_dates", "max_airline_key", "max_airport_key", *REMARKS)
 
 
+def guarded_warehouse_load(
+    spark: SparkSession, source: Source, target: Target = None, years: Sequence[int] = (2024, 2023, 2022, 2021, 2015)
+) -> DataFrame:
+    """Build a warehouse from staged flights and unchecked lookup feeds, refusing years that contradict themselves.
+
+    The stored warehouse of ``source`` plays no part. A year is ``failed``, and stores no member or fact, if it
+    describes a new code in two ways; any other failure raises. An empty year is ``loaded``. Either way
+    ``sample_ids`` lists the first of its flights that have no valid departure time.
+    """
+    loads = run_etl(spark, UncheckedLookups(open_tables(spark, source)), target, years)
+    require_no_failure([load for load in loads if not load.conflicting_codes])
+    return load_report(spark, loads).selectExpr(
+        "source_year",
+        "if(status = 'missing', 'loaded', status) as status",
+        *("conflicting_codes", "new_airlines", "new_airports", "flights_read", "facts_inserted", "invalid_times"),
+        "array_join(cast(time_samples.flight_id as array<string>), ',') as sample_ids",
+    )
+
+
 def replace_source_year(spark: SparkSession, source: Source, target: Target = None, year: int = 2022) -> DataFrame:
     """Restate one delivery from staging, and return the whole fact table's totals by source year and date.
 

@@ -12,7 +12,7 @@ from skymart.plans.warehouse.audits import reconcile_staging_with_warehouse, rep
 from skymart.plans.warehouse.dimensions import airport_history, load_dim_airport, upsert_dim_airport
 from skymart.plans.warehouse.etl import LoadFailed, run_etl
 from skymart.plans.warehouse.layout import flag_out_of_order, layout_fact_table
-from skymart.plans.warehouse.loads import load_warehouse, rebuild_warehouse, resume_warehouse_load
+from skymart.plans.warehouse.loads import guarded_warehouse_load, load_warehouse, rebuild_warehouse, resume_warehouse_load
 from skymart.plans.warehouse.summary import refresh_monthly_summary
 from skymart.schemas import FACT_KEYS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS, STAGING
 from skymart.sources.catalog import open_tables
@@ -191,6 +191,30 @@ def test_a_code_with_two_names_fails_its_year_but_a_copied_row_does_not(spark, t
     assert rows_of(stored(spark, target, "dim_airline")) == [(1, "AA", None, 2023)]
 
 
+def test_a_guarded_load_refuses_only_years_that_contradict_themselves_on_a_new_code(spark, tmp_path, target):
+    airlines = [(2024, "AA", "One"), (2024, "AA", "NA"), (2024, "BB", "Bee"), (2023, "AA", ""), (2023, "AA", None)]
+    airlines += [(2023, "N/A", "One"), (2023, None, "Two"), (2022, "AA", "One"), (2022, "AA", "Two")]
+    flights = [staged(source_year=2024, day=1), staged(source_year=2024, day=1, departure_time="930")]
+    flights += [staged(departure_time=None), staged(airline="BB"), staged(source_year=2022)]
+    source = write_tables(
+        tmp_path,
+        feed_airlines=[dict(zip(STAGED_AIRLINES.columns, row)) for row in airlines],
+        feed_airports=[{"source_year": year, "iata_code": code} for year in (2024, 2023) for code in ("P01", "P02")],
+        staged_flights=numbered(flights, start=7),
+    )
+    assert rows_of(guarded_warehouse_load(spark, source, target, [2024, 2023, 2022, 2021])) == [
+        (2021, "loaded", 0, 0, 0, 0, 0, 0, ""),
+        (2022, "loaded", 0, 0, 0, 1, 1, 0, ""),
+        (2023, "loaded", 0, 1, 2, 2, 1, 1, "9"),
+        (2024, "failed", 1, 0, 0, 2, 0, 1, "8"),
+    ]
+    conflicts = rows_of(stored(spark, target, "conflicting_codes"), "source_year", "iata_code", "description")
+    assert conflicts == [(2024, "AA", '{"airline":"One"}'), (2024, "AA", "{}")]
+    assert rows_of(stored(spark, target, "dim_date"), "date_key") == [(20230105,)]
+    times = rows_of(stored(spark, target, "fact_flight"), "source_year", "departure_time")
+    assert times == [(2022, "08:00:00.000"), (2023, None)]
+
+
 def test_replacing_spares_a_year_that_staging_lacks_unless_told_otherwise(spark, staging, empty_tables, target):
     run_etl(spark, staging, target, [2022])
     (spared,) = run_etl(spark, empty_tables, target, [2022], replace=True)
@@ -204,7 +228,7 @@ def test_a_load_shows_the_first_times_that_it_cannot_keep(spark, tmp_path, targe
     source = write_tables(tmp_path, staged_flights=numbered(staged(departure_time=time) for time in times))
     (load,) = run_etl(spark, source, target, [2023], run_id="night")
     assert load.invalid_times == 22
-    assert [tuple(sample.values()) for sample in load.time_samples] == list(enumerate(times, 1))[1:11]
+    assert [tuple(sample.values()) for sample in load.time_samples] == [(at + 1, times[at], at) for at in range(1, 11)]
     assert run_etl(spark, source, target, [2023], run_id="night") == [load]
 
 
