@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skymart.operators.checks import MissingColumns
 from skymart.plans.reports.standard import publish_reports
+from skymart.plans.staging.databases import PUBLICATION, PUBLISHED, database_publish_staging
+from skymart.plans.staging.file_loader import stage_csv_folder
 from skymart.plans.staging.loader import Delivery, stage_feeds
 from skymart.plans.warehouse.etl import load_report, run_etl
 from skymart.plans.warehouse.publish import database_publish_facts, publish_tables
 from skymart.queries import all_queries
-from skymart.schemas import DEFAULT_YEARS, DIMENSIONS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS, WAREHOUSE
+from skymart.schemas import DEFAULT_YEARS, DIMENSIONS, NULLED_TIMES, WAREHOUSE
 from skymart.session import build_session
-from skymart.sources.catalog import open_tables
+from skymart.sources.catalog import open_tables, open_target
 from skymart.sources.csv import DIALECT, MalformedCsv
 from skymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database, YearlyDatabases
 from skymart.sources.store import Store
@@ -68,6 +70,15 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(result.status != "staged")
 
 
+def _stage_files(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Stage yearly folders of flight files, whose headers may differ, against lookups that are already staged."""
+    fates = stage_csv_folder(spark, args.folder, args.lookups, args.target)
+    outcomes = dict(fates.groupBy("outcome").count().collect())
+    print(*(f"{outcome}: {lines} lines" for outcome, lines in sorted(outcomes.items())), sep="\n")
+    Store(spark, args.target).scan(NULLED_TIMES).show(truncate=False)
+    return int("refused_file" in outcomes)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load staged years into the warehouse."""
     source = args.source or YearlyDatabases(spark, _database(args.jdbc_url), args.years)
@@ -93,11 +104,14 @@ def _publish_facts(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _publish_staging(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Insert the staged airlines, airports and then flights into a relational database."""
-    tables = STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS
-    sizes = publish_tables(spark, args.source, _database(args.jdbc_url), tables, args.prefix, args.batch_size)
-    print(*(f"{name}: {rows} rows" for name, rows in sizes.items()), sep="\n")
-    return 0
+    """Insert each staged year's airlines, airports and then flights into its own tables of a relational database."""
+    suffix = "" if "{year}" in args.jdbc_url + args.prefix else "_{year}"
+    names, store = {kind: f"{args.prefix}{kind}{suffix}" for kind in PUBLISHED}, open_target(spark, args.target)
+    database_publish_staging(spark, args.source, _database(args.jdbc_url), names, args.batch_size, store, args.resume)
+    tables = store.scan(PUBLICATION).orderBy("source_year", "table_name").collect()
+    for table in tables:
+        print("{source_year} {table_name}: {status}, {rows_stored} of {rows_offered} rows".format(**table.asDict()))
+    return int(any(table.status == "refused" for table in tables))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -148,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
     stage.add_argument("--replace", action="store_true", help="restage a year that is already there")
 
+    command("stage-files", _stage_files, "folder", "lookups", "target")
+
     load = command("load", _load, "target")
     origin = load.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", metavar="PATH")
@@ -162,7 +178,10 @@ def _parser() -> argparse.ArgumentParser:
 
     facts = command("publish-facts", _publish_facts, "source")
     facts.add_argument("--table", default="fact_flight")
-    for sub in (facts, command("publish-staging", _publish_staging, "source")):
+    staging = command("publish-staging", _publish_staging, "source")
+    staging.add_argument("--target", metavar="PATH", help="keep the figures and the flights left out in this store")
+    staging.add_argument("--resume", action="store_true", help="complete a year of which the database holds a part")
+    for sub in (facts, staging):
         sub.add_argument("--jdbc-url", required=True)
         sub.add_argument("--prefix", default="", help="put this before every table's name")
         sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)

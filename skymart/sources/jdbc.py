@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,7 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.skymart.jdbc.url"
 DEFAULT_BATCH_SIZE = 50_000
-
-_KEY_CHARACTERS = 255
+KEY_CHARACTERS = 255
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,10 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def of_year(self, year: int) -> Database:
+        """The database of one delivery, for which the URL has ``{year}``."""
+        return replace(self, url=self.url.replace("{year}", str(year)))
+
     def quote(self, spark: SparkSession, column: str) -> str:
         return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
 
@@ -82,6 +86,44 @@ def scan_jdbc(spark: SparkSession, database: Database, table: str, split_by: str
     return database.read(spark, table, fetchsize=10_000, **ranges)
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """``columns`` must match the ``key`` of some row of ``table``."""
+
+    columns: Sequence[str]
+    table: str
+    key: Sequence[str]
+
+
+def create_table(
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    key: Sequence[str],
+    foreign_keys: Sequence[ForeignKey] = (),
+    key_characters: int = KEY_CHARACTERS,
+) -> None:
+    """Create an empty table for ``rows``, with a primary key and any foreign keys, unless it exists."""
+    spark = rows.sparkSession
+    with suppress(*SPARK_FAILURES):
+        database.read(spark, table)
+        return
+
+    def listed(columns: Sequence[str]) -> str:
+        return ", ".join(database.quote(spark, column) for column in columns)
+
+    keyed = {*key, *(column for foreign in foreign_keys for column in foreign.columns)}
+    schema = ", ".join(f"`{name}` {kind}{' not null' if name in keyed else ''}" for name, kind in rows.dtypes)
+    # Databases cannot index the unbounded text type that Spark would choose.
+    bounded = [f"{name} varchar({key_characters})" for name, kind in rows.dtypes if name in keyed and kind == "string"]
+    types = {"createTableColumnTypes": ", ".join(bounded)} if bounded else {}
+    report_frame(spark, [], schema).write.jdbc(database.url, table, "errorifexists", {**database.properties, **types})
+    database.execute(spark, f"alter table {table} add primary key ({listed(key)})")
+    for foreign in foreign_keys:
+        reference = f"({listed(foreign.columns)}) references {foreign.table} ({listed(foreign.key)})"
+        database.execute(spark, f"alter table {table} add foreign key {reference}")
+
+
 def sink_jdbc(
     rows: DataFrame,
     database: Database,
@@ -93,22 +135,13 @@ def sink_jdbc(
     """Insert the rows whose ``key`` the table does not hold yet, creating the table if it is absent.
 
     The key is one or more integer or text columns. Every task commits on its own, so one that is lost just after
-    its commit would insert its rows twice when it is retried. A unique index on the key makes the database refuse
-    that, and the next attempt sends only what is still missing. A table that already exists must bring such an
-    index itself.
+    its commit would insert its rows twice when it is retried. The primary key makes the database refuse that, and
+    the next attempt sends only what is still missing. A table that already exists must bring such a key itself.
     """
     spark, keys = rows.sparkSession, [key] if isinstance(key, str) else list(key)
     texts = [name for name, kind in rows.select(*keys).dtypes if kind == "string"]
     properties = {**database.properties, "batchsize": str(batch_size)}
-    try:
-        database.read(spark, table)
-    except SPARK_FAILURES:
-        # Databases cannot index the unbounded text type that Spark would choose.
-        bounded = ", ".join(f"{name} varchar({_KEY_CHARACTERS})" for name in texts)
-        creation = {**properties, "createTableColumnTypes": bounded} if texts else properties
-        rows.limit(0).write.jdbc(database.url, table, "errorifexists", creation)
-        columns = ", ".join(database.quote(spark, name) for name in keys)
-        database.execute(spark, f"create unique index {table.rpartition('.')[2]}_key on {table} ({columns})")
+    create_table(rows, database, table, keys)
 
     for attempt in range(1, attempts + 1):
         stored = scan_jdbc(spark, database, table, None if keys[0] in texts else keys[0]).select(*keys)
@@ -153,7 +186,7 @@ class YearlyDatabases(Tables):
         return materialize(self.scan_years(table, [year]))
 
     def _read(self, table: Table, year: int) -> DataFrame:
-        database = replace(self.database, url=self.database.url.replace("{year}", str(year)))
+        database = self.database.of_year(year)
         name = self.table_names[table.name].replace("{year}", str(year))
         rows = scan_jdbc(self.spark, database, name, "flight_id" if "flight_id" in table.columns else None)
         rows = project_columns(rows, [column for column in table.columns if column != "source_year"])

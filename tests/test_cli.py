@@ -85,5 +85,10 @@ def test_a_followed_fact_load_takes_its_dimensions_from_the_source(spark, run, t
 def test_staging_shows_bad_times_and_can_be_published(spark, run, tmp_path):
     feeds = delivery(tmp_path, [staged(departure_time="930")])
     assert "invalid_times 1, time_samples ['930']" in run(*stage_command(feeds, tmp_path / "staging"))[1]
-    _, printed = run("publish-staging", "--source", tmp_path / "staging", "--jdbc-url", default_database(spark).url)
-    assert "staged_airlines: 1 rows\nstaged_airports: 2 rows\nstaged_flights: 1 rows" in printed
+    publish = "publish-staging", "--source", tmp_path / "staging", "--jdbc-url", default_database(spark).url
+    status, printed = run(*publish)
+    assert status == 0
+    for name, size in ("airline", 1), ("airport", 2), ("flight", 1):
+        assert f"2023 {name}: published, {size} of {size} rows" in printed
+    status, printed = run(*publish)
+    assert status == 1 and "2023 flight: refused, 1 of 1 rows" in printed

@@ -7,13 +7,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from skymart.plans.staging.databases import database_publish_staging
 from skymart.plans.staging.extracts import extract_staging
 from skymart.plans.warehouse.etl import run_etl
 from skymart.plans.warehouse.publish import database_publish_facts
-from skymart.schemas import FACT_FLIGHT, FLIGHT
+from skymart.schemas import FACT_FLIGHT, FLIGHT, STAGED_FLIGHTS
+from skymart.session import SPARK_FAILURES
 from skymart.sources.catalog import scan_table
 from skymart.sources.jdbc import Database, YearlyDatabases, default_database, scan_jdbc, sink_jdbc
-from tests.support import executed_plans, fact, rows_of, small_star, stored
+from tests.support import executed_plans, fact, numbered, rows_of, small_star, staged, stored, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +105,50 @@ def test_a_key_may_be_text(spark, database):
     for size in (2, 3):
         sink_jdbc(spark.range(size).selectExpr("concat('P', id) as code"), database, "coded", "code")
     assert rows_of(scan_jdbc(spark, database, "coded")) == [("P0",), ("P1",), ("P2",)]
+
+
+@pytest.fixture
+def staging(tmp_path) -> str:
+    """Two airports whose codes differ by a trailing space, a year with only an airline, and two unknown codes."""
+    flown = staged(destination_airport="P01 ", cancellation_reason="𝔸 ")
+    return write_tables(
+        tmp_path / "staging",
+        staged_airlines=[{"source_year": 2023, "iata_code": "AA"}, {"source_year": 2022, "iata_code": "BB"}],
+        staged_airports=[{"source_year": 2023, "iata_code": code, "city": "Town"} for code in ("P01", "P01 ")],
+        staged_flights=numbered([flown, flown, {**flown, "airline": "BB"}, {**flown, "origin_airport": None}]),
+    )
+
+
+def yearly_names(prefix: str) -> dict[str, str]:
+    return {kind: f"{prefix}_{kind}_{{year}}" for kind in ("airline", "airport", "flight")}
+
+
+def test_staging_is_published_once_and_its_flights_refer_to_its_lookups(spark, database, staging, tmp_path):
+    names, target = yearly_names("once"), str(tmp_path / "reports")
+    for status in ("published", "refused"):
+        assert rows_of(database_publish_staging(spark, staging, database, names, target=target)) == [
+            (2022, "airline", 1, 1, 1, 2, None),
+            (2022, "airport", 0, 0, 0, 0, None),
+            (2022, "flight", 0, 0, 0, 0, None),
+            (2023, "airline", 1, 1, 1, 2, None),
+            (2023, "airport", 2, 2, 4, 15, None),
+            (2023, "flight", 4, 2, 6, 42, 200),
+        ]
+        assert set(rows_of(stored(spark, target, "staging_publication"), "status")) == {(status,)}
+    left_out = stored(spark, target, "unpublished_flights")
+    assert rows_of(left_out, "flight_id", "unknown_codes") == [(3, "airline"), (4, "origin_airport")]
+
+    published = YearlyDatabases(spark, database, [2023], {STAGED_FLIGHTS.name: names["flight"]})
+    assert rows_of(published.scan(STAGED_FLIGHTS)) == rows_of(scan_table(spark, staging, STAGED_FLIGHTS))[:2]
+    with pytest.raises(SPARK_FAILURES, match="foreign key"):
+        database.execute(spark, "delete from once_airport_2023")
+
+
+def test_a_year_that_was_published_in_part_can_be_resumed(spark, database, staging):
+    names = yearly_names("resumed")
+    whole = rows_of(database_publish_staging(spark, staging, database, names))
+    database.execute(spark, 'delete from resumed_flight_2023 where "flight_id" = 2')
+    assert rows_of(database_publish_staging(spark, staging, database, names, resume=True)) == whole
+    database.execute(spark, 'update resumed_flight_2023 set "day" = 6 where "flight_id" = 2')
+    with pytest.raises(RuntimeError, match="resumed_flight_2023"):
+        database_publish_staging(spark, staging, database, names, resume=True)
