@@ -1,7 +1,7 @@
 """The staging jobs and feed audits in plain DuckDB SQL."""
 
 from skymart.plans.sql import CLOCK, CLOCK_SHAPE, FRACTION, TIME_MS
-from skymart.schemas import FLIGHT
+from skymart.schemas import FLIGHT, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS, Table
 
 _NUMBERS = ("year", "month", "day", "distance", "arrival_delay", "departure_delay")
 _WIDTHS = {"airline": 10, "tail_number": 20, "origin_airport": 10, "destination_airport": 10, "cancellation_reason": 50}
@@ -205,3 +205,62 @@ EXTRACT_ROW_LIMIT = " union all ".join(
     from {table} group by source_year"""
     for table in ("staged_flights", "staged_airlines", "staged_airports")
 )
+
+_BAD_VALUE = " or ".join(
+    f"(f.{column} is not null and ({_typed(column)}) is null)"
+    for column in (*_NUMBERS, "cancelled", "tail_number", "cancellation_reason")
+)
+_STAGED_CODES = f"""{_known("staged_airlines", "airline")} and {_known("staged_airports", "origin_airport")}
+    and {_known("staged_airports", "destination_airport")}"""
+
+STAGE_RAW_FILES = f"""
+with {_CSV_LINES}, bound as (
+    select file_name, line_no, try_cast(regexp_extract(file_name, '^([0-9]+)/', 1) as int) as source_year,
+        missing != [] as refused, (len(cells) <= len(names)) is not true as malformed,
+        {", ".join(f"cells[list_position(names, '{name}')] as {name.lower()}" for name in _HEADERS)}
+    from lines join headers using (file_name) where not is_header and line != ''
+), judged as (
+    select *, case when refused then 'refused_file' when malformed then 'malformed'
+        when not ({_STAGED_CODES}) then 'unknown_code' when {_BAD_VALUE} then 'bad_value' else 'staged' end as outcome
+    from (select * replace ({_cleaned(*FLIGHT.columns)}) from bound) f
+)
+select file_name, line_no, outcome,
+    if(outcome = 'staged' and not regexp_full_match(departure_time, '{CLOCK}'), departure_time, null) as nulled_time
+from judged
+"""
+
+
+def _published(name: str, table: Table, sent: str = "true", distance: str = "null") -> str:
+    nulls = " + ".join(f"({column} is null)::int" for column in table.columns)
+    texts = ", ".join(column for column, kind in table.types.items() if kind == "string")
+    return f"""select source_year, '{name}' as table_name, {sent} as sent, {nulls} as null_count,
+        length(concat({texts})) as size, {distance} as distance from {table.name} f"""
+
+
+DATABASE_PUBLISH_STAGING = f"""
+with offered as (
+    {_published("airline", STAGED_AIRLINES)} union all {_published("airport", STAGED_AIRPORTS)}
+    union all {_published("flight", STAGED_FLIGHTS, _STAGED_CODES, "distance")}
+)
+select source_year, table_name, count(sent) as rows_offered, count(*) filter (sent) as rows_stored,
+    coalesce(sum(null_count) filter (sent), 0)::bigint as null_cells,
+    coalesce(sum(size) filter (sent), 0)::bigint as text_length, (sum(distance) filter (sent))::bigint as total_distance
+from (select distinct source_year, unnest(['airline', 'airport', 'flight']) as table_name from offered)
+left join offered using (source_year, table_name) group by all
+"""
+
+MATCH_UNKNOWN_AIRPORTS = f"""
+with {FEEDS}, ends as (
+    select source_year, airline, {_number("distance")} as miles, unnest([origin_airport, destination_airport]) as code
+    from flights
+), profiles as (
+    select *, {_known("airports", "code")} as known, sqrt(sum(n * n) over (partition by source_year, code)) as norm
+    from (select *, count(*) as n from ends where airline is not null and miles > 0 and code is not null group by all) f
+), cosines as (
+    select source_year, u.code, k.code as candidate, sum(u.n * k.n) / min(u.norm * k.norm) as cosine
+    from profiles u join profiles k using (source_year, airline, miles) where k.known and not u.known group by all
+), best as (from cosines qualify cosine >= max(cosine) over (partition by source_year, code) - 1e-9)
+select source_year, code, movements, min(candidate) as matched_code, coalesce(max(cosine), 0) as similarity
+from (select source_year, code, sum(n)::bigint as movements from profiles where not known group by all)
+left join best using (source_year, code) group by all
+"""

@@ -1,6 +1,7 @@
 """The warehouse loads and audits in plain DuckDB SQL."""
 
-from skymart.plans.sql import DATE_KEY, FACTS, REAL_DATE, TIME_MS, USABLE_DATE, whole_mean
+from skymart.plans.sql import CLOCK, DATE_KEY, FACTS, FRACTION, REAL_DATE, TIME_MS, USABLE_DATE, whole_mean
+from skymart.plans.staging.sql import FEEDS
 
 
 def loading(years: list[int], stored: bool) -> str:
@@ -253,3 +254,66 @@ select date_key, cancel_reason, count(*) as flights, count(*) filter (cancelled_
     sum(arrival_delay)::bigint as total_arrival_delay
 from fact_flight group by all
 """
+
+
+def _guarded_step(step: int, year: int) -> str:
+    """One year's turn: its new codes, the codes that are stored after it, and its line of the report."""
+
+    def stored(feed: str, code: str) -> str:
+        return f"{code} in (select iata_code from stored{step} where feed = '{feed}')"
+
+    return f"""new{step} as materialized (
+        select feed, iata_code, count(distinct [name, city, state]) > 1 as conflict
+        from lookups anti join stored{step - 1} using (feed, iata_code)
+        where source_year = {year} and iata_code is not null group by all
+    ), added{step} as (select feed, iata_code from new{step} where not exists (from new{step} where conflict)),
+    stored{step} as materialized (from stored{step - 1} union all from added{step}),
+    report{step} as (
+        select {year} as source_year, if(exists (from new{step} where conflict), 'failed', 'loaded') as status,
+            (select count(*) from new{step} where conflict) as conflicting_codes,
+            (select count(*) from added{step} where feed = 'airlines') as new_airlines,
+            (select count(*) from added{step} where feed = 'airports') as new_airports,
+            count(*) as flights_read, count(*) filter (inserted) as facts_inserted,
+            count(*) filter (untimed) as invalid_times,
+            coalesce(array_to_string(min(flight_id, 10) filter (untimed), ','), '') as sample_ids
+        from (
+            select flight_id, regexp_full_match(departure_time, '{CLOCK}{FRACTION}') is not true as untimed,
+                not exists (from new{step} where conflict) and {USABLE_DATE} and {stored("airlines", "airline")}
+                and {stored("airports", "origin_airport")} and {stored("airports", "destination_airport")} as inserted
+            from staged_flights where source_year = {year}
+        )
+    )"""
+
+
+GUARDED_WAREHOUSE_LOAD = f"""
+with {FEEDS}, stored0 as (select feed, iata_code from lookups where false),
+{", ".join(_guarded_step(step, year) for step, year in enumerate((2024, 2023, 2022, 2021, 2015), 1))}
+{" union all ".join(f"from report{step}" for step in range(1, 6))}
+"""
+
+MERGE_DUPLICATE_AIRPORTS = """
+with survivors as (
+    select m.airport_key, coalesce(min(s.airport_key), m.airport_key) as final_key,
+        coalesce(arg_min(s.iata_code, s.airport_key), m.iata_code) as code
+    from dim_airport m left join dim_airport s using (airport, city, state) group by m.airport_key, m.iata_code
+)
+select flight_id, coalesce(o.final_key, f.origin_airport_key) as origin_airport_key,
+    coalesce(d.final_key, f.dest_airport_key) as dest_airport_key, o.code as origin_code, d.code as dest_code,
+    (o.final_key != o.airport_key or d.final_key != d.airport_key) is true as rekeyed
+from fact_flight f
+left join survivors o on o.airport_key = f.origin_airport_key
+left join survivors d on d.airport_key = f.dest_airport_key
+"""
+
+REPAIR_FACT_DISTANCES = """
+with facts as (select *, list_sort([origin_airport_key, dest_airport_key]) as market from fact_flight),
+markets as (
+    select market, list(distance order by distance)[(count(*) + 1) // 2] as usual
+    from facts where distance > 0 and market[1] != market[2] group by market having count(*) >= 3
+)
+select flight_id,
+    case when distance is null then 'missing' when distance <= 0 then 'nonpositive'
+        when abs(distance::bigint - usual) * 10 > usual then 'implausible' end as fault,
+    distance as old_distance, coalesce(usual, distance) as new_distance, usual is not null as repaired
+from facts left join markets using (market) where fault is not null
+"""
