@@ -12,7 +12,12 @@ from skymart.plans.warehouse.audits import reconcile_staging_with_warehouse, rep
 from skymart.plans.warehouse.dimensions import airport_history, load_dim_airport, upsert_dim_airport
 from skymart.plans.warehouse.etl import LoadFailed, run_etl
 from skymart.plans.warehouse.layout import flag_out_of_order, layout_fact_table
-from skymart.plans.warehouse.loads import guarded_warehouse_load, load_warehouse, rebuild_warehouse, resume_warehouse_load
+from skymart.plans.warehouse.loads import (
+    guarded_warehouse_load,
+    load_warehouse,
+    rebuild_warehouse,
+    resume_warehouse_load,
+)
 from skymart.plans.warehouse.summary import refresh_monthly_summary
 from skymart.schemas import FACT_KEYS, STAGED_AIRLINES, STAGED_AIRPORTS, STAGED_FLIGHTS, STAGING
 from skymart.sources.catalog import open_tables
