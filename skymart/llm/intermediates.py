@@ -31,3 +31,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates that are gathered during the write."""
     return scratch.materialize_with(_in_few_files(rows), **metrics)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize rows of a few fixed-width columns, marked for broadcast only if their count allows it."""
+    return scratch.broadcast_if_small(_in_few_files(rows))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skymart.llm import bloom
 from skymart.llm.batches import rows_from_texts, to_numpy
 from skymart.llm.documents import LARGEST_ID, annotate, lookup_table, row_key, whole_text, with_results
-from skymart.sources.scratch import broadcast_if_small, materialize, materialize_with
+from skymart.llm.intermediates import broadcast_if_small, materialize, materialize_with
 
 
 def _fingerprints(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, list[np.ndarray]]:
