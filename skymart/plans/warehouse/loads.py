@@ -18,8 +18,8 @@ from skymart.operators.star import Star
 from skymart.plans.staging.lookups import UncheckedLookups
 from skymart.plans.warehouse.etl import REMARKS, YearLoad, load_report, require_no_failure, run_etl
 from skymart.plans.warehouse.facts import last_flight_id
-from skymart.schemas import DEFAULT_YEARS, FACT_FLIGHT, WAREHOUSE
-from skymart.sources.catalog import Source, Target, open_tables, working_copy
+from skymart.schemas import DEFAULT_YEARS, DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT, WAREHOUSE
+from skymart.sources.catalog import Source, Target, open_tables, open_target, working_copy
 from skymart.sources.scratch import scratch_path
 
 
@@ -64,13 +64,24 @@ def guarded_warehouse_load(
 ) -> DataFrame:
     """Build a warehouse from staged flights and unchecked lookup feeds, refusing years that contradict themselves.
 
-    The stored warehouse of ``source`` plays no part. A year is ``failed``, and stores no member or fact, if it
-    describes a new code in two ways; any other failure raises. An empty year is ``loaded``. Either way
-    ``sample_ids`` lists the first of its flights that have no valid departure time.
+    The warehouse starts empty, so ``target`` must not hold one. A year is ``failed``, and stores no member or fact,
+    if it describes a new code in two ways; any other failure raises. An empty year is ``loaded``. Either way
+    ``sample_ids`` lists its first flights without a valid departure time, which ``invalid_time_samples`` shows in
+    full. Members and facts are counted in the written tables.
     """
-    loads = run_etl(spark, UncheckedLookups(open_tables(spark, source)), target, years)
+    warehouse = open_target(spark, target)
+    if any(map(warehouse.has, WAREHOUSE)):
+        raise ValueError(f"{warehouse.root} holds a warehouse already")
+    loads = run_etl(spark, UncheckedLookups(open_tables(spark, source)), warehouse, years)
     require_no_failure([load for load in loads if not load.conflicting_codes])
-    return load_report(spark, loads).selectExpr(
+    report = load_report(spark, loads)
+    warehouse.save("invalid_time_samples", report.select("source_year", F.inline("time_samples")))
+
+    written = {"new_airlines": DIM_AIRLINE, "new_airports": DIM_AIRPORT, "facts_inserted": FACT_FLIGHT}
+    for name, table in written.items():
+        counts = warehouse.scan(table).groupBy("source_year" if table == FACT_FLIGHT else "added_by_year").count()
+        report = report.drop(name).join(counts.toDF("source_year", name), "source_year", "left")
+    return report.fillna(0, [*written]).selectExpr(
         "source_year",
         "if(status = 'missing', 'loaded', status) as status",
         *("conflicting_codes", "new_airlines", "new_airports", "flights_read", "facts_inserted", "invalid_times"),

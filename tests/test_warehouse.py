@@ -218,6 +218,9 @@ def test_a_guarded_load_refuses_only_years_that_contradict_themselves_on_a_new_c
     assert rows_of(stored(spark, target, "dim_date"), "date_key") == [(20230105,)]
     times = rows_of(stored(spark, target, "fact_flight"), "source_year", "departure_time")
     assert times == [(2022, "08:00:00.000"), (2023, None)]
+    assert rows_of(stored(spark, target, "invalid_time_samples")) == [(2023, 9, None, 0), (2024, 8, "930", 1)]
+    with pytest.raises(ValueError, match="holds a warehouse"):
+        guarded_warehouse_load(spark, source, target)
 
 
 def test_replacing_spares_a_year_that_staging_lacks_unless_told_otherwise(spark, staging, empty_tables, target):
