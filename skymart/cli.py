@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skymart.operators.checks import MissingColumns
 from skymart.plans.reports.standard import publish_reports
-from skymart.plans.staging.databases import PUBLICATION, PUBLISHED, database_publish_staging
-from skymart.plans.staging.file_loader import stage_csv_folder
+from skymart.plans.staging.databases import PUBLICATION, PUBLISHED, STAGING_BATCH_SIZE, database_publish_staging
+from skymart.plans.staging.file_loader import AlreadyStaged, stage_csv_folder
 from skymart.plans.staging.loader import Delivery, stage_feeds
 from skymart.plans.warehouse.etl import load_report, run_etl
 from skymart.plans.warehouse.publish import database_publish_facts, publish_tables
@@ -72,7 +72,11 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _stage_files(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stage yearly folders of flight files, whose headers may differ, against lookups that are already staged."""
-    fates = stage_csv_folder(spark, args.folder, args.lookups, args.target)
+    try:
+        fates = stage_csv_folder(spark, args.folder, args.lookups, args.target, args.replace)
+    except AlreadyStaged as error:
+        print(f"Nothing was staged: {error}", file=sys.stderr)
+        return 1
     outcomes = dict(fates.groupBy("outcome").count().collect())
     print(*(f"{outcome}: {lines} lines" for outcome, lines in sorted(outcomes.items())), sep="\n")
     Store(spark, args.target).scan(NULLED_TIMES).show(truncate=False)
@@ -162,7 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
     stage.add_argument("--replace", action="store_true", help="restage a year that is already there")
 
-    command("stage-files", _stage_files, "folder", "lookups", "target")
+    files = command("stage-files", _stage_files, "folder", "lookups", "target")
+    files.add_argument("--replace", action="store_true", help="restage the years that are already there")
 
     load = command("load", _load, "target")
     origin = load.add_mutually_exclusive_group(required=True)
@@ -184,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (facts, staging):
         sub.add_argument("--jdbc-url", required=True)
         sub.add_argument("--prefix", default="", help="put this before every table's name")
-        sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+        sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE if sub is facts else STAGING_BATCH_SIZE)
 
     follow = command("follow", _follow, "inbox", "target")
     follow.add_argument("job", choices=STREAM_JOBS)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from skymart.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 # Staged flights with the line that each came from, and its time as written if that was not valid.
-TRACED_FLIGHTS = replace(
+TRACED_FLIGHTS = dataclasses.replace(
     STAGED_FLIGHTS, schema=f"{STAGED_FLIGHTS.schema}, file_name string, line_no bigint, nulled_time string"
 )
 
@@ -41,6 +41,10 @@ TRACED_FLIGHTS = replace(
 _CELLS = {name: CellType(null_if_missing) if kind is CODE else kind for name, kind in FLIGHT_CELLS.items()}
 
 
+class AlreadyStaged(ValueError):
+    """The target holds flights of a delivered year, and nobody asked to replace them."""
+
+
 def _with_year_and_ids(layouts: DataFrame) -> DataFrame:
     """Give each file its year and a range of ids as long as its line numbers, so that no line moves to be numbered."""
     dated = layouts.withColumn("source_year", F.regexp_extract("file_name", r"\A([0-9]+)/", 1).try_cast("int"))
@@ -71,7 +75,7 @@ def _time_report(staged: DataFrame) -> DataFrame:
     return values.groupBy("source_year").agg(F.sum("lines").alias("invalid_times")).join(samples, "source_year")
 
 
-def stage_lines(lines: DataFrame, lookups: Tables, target: Target) -> DataFrame:
+def stage_lines(lines: DataFrame, lookups: Tables, target: Target, replace: bool = False) -> DataFrame:
     """Stage the lines of files named ``<source year>/<name>``, and return what became of each, as read back.
 
     A non-empty line after its file's header has the first ``outcome`` that applies: ``refused_file`` if the header
@@ -79,20 +83,25 @@ def stage_lines(lines: DataFrame, lookups: Tables, target: Target) -> DataFrame:
     A file without a year has no lookups, so its codes are unknown. A time that is not valid becomes null, and
     ``nulled_time`` shows it.
 
-    ``target`` receives ``staged_flights``, ``rejected_lines``, ``delivered_files`` and ``nulled_times``, in place of
-    what they held for these years, and the lookups if it has none. Nothing is published unless the lines staged
-    and rejected add up to those read.
+    ``target`` receives ``staged_flights``, ``rejected_lines``, ``delivered_files`` and ``nulled_times``, and the
+    lookups if it has none. Nothing is published unless the lines staged and rejected add up to those read. A year
+    that has staged flights raises ``AlreadyStaged``, unless the files are to ``replace`` them.
     """
     spark = lines.sparkSession
     files = materialize(_with_year_and_ids(file_layouts(lines)))
     lines_read = dict(files.groupBy("source_year").sum("data_lines").collect())
-    judged = materialize(_judge(lines, files, lookups))
+    year = F.col("source_year")
+    delivered = year.isin([*lines_read]) | (year.isNull() & F.lit(None in lines_read))
 
+    staging = working_copy(spark, lookups, [STAGED_AIRLINES, STAGED_AIRPORTS], target)
+    if not replace and staging.has(STAGED_FLIGHTS) and (held := staging.scan(STAGED_FLIGHTS).where(delivered).first()):
+        raise AlreadyStaged(f"Flights of {held.source_year} are staged already")
+
+    judged = materialize(_judge(lines, files, lookups))
     time = F.col("departure_time")
     staged = judged.where("outcome = 'staged'").withColumn("nulled_time", F.when(~is_time(time, NO_FRACTION), time))
     rejected = judged.where("outcome != 'staged'").withColumn("reason", F.coalesce("reason", misfits(_CELLS)))
 
-    staging = working_copy(spark, lookups, [STAGED_AIRLINES, STAGED_AIRPORTS], target)
     with staging.change() as change:
         for table in (STAGED_FLIGHTS, *FILE_REPORTS):
             change.clear_partitions(table, lines_read)
@@ -108,18 +117,18 @@ def stage_lines(lines: DataFrame, lookups: Tables, target: Target) -> DataFrame:
             raise RuntimeError(f"Lines are unaccounted for: {account}")
     log.info(account)
 
-    year = F.col("source_year")
-    delivered = year.isin([*lines_read]) | (year.isNull() & F.lit(None in lines_read))
     flights, others = (staging.scan(table).where(delivered) for table in (TRACED_FLIGHTS, REJECTED_LINES))
     flights = flights.selectExpr("file_name", "line_no", "'staged' as outcome", "nulled_time")
     return flights.unionByName(others.select("file_name", "line_no", "outcome"), allowMissingColumns=True)
 
 
-def stage_csv_folder(spark: SparkSession, folder: str, lookups: Source, target: Target) -> DataFrame:
+def stage_csv_folder(
+    spark: SparkSession, folder: str, lookups: Source, target: Target, replace: bool = False
+) -> DataFrame:
     """``stage_lines`` for real files. ``folder`` is named for a source year, or holds one such folder per year."""
     name = F.expr("url_decode(replace(substring_index(file_name, '/', -2), '+', '%2B'))")
     lines = scan_lines(spark, f"{folder.rstrip('/')}/*").withColumn("file_name", name)
-    return stage_lines(lines, open_tables(spark, lookups), target)
+    return stage_lines(lines, open_tables(spark, lookups), target, replace)
 
 
 def stage_raw_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

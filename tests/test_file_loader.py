@@ -83,12 +83,14 @@ def test_every_line_is_staged_or_set_aside_with_its_first_fault(spark, tmp_path,
     assert run_etl(spark, target, str(tmp_path / "warehouse"), [2023])[0].facts_inserted == 17
 
 
-def test_a_delivery_replaces_its_own_years_and_spares_the_others(spark, tmp_path, lookups, target, capsys):
+def test_a_delivery_replaces_only_its_own_years_and_only_on_request(spark, tmp_path, lookups, target, capsys):
     lines = [HEADER, line(), line(day="x")]
     folder = deliver(tmp_path / "files", {f"{name}/a.csv": lines for name in (2022, 2023, "spare")})
-    first, second = (rows_of(stage_csv_folder(spark, folder, lookups, target)) for _ in range(2))
+    first, second = (rows_of(stage_csv_folder(spark, folder, lookups, target, again)) for again in (False, True))
     assert first == second and len(first) == 6
-    assert cli.main(["stage-files", "--folder", f"{folder}/2023", "--lookups", target, "--target", target]) == 0
+    command = ["stage-files", "--folder", f"{folder}/2023", "--lookups", target, "--target", target]
+    assert cli.main(command) == 1 and "2023 are staged already" in capsys.readouterr().err
+    assert cli.main([*command, "--replace"]) == 0
     assert "bad_value: 1 lines\nstaged: 1 lines" in capsys.readouterr().out
     assert rows_of(stored(spark, target, "staged_flights"), "source_year") == [(2022,), (2023,)]
     assert stored(spark, target, "rejected_lines").count() == 4
