@@ -34,19 +34,23 @@ def aircraft_utilization(spark: SparkSession, source: Source) -> DataFrame:
         scan_table(spark, source, STAGED_FLIGHTS), ["origin_airport", "destination_airport", "distance"]
     )
     month = ["tail_number", "year", "month"]
-    # A leg is tallied under its day and under each of its airports, so one aggregation yields both distinct counts.
-    mentions = legs.selectExpr(
-        "tail_number",
-        "year(flight_date) as year",
-        "month(flight_date) as month",
-        "distance",
-        "stack(3, day(flight_date), null, null, origin_airport, null, destination_airport) as (day, airport)",
+    dated = legs.selectExpr("*", "year(flight_date) as year", "month(flight_date) as month", "day(flight_date) as day")
+    # The legs arrive scattered by moment, so tallying them in place would hold an entry for nearly every leg. Each
+    # aircraft's month is brought together first. It has at most one leg a second, however many flights are staged.
+    gathered = dated.repartition(*month)
+    # ``count_if`` would widen every leg by a column for each day before the legs are sorted.
+    daily_legs = [F.count(F.when(F.col("day") == day, 1)) for day in range(1, 32)]
+    tallies = gathered.groupBy(*month).agg(
+        F.count("*").alias("legs"),
+        F.array(*daily_legs).alias("daily_legs"),
+        F.array_union(F.collect_set("origin_airport"), F.collect_set("destination_airport")).alias("visited"),
+        F.sum("distance").alias("total_distance"),
     )
-    tallies = mentions.groupBy(*month, "day", "airport").agg(F.expr("count(*) as n"), F.expr("sum(distance) as miles"))
-    return tallies.groupBy(*month).agg(
-        F.expr("sum(n) filter (where day is not null) as legs"),
-        F.expr("cast(count(day) as int) as active_days"),
-        F.expr("max(n) filter (where day is not null) as busiest_day_legs"),
-        F.expr("count(airport) as airports"),
-        F.expr("sum(miles) filter (where day is not null) as total_distance"),
+    return tallies.selectExpr(
+        *month,
+        "legs",
+        "size(array_remove(daily_legs, 0L)) as active_days",
+        "array_max(daily_legs) as busiest_day_legs",
+        "cast(size(visited) as bigint) as airports",
+        "total_distance",
     )

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from skymart.plans.fleet.knock_on import delay_chains, delay_propagation
-from skymart.plans.fleet.rotations import aircraft_rotations
+from skymart.plans.fleet.rotations import aircraft_rotations, aircraft_utilization
 from skymart.schemas import STAGED_FLIGHTS
 from skymart.sources.tables import Frames, report_frame
 from tests.support import numbered, physical_plan, rows_of, staged
@@ -13,6 +14,19 @@ def staging(spark, *flights: dict) -> Frames:
     return Frames(staged_flights=report_frame(spark, numbered(flights), STAGED_FLIGHTS.schema))
 
 
+def aggregations(plan) -> Iterator[tuple[str, int]]:
+    """The keys of each aggregation in an executed plan, and how many groups its tasks formed in all."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from aggregations(plan.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from aggregations(plan.plan())
+    elif name.endswith("Aggregate"):
+        yield plan.groupingExpressions().toString(), plan.longMetric("numOutputRows").value()
+    for index in range(plan.children().size()):
+        yield from aggregations(plan.children().apply(index))
+
+
 def test_a_rotation_runs_on_across_years_and_counts_a_moment_once(spark):
     out, twin = staged(year=2022), staged(year=2022, departure_time="08:00:00.5", destination_airport="P09")
     legs = aircraft_rotations(spark, staging(spark, out, twin, staged(origin_airport="P02"), staged(day=6)))
@@ -29,6 +43,27 @@ def test_rotations_read_the_flights_once(spark, sample_tables):
     assert physical_plan(legs).partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_utilization_holds_one_tally_per_aircraft_and_month_however_the_legs_are_spread(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    departures = [*((day, "08:00:00") for day in range(1, 32)), (31, "23:59:59")]
+    legs = [
+        staged(tail_number=f"T{tail}", day=day, departure_time=time, destination_airport=f"P{day:02}")
+        for tail in range(5)
+        for day, time in departures
+    ]
+    months = aircraft_utilization(session, staging(session, *legs))
+    assert rows_of(months) == [(f"T{tail}", 2023, 1, 32, 31, 2, 31, 3200) for tail in range(5)]
+    executed = aggregations(months._jdf.queryExecution().executedPlan())
+    assert {groups for keys, groups in executed if "month" in keys} == {5}
+
+
+def test_utilization_counts_airports_by_their_exact_codes_and_none_for_nulls(spark):
+    nowhere = staged(month=2, origin_airport=None, destination_airport=None)
+    legs = staged(destination_airport="P01 "), staged(day=6, origin_airport="p01", destination_airport="P01"), nowhere
+    assert rows_of(aircraft_utilization(spark, staging(spark, *legs)), "month", "airports") == [(1, 3), (2, 0)]
+
+
 def test_an_unknown_delay_breaks_a_chain(spark):
     delays = enumerate([20, 15, None, 30, 14, 40, 50, 60])
     legs = [staged(departure_time=f"0{hour}:00:00", arrival_delay=delay) for hour, delay in delays]
