@@ -15,6 +15,7 @@ from skymart.schemas import FACT_FLIGHT, FLIGHT, STAGED_FLIGHTS
 from skymart.session import SPARK_FAILURES
 from skymart.sources.catalog import scan_table
 from skymart.sources.jdbc import Database, YearlyDatabases, default_database, scan_jdbc, sink_jdbc
+from skymart.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support import executed_plans, fact, numbered, rows_of, small_star, staged, stored, write_tables
 
 
@@ -41,6 +42,16 @@ def yearly(spark) -> YearlyDatabases:
     return YearlyDatabases(spark, Database(template))
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_the_embedded_database_opens_however_its_folder_is_spelled(spark, tmp_path, monkeypatch, prefix):
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "get", {SHARED_FOLDER_SETTING: f"{prefix}{tmp_path}"}.get)
+        database = default_database(spark)
+    sink_jdbc(spark.range(3), database, "numbers", "id")
+    assert rows_of(scan_jdbc(spark, database, "numbers", "id")) == [(0,), (1,), (2,)]
+    assert len(list(tmp_path.glob("skymart/derby-*"))) == 1
+
+
 def test_values_come_back_unchanged_through_several_connections(spark, database, awkward_tables):
     facts = scan_table(spark, awkward_tables, FACT_FLIGHT)
     sink_jdbc(facts, database, "round_trip", "flight_id", batch_size=100)
