@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.times import TIME_SAMPLES, nullify_invalid_time
@@ -155,16 +155,7 @@ def _land(feeds: Tables, held: Tables, lookups_fit_broadcast: bool) -> DataFrame
 
 def _stage_flights(change: Change, delivery: Delivery, landed: DataFrame, first_id: int) -> FlightCounts:
     """Turn the numbers within each split into positions and ids by one offset per split, so that no row moves."""
-    splits, seen = materialize_with(
-        landed.groupBy(*SPLIT).agg(
-            shift_of_split("read_at.serial").alias("position_shift"),
-            shift_of_split("accepted").alias("id_shift"),
-            F.expr("count(*) as size"),
-            F.expr("max(accepted) - min(accepted) + 1 - count(accepted) as gaps"),
-        ),
-        rows=F.coalesce(F.sum("size"), F.lit(0)),
-        gaps=F.sum("gaps"),
-    )
+    splits, seen = materialize_with(_tally_splits(landed), rows=F.coalesce(F.sum("size"), F.lit(0)), gaps=F.sum("gaps"))
     if seen["gaps"]:
         raise RuntimeError("The accepted flights of a file split were not numbered consecutively")
     numbers = "read_at.serial + position_shift as row_position", f"accepted + id_shift + {first_id} as flight_id"
@@ -173,6 +164,11 @@ def _stage_flights(change: Change, delivery: Delivery, landed: DataFrame, first_
         unused_ids = rows.where(f"accepted is not null and row_position between {excluded[0]} and {excluded[-1]}")
         closed_up = f"flight_id - if(row_position > {excluded[-1]}, {unused_ids.count()}, 0)"
         rows = exclude_row_range(rows, excluded).withColumn("flight_id", F.expr(closed_up))
+        # The times that the tally has kept may all lie in the excluded range.
+        nulled = rows.where(_loses_its_time())
+    else:
+        kept = splits.coalesce(1).selectExpr("position_shift", "inline(first_nulled)")
+        nulled = head_rows(kept.withColumn("row_position", F.expr("first_row + position_shift")), delivery.row_limit)
 
     times = Observation()
     accepted = accepted_flights(rows).observe(times, F.expr("count(departure_time) as valid"))
@@ -180,16 +176,42 @@ def _stage_flights(change: Change, delivery: Delivery, landed: DataFrame, first_
         change.store.spark,
         lambda: change.append(STAGED_FLIGHTS, accepted),
         lambda: change.append(REJECTED_FLIGHTS, rejected_flights(rows).withColumnRenamed("row_position", "row_id")),
-        lambda: _time_samples(rows),
+        lambda: _time_samples(nulled),
     )
     left_out = _rows_left_out(delivery, seen["rows"])
     return FlightCounts(seen["rows"], staged, rejected, left_out, staged - times.get["valid"], samples)
 
 
-def _time_samples(rows: DataFrame) -> list[str | None]:
-    """The first distinct times that staging turns into null, from one column of the landed rows."""
-    invalid = rows.where(F.isnotnull("accepted") & F.isnull(nullify_invalid_time(F.col("departure_time"))))
-    values = invalid.groupBy("departure_time").agg(F.min("row_position").alias("first"))
+def _loses_its_time() -> Column:
+    """Whether a landed row is staged with a null time."""
+    return F.isnotnull("accepted") & F.isnull(nullify_invalid_time(F.col("departure_time")))
+
+
+def _tally_splits(landed: DataFrame) -> DataFrame:
+    """One row per file split, from one pass: its offsets, and the first ten different times that it loses."""
+    nulled = landed.withColumn("nulled", _loses_its_time())
+    parts = nulled.groupBy(*SPLIT, "nulled", F.expr("if(nulled, departure_time, null) as departure_time")).agg(
+        F.expr("count(*) as rows"),
+        F.expr("min(read_at.serial) as first_row"),
+        F.expr("count(accepted) as ids"),
+        F.expr("min(accepted) as first_id"),
+        F.expr("max(accepted) as last_id"),
+    )
+    place = F.row_number().over(Window.partitionBy(*SPLIT).orderBy(F.desc("nulled"), "first_row"))
+    sample = F.when(F.col("nulled") & (place <= TIME_SAMPLES), F.struct("first_row", "departure_time"))
+    splits = parts.withColumn("sample", sample).groupBy(*SPLIT)
+    return splits.agg(
+        shift_of_split("first_row", size="rows").alias("position_shift"),
+        shift_of_split("first_id", size="ids").alias("id_shift"),
+        F.expr("sum(rows) as size"),
+        F.expr("max(last_id) - min(first_id) + 1 - sum(ids) as gaps"),
+        F.expr("collect_list(sample) as first_nulled"),
+    )
+
+
+def _time_samples(nulled: DataFrame) -> list[str | None]:
+    """The first distinct times among rows that are staged without theirs."""
+    values = nulled.groupBy("departure_time").agg(F.min("row_position").alias("first"))
     return [row.departure_time for row in values.orderBy("first").take(TIME_SAMPLES)]
 
 

@@ -124,11 +124,15 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(SPLIT, (F.col("read_at.file"), F.col("read_at.split")))))
 
 
-def shift_of_split(serial: str, per_file: bool = False) -> Column:
-    """For rows grouped by ``SPLIT``: what turns a serial that is consecutive within each into one counted from 0."""
+def shift_of_split(serial: str, per_file: bool = False, size: str | None = None) -> Column:
+    """For rows grouped by ``SPLIT``: what turns a serial that is consecutive within each into one counted from 0.
+
+    With ``size``, each row stands for that many and has the lowest of their serials.
+    """
+    rows = F.sum(size) if size else F.count(serial)
     # One row per split is no more than Spark itself holds to plan the read.
     in_order = (Window.partitionBy("_file") if per_file else Window).orderBy(*SPLIT)
-    return F.sum(F.count(serial)).over(in_order) - F.count(serial) - F.min(serial)
+    return F.sum(rows).over(in_order) - rows - F.min(serial)
 
 
 def with_file_positions(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:

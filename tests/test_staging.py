@@ -270,6 +270,36 @@ def test_one_large_file_is_numbered_by_many_tasks_without_moving_rows(splitting,
         assert len(result.flights.inputFiles()) > 5
 
 
+def test_time_samples_take_no_pass_of_their_own_over_the_flights(spark, tmp_path):
+    feeds = delivery(tmp_path, [staged(), staged(departure_time="930"), staged(airline="ZZ")])
+    with executed_plans() as nodes:
+        assert stage_feeds(spark, feeds, None).counts.time_samples == ["930"]
+    assert len([node for node in nodes if ") Scan parquet" in node and "read_at:" in node]) == 3
+
+
+@pytest.mark.parametrize(
+    "options, samples",
+    [
+        ({}, [None, "NA", *map(str, range(99, 91, -1))]),
+        ({"row_limit": 302}, [None, "NA", "99", "98"]),
+        ({"excluded_rows": range(2, 315)}, [None, *map(str, range(84, 75, -1))]),
+        ({"row_limit": 1}, []),
+    ],
+)
+def test_time_samples_come_from_staged_rows_in_file_order(splitting, tmp_path, options, samples):
+    times = [None, "NA", None, *["08:00:00", "NA"] * 148, *range(99, 0, -1), None, 99]
+    flights = [staged(airline=None, departure_time="late"), *(staged(departure_time=time) for time in times)]
+    assert stage_feeds(splitting, replace(delivery(tmp_path, flights), **options), None).counts.time_samples == samples
+
+
+@pytest.mark.parametrize("rejected, sound", [(0, 0), (400, 0), (400, 2)])
+def test_splits_without_a_sound_flight_use_up_no_ids(splitting, tmp_path, rejected, sound):
+    flights = [staged(origin_airport=None, departure_time=None)] * rejected + [staged()] * sound
+    result = stage_feeds(splitting, delivery(tmp_path, flights), None)
+    assert result.counts == FlightCounts(rejected + sound, sound, rejected)
+    assert rows_of(result.flights, "flight_id") == [(number + 1,) for number in range(sound)]
+
+
 def test_united_years_are_all_that_staging_has(spark, tmp_path):
     source = write_tables(tmp_path, staged_flights=numbered(staged(source_year=year) for year in (2021, 2023, 2024)))
     assert rows_of(united_years(spark, source), "source_year") == [(2021,), (2023,), (2024,)]
