@@ -42,10 +42,8 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     ``multiline`` allows line breaks inside quoted cells. Bad quoting then raises ``MalformedCsv``, since it may hide
     any number of rows. Either way a large file is read by many tasks.
     """
-    text = spark.read.text(path).toDF("line")
-    first = text.where("trim(line) != ''").first()
-    header = first.line if first else ""
-    if multiline and not text.where(f"contains(line, '\"') and {_ODD_QUOTES} = 1").isEmpty():
+    header, open_quotes = _inspect(spark.read.text(path).toDF("line"), multiline)
+    if open_quotes:
         return _bind_cells(_joined_lines(spark, path, header), header)
     # With a separator that no file holds, Spark's parser only checks and skips each file's header.
     whole_lines = spark.read.options(**DIALECT, sep=uuid4().hex, quote="", enforceSchema=False)
@@ -54,6 +52,20 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return _bind_cells(lines.select(F.col(column).alias("line"), _read_at().alias("read_at")), header)
 
 
+def _inspect(text: DataFrame, multiline: bool) -> tuple[str, bool]:
+    """The header and, with ``multiline``, whether any line leaves a quote open. If none does, one scan finds both."""
+    lines, header, open_quotes = text.where("trim(line) != ''"), None, False
+    if multiline:
+        leaves_open = f"contains(line, '\"') and {_ODD_QUOTES} = 1"
+        # Of any two such lines one leaves a quote open, so a task need not read on.
+        found = lines.where(f"monotonically_increasing_id() = 0 or {leaves_open}").limit(2)
+        header, open_quotes = found.selectExpr("first(line)", f"count_if({leaves_open}) > 0").first()
+    if header is None or open_quotes:
+        first = lines.first()
+        header = first.line if first else ""
+    return header, open_quotes
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 

@@ -300,6 +300,31 @@ def test_splits_without_a_sound_flight_use_up_no_ids(splitting, tmp_path, reject
     assert rows_of(result.flights, "flight_id") == [(number + 1,) for number in range(sound)]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_one_scan_finds_the_header_and_rules_out_quoted_line_breaks(splitting, tmp_path, multiline):
+    path = write_csv(tmp_path / "a.csv", ["n", "name"], [{"n": n, "name": 'a "b"'} for n in range(1000)])
+    with executed_plans() as nodes:
+        assert scan_csv(splitting, path, multiline).columns == ["N", "NAME", "broken", "read_at"]
+    assert len([node for node in nodes if ") Scan text" in node]) == 1
+
+
+@pytest.mark.parametrize(
+    "files, rows",
+    [
+        ([""], []),
+        (["x,y\n"], []),
+        (["\n \nx,y\n1,\n1,\n"], [("1", None)] * 2),
+        (["\n" * 4999, "x,y\n1,2\n"], [("1", "2")]),
+        (["x,y\n" + "1,2\n" * 3000 + '3,"a\nb"\n'], [("1", "2")] * 3000 + [("3", "a\nb")]),
+    ],
+    ids=["empty", "header only", "blank lines first", "blank file first", "break in the last split"],
+)
+def test_multiline_files_keep_their_rows_wherever_header_and_breaks_lie(splitting, tmp_path, files, rows):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(text)
+    assert rows_of(scan_csv(splitting, str(tmp_path), multiline=True).drop("broken", "read_at")) == rows
+
+
 def test_united_years_are_all_that_staging_has(spark, tmp_path):
     source = write_tables(tmp_path, staged_flights=numbered(staged(source_year=year) for year in (2021, 2023, 2024)))
     assert rows_of(united_years(spark, source), "source_year") == [(2021,), (2023,), (2024,)]
