@@ -109,7 +109,8 @@ def stage_feeds(spark: SparkSession, delivery: Delivery, target: Target, replace
     feeds = read_delivery(spark, delivery)
     staging = create_staging(spark, target)
     year = [delivery.source_year]
-    held = Frames(**{table.name: staging.scan_years(table, [] if replace else year) for table in STAGING})
+    kept = year if not replace and any(staging.may_hold(table, delivery.source_year) for table in STAGING) else []
+    held = Frames(**{table.name: staging.scan_years(table, kept) for table in STAGING})
 
     lookups, (held_codes, last_id) = together(spark, lambda: judge_lookups(feeds, held), lambda: _held_sizes(held))
     sound = all(load.status == "loaded" for load in lookups)
@@ -144,7 +145,8 @@ def _land(feeds: Tables, held: Tables, lookups_fit_broadcast: bool) -> DataFrame
     """Parse and check the CSV text once, into Parquet. ``accepted`` numbers the sound rows within each file split."""
     lookups = [lookup.rows(feeds).unionByName(held.scan(lookup.staged)) for lookup in LOOKUPS]
     if lookups_fit_broadcast:
-        checked = check_flights(feeds.scan(FEED_FLIGHTS), *map(F.broadcast, lookups))
+        # Codes that are few enough to broadcast need no shuffle to be made distinct.
+        checked = check_flights(feeds.scan(FEED_FLIGHTS), *(F.broadcast(codes.coalesce(1)) for codes in lookups))
     else:
         shuffled = check_flights(feeds.scan(FEED_FLIGHTS), *lookups)
         checked = shuffled.repartition("read_at.file", "read_at.split").sortWithinPartitions("read_at")

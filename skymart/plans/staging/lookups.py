@@ -73,12 +73,14 @@ class LookupLoad:
     status: str
 
 
-def _count_bad_rows(lookup: Lookup, feeds: Tables, held: Tables) -> DataFrame:
-    """Per year, the rows whose code is null, repeated or already held, or whose text is too long."""
-    codes = lookup.rows(feeds).groupBy(*KEY)
-    codes = codes.agg(F.count("*").alias("copies"), F.count_if(~all_fit(lookup.cells)).alias("overlong"))
-    codes = codes.join(held.scan(lookup.staged).selectExpr(*KEY, "true as held"), KEY, "left")
-    return codes.groupBy("source_year").agg(
+def _count_bad_rows(feeds: Tables, held: Tables) -> DataFrame:
+    """Per feed and year, the rows whose code is null, repeated or already held, or whose text is too long."""
+    offered = {lookup.name: lookup.rows(feeds).select(*KEY, all_fit(lookup.cells).alias("fits")) for lookup in LOOKUPS}
+    taken = {lookup.name: held.scan(lookup.staged).selectExpr(*KEY, "true as held") for lookup in LOOKUPS}
+    codes = stack_labelled("feed", offered).groupBy("feed", *KEY)
+    codes = codes.agg(F.expr("count(*) as copies"), F.expr("count_if(not fits) as overlong"))
+    codes = codes.join(stack_labelled("feed", taken), ["feed", *KEY], "left")
+    return codes.groupBy("feed", "source_year").agg(
         F.expr("sum(copies) as rows_read"),
         F.expr("sum(if(iata_code is null or copies > 1 or held, copies, overlong)) as bad_rows"),
     )
@@ -86,7 +88,7 @@ def _count_bad_rows(lookup: Lookup, feeds: Tables, held: Tables) -> DataFrame:
 
 def judge_lookups(feeds: Tables, held: Tables) -> list[LookupLoad]:
     """Validate both feeds of every year against themselves and the ``held`` codes."""
-    findings = stack_labelled("feed", {lookup.name: _count_bad_rows(lookup, feeds, held) for lookup in LOOKUPS})
+    findings = _count_bad_rows(feeds, held)
     counts = {(row.source_year, row.feed): (row.rows_read, row.bad_rows) for row in findings.collect()}
     years = sorted({year for year, _ in counts})
 

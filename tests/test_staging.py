@@ -325,6 +325,25 @@ def test_multiline_files_keep_their_rows_wherever_header_and_breaks_lie(splittin
     assert rows_of(scan_csv(splitting, str(tmp_path), multiline=True).drop("broken", "read_at")) == rows
 
 
+def test_the_codes_of_a_new_year_take_two_shuffles_and_no_scan_of_staging(splitting, tmp_path):
+    target = str(tmp_path / "staging")
+    stage_feeds(splitting, delivery(tmp_path / "2022", [staged()], year=2022), target)
+    with executed_plans() as nodes:
+        assert stage_feeds(splitting, delivery(tmp_path / "2023", [staged()]), target).counts.rows_staged == 1
+    assert not [node for node in nodes if ") Scan parquet" in node and "iata_code" in node]
+    assert len([node for node in nodes if ") Exchange\n" in node and "source_year" in node]) <= 2
+
+
+def test_null_repeated_and_linked_codes_count_against_their_own_feed_only(spark, tmp_path):
+    held = write_tables(tmp_path / "held", staged_airports=[{"source_year": 2023, "iata_code": "AA"}])
+    staging = Store(spark, tmp_path / "staging")
+    with staging.change() as change:
+        change.link(STAGED_AIRPORTS, f"{held}/staged_airports.parquet")
+    airports = [{"iata_code": code} for code in ("AA", None, "NA", "P01", "P01", "P02")]
+    result = stage_feeds(spark, delivery(tmp_path, [staged()], airports=airports), staging)
+    assert [(load.rows_read, load.bad_rows) for load in result.lookups] == [(1, 0), (6, 5)]
+
+
 def test_united_years_are_all_that_staging_has(spark, tmp_path):
     source = write_tables(tmp_path, staged_flights=numbered(staged(source_year=year) for year in (2021, 2023, 2024)))
     assert rows_of(united_years(spark, source), "source_year") == [(2021,), (2023,), (2024,)]
