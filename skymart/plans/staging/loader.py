@@ -174,10 +174,11 @@ def _stage_flights(change: Change, delivery: Delivery, landed: DataFrame, first_
 
     times = Observation()
     accepted = accepted_flights(rows).observe(times, F.expr("count(departure_time) as valid"))
+    quarantined = rejected_flights(rows).withColumnRenamed("row_position", "row_id")
     staged, rejected, samples = together(
         change.store.spark,
-        lambda: change.append(STAGED_FLIGHTS, accepted),
-        lambda: change.append(REJECTED_FLIGHTS, rejected_flights(rows).withColumnRenamed("row_position", "row_id")),
+        lambda: change.append(STAGED_FLIGHTS, accepted, partition=delivery.source_year),
+        lambda: change.append(REJECTED_FLIGHTS, quarantined, partition=delivery.source_year),
         lambda: _time_samples(nulled),
     )
     left_out = _rows_left_out(delivery, seen["rows"])

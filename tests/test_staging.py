@@ -6,6 +6,7 @@ import codecs
 import csv
 import gzip
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -344,6 +345,17 @@ def test_null_repeated_and_linked_codes_count_against_their_own_feed_only(spark,
     assert [(load.rows_read, load.bad_rows) for load in result.lookups] == [(1, 0), (6, 5)]
 
 
+def test_flights_reach_the_writer_with_a_constant_year_that_needs_no_sort(spark, tmp_path):
+    staging = Store(spark, tmp_path / "staging")
+    feeds = delivery(tmp_path, [staged(year=1999), staged(year=None), staged(airline=None)], year=2022)
+    with executed_plans() as nodes:
+        stage_feeds(spark, feeds, staging)
+    written = [node for before, node in pairwise(nodes) if ") CollectMetrics" in before and "tail_number" in node]
+    assert len([node for node in written if "2022 AS source_year" in node]) == 2
+    assert rows_of(staging.scan(STAGED_FLIGHTS), "source_year", "year") == [(2022, None), (2022, 1999)]
+    assert rows_of(staging.scan(REJECTED_FLIGHTS), "source_year", "row_id") == [(2022, 2)]
+
+
 def test_united_years_are_all_that_staging_has(spark, tmp_path):
     source = write_tables(tmp_path, staged_flights=numbered(staged(source_year=year) for year in (2021, 2023, 2024)))
     assert rows_of(united_years(spark, source), "source_year") == [(2021,), (2023,), (2024,)]
