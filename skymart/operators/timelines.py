Shuffle departures once to find the traffic before them

Symptom: departure_congestion shuffled 205 MB for 0.04 GB of facts.
Evidence: On the large input it shuffled per-second totals three times and the flights once, to join them. Those totals hardly shrink the data: 3,286,952 for 3,890,483 departures.
Fix: Departures go straight through a window per airport and day. A small count first finds airports where one day exceeds half a task's share, and only those keep the salted per-second join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 501 s, shuffle 2.44 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.29 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 3795 -> 1618 s, shuffle 14.46 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.72 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 882 -> 505 s, shuffle 2.32 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.28 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.times import DAY
 
 
-def trailing_sums(slots: DataFrame, groups: Sequence[str], values: Sequence[str], seconds: int) -> DataFrame:
+def trailing_sums(
+    slots: DataFrame, groups: Sequence[str], values: Sequence[str] | Mapping[str, Column], seconds: int
+) -> DataFrame:
     """Replace each of ``values`` by its sum over the group's slots that are 1 to ``seconds`` earlier, or by 0.
 
-    ``slots`` has a few rows at most per group and moment. Each day of a group is a window of its own, which also
-    receives a copy of the end of the day before. A sum is the difference of two running totals, so its cost does not
-    grow with the number of slots that it covers.
+    ``values`` may also map new columns to the sums or counts that they should hold.
+
+    Each day of a group is a window of its own, which one task must hold, and which also receives a copy of the end of
+    the day before. A sum is the difference of two running totals, so its cost does not grow with the number of slots
+    that it covers.
     """
+    totals = values if isinstance(values, Mapping) else {value: F.sum(value) for value in values}
     span = max(DAY, seconds)
     moment = F.col("moment")
     home = F.floor(moment / span)
     spread = slots.withColumn("_span", F.explode(F.sequence(home, F.floor((moment + seconds) / span))))
     ordered = Window.partitionBy(*groups, "_span").orderBy("moment")
 
-    def total_until(value: str, offset: int):
-        return F.coalesce(F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+    def total_until(total: Column, offset: int):
+        return F.coalesce(total.over(ordered.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    sums = {value: total_until(value, -1) - total_until(value, -seconds - 1) for value in values}
+    sums = {name: total_until(total, -1) - total_until(total, -seconds - 1) for name, total in totals.items()}
     return spread.withColumns(sums).where(F.col("_span") == home).drop("_span")
 
 

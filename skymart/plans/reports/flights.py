@@ -1,7 +1,8 @@
 """Reports with one row per flight.
 
 Each compares a flight with others around it. The others are first reduced to one row per route, day or second,
-and the flights then look that row up, so a hub's flights are never gathered in one window or paired up.
+and the flights then look that row up, so a hub's flights are never gathered in one window or paired up. Flights
+enter a window themselves only by airport and day, and only where a count shows that no such day is too large.
 """
 
 from __future__ import annotations
@@ -59,24 +60,49 @@ def delay_outliers(spark: SparkSession, source: Source, more_than: int = 50, spr
 
 def departure_congestion(spark: SparkSession, source: Source, seconds: int = 1800) -> DataFrame:
     """For every departure, the number and mean delay of departures from its airport in the half hour before it."""
+    star = Star.open(spark, source).where("origin_airport_key is not null")
+    moment = moment_of(F.col("flight_date"), F.col("departure_time"))
+    departures = star.departed().join("flight_date").withColumn("moment", moment)
+    crowded = F.col("origin_airport_key").isin(_crowded_airports(star.flown().facts))
+    recent = _recent_by_flight(departures.where(~crowded), seconds)
+    recent = recent.unionByName(_recent_by_second(departures.where(crowded), seconds))
+    return recent.where("flight_id is not null").selectExpr(
+        "flight_id",
+        "origin_airport_key",
+        "departures as recent_departures",
+        "try_divide(minutes, reported) as recent_mean_delay",
+    )
+
+
+def _crowded_airports(flights: DataFrame) -> list[int]:
+    """The airports where a single day has over half a task's share of all flights: fewer than two per task."""
+    tasks = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = summarize(flights, ["origin_airport_key", "date_key"], flights=group_count())
+    share = F.expr("max(flights) / sum(sum(flights)) over () as share")
+    crowded = days.groupBy("origin_airport_key").agg(share).where(F.col("share") > 0.5 / tasks)
+    return [airport.origin_airport_key for airport in crowded.collect()]
+
+
+def _recent_by_flight(departures: DataFrame, seconds: int) -> DataFrame:
+    """Add the earlier ``departures``, their ``minutes`` of delay and how many ``reported`` one, in one shuffle."""
+    totals = {"departures": F.count("*"), "minutes": F.sum("departure_delay"), "reported": F.count("departure_delay")}
+    return trailing_sums(departures, ["origin_airport_key"], totals, seconds)
+
+
+def _recent_by_second(departures: DataFrame, seconds: int) -> DataFrame:
+    """The same for days of any size: the window sees each second's totals, and the flights then look theirs up."""
     # The salt spreads a second that holds very many departures. Neighbouring ids share it, so most seconds stay whole.
     slot = ["origin_airport_key", "moment", "salt"]
-    salt = F.pmod(F.shiftright("flight_id", 12), F.lit(_SALTS))
-    moment = moment_of(F.col("flight_date"), F.col("departure_time"))
-    departures = Star.open(spark, source).departed().join("flight_date").withColumns({"moment": moment, "salt": salt})
+    salted = departures.withColumn("salt", F.pmod(F.shiftright("flight_id", 12), F.lit(_SALTS)))
     slots = summarize(
-        departures,
+        salted,
         slot,
         departures=group_count(),
         minutes=group_sum("departure_delay"),
         reported=group_count(F.isnotnull("departure_delay")),
     )
-    recent = trailing_sums(slots, ["origin_airport_key"], ["departures", "minutes", "reported"], seconds).selectExpr(
-        *slot, "departures as recent_departures", "try_divide(minutes, reported) as recent_mean_delay"
-    )
-    return departures.join(recent, slot).select(
-        "flight_id", "origin_airport_key", "recent_departures", "recent_mean_delay"
-    )
+    recent = trailing_sums(slots, ["origin_airport_key"], ["departures", "minutes", "reported"], seconds)
+    return salted.join(recent, slot).drop("salt")
 
 
 def cancelled_next_service(spark: SparkSession, source: Source, max_wait_days: int = 7) -> DataFrame:

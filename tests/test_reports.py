@@ -7,7 +7,16 @@ import re
 import pytest
 
 from skymart.plans.reports import flights, standard
-from tests.support import assert_matches_sql, fact, physical_plan, rows_of, small_star, statement_of, stored
+from tests.support import (
+    assert_matches_sql,
+    fact,
+    physical_plan,
+    rows_of,
+    small_star,
+    statement_of,
+    stored,
+    write_tables,
+)
 
 
 def test_averages_truncate_toward_zero_unless_exact(spark, tmp_path):
@@ -75,6 +84,31 @@ def test_nothing_is_broadcast_beyond_the_size_threshold(spark, awkward_tables, q
     assert_matches_sql(result, awkward_tables, statement_of(query))
 
 
+def test_congestion_shuffles_ordinary_departures_once(spark, sample_tables):
+    plan = physical_plan(flights.departure_congestion(spark, sample_tables))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Join") == 1
+
+
+@pytest.mark.parametrize("others", [0, 500], ids=["crowded", "ordinary"])
+def test_congestion_treats_null_keys_and_repeated_ids_alike_at_any_airport(spark, tmp_path, others):
+    facts = [
+        fact(flight_id=None, date_key=20230104, departure_time="23:45:00.000", departure_delay=9),
+        *[fact(flight_id=1, departure_time="00:00:00.000", departure_delay=3)] * 2,
+        fact(flight_id=2, departure_time="00:00:00.999"),
+        fact(flight_id=3, departure_time="00:15:00.000"),
+        fact(flight_id=4, departure_time="00:15:01.000"),
+        fact(flight_id=5, departure_time="00:45:00.000"),
+        fact(flight_id=6, departure_time=None),
+        fact(flight_id=7, departure_time="00:10:00.000", cancelled_flag=None),
+        fact(None, flight_id=8, departure_time="00:10:00.000"),
+        *(fact(2, flight_id=100 + number) for number in range(others)),
+    ]
+    dates = [{"date_key": 20230100 + day, "year": 2023, "month": 1, "day": day} for day in (4, 5)]
+    source = write_tables(tmp_path, fact_flight=facts, dim_date=dates)
+    result = flights.departure_congestion(spark, source).where("origin_airport_key is distinct from 2")
+    assert rows_of(result) == [*[(1, 1, 1, 9.0)] * 2, (2, 1, 1, 9.0), (3, 1, 4, 5.0), (4, 1, 4, 3.0), (5, 1, 2, None)]
+
+
 def test_publishing_replaces_the_earlier_results(spark, awkward_tables, tmp_path):
     target = str(tmp_path / "published")
     standard.publish_reports(spark, small_star(tmp_path / "old", [fact()]), target)
