@@ -307,6 +307,7 @@ def test_one_scan_finds_the_header_and_rules_out_quoted_line_breaks(splitting, t
     with executed_plans() as nodes:
         assert scan_csv(splitting, path, multiline).columns == ["N", "NAME", "broken", "read_at"]
     assert len([node for node in nodes if ") Scan text" in node]) == 1
+    assert any(") Filter" in node and "octet_length" in node for node in nodes) == multiline
 
 
 @pytest.mark.parametrize(
